@@ -1,4 +1,4 @@
-"""Medians and quantiles of groups of any size, exact or estimated."""
+"""Exact medians and quantiles of groups of any size."""
 
 from collections.abc import Sequence
 
@@ -11,9 +11,6 @@ from spend_outcomes.operators.slices import cut_into_slices
 from spend_outcomes.settings import rows_per_group
 from spend_outcomes.storage.scratch import materialize
 
-# An estimated quantile is off by at most one part in this many of its group's rows.
-SKETCH_ACCURACY = 1000
-
 
 def quantile_grid(
     rows: DataFrame,
@@ -48,10 +45,12 @@ def quantile_grid(
         largest_group=largest_group,
     )
     values = slices.rows
-    if slices.were_cut:
-        values = values.groupBy(*slices.partition, "slice_start", "group_weight", "value").agg(
-            F.sum("weight").alias("weight")
+    if slices.table is not None:
+        # One weighted row stands for a slice of equal values, however many there are.
+        ties = drop_missing(slices.table, "tie_weight").selectExpr(
+            "*", "slice_low AS value", "tie_weight AS weight"
         )
+        values = values.where("tie_weight IS NULL").unionByName(ties.select(values.columns))
     total = f"""sum(weight) OVER (PARTITION BY {", ".join(slices.partition)} ORDER BY value
         ROWS BETWEEN UNBOUNDED PRECEDING AND"""
     neighbours = (
@@ -136,41 +135,6 @@ def impute_median(rows: DataFrame, column: str, output: str) -> DataFrame:
     return rows.withColumn(output, F.coalesce(column, F.lit(found.median if found else None)))
 
 
-def approx_group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Estimate ``group_medians`` in one pass, with sketches of bounded size."""
-    return (
-        drop_missing(rows, key)
-        .groupBy(key)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.percentile_approx(name, 0.5, SKETCH_ACCURACY).alias(name) for name in columns),
-        )
-    )
-
-
-def approx_quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return each group's exact count and extremes and its estimated quartiles, in one pass."""
-    return (
-        drop_missing(rows, value)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min(value).alias("minimum"),
-            F.percentile_approx(value, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("estimates"),
-            F.max(value).alias("maximum"),
-        )
-        .selectExpr(
-            *keys,
-            "value_count",
-            "minimum",
-            "estimates[0] AS q1",
-            "estimates[1] AS median",
-            "estimates[2] AS q3",
-            "maximum",
-        )
-    )
-
-
 def _named_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, names: Sequence[str]
 ) -> DataFrame:

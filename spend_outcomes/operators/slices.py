@@ -3,7 +3,7 @@
 Exact ranks and quantiles need each group in order, but a group may hold most of the table. So a
 group above the ``rowsPerGroup`` setting is counted into a histogram, whose running total says
 where each bar starts in the group's order. Bars that are still too large are counted again, more
-finely. These passes shuffle only counts. Afterwards every slice can be sorted by a task of its own.
+finely. These passes shuffle only counts. Afterwards each slice can be sorted by a task of its own.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,18 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.settings import rows_per_group
 from spend_outcomes.storage.scratch import materialize
 
 # A slice gets this many bars for each task's worth of rows, up to a ceiling.
-_BARS_PER_TASK = 8
+_BARS_PER_TASK = 64
 _MAX_BARS = 4096
 
 # More passes than the widest range of finite doubles can need.
-_MAX_PASSES = 600
+_MAX_PASSES = 200
 
-# The slice columns of a group that is not cut.
+# The slice columns of a row, each with its value where the group is not cut.
 _WHOLE_GROUP = {
     "slice_low": "0D",
     "slice_start": "0L",
@@ -39,15 +40,15 @@ class Slices:
     Attributes:
         rows: The input columns plus ``slice_low``, which tells a group's slices apart;
             ``slice_start``, the weight of the group's lower slices; ``tie_weight``, the weight
-            of a slice that holds one value only and so could not be cut; and ``group_weight``,
+            of a slice that holds one value only and so cannot be cut; and ``group_weight``,
             which is null where the slice is the whole group.
         partition: The columns that identify a slice.
-        were_cut: Whether any group was oversized.
+        table: The keys and slice columns of the groups that were cut; None if none was.
     """
 
     rows: DataFrame
     partition: list[str]
-    were_cut: bool
+    table: DataFrame | None = None
 
 
 def cut_into_slices(
@@ -72,42 +73,44 @@ def cut_into_slices(
     keys = list(keys)
     limit = rows_per_group(rows.sparkSession)
     whole_group = [f"{literal} AS {name}" for name, literal in _WHOLE_GROUP.items()]
-    uncut = Slices(rows.selectExpr("*", *whole_group), keys, were_cut=False)
+    uncut = Slices(rows.selectExpr("*", *whole_group), keys)
     if largest_group is not None and largest_group <= limit:
         return uncut
 
-    groups = materialize(
+    # Where unwanted bars are left behind, a pass that is made anyway also thins smaller slices.
+    worth_cutting = max(limit // _BARS_PER_TASK, 1) if wanted else limit
+    slices = materialize(
         rows.groupBy(keys)
         .agg(*_extent(value, weight))
-        .where(f"slice_rows > {limit}")
+        .where(f"slice_rows > {worth_cutting}")
         .selectExpr("*", "0L AS slice_start", "slice_weight AS group_weight")
     )
-    if groups.isEmpty():
+    if slices.where(f"slice_rows > {limit}").isEmpty():
         return uncut
 
-    oversized = f"slice_rows > {limit} AND slice_low < slice_high"
-    slices, sliced = groups, join_lookup(rows, groups, keys)
+    sliced = join_lookup(rows, _with_bar_scale(slices, worth_cutting, limit), keys, "left")
     for _ in range(_MAX_PASSES):
-        if slices.where(oversized).isEmpty():
+        if slices.where(f"slice_rows > {limit} AND tie_weight IS NULL").isEmpty():
             break
+        share = f"(IF(logarithmic, {_log_sql(value)}, {value}) - scale_start) / scale_length"
         barred = sliced.selectExpr(
             *rows.columns,
-            "group_weight",
+            "group_weight AS parent_group_weight",
             "slice_low AS parent_low",
             "slice_start AS parent_start",
-            f"IF({oversized}, {_bar_sql(value, limit)}, 0) AS bar",
+            f"IF(bars = 1, 0, floor({share} * bars)) AS bar",
         )
-        slices = _count_bars(barred, keys, value, weight)
+        slices = _count_bars(drop_missing(barred, "parent_low"), keys, value, weight)
         if wanted:
             slices = slices.where(wanted("slice_start", "(slice_start + slice_weight)"))
         slices = materialize(slices)
-        sliced = join_lookup(barred, slices, [*keys, "parent_low", "bar"])
+        scaled = _with_bar_scale(slices, worth_cutting, limit)
+        sliced = join_lookup(barred, scaled, [*keys, "parent_low", "bar"], "left").where(
+            "parent_low IS NULL OR slice_low IS NOT NULL"
+        )
 
-    small = join_lookup(rows, groups.select(keys), keys, "anti").selectExpr("*", *whole_group)
-    large = sliced.withColumn(
-        "tie_weight", F.expr("IF(slice_low = slice_high, slice_weight, NULL)")
-    ).select(small.columns)
-    return Slices(small.unionByName(large), [*keys, "slice_low"], were_cut=True)
+    filled = [f"coalesce({name}, {literal}) AS {name}" for name, literal in _WHOLE_GROUP.items()]
+    return Slices(sliced.selectExpr(*rows.columns, *filled), [*keys, "slice_low"], slices)
 
 
 def with_ranks(
@@ -121,7 +124,7 @@ def with_ranks(
     """Add ``below`` and ``ties``: the weight of the group's smaller and of its equal values."""
     slices = cut_into_slices(rows, keys, value, weight, largest_group=largest_group)
     sliced, partition = slices.rows, slices.partition
-    if slices.were_cut:
+    if slices.table is not None:
         # A slice of one value already knows its rank, so its rows need not meet in one task.
         sliced = sliced.withColumn("salt", F.expr("nvl2(tie_weight, spark_partition_id(), 0)"))
         partition = [*partition, "salt"]
@@ -155,21 +158,30 @@ def _extent(value: str, weight: str) -> list[Column]:
         F.expr(f"sum({weight}) AS slice_weight"),
         F.expr(f"min({value}) AS slice_low"),
         F.expr(f"max({value}) AS slice_high"),
+        F.expr(f"IF(min({value}) = max({value}), sum({weight}), NULL) AS tie_weight"),
     ]
 
 
-def _bar_sql(value: str, limit: int) -> str:
-    """Return SQL for a value's bar in its slice, which never falls as the value grows.
+def _with_bar_scale(slices: DataFrame, worth_cutting: int, limit: int) -> DataFrame:
+    """Decide how each slice divides into bars; one that is small enough stays a single bar.
 
     A slice that spans orders of magnitude gets bars of equal ratio, so that a heavy tail does
     not push nearly every row into the first bar.
     """
-    points = (value, "slice_low", "slice_high")
-    log_value, log_low, log_high = (f"sign({point}) * log1p(abs({point}))" for point in points)
-    share = f"""IF({log_high} - {log_low} > 1,
-        ({log_value} - {log_low}) / ({log_high} - {log_low}),
-        ({value} - slice_low) / (slice_high - slice_low))"""
-    return f"floor({share} * least(ceil(slice_rows / {limit}) * {_BARS_PER_TASK}, {_MAX_BARS}))"
+    low, high = _log_sql("slice_low"), _log_sql("slice_high")
+    logarithmic = f"{high} - {low} > 1"
+    bars = f"least(ceil(slice_rows / {limit}) * {_BARS_PER_TASK}, {_MAX_BARS})"
+    return slices.selectExpr(
+        "*",
+        f"{logarithmic} AS logarithmic",
+        f"IF({logarithmic}, {low}, slice_low) AS scale_start",
+        f"IF({logarithmic}, {high} - {low}, slice_high - slice_low) AS scale_length",
+        f"IF(slice_rows > {worth_cutting} AND tie_weight IS NULL, {bars}, 1) AS bars",
+    )
+
+
+def _log_sql(value: str) -> str:
+    return f"sign({value}) * log1p(abs({value}))"
 
 
 def _count_bars(barred: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
@@ -177,8 +189,9 @@ def _count_bars(barred: DataFrame, keys: list[str], value: str, weight: str) ->
     running = Window.partitionBy(*keys, "parent_low").orderBy("bar")
     start = F.col("parent_start") + F.sum("slice_weight").over(running) - F.col("slice_weight")
     return (
-        barred.groupBy(*keys, "parent_low", "parent_start", "bar")
+        barred.groupBy(*keys, "parent_group_weight", "parent_low", "parent_start", "bar")
         .agg(*_extent(value, weight))
         .withColumn("slice_start", start)
+        .withColumnRenamed("parent_group_weight", "group_weight")
         .drop("parent_start")
     )

@@ -14,9 +14,10 @@ from spend_outcomes.domain import CELL, DEFAULT_CATEGORIES, ENTITY, SCORES, TARG
 from spend_outcomes.functions.numeric import per_capita
 from spend_outcomes.operators.filters import filter_categories, filter_cohort, filter_segment
 from spend_outcomes.operators.joins import join_lookup
-from spend_outcomes.operators.quantiles import approx_group_medians, group_medians
+from spend_outcomes.operators.quantiles import group_medians
 from spend_outcomes.operators.ranking import one_per_key
 from spend_outcomes.operators.segments import SEGMENT
+from spend_outcomes.operators.sketches import approx_group_medians
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.base import Sources
 from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING, STATES

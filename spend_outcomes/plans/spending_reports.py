@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import DEFAULT_CATEGORIES, ENTITY
 from spend_outcomes.operators import distributions, shares
 from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_positive
-from spend_outcomes.operators.quantiles import approx_quartiles
 from spend_outcomes.operators.ranking import extremes_by_segment
 from spend_outcomes.operators.segments import SEGMENT, by_segment
+from spend_outcomes.operators.sketches import approx_quartiles_by_segment
 from spend_outcomes.plans.study import StudySource, open_study
 
 _PER_CATEGORY = (*SEGMENT, "category")
@@ -37,7 +37,8 @@ def spending_summary_by_segment(spark: SparkSession, source: StudySource = None)
 
 def approx_spending_quartiles(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Estimate the quartiles per segment and category in one pass, within one percent of rank."""
-    return approx_quartiles(_segment_lines(spark, source), _PER_CATEGORY, "per_capita")
+    lines = open_study(spark, source, scores=()).usable
+    return approx_quartiles_by_segment(lines, ["category"], "per_capita")
 
 
 def spending_histogram(
