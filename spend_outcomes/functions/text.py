@@ -1,6 +1,8 @@
 """Rules for labels and column names."""
 
 import re
+from collections.abc import Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +24,13 @@ def label_has_text(label: str) -> bool:
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and backticks in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def distinct_names(labels: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Make column names of labels, numbering those that Spark, which ignores case, would mix up."""
+    used, names = {name.lower() for name in taken}, []
+    for label in labels:
+        options = chain([label], (f"{label} ({number})" for number in count(2)))
+        names.append(next(name for name in options if name.lower() not in used))
+        used.add(names[-1].lower())
+    return names

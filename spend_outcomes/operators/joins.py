@@ -33,14 +33,18 @@ def join_lookup(
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot_keys = F.broadcast(_hot_keys(facts, keys))
+    hot_keys = _hot_keys(facts, keys)
+    if hot_keys.isEmpty():
+        return facts.join(lookup.hint("merge"), keys, how)
     # A retried task reads the same input partition, so its rows get the same salt again. Null
     # keys match nothing and may go anywhere.
     any_null = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = f"pmod(spark_partition_id(), IF({any_null}, {_MAX_SALTS}, coalesce(salts, 1)))"
     every_salt = "explode(sequence(0, coalesce(salts, 1) - 1))"
     dealt, copied = (
-        side.join(hot_keys, keys, "left").withColumn("salt", F.expr(salts)).drop("salts")
+        side.join(F.broadcast(hot_keys), keys, "left")
+        .withColumn("salt", F.expr(salts))
+        .drop("salts")
         for side, salts in ((facts, salt), (lookup, every_salt))
     )
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")

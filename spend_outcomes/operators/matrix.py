@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import ConfigurationError
-from spend_outcomes.functions.text import quoted
+from spend_outcomes.functions.text import distinct_names, quoted
 
 VALUES = "row_values"
 COLUMN = "column_index"
@@ -94,7 +94,7 @@ class Matrix:
 
     def to_columns(self, names: Iterable[str] | None = None) -> DataFrame:
         """Spread the numbers over ordinary columns, by default named by their labels."""
-        names = self.labels if names is None else names
+        names = distinct_names(self.labels, self.row_columns) if names is None else names
         spread = [f"{VALUES}[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
         return self.rows.selectExpr(*self.row_columns, *spread)
 

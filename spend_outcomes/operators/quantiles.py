@@ -131,8 +131,9 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], columns: Sequence[
 
 def impute_median(rows: DataFrame, column: str, output: str) -> DataFrame:
     """Add ``output``: ``column`` with its nulls replaced by the exact median of the rest."""
-    found = medians(rows.withColumn("everyone", F.lit(0)), ["everyone"], column).first()
-    return rows.withColumn(output, F.coalesce(column, F.lit(found.median if found else None)))
+    counts = materialize(value_counts(rows, [], [column]))
+    (median,) = medians_of_counts(counts, [], [column]).first()
+    return rows.withColumn(output, F.coalesce(column, F.lit(median)))
 
 
 def _named_quantiles(

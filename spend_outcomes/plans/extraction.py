@@ -18,16 +18,15 @@ from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.matrix import COLUMN, label_of
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.base import DEFAULT_FETCH_SIZE, Sources
+from spend_outcomes.sources.files import COPY_PLAN, COPY_RESULT, is_partial_copy
 from spend_outcomes.sources.schemas import CANDIDATES, SCHEMAS, STUDY_TABLES
 from spend_outcomes.storage.batches import BatchTable
-from spend_outcomes.storage.folders import is_committed
 from spend_outcomes.storage.tables import fingerprint, read_document, write_document, write_table
 from spend_outcomes.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 COPIES = "sources"
-BATCHED_COPIES = "batched"
 
 # A batch is the unit of retry and restart. Beyond this many, batches grow to span many fetches.
 MAX_BATCHES = 32
@@ -55,7 +54,7 @@ def extract_candidates_in_batches(
     fetch_size: int = DEFAULT_FETCH_SIZE,
 ) -> DataFrame:
     """Fetch the candidates in batches into one stored table, and return that table."""
-    path = Workspace.at(spark, out_dir).path(BATCHED_COPIES, CANDIDATES)
+    path = Workspace.at(spark, out_dir).path(COPIES, f"{CANDIDATES}.parquet")
     copy = copy_in_batches(open_sources(spark, source), CANDIDATES, path, fetch_size)
     return copy.selectExpr(*SCHEMAS[CANDIDATES])
 
@@ -73,10 +72,10 @@ def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) ->
     count = min(max(ceil(extent.rows / fetch_size), 1), MAX_BATCHES)
     batches = sources.plan_batches(table, extent, count)
     plan = {"extent": asdict(extent), "batches": fingerprint({"all": list(map(asdict, batches))})}
+    stored = BatchTable(spark, path, sources.scan(table).schema)
     if not _was_stopped(spark, path, plan):
-        write_document(spark, plan, path)
-
-    stored = BatchTable(spark, f"{path}/rows", sources.scan(table).schema)
+        stored.start()
+        write_document(spark, plan, f"{path}/{COPY_PLAN}")
 
     def fetch(number: int) -> None:
         _retry(lambda: stored.write(sources.scan_batch(table, batches[number], fetch_size), number))
@@ -84,9 +83,10 @@ def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) ->
     map_concurrently(spark, fetch, sorted(set(range(len(batches))) - set(stored.numbers())))
     copy = stored.read()
     loaded = copy.count()
-    write_document(spark, {"rows": loaded}, f"{path}/finished")
     if loaded != extent.rows:
+        write_document(spark, {"abandoned": True}, f"{path}/{COPY_PLAN}")
         raise SourceError(f"{table} changed while it was read: {extent.rows} rows, then {loaded}")
+    write_document(spark, {"rows": loaded}, f"{path}/{COPY_RESULT}")
     logger.info("Loaded %d rows of %s in %d batches", loaded, table, len(batches))
     return copy
 
@@ -94,9 +94,8 @@ def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) ->
 def _was_stopped(spark: SparkSession, path: str, plan: dict) -> bool:
     """Tell whether ``path`` holds an unfinished run of this very plan."""
     return (
-        is_committed(spark, path)
-        and not is_committed(spark, f"{path}/finished")
-        and read_document(spark, path, "extract-candidates") == plan
+        is_partial_copy(spark, path)
+        and read_document(spark, f"{path}/{COPY_PLAN}", "extract-candidates") == plan
     )
 
 

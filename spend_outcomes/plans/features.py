@@ -5,8 +5,10 @@ from collections.abc import Collection
 from math import isnan
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spend_outcomes.domain import ENTITY, FEATURE_SUFFIX, PROTECTED_FEATURES, SCALED_PREFIX, TARGET
+from spend_outcomes.functions.numeric import doubles_sql
 from spend_outcomes.learning import collinearity
 from spend_outcomes.learning.landmark_scaler import (
     LandmarkScaler,
@@ -16,7 +18,7 @@ from spend_outcomes.learning.landmark_scaler import (
 )
 from spend_outcomes.learning.rank_scaler import RankScaler
 from spend_outcomes.operators.counting import small_table
-from spend_outcomes.operators.matrix import Matrix, label_of
+from spend_outcomes.operators.matrix import COLUMN, Matrix, column_stats, label_of
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
 from spend_outcomes.plans.study import Study, StudySource, open_study
 from spend_outcomes.sources import open_sources
@@ -90,6 +92,28 @@ def prepare_features(
     return scaled.cells("feature", "scaled_value").select(ENTITY, "feature", "scaled_value", TARGET)
 
 
+def scaled_feature_summary(spark: SparkSession, source: StudySource = None) -> DataFrame:
+    """Describe each scaled feature, to check what scaling promises and show what it cannot do.
+
+    Every varying feature has mean 0 and deviation 1. But municipalities that report nothing share
+    the lowest value, so a feature with a large ``share_at_minimum`` stays far from normal.
+    """
+    _, scaled = prune_and_scale(open_study(spark, source).training)
+    minimum = f"{doubles_sql(stats.low for stats in column_stats(scaled))}[{COLUMN}]"
+    return (
+        scaled.indexed_cells("value")
+        .groupBy(label_of(scaled.labels).alias("feature"))
+        .agg(
+            F.count("*").alias("municipality_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std_dev"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+            F.expr(f"count_if(value = {minimum}) / count(*) AS share_at_minimum"),
+        )
+    )
+
+
 def full_correlation_matrix(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Correlate all unpruned features and the overall score with one another."""
     variables = open_study(spark, source).training.append(TARGET)

@@ -20,7 +20,14 @@ from spend_outcomes.operators.segments import SEGMENT
 from spend_outcomes.operators.sketches import approx_group_medians
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.base import Sources
-from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING, STATES
+from spend_outcomes.sources.schemas import (
+    CANDIDATES,
+    MUNICIPALITIES,
+    POPULATION,
+    SPENDING,
+    STATES,
+    STUDY_TABLES,
+)
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import materialize
 from spend_outcomes.storage.tables import read_table, write_table
@@ -46,6 +53,7 @@ class Ingestion:
     @cached_property
     def medians(self) -> DataFrame:
         """The cohort's ``row_count`` and exact median scores in each municipality."""
+        self.sources.require(CANDIDATES, MUNICIPALITIES, POPULATION, STATES)
         cohort = filter_cohort(self.sources.read(CANDIDATES))
         return materialize(group_medians(cohort, ENTITY, self.scores))
 
@@ -58,6 +66,7 @@ class Ingestion:
         """
         read = self.sources.read
         return self._attach(
+            self.medians,
             one_per_key(read(MUNICIPALITIES), ENTITY),
             one_per_key(read(POPULATION), ENTITY),
             one_per_key(read(STATES), "state_id"),
@@ -69,12 +78,13 @@ class Ingestion:
         """Every combination of lookup rows of the registered municipalities with a cohort."""
         read = self.sources.read
         return materialize(
-            self._attach(read(MUNICIPALITIES), read(POPULATION), read(STATES), "inner")
+            self._attach(self.medians, read(MUNICIPALITIES), read(POPULATION), read(STATES))
         )
 
     @cached_property
     def long(self) -> DataFrame:
         """Every spending line with its municipality's medians, attributes and ``per_capita``."""
+        self.sources.require(*STUDY_TABLES)
         return self.enrich(self.sources.read(SPENDING))
 
     def enrich(self, spending: DataFrame) -> DataFrame:
@@ -83,11 +93,16 @@ class Ingestion:
         return lines.withColumn("per_capita", per_capita("amount", "population"))
 
     def _attach(
-        self, register: DataFrame, population: DataFrame, states: DataFrame, register_join: str
+        self,
+        medians: DataFrame,
+        register: DataFrame,
+        population: DataFrame,
+        states: DataFrame,
+        register_join: str = "inner",
     ) -> DataFrame:
         located = join_lookup(register, states, ["state_id"], "left")
         return (
-            self.medians.join(located, ENTITY, register_join)
+            medians.join(located, ENTITY, register_join)
             .join(population, ENTITY, "left")
             .selectExpr(ENTITY, *self.scores, *ATTRIBUTES)
         )

@@ -11,7 +11,7 @@ from spend_outcomes.domain import (
     TARGET,
 )
 from spend_outcomes.operators.filters import drop_missing, filter_categories
-from spend_outcomes.operators.matrix import pivot_mean
+from spend_outcomes.operators.matrix import Matrix, pivot_mean
 from spend_outcomes.operators.segments import SEGMENT
 from spend_outcomes.plans.study import StudySource, open_study
 
@@ -27,12 +27,15 @@ def build_ranking_table(spark: SparkSession, source: StudySource = None) -> Data
 
     Unlike the training table, it keeps blank categories and municipalities without scores.
     """
-    study = open_study(spark, source, SCORES)
-    detailed = study.with_details(study.ranking.rows, "entity_name", *SEGMENT, *SUBJECTS)
-    cells = study.ranking.with_rows(detailed).cells("category", "per_capita")
+    cells = _detailed_ranking(spark, source).cells("category", "per_capita")
     return cells.select(ENTITY, "category", "per_capita", "entity_name", *SEGMENT, *SCORES)
 
 
+def wide_ranking_table(spark: SparkSession, source: StudySource = None) -> DataFrame:
+    """Return the ranking table for export, with a column "<category>_per_capita" per category."""
+    return _detailed_ranking(spark, source).renamed(suffix=FEATURE_SUFFIX).to_columns()
+
+
 def pivot_default_categories(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Lay the default categories side by side, for scored municipalities that report one."""
     lines = filter_categories(open_study(spark, source).usable, DEFAULT_CATEGORIES)
@@ -45,3 +48,9 @@ def pivot_default_categories(spark: SparkSession, source: StudySource = None) ->
     )
     names = [name + FEATURE_SUFFIX for name in DEFAULT_CATEGORIES.values()]
     return pivoted.fill_zero().to_columns(names)
+
+
+def _detailed_ranking(spark: SparkSession, source: StudySource) -> Matrix:
+    study = open_study(spark, source, SCORES)
+    ranking = study.ranking
+    return ranking.with_rows(study.with_details(ranking.rows, *SUBJECTS, "entity_name", *SEGMENT))

@@ -53,6 +53,11 @@ def cohort_medians(cohort: DataFrame) -> DataFrame:
     return group_medians(cohort, ENTITY, SCORES).withColumnRenamed("row_count", "cohort_rows")
 
 
+def store_medians(workspace: Workspace, cohort: DataFrame) -> KeyedTable:
+    """Store a cohort's medians in place of any earlier ones."""
+    return KeyedTable.create(cohort_medians(cohort), workspace.path(COHORT_MEDIANS), [ENTITY])
+
+
 def refresh_medians(
     medians: KeyedTable, cohort: DataFrame, arrivals: DataFrame, version: int | None = None
 ) -> None:
@@ -96,8 +101,7 @@ def refresh_medians_with_new_candidates(
     """Store the medians as of ``cutoff``, apply the later results, and tell what changed."""
     cohort = filter_cohort(open_sources(spark, source).read(CANDIDATES))
     is_old = F.col("recorded_at") < F.lit(cutoff)
-    path = Workspace.at(spark, out_dir).path(COHORT_MEDIANS)
-    medians = KeyedTable.create(cohort_medians(cohort.where(is_old)), path, [ENTITY])
+    medians = store_medians(Workspace.at(spark, out_dir), cohort.where(is_old))
     before = medians.read().selectExpr(
         ENTITY, "cohort_rows AS old_rows", f"{TARGET} AS previous_{TARGET}"
     )

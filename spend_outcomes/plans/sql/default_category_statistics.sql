@@ -13,18 +13,18 @@ WITH described AS (
         unnest(range(1, 9)) AS place, unnest([0]) AS if_absent
 )
 SELECT statistic,
-    coalesce((SELECT figures FROM described WHERE category = 'Educação')[place], if_absent)
-        AS education,
-    coalesce((SELECT figures FROM described WHERE category = 'Saúde')[place], if_absent)
-        AS health,
-    coalesce((SELECT figures FROM described WHERE category = 'Urbanismo')[place], if_absent)
-        AS urbanism,
-    coalesce((SELECT figures FROM described WHERE category = 'Assistência Social')[place], if_absent)
-        AS welfare,
-    coalesce((SELECT figures FROM described WHERE category = 'Cultura')[place], if_absent)
-        AS culture,
-    coalesce((SELECT figures FROM described WHERE category = 'Administração')[place], if_absent)
-        AS administration,
-    coalesce((SELECT figures FROM described WHERE category = 'Saneamento Básico')[place], if_absent)
-        AS sanitation
+    coalesce((SELECT figures FROM described WHERE category = 'Educação')[place],
+        if_absent) AS education,
+    coalesce((SELECT figures FROM described WHERE category = 'Saúde')[place],
+        if_absent) AS health,
+    coalesce((SELECT figures FROM described WHERE category = 'Urbanismo')[place],
+        if_absent) AS urbanism,
+    coalesce((SELECT figures FROM described WHERE category = 'Assistência Social')[place],
+        if_absent) AS welfare,
+    coalesce((SELECT figures FROM described WHERE category = 'Cultura')[place],
+        if_absent) AS culture,
+    coalesce((SELECT figures FROM described WHERE category = 'Administração')[place],
+        if_absent) AS administration,
+    coalesce((SELECT figures FROM described WHERE category = 'Saneamento Básico')[place],
+        if_absent) AS sanitation
 FROM measures

@@ -7,6 +7,7 @@ WITH choices AS (
     UNION
     SELECT 'category', category FROM reported_cells
 )
-SELECT *, (row_number() OVER (PARTITION BY option_kind ORDER BY option_value))::INTEGER AS sort_order
+SELECT *,
+    (row_number() OVER (PARTITION BY option_kind ORDER BY option_value))::INTEGER AS sort_order
 FROM choices
 WHERE option_value IS NOT NULL

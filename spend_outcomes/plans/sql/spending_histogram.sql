@@ -1,7 +1,8 @@
 -- Thirty equal bins of each category's spending in a segment.
 -- uses: usable_by_segment
 WITH ranged AS (
-    SELECT *, min(per_capita) OVER own AS low, max(per_capita) OVER own - min(per_capita) OVER own AS span
+    SELECT *, min(per_capita) OVER own AS low,
+        max(per_capita) OVER own - min(per_capita) OVER own AS span
     FROM usable_by_segment
     WHERE per_capita IS NOT NULL
     WINDOW own AS (PARTITION BY state, size_band, category)

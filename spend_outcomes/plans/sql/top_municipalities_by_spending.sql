@@ -1,7 +1,9 @@
 -- The ten highest and lowest positive spenders of a segment in each category.
 -- uses: ranking_by_segment
 WITH directed AS (
-    SELECT *, unnest(['highest', 'lowest']) AS direction FROM ranking_by_segment WHERE per_capita > 0
+    SELECT *, unnest(['highest', 'lowest']) AS direction
+    FROM ranking_by_segment
+    WHERE per_capita > 0
 )
 SELECT state, size_band, category, direction,
     (row_number() OVER (

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_outcomes import settings
+from spend_outcomes.concurrency import map_concurrently
 from spend_outcomes.errors import SourceError
 from spend_outcomes.sources.schemas import SCHEMAS, conform
 
@@ -65,6 +66,10 @@ class Sources(ABC):
             self._tables[table] = self._pin(self.scan(table).selectExpr(*SCHEMAS[table]))
         return self._tables[table]
 
+    def require(self, *tables: str) -> None:
+        """Open and check several tables at once, so that a defect stops a job before its work."""
+        map_concurrently(self.spark, self.read, set(tables) - self._tables.keys())
+
     def stream(self, table: str) -> DataFrame:
         """Return the declared columns of a table as a stream of arriving rows."""
         raise SourceError(f"{table} can be streamed only from a folder of files")

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes import settings
-from spend_outcomes.errors import SourceError
+from spend_outcomes.errors import MissingOutputError, SourceError
 from spend_outcomes.sources.base import Batch, Extent, Sources, range_predicates
 from spend_outcomes.sources.schemas import SCHEMAS, key_column
 from spend_outcomes.storage import folders
+from spend_outcomes.storage.batches import BATCH
 
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# Where a copy made in batches keeps its plan, and its row count once it is complete.
+COPY_PLAN = "_copy"
+COPY_RESULT = f"{COPY_PLAN}/result"
+
 
 class FileSources(Sources):
     """A folder in which ``<table>.parquet`` is either one file or a folder of files."""
@@ -51,6 +56,9 @@ class FileSources(Sources):
             raw = reader.parquet(*batch.files)
         return self._conform(raw, table).where(batch.predicate)
 
+    def _conform(self, raw: DataFrame, table: str) -> DataFrame:
+        return super()._conform(raw.drop(BATCH), table)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{self._stored_table(table)}.parquet"
 
@@ -58,4 +66,12 @@ class FileSources(Sources):
         path = self._path(table)
         if not folders.exists(self.spark, path):
             raise SourceError(f"{table} was not found at {path}")
+        if is_partial_copy(self.spark, path):
+            raise MissingOutputError(path, "extract-candidates")
         return self.spark.read.parquet(path)
+
+
+def is_partial_copy(spark: SparkSession, path: str) -> bool:
+    """Tell whether a copy in batches was started at ``path`` and has not been completed."""
+    started, completed = (f"{path}/{marker}" for marker in (COPY_PLAN, COPY_RESULT))
+    return folders.is_committed(spark, started) and not folders.is_committed(spark, completed)

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.storage.folders import committed_children
-from spend_outcomes.storage.tables import write_table
+from spend_outcomes.storage.tables import replacing, write_table
 
 BATCH = "batch_number"
 
@@ -25,6 +25,10 @@ class BatchTable:
     path: str
     schema: StructType
 
+    def start(self) -> None:
+        """Start an empty table in place of any earlier one."""
+        replacing(self.read_numbered([])).partitionBy(BATCH).parquet(self.path)
+
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store one batch and return it as read back."""
         return write_table(rows, self._folder(number))

@@ -16,7 +16,7 @@ from spend_outcomes.storage.folders import is_committed
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of any earlier copy, and return them as read back."""
-    _replacing(rows).parquet(path)
+    replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, path: str, made_by: str) -> DataFrame:
 def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
     """Start the folder ``path`` afresh with a JSON description of what it is going to hold."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)).alias("value"))
-    _replacing(line).text(path)
+    replacing(line).text(path)
 
 
 def read_document(spark: SparkSession, path: str, made_by: str) -> dict[str, Any]:
@@ -48,7 +48,10 @@ def fingerprint(document: dict[str, Any]) -> str:
     return sha256(json.dumps(document, sort_keys=True).encode()).hexdigest()
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer that replaces the whole of its target and marks it when it has finished."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )

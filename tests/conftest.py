@@ -9,11 +9,10 @@ from spend_outcomes.plans.ingestion import Ingestion, Snapshots
 from spend_outcomes.plans.study import Study
 from spend_outcomes.sources import open_sources
 from spend_outcomes.storage.workspace import Workspace
+from tests.support.cases import Case
 from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.sessions import start_session
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,13 +37,18 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_study(spark, sample_dir):
-    return _stored_study(spark, sample_dir)
+def sample(spark, sample_dir):
+    return Case(sample_dir, _stored_study(spark, sample_dir))
 
 
 @pytest.fixture(scope="session")
-def odd_study(spark, odd_dir):
-    return _stored_study(spark, odd_dir)
+def odd(spark, odd_dir):
+    return Case(odd_dir, _stored_study(spark, odd_dir))
+
+
+@pytest.fixture(params=["odd", "sample"])
+def case(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -1 +1,5 @@
 """Inputs, comparisons and brute-force computations that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

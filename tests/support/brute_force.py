@@ -5,20 +5,6 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
-from tests.support.compare import run_definition
-
-
-def training_table(folder: str) -> tuple[pd.DataFrame, pd.Series]:
-    """Return the raw features and the target, indexed by municipality."""
-    cells = run_definition("build_training_table", folder).to_pandas()
-    return wide(cells, "per_capita"), cells.groupby("entity_id").score_overall.first()
-
-
-def ranking_table(folder: str) -> pd.DataFrame:
-    """Return the raw features of every municipality, scored or not."""
-    cells = run_definition("build_ranking_table", folder).to_pandas()
-    return wide(cells.assign(feature=cells.category + "_per_capita"), "per_capita")
-
 
 def wide(cells: pd.DataFrame, value: str, key: str = "entity_id") -> pd.DataFrame:
     """Pivot a result that comes cell by cell."""
@@ -32,7 +18,10 @@ def vif(features: pd.DataFrame) -> dict[str, float]:
         own, others = features[name].to_numpy(), features.drop(columns=name).to_numpy()
         residual = ((own - others @ np.linalg.lstsq(others, own)[0]) ** 2).sum()
         total = (own**2).sum()
-        factors[name] = np.nan if not total else np.inf if residual < 1e-10 * total else total / residual
+        if not total:
+            factors[name] = np.nan
+        else:
+            factors[name] = np.inf if residual < 1e-10 * total else total / residual
     return factors
 
 
@@ -70,7 +59,9 @@ def normal_score(level: float) -> float:
     return NormalDist().inv_cdf(min(max(level, 1e-7), 1 - 1e-7))
 
 
-def scale(fitted_on: pd.DataFrame, rows: pd.DataFrame, landmarks: int | None = None) -> pd.DataFrame:
+def scale(
+    fitted_on: pd.DataFrame, rows: pd.DataFrame, landmarks: int | None = None
+) -> pd.DataFrame:
     """Scale ``rows`` through all values of ``fitted_on``, or through some of its quantiles."""
     scaled = {}
     for name in fitted_on:
@@ -111,7 +102,9 @@ def forest(x: np.ndarray, y: np.ndarray, train: np.ndarray, trees: int) -> tuple
     return np.mean([values for values, _ in grown], axis=0), np.mean(shares, axis=0)
 
 
-def boosting(x: np.ndarray, y: np.ndarray, train: np.ndarray, trees: int, rate: float) -> np.ndarray:
+def boosting(
+    x: np.ndarray, y: np.ndarray, train: np.ndarray, trees: int, rate: float
+) -> np.ndarray:
     """Return the predictions for all rows of exact-split gradient boosting."""
     random = np.random.default_rng(0)
     prediction = np.full(len(y), y[train].mean())
@@ -140,5 +133,6 @@ def _tree(x, y, train, depth, tried, random) -> tuple[np.ndarray, np.ndarray]:
         if gain[cut, best] > 0:
             gains[columns[best]] += gain[cut, best]
             lower = x[:, columns[best]] <= ordered[cut : cut + 2, best].mean()
-            nodes += [(rows[side[rows]], reached[side[reached]], left - 1) for side in (lower, ~lower)]
+            for side in (lower, ~lower):
+                nodes.append((rows[side[rows]], reached[side[reached]], left - 1))
     return values, gains

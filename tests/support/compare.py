@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,8 @@ def run_definition(name: str, folder: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(definitions.sql(name)).to_arrow_table()
 
 
@@ -44,6 +46,16 @@ def assert_same_rows(
             assert found.equals(wanted), f"values differ in {name}"
 
 
+def assert_close(
+    actual: pd.DataFrame | pd.Series, expected: pd.DataFrame | pd.Series, tolerance: float = 1e-7
+) -> None:
+    """Check that two pandas tables have the same labels, in any order, and close numbers."""
+    assert [sorted(axis) for axis in actual.axes] == [sorted(axis) for axis in expected.axes]
+    np.testing.assert_allclose(
+        actual.reindex_like(expected), expected, rtol=tolerance, atol=tolerance
+    )
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """Return some or all columns as sorted tuples, nulls first."""
     rows = [tuple(row) for row in table.select(*(columns or ["*"])).collect()]

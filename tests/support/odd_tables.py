@@ -46,18 +46,23 @@ _START = datetime(2024, 2, 25, tzinfo=UTC)
 Tables = dict[str, list[tuple]]
 
 
-def write_tables(folder: Path, tables: Tables, parts: range = range(FILES_PER_TABLE)) -> str:
-    """Write some of the files of every source table; a table that is not given is empty."""
-    for table, columns in schemas.SCHEMAS.items():
-        schema = pa.schema([(name, _TYPES.get(kind, _INPUTS)) for name, kind in columns.items()])
-        directory = folder / f"{table}.parquet"
-        directory.mkdir(parents=True, exist_ok=True)
-        for part in parts:
-            rows = [dict(zip(columns, row)) for row in tables.get(table, [])[part::FILES_PER_TABLE]]
-            pq.write_table(pa.Table.from_pylist(rows, schema), directory / f"part-{part}.parquet")
+def write_tables(folder: Path, tables: Tables) -> str:
+    """Write every source table as a few files; a table that is not given is empty."""
+    for table in schemas.SCHEMAS:
+        for part in range(FILES_PER_TABLE):
+            write_file(folder, table, f"part-{part}", tables.get(table, [])[part::FILES_PER_TABLE])
     return str(folder)
 
 
+def write_file(folder: Path, table: str, name: str, rows: list[tuple]) -> None:
+    """Add one file to a source table."""
+    columns = schemas.SCHEMAS[table]
+    schema = pa.schema([(column, _TYPES.get(kind, _INPUTS)) for column, kind in columns.items()])
+    path = folder / f"{table}.parquet" / f"{name}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+
+
 def odd_tables(seed: int = 7) -> Tables:
     """Return the tables. One municipality holds a third of the candidates and of the spending."""
     random = Random(seed)
@@ -97,7 +102,9 @@ def _candidates(random: Random, wealth: dict[str, float]) -> list[tuple]:
             for _ in SCORES
         ]
         age = _sometimes(random, random.randint(15, 19), None, -1, 14, 20, 999)
-        rows.append((3 * number, code, age, *([nan] * 6 if code == "130" else scores), _moment(random)))
+        if code == "130":
+            scores = [nan] * len(SCORES)
+        rows.append((3 * number, code, age, *scores, _moment(random)))
     return rows
 
 
@@ -169,5 +176,6 @@ def _profiles(random: Random) -> list[tuple]:
             "per_capita": _sometimes(random, amount, nan, -inf, -1.0, 1e12),
         }
 
-    plans = [None, [], [None], *([entry() for _ in range(random.randint(1, 12))] for _ in range(60))]
+    filled = [[entry() for _ in range(random.randint(1, 12))] for _ in range(60)]
+    plans = [None, [], [None], *filled]
     return [(number, _moment(random), None, plan) for number, plan in enumerate(plans)]

@@ -59,7 +59,8 @@ def test_the_cohort_includes_both_ages_and_needs_a_municipality(spark):
 
 
 def test_segment_filters_can_be_switched_off(spark):
-    table = small_table(spark, [("A", "s"), ("A", None), ("a", "s")], "state string, size_band string")
+    rows = [("A", "s"), ("A", None), ("a", "s")]
+    table = small_table(spark, rows, "state string, size_band string")
     assert filters.filter_segment(table).count() == 3
     assert filters.filter_segment(table, state="A").count() == 2
     assert rows_of(filters.filter_segment(table, "A", "s")) == [("A", "s")]
@@ -67,7 +68,8 @@ def test_segment_filters_can_be_switched_off(spark):
 
 def test_null_and_all_labels_count_only_where_their_filter_is_off(spark):
     table = small_table(spark, [("A", None), ("ALL", "s")], "state string, size_band string")
-    assert rows_of(by_segment(table)) == [("A", "ALL"), ("ALL", "ALL"), ("ALL", "ALL"), ("ALL", "s")]
+    segments = rows_of(by_segment(table))
+    assert segments == [("A", "ALL"), ("ALL", "ALL"), ("ALL", "ALL"), ("ALL", "s")]
 
 
 def test_blank_means_unicode_white_space_in_spark_and_in_python(spark):
@@ -81,7 +83,7 @@ def test_blank_means_unicode_white_space_in_spark_and_in_python(spark):
 
 
 def test_days_are_utc_days_in_any_session_time_zone(spark):
-    instants = spark.sql("SELECT timestamp_micros(explode) AS at FROM explode(array(-1, 0)) t(explode)")
+    instants = spark.range(-1, 1).selectExpr("timestamp_micros(id) AS at")
     assert rows_of(instants.select(utc_day("at"))) == [(date(1969, 12, 31),), (date(1970, 1, 1),)]
 
 
@@ -111,7 +113,8 @@ def test_extremes_break_ties_by_code_and_put_nulls_last(spark):
 def test_a_pivot_averages_and_keeps_awkward_labels_apart(spark):
     rows = [("k", "a.b", 10.0), ("k", "a.b", 30.0), ("k", "A.B", 1.0), ("m", "`", 2.0)]
     lines = small_table(spark, rows, "key string, label string, x double")
-    pivoted = matrix.pivot_mean(lines, ["key"], "label", "x", matrix.distinct_labels(lines, "label"))
+    labels = matrix.distinct_labels(lines, "label")
+    pivoted = matrix.pivot_mean(lines, ["key"], "label", "x", labels)
     assert pivoted.labels == ("A.B", "`", "a.b")
     assert rows_of(pivoted.rows) == [("k", [1.0, None, 20.0]), ("m", [None, 2.0, None])]
     wide = pivoted.select(["a.b", "`", "absent"]).fill_zero().renamed("p_", "_s").to_columns()
@@ -137,14 +140,14 @@ def test_a_value_on_a_fence_is_inside(spark):
 
 def test_a_constant_variable_gives_nulls_instead_of_an_error(spark):
     points = spark.range(3).selectExpr("0.1D AS flat", "double(id) AS rising")
-    assert rows_of(association.line_fit(points, [], "flat", "rising")) == [(3, None, None, None, None)]
+    assert rows_of(association.line_fit(points, [], "flat", "rising")) == [(3, *[None] * 4)]
     level = association.line_fit(points, [], "rising", "flat").first()
     assert (level.r, level.slope, level.intercept, level.r2) == (None, 0, pytest.approx(0.1), None)
 
 
 def test_proportional_inputs_give_no_plane(spark):
     points = spark.range(9).selectExpr("double(id) AS a", "id * 0.3D AS b", "sqrt(id) AS y")
-    assert rows_of(association.plane_fit(points, [], "a", "b", "y")) == [(9, None, None, None, None)]
+    assert rows_of(association.plane_fit(points, [], "a", "b", "y")) == [(9, *[None] * 4)]
 
 
 def test_shares_of_a_zero_total_are_null(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from spend_outcomes.domain import SCORES
 from spend_outcomes.errors import MissingOutputError
+from spend_outcomes.operators.sketches import approx_quartiles_by_segment
 from spend_outcomes.plans import (
     association_reports,
     audits,
@@ -17,7 +18,7 @@ from spend_outcomes.plans import (
     score_reports,
     spending_reports,
 )
-from tests.support.compare import assert_matches_definition, run_definition
+from tests.support.compare import assert_close, assert_matches_definition, run_definition
 from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
 
 OF_A_STUDY = [
@@ -59,8 +60,8 @@ def test_on_odd_tables(spark, odd_dir, query):
 
 
 @each(OF_A_STUDY)
-def test_on_stored_snapshots(spark, sample_dir, sample_study, query):
-    assert_matches_definition(query(spark, sample_study), query.__name__, sample_dir)
+def test_on_stored_snapshots(spark, sample_dir, sample, query):
+    assert_matches_definition(query(spark, sample.study), query.__name__, sample_dir)
 
 
 @each(OF_THE_SOURCES + OF_A_STUDY)
@@ -81,17 +82,17 @@ def test_with_every_group_cut_and_every_join_salted(spark, odd_dir, query):
         assert_matches_definition(query(spark, odd_dir), query.__name__, odd_dir)
 
 
-def test_the_scatter_of_a_segment_has_that_segments_line(spark, sample_study):
+def test_the_scatter_of_a_segment_has_that_segments_line(spark, sample):
     chosen = {"category": "Saúde", "state": "QA", "size_band": "9 a 25 mil"}
-    points = association_reports.spending_score_scatter(spark, sample_study, **chosen).toPandas()
-    lines = association_reports.spending_score_trendline(spark, sample_study).toPandas()
+    points = association_reports.spending_score_scatter(spark, sample.study, **chosen).toPandas()
+    lines = association_reports.spending_score_trendline(spark, sample.study).toPandas()
     line = lines.set_index(list(chosen)).loc[tuple(chosen.values())]
     assert len(points) == line.pair_count
-    assert list(points.trend_score) == pytest.approx(line.intercept + line.slope * points.per_capita)
+    assert_close(points.trend_score, line.intercept + line.slope * points.per_capita)
 
 
-def test_the_scatter_of_an_unreported_category_is_empty(spark, odd_study):
-    assert association_reports.spending_score_scatter(spark, odd_study, "Urbanismo").isEmpty()
+def test_the_scatter_of_an_unreported_category_is_empty(spark, odd):
+    assert association_reports.spending_score_scatter(spark, odd.study, "Urbanismo").isEmpty()
 
 
 def test_the_dashboard_replaces_its_reports(spark, sample_dir, odd_dir, workspace):
@@ -99,7 +100,8 @@ def test_the_dashboard_replaces_its_reports(spark, sample_dir, odd_dir, workspac
     summary = dashboard.publish_dashboard_reports(spark, odd_dir, workspace.root).collect()
     assert len(summary) == 13
     for name, *counts in summary:
-        assert_matches_definition(spark.read.parquet(workspace.path("reports", name)), name, odd_dir)
+        stored = spark.read.parquet(workspace.path("reports", name))
+        assert_matches_definition(stored, name, odd_dir)
         segments = run_definition(name, odd_dir).to_pandas().groupby(["state", "size_band"]).size()
         assert counts == [segments.sum(), len(segments), segments["ALL", "ALL"]]
     options = spark.read.parquet(workspace.path("reports", "segment_options"))
@@ -120,7 +122,8 @@ def assert_within_a_percent_of_rank(estimate, values, share):
 
 
 def test_estimated_medians_are_within_a_percent_of_rank(spark, sample_dir):
-    estimates = {row.entity_id: row for row in ingestion.approx_cohort_medians(spark, sample_dir).collect()}
+    rows = ingestion.approx_cohort_medians(spark, sample_dir).collect()
+    estimates = {row.entity_id: row for row in rows}
     cohorts = run_definition("cohort", sample_dir).to_pandas().groupby("entity_id")
     assert estimates.keys() == cohorts.groups.keys()
     for code, cohort in cohorts:
@@ -132,13 +135,25 @@ def test_estimated_medians_are_within_a_percent_of_rank(spark, sample_dir):
                 assert_within_a_percent_of_rank(estimates[code][score], cohort[score].dropna(), 0.5)
 
 
-def test_estimated_quartiles_are_within_a_percent_of_rank(spark, sample_dir, sample_study):
-    estimates = spending_reports.approx_spending_quartiles(spark, sample_study).collect()
+def test_estimated_quartiles_are_within_a_percent_of_rank(spark, sample_dir, sample):
+    estimates = spending_reports.approx_spending_quartiles(spark, sample.study).collect()
     lines = run_definition("usable_by_segment", sample_dir).to_pandas()
     groups = lines.groupby(["state", "size_band", "category"]).per_capita.agg(list).to_dict()
     assert len(estimates) == len(groups)
     for row in estimates:
         values = groups[row.state, row.size_band, row.category]
-        assert (row.value_count, row.minimum, row.maximum) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.minimum, row.maximum) == (min(values), max(values))
         for estimate, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_within_a_percent_of_rank(estimate, values, share)
+
+
+def test_merged_sketches_of_many_values_stay_within_a_percent_of_rank(spark):
+    count = 300_000
+    lines = spark.range(count).selectExpr(
+        "string(id DIV 40000) AS state", "string(id % 3) AS size_band", "double(id) AS x"
+    )
+    estimates = approx_quartiles_by_segment(lines, [], "x")
+    row = estimates.where("state = 'ALL' AND size_band = 'ALL'").first()
+    for estimate, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
+        assert_within_a_percent_of_rank(estimate, range(count), share)
