@@ -22,7 +22,8 @@ def double_sql(value: float) -> str:
 
 def doubles_sql(values: Iterable[float]) -> str:
     """Return a SQL literal for an array of doubles."""
-    return f"CAST(array({', '.join(map(double_sql, values))}) AS ARRAY<DOUBLE>)"
+    listed = ",".join(repr(float(value)) for value in values)
+    return f"CAST(array_remove(split('{listed}', ','), '') AS ARRAY<DOUBLE>)"
 
 
 def per_capita(amount: str, population: str) -> Column:

@@ -25,12 +25,8 @@ class Standardizer:
     @classmethod
     def of(cls, columns: list[ColumnStats]) -> Standardizer:
         """Make the standardizer of the columns that have these figures."""
-        means, deviations = [], []
-        for stats in columns:
-            constant = stats.low == stats.high
-            means.append(stats.low if constant else round(stats.mean, _STABLE_DECIMALS))
-            deviations.append(1.0 if constant else float(f"{stats.deviation:.{_STABLE_DECIMALS}e}"))
-        return cls(means, deviations)
+        pairs = [_stable_moments(stats) for stats in columns]
+        return cls([mean for mean, _ in pairs], [deviation for _, deviation in pairs])
 
     def transform(self, matrix: Matrix) -> Matrix:
         """Standardize a matrix that has the fitted columns in the fitted order."""
@@ -44,3 +40,10 @@ class Standardizer:
     def _sql(self, value: str, index: str) -> str:
         means, deviations = doubles_sql(self.means), doubles_sql(self.deviations)
         return f"({value} - {means}[{index}]) / {deviations}[{index}]"
+
+
+def _stable_moments(stats: ColumnStats) -> tuple[float, float]:
+    if stats.low == stats.high:
+        return stats.low, 1.0
+    mean = round(stats.mean, _STABLE_DECIMALS) or 0.0
+    return mean, float(f"{stats.deviation:.{_STABLE_DECIMALS}e}")

@@ -50,6 +50,11 @@ def join_lookup(
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def cheap_to_rescan(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Write out a join with ``lookup`` if it takes a shuffle; a broadcast one is cheaper redone."""
+    return joined if fits_broadcast(lookup) else materialize(joined)
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Return at most ``_SALTED_KEYS`` oversized keys, each with the number of salts it needs."""
     limit = rows_per_group(facts.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,10 @@ from spend_outcomes.functions.text import distinct_names, quoted
 VALUES = "row_values"
 COLUMN = "column_index"
 
+# Up to this many labels, a pivot is one aggregate with a column each, which Spark can still
+# compile. Beyond, it takes a second shuffle but no longer slows down with every label.
+_FEW_LABELS = 48
+
 
 @dataclass(frozen=True)
 class ColumnStats:
@@ -63,8 +68,9 @@ class Matrix:
         if labels == self.labels:
             return self
         index = {label: position for position, label in enumerate(self.labels)}
-        picks = [f"{VALUES}[{index[label]}]" if label in index else "0D" for label in labels]
-        return Matrix(self.rows.withColumn(VALUES, F.expr(_array_sql(picks))), labels)
+        places = ", ".join(str(index.get(label, -1)) for label in labels)
+        picked = _gather_sql(VALUES, f"array({places})", "IF(place < 0, 0D, source[place])")
+        return Matrix(self.rows.withColumn(VALUES, F.expr(picked)), labels)
 
     def append(self, column: str) -> Matrix:
         """Add a copy of a pass-through column as the last column of numbers."""
@@ -101,7 +107,7 @@ class Matrix:
 
 def label_array(labels: Sequence[str]) -> Column:
     """Return the labels as an array literal."""
-    return F.lit(list(labels)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(labels))), "array<string>")
 
 
 def label_of(labels: Sequence[str], index: str = COLUMN) -> Column:
@@ -128,12 +134,18 @@ def pivot_mean(
     """Pivot to one row per key and one column per label.
 
     A cell is the mean, not the sum, of its values, and null if it has none. Partial means are
-    combined before the one shuffle, so a key with very many rows costs no more than any other.
+    combined before any shuffle, so a key with very many rows costs no more than any other.
     """
-    indexed = rows.withColumn(COLUMN, F.array_position(label_array(labels), F.col(label)) - 1)
-    means = [f"avg({value}) FILTER (WHERE {COLUMN} = {index})" for index in range(len(labels))]
-    pivoted = indexed.groupBy(*keys).agg(F.expr(f"{_array_sql(means)} AS {VALUES}"))
-    return Matrix(pivoted, tuple(labels))
+    position = F.array_position(label_array(labels), F.col(label)).cast("int") - 1
+    indexed = rows.withColumn(COLUMN, position)
+    if len(labels) <= _FEW_LABELS:
+        means = ", ".join(f"avg({value}) FILTER (WHERE {COLUMN} = {n})" for n in range(len(labels)))
+        row = F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>) AS {VALUES}")
+        return Matrix(indexed.groupBy(*keys).agg(row), tuple(labels))
+    cells = indexed.groupBy(*keys, COLUMN).agg(F.avg(value).alias("mean"))
+    found = f"map_from_entries(collect_list(struct({COLUMN}, mean)))"
+    row = F.expr(_gather_sql(found, f"sequence(0, {len(labels) - 1})", "source[place]"))
+    return Matrix(cells.groupBy(*keys).agg(row.alias(VALUES)), tuple(labels))
 
 
 def column_stats(matrix: Matrix) -> list[ColumnStats]:
@@ -147,5 +159,7 @@ def column_stats(matrix: Matrix) -> list[ColumnStats]:
     return [found.get(index, ColumnStats()) for index in range(len(matrix.labels))]
 
 
-def _array_sql(elements: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)"
+def _gather_sql(source: str, places: str, pick: str) -> str:
+    """Return SQL that applies ``pick`` to each ``place``, computing the ``source`` only once."""
+    each_place = f"transform(CAST({places} AS ARRAY<INT>), place -> {pick})"
+    return f"transform(array({source}), source -> {each_place})[0]"

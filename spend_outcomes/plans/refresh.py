@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import CELL, ENTITY, SCORES, TARGET
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.filters import filter_cohort
-from spend_outcomes.operators.joins import join_lookup
+from spend_outcomes.operators.joins import cheap_to_rescan, join_lookup
 from spend_outcomes.operators.quantiles import group_medians
 from spend_outcomes.operators.revisions import latest_revisions
 from spend_outcomes.plans.ingestion import Ingestion, store_long
@@ -28,6 +28,7 @@ def revise_spending(spending: KeyedTable, revisions: DataFrame) -> None:
     """Leave each revised cell with the one row of its latest revision, or none if withdrawn."""
     latest = materialize(latest_revisions(revisions))
     spending.upsert(latest.where("NOT withdrawn"), removed=latest.where("withdrawn"))
+    spending.compact_if_costly()
 
 
 def revise_long(long: KeyedTable, ingestion: Ingestion, revisions: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def revise_long(long: KeyedTable, ingestion: Ingestion, revisions: DataFrame) ->
     latest = materialize(latest_revisions(revisions))
     before = long.read()
     long.upsert(ingestion.enrich(latest.where("NOT withdrawn")), removed=latest)
+    long.compact_if_costly()
     states = {"before": before, "after": long.read()}
     both = union_all(
         rows.select(*CELL, "per_capita", F.lit(moment).alias("moment"))
@@ -67,8 +69,8 @@ def refresh_medians(
     new. The rows of the other municipalities are scanned but never sorted.
     """
     touched = materialize(arrivals.select(ENTITY).distinct())
-    affected = materialize(join_lookup(cohort.select(ENTITY, *SCORES), touched, [ENTITY], "semi"))
-    medians.upsert(cohort_medians(affected), version=version)
+    affected = join_lookup(cohort.select(ENTITY, *SCORES), touched, [ENTITY], "semi")
+    medians.upsert(cohort_medians(cheap_to_rescan(affected, touched)), version=version)
 
 
 def merge_spending_revisions(

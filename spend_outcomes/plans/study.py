@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import CELL, ENTITY, FEATURE_SUFFIX, SCORES, TARGET
 from spend_outcomes.functions.text import label_has_text
 from spend_outcomes.operators.filters import drop_missing
-from spend_outcomes.operators.joins import fits_broadcast
+from spend_outcomes.operators.joins import cheap_to_rescan
 from spend_outcomes.operators.matrix import VALUES, Matrix, distinct_labels, pivot_mean
 from spend_outcomes.operators.segments import SEGMENT
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
@@ -27,11 +27,10 @@ class Study:
 
     @cached_property
     def long(self) -> DataFrame:
-        """The long table, cheap to scan again: if its join takes a shuffle, it is written out."""
-        tables = self._tables
-        if isinstance(tables, Ingestion) and not fits_broadcast(tables.attributes):
-            return materialize(tables.long)
-        return tables.long
+        """The long table, in a form that can be scanned several times."""
+        if isinstance(self._tables, Ingestion):
+            return cheap_to_rescan(self._tables.long, self._tables.attributes)
+        return self._tables.long
 
     @property
     def profile(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from spend_outcomes.errors import ConfigurationError
+
 PREFIX = "spark.spendOutcomes."
 DEFAULT_ROWS_PER_GROUP = 50_000
 
@@ -21,9 +23,14 @@ def section(spark: SparkSession, name: str) -> dict[str, str]:
     }
 
 
+def count_setting(spark: SparkSession, name: str, default: int) -> int:
+    """Return a setting that has to be a positive whole number."""
+    text = setting(spark, name) or str(default)
+    if not text.isdecimal() or int(text) < 1:
+        raise ConfigurationError(f"{PREFIX}{name} must be a positive whole number, not {text}")
+    return int(text)
+
+
 def rows_per_group(spark: SparkSession) -> int:
     """Return how many rows of one group a task may hold; larger groups are split."""
-    limit = int(setting(spark, "rowsPerGroup") or DEFAULT_ROWS_PER_GROUP)
-    if limit < 1:
-        raise ValueError(f"{PREFIX}rowsPerGroup must be positive, not {limit}")
-    return limit
+    return count_setting(spark, "rowsPerGroup", DEFAULT_ROWS_PER_GROUP)

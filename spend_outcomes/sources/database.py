@@ -28,7 +28,7 @@ class DatabaseSources(Sources):
     def __init__(self, spark: SparkSession, url: str):
         super().__init__(spark)
         self._url = url
-        self._connections = int(settings.setting(spark, "connections") or DEFAULT_CONNECTIONS)
+        self._connections = settings.count_setting(spark, "connections", DEFAULT_CONNECTIONS)
         credentials = {
             name: os.environ[variable]
             for name, variable in CREDENTIAL_VARIABLES.items()

@@ -28,7 +28,7 @@ class FileSources(Sources):
         return self._conform(self._raw(table), table)
 
     def stream(self, table: str) -> DataFrame:
-        files = settings.setting(self.spark, "filesPerTrigger") or DEFAULT_FILES_PER_TRIGGER
+        files = settings.count_setting(self.spark, "filesPerTrigger", DEFAULT_FILES_PER_TRIGGER)
         reader = self.spark.readStream.schema(self._raw(table).schema)
         path = self._path(table)
         if not folders.is_folder(self.spark, path):

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether an existing path is a folder."""
     system, location = hadoop_path(spark, path)

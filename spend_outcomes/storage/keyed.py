@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_outcomes.errors import MissingOutputError
-from spend_outcomes.operators.joins import join_lookup
+from spend_outcomes.operators.joins import fits_broadcast, join_lookup
 from spend_outcomes.storage.batches import BATCH, BatchTable
+from spend_outcomes.storage.folders import committed_children
 from spend_outcomes.storage.tables import read_document, write_document
 
 CHANGES_PER_COMPACTION = 16
@@ -46,11 +47,15 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, made_by: str) -> KeyedTable:
         """Open a stored table, or say that the job ``made_by`` has to run first."""
-        document = read_document(spark, path, made_by)
-        table = cls(spark, path, document["keys"], StructType.fromJson(document["schema"]))
-        if not table._copies.numbers():
+        if not cls.exists(spark, path):
             raise MissingOutputError(path, made_by)
-        return table
+        document = read_document(spark, path, made_by)
+        return cls(spark, path, document["keys"], StructType.fromJson(document["schema"]))
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Tell whether a table was created at ``path`` to the end."""
+        return bool(committed_children(spark, f"{path}/full"))
 
     def read(self) -> DataFrame:
         """Return the current rows."""
@@ -90,6 +95,12 @@ class KeyedTable:
         if pending:
             self._copies.write(self.read(), pending[-1])
 
+    def compact_if_costly(self) -> None:
+        """Compact if the pending changes are so large that every read would take a shuffle."""
+        _, pending = self._versions()
+        if not fits_broadcast(self._changes.read_numbered(pending)):
+            self.compact()
+
     def _versions(self) -> tuple[int, list[int]]:
         """Return the version of the newest full copy and those of the changes after it."""
         copy = self._copies.numbers()[-1]

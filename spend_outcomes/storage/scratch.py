@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder that every executor can reach"
             )
         root = f"file://{tempfile.mkdtemp(prefix='spend-outcomes-')}"
+        system, location = hadoop_path(spark, root)
+        system.deleteOnExit(location)
     if not active:
         context.setCheckpointDir(root)
     return root

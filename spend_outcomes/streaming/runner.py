@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from spend_outcomes import settings
+from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.storage import folders
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import scratch_scope
-from spend_outcomes.storage.tables import write_document
 from spend_outcomes.storage.workspace import Workspace
 
 
@@ -26,10 +26,13 @@ class StreamJob:
         self.spark = workspace.spark
         self.name = name
         self._folder = workspace.path("streams", name)
-        self._is_new = not folders.exists(self.spark, self.path("checkpoint"))
-        if self._is_new:
-            # Without a checkpoint all input is read again, so no earlier output may stay.
-            write_document(self.spark, {"stream": name}, self._folder)
+        checkpoint = self.path("checkpoint")
+        if folders.exists(self.spark, self._folder) and not folders.exists(self.spark, checkpoint):
+            raise ConfigurationError(
+                f"{checkpoint} is gone, so the stream would add all input to its tables again;"
+                " restore it or use another output folder"
+            )
+        folders.make_folder(self.spark, checkpoint)
 
     def path(self, name: str) -> str:
         """Return the path of one of the job's tables."""
@@ -37,9 +40,9 @@ class StreamJob:
 
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """Open the table that earlier runs kept, or start an empty one."""
-        if self._is_new:
-            return KeyedTable.create(small_table(self.spark, [], schema), self.path(name), keys)
-        return KeyedTable.open(self.spark, self.path(name), f"stream {self.name}")
+        if KeyedTable.exists(self.spark, self.path(name)):
+            return KeyedTable.open(self.spark, self.path(name), f"stream {self.name}")
+        return KeyedTable.create(small_table(self.spark, [], schema), self.path(name), keys)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"

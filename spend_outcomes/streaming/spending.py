@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY
 from spend_outcomes.functions.numeric import per_capita
+from spend_outcomes.operators.copies import drop_copies
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.revisions import latest_revisions
@@ -67,5 +68,5 @@ def stream_spending_revisions(
 ) -> DataFrame:
     """Keep each cell's latest revision current, however late or often revisions are delivered."""
     revisions = open_sources(spark, source).stream(REVISIONS).drop("reason")
-    latest = latest_revisions(revisions.dropDuplicates(["revision_id"]))
+    latest = latest_revisions(drop_copies(revisions, "revision_id"))
     return StreamJob(Workspace.at(spark, out_dir), "spending-revisions").keep_current(latest, CELL)

@@ -110,7 +110,9 @@ def test_extremes_break_ties_by_code_and_put_nulls_last(spark):
     assert order == "2301" + "0231"
 
 
-def test_a_pivot_averages_and_keeps_awkward_labels_apart(spark):
+@pytest.mark.parametrize("few_labels", [48, 1])
+def test_a_pivot_averages_and_keeps_awkward_labels_apart(spark, monkeypatch, few_labels):
+    monkeypatch.setattr(matrix, "_FEW_LABELS", few_labels)
     rows = [("k", "a.b", 10.0), ("k", "a.b", 30.0), ("k", "A.B", 1.0), ("m", "`", 2.0)]
     lines = small_table(spark, rows, "key string, label string, x double")
     labels = matrix.distinct_labels(lines, "label")

@@ -9,6 +9,7 @@ from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, REVISIONS
 from spend_outcomes.storage.keyed import KeyedTable
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
 
 QUERIES = [
     refresh.merge_spending_revisions,
@@ -24,6 +25,12 @@ def test_against_the_sql_statement(spark, request, tables, query):
     assert_matches_definition(query(spark, folder), query.__name__, folder)
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_when_the_changes_are_too_large_to_broadcast(spark, odd_dir, query):
+    with configured(spark, SMALL_GROUPS | NO_BROADCAST):
+        assert_matches_definition(query(spark, odd_dir), query.__name__, odd_dir)
+
+
 def test_revising_the_spending_twice_changes_nothing(spark, odd_dir, workspace):
     once = refresh.merge_spending_revisions(spark, odd_dir, workspace.root)
     assert_matches_definition(once, "merge_spending_revisions", odd_dir)

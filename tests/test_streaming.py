@@ -1,8 +1,11 @@
 """Streams end where the batch results are, whatever the batches, restarts and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.plans.scoring import score_profiles
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, PROFILES, REVISIONS, SPENDING
@@ -71,3 +74,9 @@ def test_streamed_profiles_are_scored_once_and_as_in_a_batch(spark, tmp_path, wo
         streamed = profiles.stream_profile_scoring(spark, str(folder), workspace.root)
     submitted = open_sources(spark, str(folder)).read(PROFILES)
     assert_same_rows(streamed, score_profiles(workspace, submitted), tolerance=0)
+
+
+def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(spark, odd_dir, workspace):
+    Path(workspace.path("streams", "daily-intake", "table")).mkdir(parents=True)
+    with pytest.raises(ConfigurationError, match="checkpoint is gone"):
+        candidates.stream_daily_candidate_intake(spark, odd_dir, workspace.root)
