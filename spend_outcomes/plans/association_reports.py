@@ -10,18 +10,18 @@ from spend_outcomes.operators.association import correlation_matrix, line_fit, p
 from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_segment
 from spend_outcomes.operators.matrix import COLUMN, label_of, pivot_mean
 from spend_outcomes.operators.segments import SEGMENT, by_segment
-from spend_outcomes.plans.study import Study, StudySource, open_study
+from spend_outcomes.plans.study import Study, StudySource, open_target_study
 from spend_outcomes.storage.scratch import materialize
 
 
 def spending_score_correlation(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return Pearson's r between each category and the score, for every segment."""
-    return _lines(open_study(spark, source)).select(*SEGMENT, "category", "pair_count", "r")
+    return _lines(open_target_study(spark, source)).select(*SEGMENT, "category", "pair_count", "r")
 
 
 def spending_score_trendline(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the least-squares line of the score on each category, for every segment."""
-    return _lines(open_study(spark, source)).select(
+    return _lines(open_target_study(spark, source)).select(
         *SEGMENT, "category", "pair_count", "slope", "intercept", "r2"
     )
 
@@ -37,7 +37,7 @@ def spending_score_scatter(
 
     A category that nobody in the country reports gives no points.
     """
-    study = open_study(spark, source)
+    study = open_target_study(spark, source)
     pivoted = pivot_mean(study.usable, [ENTITY, TARGET], "category", "per_capita", [category])
     everyone = materialize(
         study.with_details(pivoted.to_columns(["per_capita"]), "entity_name", *SEGMENT)
@@ -61,14 +61,14 @@ def default_correlation_matrix(
 
     The observations are a segment's scored municipalities that report any of the categories.
     """
-    lines = by_segment(filter_categories(open_study(spark, source).usable, categories))
+    lines = by_segment(filter_categories(open_target_study(spark, source).usable, categories))
     pivoted = pivot_mean(lines, [*SEGMENT, ENTITY, TARGET], "category", "per_capita", categories)
     return correlation_matrix(pivoted, SEGMENT, TARGET)
 
 
 def segment_linear_models(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Regress the score on education and health spending together, in every segment."""
-    study = open_study(spark, source)
+    study = open_target_study(spark, source)
     scored = drop_missing(study.usable, TARGET)
     pivoted = pivot_mean(scored, [ENTITY, TARGET], "category", "per_capita", [EDUCATION, HEALTH])
     inputs = study.with_details(pivoted.fill_zero().to_columns(["education", "health"]), *SEGMENT)

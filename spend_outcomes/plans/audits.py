@@ -10,7 +10,7 @@ from spend_outcomes.operators.filters import drop_missing, in_cohort
 from spend_outcomes.operators.ranking import with_rank
 from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion
-from spend_outcomes.plans.study import StudySource, open_study
+from spend_outcomes.plans.study import StudySource, open_study, open_target_study
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING, STATES
 
@@ -151,7 +151,7 @@ def repeated_spending_cells(spark: SparkSession, source: str | None = None) -> D
 
 def category_coverage(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Show how many municipalities report each category, and how zero-filling moves its mean."""
-    cells = open_study(spark, source).reported.cells("category", "per_capita")
+    cells = open_target_study(spark, source).reported.cells("category", "per_capita")
     return (
         cells.groupBy("category")
         .agg(

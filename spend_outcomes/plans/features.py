@@ -20,7 +20,7 @@ from spend_outcomes.learning.rank_scaler import RankScaler
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.operators.matrix import COLUMN, Matrix, column_stats, label_of
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
-from spend_outcomes.plans.study import Study, StudySource, open_study
+from spend_outcomes.plans.study import Study, StudySource, open_target_study
 from spend_outcomes.sources import open_sources
 from spend_outcomes.storage.tables import read_table, write_table
 from spend_outcomes.storage.workspace import Workspace
@@ -98,7 +98,7 @@ def scaled_feature_summary(spark: SparkSession, source: StudySource = None) -> D
     Every varying feature has mean 0 and deviation 1. But municipalities that report nothing share
     the lowest value, so a feature with a large ``share_at_minimum`` stays far from normal.
     """
-    _, scaled = prune_and_scale(open_study(spark, source).training)
+    _, scaled = prune_and_scale(open_target_study(spark, source).training)
     minimum = f"{doubles_sql(stats.low for stats in column_stats(scaled))}[{COLUMN}]"
     return (
         scaled.indexed_cells("value")
@@ -116,7 +116,7 @@ def scaled_feature_summary(spark: SparkSession, source: StudySource = None) -> D
 
 def full_correlation_matrix(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Correlate all unpruned features and the overall score with one another."""
-    variables = open_study(spark, source).training.append(TARGET)
+    variables = open_target_study(spark, source).training.append(TARGET)
     pair_count, pearson = collinearity.correlations(variables)
     entries = [
         (first, second, pair_count, None if isnan(r) else r)
@@ -129,7 +129,7 @@ def full_correlation_matrix(spark: SparkSession, source: StudySource = None) ->
 
 def feature_vif(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return every feature's variance inflation factor, as pruning sees it and centred."""
-    raw, centered = collinearity.variance_inflation(open_study(spark, source).training)
+    raw, centered = collinearity.variance_inflation(open_target_study(spark, source).training)
     entries = [(feature, raw[feature], centered[feature]) for feature in raw]
     return small_table(spark, entries, "feature string, vif double, centered_vif double")
 
@@ -141,7 +141,8 @@ def prune_collinear_features(
     protected: Collection[str] = PROTECTED_FEATURES,
 ) -> DataFrame:
     """Tell for every feature whether pruning keeps it, when it goes, and its deciding factor."""
-    pruning = collinearity.prune_collinear(open_study(spark, source).training, threshold, protected)
+    training = open_target_study(spark, source).training
+    pruning = collinearity.prune_collinear(training, threshold, protected)
     entries = [(feature, True, None, vif) for feature, vif in pruning.kept.items()] + [
         (feature, False, step, vif)
         for step, (feature, vif) in enumerate(pruning.dropped.items(), start=1)
@@ -152,7 +153,7 @@ def prune_collinear_features(
 
 def fit_quantile_landmarks(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return up to a thousand exact quantiles of each kept feature over all municipalities."""
-    matrix = all_municipalities(open_study(spark, source))
+    matrix = all_municipalities(open_target_study(spark, source))
     return (
         exact_landmarks(matrix)
         .withColumn("feature", label_of(matrix.labels))
@@ -164,7 +165,7 @@ def quantile_normalize_features(
     spark: SparkSession, source: StudySource = None, out_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the scoring scaler, and show each step of it for every municipality."""
-    matrix = all_municipalities(open_study(spark, source))
+    matrix = all_municipalities(open_target_study(spark, source))
     scaler = LandmarkScaler.fit(matrix)
     scaler.save(spark, Workspace.at(spark, out_dir).path(SCORING_SCALER))
     return scaler.trace(matrix, "per_capita").select(
@@ -174,7 +175,7 @@ def quantile_normalize_features(
 
 def approx_quantile_normalize(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Map every unpruned feature onto a standard normal from sketches, without any sort."""
-    training = open_study(spark, source).training
+    training = open_target_study(spark, source).training
     quantiles = QuantileMap.of(training.labels, estimated_landmarks(training))
     return quantiles.trace(training, "per_capita").select(
         ENTITY, "feature", "per_capita", "probability", "normal_score"

@@ -13,12 +13,12 @@ from spend_outcomes.domain import (
 from spend_outcomes.operators.filters import drop_missing, filter_categories
 from spend_outcomes.operators.matrix import Matrix, pivot_mean
 from spend_outcomes.operators.segments import SEGMENT
-from spend_outcomes.plans.study import StudySource, open_study
+from spend_outcomes.plans.study import StudySource, open_study, open_target_study
 
 
 def build_training_table(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the models' input cell by cell: municipalities with a target by features."""
-    cells = open_study(spark, source).training.cells("feature", "per_capita")
+    cells = open_target_study(spark, source).training.cells("feature", "per_capita")
     return cells.select(ENTITY, "feature", "per_capita", TARGET)
 
 
@@ -38,7 +38,7 @@ def wide_ranking_table(spark: SparkSession, source: StudySource = None) -> DataF
 
 def pivot_default_categories(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Lay the default categories side by side, for scored municipalities that report one."""
-    lines = filter_categories(open_study(spark, source).usable, DEFAULT_CATEGORIES)
+    lines = filter_categories(open_target_study(spark, source).usable, DEFAULT_CATEGORIES)
     pivoted = pivot_mean(
         drop_missing(lines, TARGET),
         [ENTITY, TARGET],
@@ -51,6 +51,6 @@ def pivot_default_categories(spark: SparkSession, source: StudySource = None) ->
 
 
 def _detailed_ranking(spark: SparkSession, source: StudySource) -> Matrix:
-    study = open_study(spark, source, SCORES)
+    study = open_study(spark, source)
     ranking = study.ranking
     return ranking.with_rows(study.with_details(ranking.rows, *SUBJECTS, "entity_name", *SEGMENT))

@@ -70,7 +70,7 @@ def top_municipalities_by_score(
     spark: SparkSession, source: StudySource = None, k: int = 10
 ) -> DataFrame:
     """Return the ``k`` highest and ``k`` lowest municipalities on each score."""
-    scores = open_study(spark, source, SCORES).municipalities.unpivot(
+    scores = open_study(spark, source).municipalities.unpivot(
         [ENTITY, "entity_name", *SEGMENT], list(SCORES), "score_name", "score"
     )
     return extremes_by_segment(scores, ["score_name"], F.round("score", TIE_DECIMALS), k).select(
@@ -98,5 +98,5 @@ def cohort_medians_by_segment(spark: SparkSession, source: str | None = None) ->
 
 
 def _weighted_scores(spark: SparkSession, source: StudySource) -> DataFrame:
-    weighted = open_study(spark, source, SCORES).score_weights
+    weighted = open_study(spark, source).score_weights
     return by_segment(weighted.unpivot([*SEGMENT, "weight"], list(SCORES), "score_name", "score"))

@@ -85,10 +85,13 @@ class Study:
 StudySource = str | Study | None
 
 
-def open_study(
-    spark: SparkSession, source: StudySource, scores: Sequence[str] = (TARGET,)
-) -> Study:
+def open_study(spark: SparkSession, source: StudySource, scores: Sequence[str] = SCORES) -> Study:
     """Start a study of some ``scores`` at the sources' location, or go on with a given study."""
     if isinstance(source, Study):
         return source
     return Study(Ingestion(open_sources(spark, source), scores))
+
+
+def open_target_study(spark: SparkSession, source: StudySource) -> Study:
+    """Open a study that needs no score but the overall one."""
+    return open_study(spark, source, [TARGET])

@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 import pytest
 
-from spend_outcomes.domain import SCORES
 from spend_outcomes.plans import audits, ingestion, pivots, score_reports
 from spend_outcomes.plans.study import open_study
 from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING
@@ -39,7 +38,7 @@ BY_HAND = {
 
 def test_six_municipalities_by_hand(spark, tmp_path):
     folder = write_tables(tmp_path, BY_HAND)
-    study = open_study(spark, folder, SCORES)
+    study = open_study(spark, folder)
     medians = dict(rows_of(study.profile, "entity_id", "score_overall"))
     assert medians == {"A": 550, "B": 400, "C": None, "D": 450, "E": 700}
     assert rows_of(study.long, "entity_id", "per_capita") == list(
