@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cached_property
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class shared_property(cached_property):
+    """A cached property that is computed only once even if several threads ask at the same time."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_lock_of_{self.attrname}", Lock()):
+            return super().__get__(instance, owner)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,18 +1,15 @@
-"""Descriptive statistics, histograms and box plots of grouped values.
-
-Each operator reads its input more than once: first for a few figures per group, then to place
-the values against those. Keys must not be null; ``weight`` is SQL for how often a row counts.
-"""
+"""Descriptive statistics, histograms and box plots of grouped values."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_outcomes.concurrency import shared_property
 from spend_outcomes.functions.numeric import EPSILON, double_sql
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import join_lookup
-from spend_outcomes.operators.quantiles import medians, quartiles
+from spend_outcomes.operators.quantiles import quartiles
 from spend_outcomes.storage.scratch import materialize
 
 HISTOGRAM_BINS = 30
@@ -24,99 +21,117 @@ NOTCH_WIDTH = 1.57
 _NOISE = double_sql(EPSILON)
 
 
-def center(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
-    """Return ``value_count``, ``mean`` and ``median`` of every group, even one of only nulls."""
-    counted = f"sum(IF({value} IS NULL, 0, {weight}))"
-    means = rows.groupBy(*keys).agg(
-        F.expr(f"{counted} AS value_count"),
-        F.expr(f"try_divide(sum({value} * {weight}), {counted}) AS mean"),
-    )
-    return means.join(medians(rows, keys, value, weight).drop("value_count"), list(keys), "left")
-
-
-def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return count, mean, sample deviation, extremes and exact quartiles of groups with a value."""
-    moments = rows.groupBy(*keys).agg(
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std_dev"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
-    )
-    return moments.join(quartiles(rows, keys, value), list(keys)).selectExpr(
-        *keys,
-        "value_count",
-        "mean",
-        "IF(minimum = maximum AND value_count > 1, 0D, std_dev) AS std_dev",
-        "minimum",
-        "q1",
-        "median",
-        "q3",
-        "maximum",
-    )
-
-
-def histogram(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str = "1L",
-    bins: int = HISTOGRAM_BINS,
-) -> DataFrame:
-    """Count each group's values in equal bins from its minimum to its maximum.
-
-    Bins are closed on the left, the last on both sides, and empty ones are left out. A constant
-    group has only bin 0.
+class Distribution:
+    """The values of one column in each group.
+
+    All views share two small tables, the groups' moments and their quartiles, so asking for several
+    views reads the rows fewer times than asking for each one apart.
+
+    Args:
+        rows: Read several times. The keys must not be null; null values are skipped.
+        weight: SQL for how often a row counts.
     """
-    rows = drop_missing(rows, value)
-    ranges = rows.groupBy(*keys).agg(
-        F.min(value).alias("low"), F.expr(f"max({value}) - min({value}) AS span")
-    )
-    width = f"(span / {bins})"
-    position = f"least({bins - 1}, floor(({value} - low) / {width} + {_NOISE}))"
-    return (
-        join_lookup(rows, materialize(ranges), keys)
-        .withColumn("bin", F.expr(f"IF(span < {_NOISE}, 0, int({position}))"))
-        .groupBy(*keys, "low", "span", "bin")
-        .agg(F.expr(f"sum({weight}) AS value_count"))
-        .selectExpr(
-            *keys,
-            "bin",
-            f"low + bin * {width} AS lower_edge",
-            f"low + (bin + 1) * {width} AS upper_edge",
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L"):
+        self._rows, self._keys, self._value, self._weight = rows, list(keys), value, weight
+
+    def center(self) -> DataFrame:
+        """Return ``value_count``, ``mean`` and ``median``, even for a group of only nulls."""
+        return self._figures("left").select(*self._keys, "value_count", "mean", "median")
+
+    def describe(self) -> DataFrame:
+        """Return count, mean, sample deviation, extremes and quartiles of unweighted values."""
+        if self._weight != "1L":
+            raise ValueError("the deviation is defined only for unweighted values")
+        return self._figures("inner").selectExpr(
+            *self._keys,
             "value_count",
+            "mean",
+            "IF(minimum = maximum AND value_count > 1, 0D, std_dev) AS std_dev",
+            "minimum",
+            "q1",
+            "median",
+            "q3",
+            "maximum",
+        )
+
+    def histogram(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
+        """Count each group's values in equal bins from its minimum to its maximum.
+
+        Bins are closed on the left, the last on both sides, and empty ones are left out. A constant
+        group has only bin 0.
+        """
+        ranges = self._moments.selectExpr(*self._keys, "minimum", "maximum - minimum AS span")
+        width = f"(span / {bins})"
+        position = f"least({bins - 1}, floor(({self._value} - minimum) / {width} + {_NOISE}))"
+        return (
+            self._values_with(ranges)
+            .withColumn("bin", F.expr(f"IF(span < {_NOISE}, 0, int({position}))"))
+            .groupBy(*ranges.columns, "bin")
+            .agg(F.expr(f"sum({self._weight}) AS value_count"))
+            .selectExpr(
+                *self._keys,
+                "bin",
+                f"minimum + bin * {width} AS lower_edge",
+                f"minimum + (bin + 1) * {width} AS upper_edge",
+                "value_count",
+            )
+        )
+
+    def box_stats(self) -> DataFrame:
+        """Return each group's quartiles, whiskers, outlier count and the notch of its median."""
+        notch = f"{double_sql(NOTCH_WIDTH)} * (q3 - q1) / sqrt(value_count)"
+        return (
+            self._against_fences()
+            .groupBy(self._quartiles.columns)
+            .agg(
+                F.expr(f"min(IF(side IS NULL, {self._value}, NULL)) AS lower_whisker"),
+                F.expr(f"max(IF(side IS NULL, {self._value}, NULL)) AS upper_whisker"),
+                F.expr(f"sum(IF(side IS NULL, 0, {self._weight})) AS outlier_count"),
+            )
+            .selectExpr("*", f"median - {notch} AS notch_low", f"median + {notch} AS notch_high")
         )
-    )
-
-
-def box_stats(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
-    """Return each group's quartiles, whiskers, outlier count and the notch around its median."""
-    notch = f"{double_sql(NOTCH_WIDTH)} * (q3 - q1) / sqrt(value_count)"
-    return (
-        _against_fences(rows, keys, value, weight)
-        .groupBy(*keys, "value_count", "q1", "median", "q3")
-        .agg(
-            F.expr(f"min(IF(side IS NULL, {value}, NULL)) AS lower_whisker"),
-            F.expr(f"max(IF(side IS NULL, {value}, NULL)) AS upper_whisker"),
-            F.expr(f"sum(IF(side IS NULL, 0, {weight})) AS outlier_count"),
+
+    def outliers(self) -> DataFrame:
+        """Return the rows beyond their group's fences, with the ``side`` and ``fence`` passed."""
+        return drop_missing(self._against_fences(), "side").selectExpr(
+            *self._rows.columns, "side", "IF(side = 'low', low_fence, high_fence) AS fence"
+        )
+
+    @shared_property
+    def _moments(self) -> DataFrame:
+        value, weight = self._value, self._weight
+        counted = f"sum(IF({value} IS NULL, 0, {weight}))"
+        return materialize(
+            self._rows.groupBy(self._keys).agg(
+                F.count(value).alias("row_count"),
+                F.expr(f"{counted} AS value_count"),
+                F.expr(f"try_divide(sum({value} * {weight}), {counted}) AS mean"),
+                F.stddev_samp(value).alias("std_dev"),
+                F.min(value).alias("minimum"),
+                F.max(value).alias("maximum"),
+            )
+        )
+
+    @shared_property
+    def _quartiles(self) -> DataFrame:
+        (largest,) = self._moments.agg(F.max("row_count")).first()
+        return materialize(
+            quartiles(self._rows, self._keys, self._value, self._weight, largest_group=largest or 0)
+        )
+
+    def _figures(self, how: str) -> DataFrame:
+        return self._moments.join(self._quartiles.drop("value_count"), self._keys, how)
+
+    def _values_with(self, figures: DataFrame) -> DataFrame:
+        return join_lookup(drop_missing(self._rows, self._value), figures, self._keys)
+
+    def _against_fences(self) -> DataFrame:
+        """Give each value its group's quartiles and fences, and a ``side`` if it lies outside."""
+        reach = f"{double_sql(FENCE_WIDTH)} * (q3 - q1)"
+        fences = self._quartiles.selectExpr(
+            "*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence"
         )
-        .selectExpr("*", f"median - {notch} AS notch_low", f"median + {notch} AS notch_high")
-    )
-
-
-def outliers(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return the rows beyond their group's fences, with the ``side`` and the ``fence`` passed."""
-    return drop_missing(_against_fences(rows, keys, value, "1L"), "side").selectExpr(
-        *rows.columns, "side", "IF(side = 'low', low_fence, high_fence) AS fence"
-    )
-
-
-def _against_fences(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Give each value its group's quartiles and fences, and a ``side`` if it lies outside."""
-    reach = f"{double_sql(FENCE_WIDTH)} * (q3 - q1)"
-    fences = quartiles(rows, keys, value, weight).selectExpr(
-        "*", f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence"
-    )
-    side = f"""CASE WHEN {value} < low_fence - {_NOISE} THEN 'low'
-        WHEN {value} > high_fence + {_NOISE} THEN 'high' END"""
-    fenced = join_lookup(drop_missing(rows, value), materialize(fences), keys)
-    return fenced.withColumn("side", F.expr(side))
+        side = f"""CASE WHEN {self._value} < low_fence - {_NOISE} THEN 'low'
+            WHEN {self._value} > high_fence + {_NOISE} THEN 'high' END"""
+        return self._values_with(fences).withColumn("side", F.expr(side))

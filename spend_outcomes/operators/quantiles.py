@@ -80,14 +80,22 @@ def quantile_grid(
     )
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
+def quartiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str = "1L",
+    *,
+    largest_group: int | None = None,
+) -> DataFrame:
     """Return ``value_count`` and the exact ``q1``, ``median`` and ``q3`` of groups with a value."""
-    return _named_quantiles(rows, keys, value, weight, ("q1", "median", "q3"))
+    grid = quantile_grid(rows, keys, value, 4, weight, largest_group=largest_group)
+    return _side_by_side(grid, keys, ("q1", "median", "q3"))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
     """Return ``value_count`` and the exact ``median`` of the groups that have a value."""
-    return _named_quantiles(rows, keys, value, weight, ("median",))
+    return _side_by_side(quantile_grid(rows, keys, value, 2, weight), keys, ("median",))
 
 
 def group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -136,15 +144,12 @@ def impute_median(rows: DataFrame, column: str, output: str) -> DataFrame:
     return rows.withColumn(output, F.coalesce(column, F.lit(median)))
 
 
-def _named_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, names: Sequence[str]
-) -> DataFrame:
+def _side_by_side(grid: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Lay the inner landmarks of a grid side by side under ``names``."""
     picks = [
         F.expr(f"max(IF(landmark = {landmark}, quantile, NULL)) AS {name}")
         for landmark, name in enumerate(names, start=1)
     ]
-    grid = quantile_grid(rows, keys, value, len(names) + 1, weight)
     return grid.groupBy(*keys, "value_count").agg(*picks)
 
 

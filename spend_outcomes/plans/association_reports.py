@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import DEFAULT_CATEGORIES, EDUCATION, ENTITY, HEALTH, TARGET
 from spend_outcomes.operators.association import correlation_matrix, line_fit, plane_fit
 from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_segment
-from spend_outcomes.operators.matrix import COLUMN, label_of, pivot_mean
+from spend_outcomes.operators.matrix import pivot_mean
 from spend_outcomes.operators.segments import SEGMENT, by_segment
-from spend_outcomes.plans.study import Study, StudySource, open_target_study
+from spend_outcomes.plans.study import StudySource, open_target_study
 from spend_outcomes.storage.scratch import materialize
 
 
 def spending_score_correlation(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return Pearson's r between each category and the score, for every segment."""
-    return _lines(open_target_study(spark, source)).select(*SEGMENT, "category", "pair_count", "r")
+    lines = open_target_study(spark, source).trend_lines
+    return lines.select(*SEGMENT, "category", "pair_count", "r")
 
 
 def spending_score_trendline(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the least-squares line of the score on each category, for every segment."""
-    return _lines(open_target_study(spark, source)).select(
-        *SEGMENT, "category", "pair_count", "slope", "intercept", "r2"
-    )
+    lines = open_target_study(spark, source).trend_lines
+    return lines.select(*SEGMENT, "category", "pair_count", "slope", "intercept", "r2")
 
 
 def spending_score_scatter(
@@ -74,10 +74,3 @@ def segment_linear_models(spark: SparkSession, source: StudySource = None) -> Da
     inputs = study.with_details(pivoted.fill_zero().to_columns(["education", "health"]), *SEGMENT)
     planes = plane_fit(by_segment(inputs), SEGMENT, "education", "health", TARGET)
     return planes.withColumnRenamed("pair_count", "municipality_count")
-
-
-def _lines(study: Study) -> DataFrame:
-    ranking = study.ranking
-    cells = ranking.with_rows(by_segment(study.with_details(ranking.rows, *SEGMENT)))
-    lines = line_fit(cells.indexed_cells("per_capita"), [*SEGMENT, COLUMN], "per_capita", TARGET)
-    return lines.withColumn("category", label_of(ranking.labels))

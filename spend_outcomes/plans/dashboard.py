@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.concurrency import map_concurrently
-from spend_outcomes.operators.counting import union_all
+from spend_outcomes.operators.counting import small_table, union_all
 from spend_outcomes.operators.filters import filter_segment
 from spend_outcomes.operators.segments import ALL, SEGMENT
 from spend_outcomes.plans import association_reports, audits, score_reports, spending_reports
@@ -40,14 +40,12 @@ def publish_reports(workspace: Workspace) -> DataFrame:
     """Store the reports and the filter choices from the snapshots; count what was stored."""
     spark = workspace.spark
     study = Study(Snapshots.load(workspace))
-    # Several reports read these, so they are built before the reports start side by side.
-    map_concurrently(spark, lambda table: getattr(study, table), ("reported", "score_weights"))
 
     def store(report: Callable[[SparkSession, Study], DataFrame]) -> DataFrame:
         return write_table(report(spark, study), workspace.path(REPORTS_FOLDER, report.__name__))
 
     *stored, _ = map_concurrently(spark, store, (*REPORTS, audits.segment_options))
-    return union_all(_summary(rows, report.__name__) for report, rows in zip(REPORTS, stored))
+    return _summary(spark, {report.__name__: rows for report, rows in zip(REPORTS, stored)})
 
 
 def read_report(
@@ -67,10 +65,16 @@ def publish_dashboard_reports(
     return publish_reports(workspace)
 
 
-def _summary(rows: DataFrame, name: str) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("report"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(*SEGMENT).alias("segment_count"),
-        F.expr(f"count_if(state = '{ALL}' AND size_band = '{ALL}') AS unfiltered_rows"),
+def _summary(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFrame:
+    """Count each report's rows. A row with only its name stands in for an empty report."""
+    names = small_table(spark, zip(reports), "report string")
+    tagged = (rows.select(F.lit(name).alias("report"), *SEGMENT) for name, rows in reports.items())
+    return (
+        union_all([names, *tagged])
+        .groupBy("report")
+        .agg(
+            F.count("state").alias("row_count"),
+            F.count_distinct(*SEGMENT).alias("segment_count"),
+            F.expr(f"count_if(state = '{ALL}' AND size_band = '{ALL}') AS unfiltered_rows"),
+        )
     )

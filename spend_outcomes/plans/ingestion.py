@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outcomes.concurrency import map_concurrently
+from spend_outcomes.concurrency import map_concurrently, shared_property
 from spend_outcomes.domain import CELL, DEFAULT_CATEGORIES, ENTITY, SCORES, TARGET
 from spend_outcomes.functions.numeric import per_capita
 from spend_outcomes.operators.filters import filter_categories, filter_cohort, filter_segment
@@ -50,14 +49,14 @@ class Ingestion:
         self.sources = sources
         self.scores = tuple(scores)
 
-    @cached_property
+    @shared_property
     def medians(self) -> DataFrame:
         """The cohort's ``row_count`` and exact median scores in each municipality."""
         self.sources.require(CANDIDATES, MUNICIPALITIES, POPULATION, STATES)
         cohort = filter_cohort(self.sources.read(CANDIDATES))
         return materialize(group_medians(cohort, ENTITY, self.scores))
 
-    @cached_property
+    @shared_property
     def profile(self) -> DataFrame:
         """One row per municipality with a cohort, whether or not the lookups know it.
 
@@ -73,7 +72,7 @@ class Ingestion:
             register_join="left",
         )
 
-    @cached_property
+    @shared_property
     def attributes(self) -> DataFrame:
         """Every combination of lookup rows of the registered municipalities with a cohort."""
         read = self.sources.read
@@ -81,7 +80,7 @@ class Ingestion:
             self._attach(self.medians, read(MUNICIPALITIES), read(POPULATION), read(STATES))
         )
 
-    @cached_property
+    @shared_property
     def long(self) -> DataFrame:
         """Every spending line with its municipality's medians, attributes and ``per_capita``."""
         self.sources.require(*STUDY_TABLES)

@@ -1,14 +1,14 @@
 """Reports on exam scores, for every segment.
 
-The distributions describe the long table, so a municipality counts once per spending line. They
-are computed from one weighted row per municipality instead of from the lines themselves.
+The distributions describe the long table, so a municipality counts once per spending line. In the
+rankings it counts once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import ENTITY, SCORES, SUBJECTS
-from spend_outcomes.operators import distributions
+from spend_outcomes.operators.distributions import HISTOGRAM_BINS, Distribution
 from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import medians_of_counts, value_counts
@@ -23,36 +23,31 @@ from spend_outcomes.storage.scratch import materialize
 # Scores that agree to this many decimals tie in a ranking.
 TIE_DECIMALS = 6
 
-_PER_SCORE = (*SEGMENT, "score_name")
-
 
 def score_center_by_segment(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the headline mean and median of each score."""
-    center = distributions.center(_weighted_scores(spark, source), _PER_SCORE, "score", "weight")
+    center = open_study(spark, source).score_distribution.center()
     return center.withColumnsRenamed({"mean": "mean_score", "median": "median_score"})
 
 
 def score_histogram(
-    spark: SparkSession, source: StudySource = None, bins: int = distributions.HISTOGRAM_BINS
+    spark: SparkSession, source: StudySource = None, bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """Return the histogram of each score."""
-    scores = _weighted_scores(spark, source)
-    return distributions.histogram(scores, _PER_SCORE, "score", "weight", bins)
+    return open_study(spark, source).score_distribution.histogram(bins)
 
 
 def score_box_stats(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the box plot of each score."""
-    boxes = distributions.box_stats(_weighted_scores(spark, source), _PER_SCORE, "score", "weight")
+    boxes = open_study(spark, source).score_distribution.box_stats()
     return boxes.drop("notch_low", "notch_high")
 
 
 def subject_median_ranking(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Rank the five subjects by their median across municipalities, and mark the best one."""
     municipalities = open_study(spark, source, SUBJECTS).municipalities
-    scores = materialize(municipalities.select(*SEGMENT, *SUBJECTS)).unpivot(
-        list(SEGMENT), list(SUBJECTS), "subject", "score"
-    )
-    medians = distributions.center(by_segment(scores), [*SEGMENT, "subject"], "score")
+    scores = municipalities.unpivot(list(SEGMENT), list(SUBJECTS), "subject", "score")
+    medians = Distribution(by_segment(scores), [*SEGMENT, "subject"], "score").center()
     order = [
         F.round("median", TIE_DECIMALS).desc_nulls_last(),
         F.array_position(F.lit(list(SUBJECTS)), F.col("subject")),
@@ -74,7 +69,7 @@ def top_municipalities_by_score(
         [ENTITY, "entity_name", *SEGMENT], list(SCORES), "score_name", "score"
     )
     return extremes_by_segment(scores, ["score_name"], F.round("score", TIE_DECIMALS), k).select(
-        *_PER_SCORE, "direction", "rank", ENTITY, "entity_name", "score"
+        *SEGMENT, "score_name", "direction", "rank", ENTITY, "entity_name", "score"
     )
 
 
@@ -95,8 +90,3 @@ def cohort_medians_by_segment(spark: SparkSession, source: str | None = None) ->
         .agg(F.sum("row_count").alias("cohort_rows"), F.count("*").alias("municipality_count"))
         .join(medians_of_counts(by_segment(counts), SEGMENT, SCORES), list(SEGMENT), "left")
     )
-
-
-def _weighted_scores(spark: SparkSession, source: StudySource) -> DataFrame:
-    weighted = open_study(spark, source).score_weights
-    return by_segment(weighted.unpivot([*SEGMENT, "weight"], list(SCORES), "score_name", "score"))

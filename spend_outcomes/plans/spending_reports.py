@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import DEFAULT_CATEGORIES, ENTITY
-from spend_outcomes.operators import distributions, shares
+from spend_outcomes.operators import shares
+from spend_outcomes.operators.distributions import HISTOGRAM_BINS, Distribution
 from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_positive
 from spend_outcomes.operators.ranking import extremes_by_segment
-from spend_outcomes.operators.segments import SEGMENT, by_segment
+from spend_outcomes.operators.segments import SEGMENT
 from spend_outcomes.operators.sketches import approx_quartiles_by_segment
 from spend_outcomes.plans.study import StudySource, open_study
 
-_PER_CATEGORY = (*SEGMENT, "category")
-
 # The rows of the side-by-side statistics, each with the column of ``describe`` that fills it.
 _STATISTICS = {
     "count": "value_count",
@@ -32,7 +31,7 @@ _STATISTICS = {
 
 def spending_summary_by_segment(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return count, mean, deviation, extremes and quartiles per segment and category."""
-    return distributions.describe(_segment_lines(spark, source), _PER_CATEGORY, "per_capita")
+    return open_study(spark, source, scores=()).spending_distribution.describe()
 
 
 def approx_spending_quartiles(spark: SparkSession, source: StudySource = None) -> DataFrame:
@@ -42,16 +41,15 @@ def approx_spending_quartiles(spark: SparkSession, source: StudySource = None) -
 
 
 def spending_histogram(
-    spark: SparkSession, source: StudySource = None, bins: int = distributions.HISTOGRAM_BINS
+    spark: SparkSession, source: StudySource = None, bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """Return the histogram per segment and category."""
-    lines = _segment_lines(spark, source)
-    return distributions.histogram(lines, _PER_CATEGORY, "per_capita", bins=bins)
+    return open_study(spark, source, scores=()).spending_distribution.histogram(bins)
 
 
 def spending_box_stats(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return the notched box plot per segment and category."""
-    return distributions.box_stats(_segment_lines(spark, source), _PER_CATEGORY, "per_capita")
+    return open_study(spark, source, scores=()).spending_distribution.box_stats()
 
 
 def spending_outliers(spark: SparkSession, source: StudySource = None) -> DataFrame:
@@ -59,14 +57,14 @@ def spending_outliers(spark: SparkSession, source: StudySource = None) -> DataFr
     lines = open_study(spark, source, scores=()).usable.select(
         ENTITY, "entity_name", "state", "category", "per_capita"
     )
-    return distributions.outliers(lines, ["category"], "per_capita")
+    return _nationwide(lines).outliers()
 
 
 def default_category_statistics(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return eight nationwide statistics as rows, with the default categories as columns."""
     lines = filter_categories(open_study(spark, source, scores=()).usable, DEFAULT_CATEGORIES)
     figures = F.expr(f"array({', '.join(_STATISTICS.values())})")
-    columns = distributions.describe(lines, ["category"], "per_capita").agg(
+    columns = _nationwide(lines).describe().agg(
         *(
             F.max(F.when(F.col("category") == category, figures)).alias(name)
             for category, name in DEFAULT_CATEGORIES.items()
@@ -85,9 +83,8 @@ def default_category_statistics(spark: SparkSession, source: StudySource = None)
 def category_median_baseline(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return each category's median over its reported lines, which fills untouched inputs."""
     lines = drop_missing(open_study(spark, source, scores=()).long, "category")
-    return distributions.center(lines, ["category"], "per_capita").selectExpr(
-        "category", "value_count", "median AS median_per_capita"
-    )
+    center = _nationwide(lines).center()
+    return center.selectExpr("category", "value_count", "median AS median_per_capita")
 
 
 def top_municipalities_by_spending(
@@ -97,7 +94,7 @@ def top_municipalities_by_spending(
     study = open_study(spark, source, scores=())
     cells = study.with_details(filter_positive(study.cells, "per_capita"), "entity_name", *SEGMENT)
     return extremes_by_segment(cells, ["category"], F.col("per_capita"), k).select(
-        *_PER_CATEGORY, "direction", "rank", ENTITY, "entity_name", "per_capita"
+        *SEGMENT, "category", "direction", "rank", ENTITY, "entity_name", "per_capita"
     )
 
 
@@ -121,6 +118,5 @@ def top_spending_shares(spark: SparkSession, source: StudySource = None, k: int
     return shares.top_shares(spending_composition(spark, source), k)
 
 
-def _segment_lines(spark: SparkSession, source: StudySource) -> DataFrame:
-    lines = open_study(spark, source, scores=()).usable
-    return by_segment(lines.select(*_PER_CATEGORY, "per_capita"))
+def _nationwide(lines: DataFrame) -> Distribution:
+    return Distribution(lines, ["category"], "per_capita")

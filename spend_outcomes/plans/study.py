@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spend_outcomes.concurrency import shared_property
 from spend_outcomes.domain import CELL, ENTITY, FEATURE_SUFFIX, SCORES, TARGET
 from spend_outcomes.functions.text import label_has_text
+from spend_outcomes.operators.association import line_fit
+from spend_outcomes.operators.distributions import Distribution
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import cheap_to_rescan
-from spend_outcomes.operators.matrix import VALUES, Matrix, distinct_labels, pivot_mean
-from spend_outcomes.operators.segments import SEGMENT
+from spend_outcomes.operators.matrix import (
+    COLUMN,
+    VALUES,
+    Matrix,
+    distinct_labels,
+    label_of,
+    pivot_mean,
+)
+from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
 from spend_outcomes.sources import open_sources
 from spend_outcomes.storage.scratch import materialize
@@ -25,7 +34,7 @@ class Study:
     def __init__(self, tables: Ingestion | Snapshots):
         self._tables = tables
 
-    @cached_property
+    @shared_property
     def long(self) -> DataFrame:
         """The long table, in a form that can be scanned several times."""
         if isinstance(self._tables, Ingestion):
@@ -37,46 +46,67 @@ class Study:
         """One row per municipality with a cohort."""
         return self._tables.profile
 
-    @cached_property
+    @shared_property
     def usable(self) -> DataFrame:
         """The long rows that have both a category and a value."""
         return drop_missing(self.long, "category", "per_capita")
 
-    @cached_property
+    @shared_property
     def cells(self) -> DataFrame:
         """The mean ``per_capita`` of each municipality in each category that it reports."""
         return self.usable.groupBy(*CELL).agg(F.avg("per_capita").alias("per_capita"))
 
-    @cached_property
+    @shared_property
     def municipalities(self) -> DataFrame:
         """The profiles of the municipalities that have a usable row."""
-        return self.profile.join(self.usable.select(ENTITY).distinct(), ENTITY, "semi")
+        reporting = self.usable.select(ENTITY).distinct()
+        return materialize(self.profile.join(reporting, ENTITY, "semi"))
 
-    @cached_property
-    def score_weights(self) -> DataFrame:
-        """Each municipality's scores per segment, with its number of long rows as ``weight``."""
+    @shared_property
+    def spending_distribution(self) -> Distribution:
+        """The ``per_capita`` of the usable rows, per segment and category."""
+        keys = [*SEGMENT, "category"]
+        return Distribution(by_segment(self.usable.select(*keys, "per_capita")), keys, "per_capita")
+
+    @shared_property
+    def score_distribution(self) -> Distribution:
+        """The scores of the long rows, per segment and ``score_name``.
+
+        A municipality counts once per spending line, but is held as a single weighted row.
+        """
         counted = self.long.groupBy(ENTITY, *SEGMENT, *SCORES).agg(F.count("*").alias("weight"))
-        return materialize(counted.drop(ENTITY))
+        scores = materialize(counted.drop(ENTITY)).unpivot(
+            [*SEGMENT, "weight"], list(SCORES), "score_name", "score"
+        )
+        return Distribution(by_segment(scores), [*SEGMENT, "score_name"], "score", "weight")
 
-    @cached_property
+    @shared_property
     def reported(self) -> Matrix:
         """Municipalities by categories, null where nothing is reported, with the target score."""
         categories = distinct_labels(self.usable, "category")
         pivoted = pivot_mean(self.usable, [ENTITY, TARGET], "category", "per_capita", categories)
         return pivoted.with_rows(materialize(pivoted.rows))
 
-    @cached_property
+    @shared_property
     def ranking(self) -> Matrix:
         """Every municipality with a usable row by every category, absent spending being zero."""
         return self.reported.fill_zero()
 
-    @cached_property
+    @shared_property
     def training(self) -> Matrix:
         """The municipalities with a target by the features, which are the non-blank categories."""
         features = self.reported.select(filter(label_has_text, self.reported.labels))
         observed = features.where(f"{TARGET} IS NOT NULL AND array_max({VALUES}) IS NOT NULL")
         return observed.fill_zero().renamed(suffix=FEATURE_SUFFIX)
 
+    @shared_property
+    def trend_lines(self) -> DataFrame:
+        """The line of the target on each category of the ranking table, per segment."""
+        located = by_segment(self.with_details(self.ranking.rows, *SEGMENT))
+        cells = self.ranking.with_rows(located).indexed_cells("per_capita")
+        lines = line_fit(cells, [*SEGMENT, COLUMN], "per_capita", TARGET)
+        return materialize(lines.withColumn("category", label_of(self.ranking.labels)))
+
     def with_details(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add profile columns to rows of which each municipality has a bounded number."""
         return rows.join(self.profile.select(ENTITY, *columns), ENTITY)

@@ -2,12 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These cannot change once the session has started.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's own configuration.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step could have reused its partitioning.
@@ -17,19 +24,20 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``overrides`` and whatever ``spark-submit`` sets win over the defaults."""
-    conf = SparkConf().setAppName("spend-outcomes").setAll(list((overrides or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
+    """Start a session, or join the running one; ``overrides`` win over all defaults."""
+    builder = SparkSession.builder.appName("spend-outcomes")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    chosen = {**STARTUP_DEFAULTS, **(overrides or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in SQL_DEFAULTS.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark

@@ -1,10 +1,13 @@
 """Source tables kept as Parquet."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spend_outcomes import settings
 from spend_outcomes.errors import MissingOutputError, SourceError
+from spend_outcomes.functions.text import quoted
 from spend_outcomes.sources.base import Batch, Extent, Sources, range_predicates
 from spend_outcomes.sources.schemas import SCHEMAS, key_column
 from spend_outcomes.storage import folders
@@ -29,7 +32,7 @@ class FileSources(Sources):
 
     def stream(self, table: str) -> DataFrame:
         files = settings.count_setting(self.spark, "filesPerTrigger", DEFAULT_FILES_PER_TRIGGER)
-        reader = self.spark.readStream.schema(self._raw(table).schema)
+        reader = self.spark.readStream.schema(self._stream_schema(table))
         path = self._path(table)
         if not folders.is_folder(self.spark, path):
             # A file stream watches a folder or a pattern, so name a lone file by a pattern.
@@ -59,6 +62,19 @@ class FileSources(Sources):
     def _conform(self, raw: DataFrame, table: str) -> DataFrame:
         return super()._conform(raw.drop(BATCH), table)
 
+    def _stream_schema(self, table: str) -> StructType | str:
+        """Return the declared schema or, once there are files, theirs, to be checked against it."""
+        declared = ", ".join(
+            f"{quoted(self._stored_column(table, column))} {kind}"
+            for column, kind in SCHEMAS[table].items()
+        )
+        try:
+            return self._raw(table).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return declared
+            raise
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{self._stored_table(table)}.parquet"
 

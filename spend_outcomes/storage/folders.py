@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -34,6 +36,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def read_only_part(spark: SparkSession, path: str) -> bytes:
+    """Return the contents of the one small file that a Spark write left in ``path``."""
+    system, location = hadoop_path(spark, path)
+    children = (status.getPath() for status in system.listStatus(location))
+    (part,) = (child for child in children if child.getName().startswith("part-"))
+    with closing(system.open(part)) as stream:
+        return stream.readAllBytes()
+
+
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the folders in ``path`` that hold a finished write."""
     system, location = hadoop_path(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import MissingOutputError
-from spend_outcomes.storage.folders import is_committed
+from spend_outcomes.storage.folders import is_committed, read_only_part
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, path: str, made_by: str) -> DataFrame:
 def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
     """Start the folder ``path`` afresh with a JSON description of what it is going to hold."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)).alias("value"))
-    replacing(line).text(path)
+    replacing(line).text(path, compression="none")
 
 
 def read_document(spark: SparkSession, path: str, made_by: str) -> dict[str, Any]:
@@ -38,7 +38,7 @@ def read_document(spark: SparkSession, path: str, made_by: str) -> dict[str, Any
     if not is_committed(spark, path):
         raise MissingOutputError(path, made_by)
     try:
-        return json.loads(spark.read.text(f"{path}/part-*").first().value)
+        return json.loads(read_only_part(spark, path))
     except Exception as error:
         raise MissingOutputError(path, made_by, "is unreadable") from error
 

@@ -23,7 +23,7 @@ def run_definition(name: str, folder: str) -> pa.Table:
         return connection.sql(definitions.sql(name)).to_arrow_table()
 
 
-def assert_matches_definition(actual: DataFrame, name: str, folder: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, name: str, folder: str) -> None:
     """Check a query's result against its SQL statement."""
     assert_same_rows(actual, run_definition(name, folder))
 

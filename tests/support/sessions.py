@@ -1,9 +1,10 @@
-"""The session of the tests, and temporary changes to its settings."""
+"""The session of the tests, and ways to run things in it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spend_outcomes.session import build_session
 
@@ -41,3 +42,9 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, earlier[key])
             else:
                 spark.conf.unset(key)
+
+
+def side_by_side(run: Callable[..., DataFrame], queries: Iterable) -> dict[object, Future]:
+    """Run all queries to their end at once, since each alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda one: run(one).toArrow(), query) for query in queries}

@@ -12,8 +12,9 @@ from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.functions.normal import normal_score_function, with_normal_score
 from spend_outcomes.functions.text import has_text, label_has_text
 from spend_outcomes.functions.time import utc_day
-from spend_outcomes.operators import association, distributions, filters, matrix, ranking, shares
+from spend_outcomes.operators import association, filters, matrix, ranking, shares
 from spend_outcomes.operators.counting import small_table
+from spend_outcomes.operators.distributions import Distribution
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.segments import by_segment
 from spend_outcomes.storage.scratch import materialize
@@ -21,8 +22,9 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
 
 
-def numbers(spark, *values):
-    return small_table(spark, [("k", value) for value in values], "key string, x double")
+def distribution(spark, *values):
+    rows = small_table(spark, [("k", value) for value in values], "key string, x double")
+    return Distribution(rows, ["key"], "x")
 
 
 @pytest.fixture(scope="module")
@@ -131,12 +133,12 @@ def test_too_many_labels_are_refused_instead_of_cut_off(spark):
 
 
 def test_histogram_bins_are_closed_on_the_left_and_the_last_on_both_sides(spark):
-    counted = distributions.histogram(numbers(spark, 0, 1, 1.5, 4, None), ["key"], "x", bins=4)
+    counted = distribution(spark, 0, 1, 1.5, 4, None).histogram(bins=4)
     assert rows_of(counted, "bin", "lower_edge", "value_count") == [(0, 0, 1), (1, 1, 2), (3, 3, 1)]
 
 
 def test_a_value_on_a_fence_is_inside(spark):
-    box = distributions.box_stats(numbers(spark, -2, 2, 3, 4, 7), ["key"], "x").first()
+    box = distribution(spark, -2, 2, 3, 4, 7).box_stats().first()
     assert (box.lower_whisker, box.upper_whisker, box.outlier_count) == (2, 7, 1)
 
 

@@ -9,7 +9,7 @@ from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, REVISIONS
 from spend_outcomes.storage.keyed import KeyedTable
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
-from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
+from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured, side_by_side
 
 QUERIES = [
     refresh.merge_spending_revisions,
@@ -18,11 +18,16 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "empty_dir"])
+def results(request, spark):
+    folder = request.getfixturevalue(request.param)
+    return folder, side_by_side(lambda query: query(spark, folder), QUERIES)
+
+
 @pytest.mark.parametrize("query", QUERIES)
-@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
-def test_against_the_sql_statement(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_matches_definition(query(spark, folder), query.__name__, folder)
+def test_against_the_sql_statement(results, query):
+    folder, outcomes = results
+    assert_matches_definition(outcomes[query].result(), query.__name__, folder)
 
 
 @pytest.mark.parametrize("query", QUERIES)

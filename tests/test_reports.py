@@ -19,7 +19,7 @@ from spend_outcomes.plans import (
     spending_reports,
 )
 from tests.support.compare import assert_close, assert_matches_definition, run_definition
-from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
+from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured, side_by_side
 
 OF_A_STUDY = [
     *dashboard.REPORTS,
@@ -54,20 +54,21 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-@each(OF_THE_SOURCES + OF_A_STUDY)
-def test_on_odd_tables(spark, odd_dir, query):
-    assert_matches_definition(query(spark, odd_dir), query.__name__, odd_dir)
-
-
-@each(OF_A_STUDY)
-def test_on_stored_snapshots(spark, sample_dir, sample, query):
-    assert_matches_definition(query(spark, sample.study), query.__name__, sample_dir)
+@pytest.fixture(scope="module", params=["odd tables", "stored snapshots", "empty tables"])
+def results(request, spark, odd_dir, sample, empty_dir, empty_study):
+    folder, study = {
+        "odd tables": (odd_dir, odd_dir),
+        "stored snapshots": (sample.folder, sample.study),
+        "empty tables": (empty_dir, empty_study),
+    }[request.param]
+    sources = dict.fromkeys(OF_THE_SOURCES, folder) | dict.fromkeys(OF_A_STUDY, study)
+    return folder, side_by_side(lambda query: query(spark, sources[query]), sources)
 
 
 @each(OF_THE_SOURCES + OF_A_STUDY)
-def test_on_empty_tables(spark, empty_dir, empty_study, query):
-    source = empty_study if query in OF_A_STUDY else empty_dir
-    assert_matches_definition(query(spark, source), query.__name__, empty_dir)
+def test_against_the_sql_statement(results, query):
+    folder, outcomes = results
+    assert_matches_definition(outcomes[query].result(), query.__name__, folder)
 
 
 @each(

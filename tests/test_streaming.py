@@ -14,7 +14,7 @@ from spend_outcomes.streaming.runner import StreamJob
 from tests.support.compare import assert_matches_definition, assert_same_rows
 from tests.support.matrices import SMALL_FOREST
 from tests.support.odd_tables import odd_tables, write_file, write_tables
-from tests.support.sessions import configured
+from tests.support.sessions import configured, side_by_side
 
 STREAMS = {
     candidates.stream_cohort_medians: CANDIDATES,
@@ -33,11 +33,16 @@ def deliver_a_third(folder, table):
     return lambda: [write_file(folder, table, f"late-{n}", tables[table][n::3]) for n in (1, 2)]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "empty_dir"])
+def results(request, spark):
+    folder = request.getfixturevalue(request.param)
+    return folder, side_by_side(lambda query: query(spark, folder), STREAMS)
+
+
 @pytest.mark.parametrize("query", STREAMS)
-@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
-def test_in_one_batch(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_matches_definition(query(spark, folder), query.__name__, folder)
+def test_in_one_batch(results, query):
+    folder, outcomes = results
+    assert_matches_definition(outcomes[query].result(), query.__name__, folder)
 
 
 @pytest.mark.parametrize("query", STREAMS)
@@ -80,3 +85,12 @@ def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(spark, odd_dir, work
     Path(workspace.path("streams", "daily-intake", "table")).mkdir(parents=True)
     with pytest.raises(ConfigurationError, match="checkpoint is gone"):
         candidates.stream_daily_candidate_intake(spark, odd_dir, workspace.root)
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, workspace):
+    folder = tmp_path / "sources"
+    (folder / f"{REVISIONS}.parquet").mkdir(parents=True)
+    assert spending.stream_spending_revisions(spark, str(folder), workspace.root).isEmpty()
+    write_tables(folder, odd_tables())
+    latest = spending.stream_spending_revisions(spark, str(folder), workspace.root)
+    assert_matches_definition(latest, "stream_spending_revisions", str(folder))
