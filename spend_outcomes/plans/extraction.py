@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.concurrency import map_concurrently
-from spend_outcomes.errors import SourceError
+from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.functions.text import quoted
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.matrix import COLUMN, label_of
@@ -21,6 +21,7 @@ from spend_outcomes.sources.base import DEFAULT_FETCH_SIZE, Sources
 from spend_outcomes.sources.files import COPY_PLAN, COPY_RESULT, is_partial_copy
 from spend_outcomes.sources.schemas import CANDIDATES, SCHEMAS, STUDY_TABLES
 from spend_outcomes.storage.batches import BatchTable
+from spend_outcomes.storage.folders import is_read_from
 from spend_outcomes.storage.tables import fingerprint, read_document, write_document, write_table
 from spend_outcomes.storage.workspace import Workspace
 
@@ -41,8 +42,8 @@ def extract_source_tables(
     sources, workspace = open_sources(spark, source), Workspace.at(spark, out_dir)
 
     def land(table: str) -> DataFrame:
-        copy = write_table(sources.scan(table), workspace.path(COPIES, f"{table}.parquet"))
-        return _missing_values(copy, table)
+        path = workspace.path(COPIES, f"{table}.parquet")
+        return _missing_values(write_table(_original(sources, table, path), path), table)
 
     return union_all(map_concurrently(spark, land, STUDY_TABLES))
 
@@ -72,7 +73,7 @@ def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) ->
     count = min(max(ceil(extent.rows / fetch_size), 1), MAX_BATCHES)
     batches = sources.plan_batches(table, extent, count)
     plan = {"extent": asdict(extent), "batches": fingerprint({"all": list(map(asdict, batches))})}
-    stored = BatchTable(spark, path, sources.scan(table).schema)
+    stored = BatchTable(spark, path, _original(sources, table, path).schema)
     if not _was_stopped(spark, path, plan):
         stored.start()
         write_document(spark, plan, f"{path}/{COPY_PLAN}")
@@ -91,6 +92,14 @@ def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) ->
     return copy
 
 
+def _original(sources: Sources, table: str, copy_path: str) -> DataFrame:
+    """Return the table to copy, making sure that replacing the copy cannot destroy it."""
+    rows = sources.scan(table)
+    if is_read_from(rows, copy_path):
+        raise ConfigurationError(f"{copy_path} is the source of {table}; use another output folder")
+    return rows
+
+
 def _was_stopped(spark: SparkSession, path: str, plan: dict) -> bool:
     """Tell whether ``path`` holds an unfinished run of this very plan."""
     return (

@@ -1,11 +1,17 @@
 -- The correlations among all features and the overall score.
 -- uses: build_training_table
-WITH observations AS (
+WITH variables AS (
+    SELECT category || '_per_capita' AS variable
+    FROM reported_cells
+    WHERE regexp_matches(category, '[^\t-\r\x85\p{Z}]')
+    UNION
+    SELECT 'score_overall'
+), observations AS (
     SELECT entity_id, feature AS variable, per_capita AS value FROM build_training_table
     UNION
     SELECT entity_id, 'score_overall', score_overall FROM build_training_table
     UNION
-    SELECT '', 'score_overall', NULL WHERE NOT EXISTS (FROM build_training_table)
+    SELECT '', variable, NULL FROM variables WHERE NOT EXISTS (FROM build_training_table)
 )
 SELECT a.variable AS variable_a, b.variable AS variable_b,
     count(a.value) AS pair_count,

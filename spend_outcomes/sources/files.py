@@ -15,6 +15,9 @@ from spend_outcomes.storage.batches import BATCH
 
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# Unless a file is in key order, each range of keys scans all of it.
+_MAX_RANGES_OF_A_FILE = 4
+
 # Where a copy made in batches keeps its plan, and its row count once it is complete.
 COPY_PLAN = "_copy"
 COPY_RESULT = f"{COPY_PLAN}/result"
@@ -45,12 +48,12 @@ class FileSources(Sources):
         return Extent(*self.read(table).agg(F.count("*"), F.min(key), F.max(key)).first())
 
     def plan_batches(self, table: str, extent: Extent, count: int) -> list[Batch]:
-        """Deal out whole files, so that each is read once; too few files are cut by key."""
-        files = sorted(self.read(table).inputFiles())
-        if len(files) >= count > 1:
-            return [Batch(files=files[start::count]) for start in range(count)]
-        predicates = range_predicates(key_column(table), extent.cut_points(count))
-        return [Batch(predicate=predicate) for predicate in predicates]
+        """Deal out whole files, so that each is read once; only a lone file is cut by key."""
+        files = sorted(folders.files_of(self.read(table)))
+        if len(files) > 1:
+            return [Batch(files=files[start::count]) for start in range(min(count, len(files)))]
+        cut_points = extent.cut_points(min(count, _MAX_RANGES_OF_A_FILE))
+        return [Batch(predicate=part) for part in range_predicates(key_column(table), cut_points)]
 
     def scan_batch(self, table: str, batch: Batch, fetch_size: int) -> DataFrame:
         raw = self._raw(table)

@@ -1,8 +1,9 @@
 """Folder operations on any file system that Spark can reach."""
 
 from contextlib import closing
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -31,6 +32,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """Return the paths of the files behind a table, which Spark reports escaped as URLs."""
+    return [unquote(url) for url in rows.inputFiles()]
+
+
+def is_read_from(rows: DataFrame, path: str) -> bool:
+    """Tell whether any file behind a table is ``path`` or lies below it."""
+    system, location = hadoop_path(rows.sparkSession, path)
+    folder = f"{system.makeQualified(location).toUri().getPath()}/"
+    return any(f"{unquote(urlparse(url).path)}/".startswith(folder) for url in rows.inputFiles())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Tell whether a Spark write into ``path`` ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

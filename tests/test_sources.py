@@ -18,6 +18,7 @@ from spend_outcomes.sources.base import Extent
 from spend_outcomes.sources.files import FileSources
 from spend_outcomes.sources.schemas import CANDIDATES, SPENDING, STUDY_TABLES
 from tests.support.compare import assert_matches_definition, rows_of
+from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.sessions import configured
 
 BATCHED = "extract_candidates_in_batches"
@@ -108,6 +109,22 @@ def test_the_batched_copy_does_not_depend_on_the_fetch_size(spark, odd_dir, empt
         assert_matches_definition(copy, BATCHED, folder)
 
 
+def test_a_lone_file_is_copied_in_ranges_of_keys(spark, sample_dir):
+    copy = extraction.extract_candidates_in_batches(spark, sample_dir, fetch_size=20_000)
+    assert_matches_definition(copy, BATCHED, sample_dir)
+    assert len({Path(file).parent for file in copy.inputFiles()}) == 3
+
+
+def test_a_copy_never_replaces_its_own_source(spark, tmp_path):
+    out_dir = tmp_path / "a folder with spaces é"
+    folder = write_tables(out_dir / extraction.COPIES, odd_tables())
+    for job in (extraction.extract_source_tables, extraction.extract_candidates_in_batches):
+        with pytest.raises(ConfigurationError, match="is the source of"):
+            job(spark, folder, str(out_dir))
+    copy = extraction.extract_candidates_in_batches(spark, folder, str(out_dir / "other"), 400)
+    assert_matches_definition(copy, BATCHED, folder)
+
+
 def test_a_failed_batch_is_read_again(spark, odd_dir, workspace):
     sources = UnreliableSources(spark, odd_dir, failures=extraction.ATTEMPTS - 1)
     copy = extraction.copy_in_batches(sources, CANDIDATES, workspace.path("copy"), 400)
