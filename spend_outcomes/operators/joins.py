@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_outcomes.operators.counting import union_all
 from spend_outcomes.settings import rows_per_group
 from spend_outcomes.storage.scratch import materialize
 
@@ -27,27 +28,25 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` with a stored ``lookup``; ``how`` is inner, left, semi or anti.
 
-    A lookup of a checked size is broadcast, so no fact moves. Otherwise the facts of each hot
-    key are dealt over many tasks, and only that key's lookup rows are copied to each of them.
+    A lookup of a checked size is broadcast, so no fact moves. Otherwise the rows of a key that is
+    hot on one side are dealt over many tasks, and the other side's rows of only that key are copied
+    to each of them. The lookup of a semi or anti join should not repeat its keys.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot_keys = _hot_keys(facts, keys)
+    hot_keys = _hot_keys(facts, lookup if how in ("inner", "left") else lookup.limit(0), keys)
     if hot_keys.isEmpty():
         return facts.join(lookup.hint("merge"), keys, how)
-    # A retried task reads the same input partition, so its rows get the same salt again. Null
-    # keys match nothing and may go anywhere.
-    any_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"pmod(spark_partition_id(), IF({any_null}, {_MAX_SALTS}, coalesce(salts, 1)))"
-    every_salt = "explode(sequence(0, coalesce(salts, 1) - 1))"
-    dealt, copied = (
-        side.join(F.broadcast(hot_keys), keys, "left")
-        .withColumn("salt", F.expr(salts))
-        .drop("salts")
-        for side, salts in ((facts, salt), (lookup, every_salt))
-    )
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+    left = _salted(facts, hot_keys, keys, own="fact", other="lookup")
+    right = _salted(lookup, hot_keys, keys, own="lookup", other="fact")
+    salts = ["fact_salt", "lookup_salt"]
+    joined = left.join(right.hint("merge"), [*keys, *salts], how)
+    if how == "left":
+        # A fact that was copied is known to have a match, though not under every salt.
+        joined = joined.where("NOT fact_copied OR lookup_copied IS NOT NULL")
+    return joined.drop(*salts, "fact_copied", "lookup_copied")
 
 
 def cheap_to_rescan(joined: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -55,14 +54,37 @@ def cheap_to_rescan(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined if fits_broadcast(lookup) else materialize(joined)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Return at most ``_SALTED_KEYS`` oversized keys, each with the number of salts it needs."""
+def _hot_keys(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Return at most ``_SALTED_KEYS`` oversized keys, with the salts that each side needs."""
     limit = rows_per_group(facts.sparkSession)
+    sides = {"fact": facts, "lookup": lookup}
+    both = union_all(rows.selectExpr(*keys, f"'{side}' AS side") for side, rows in sides.items())
+    tasks = {side: f"greatest(ceil(count_if(side = '{side}') / {limit}), 1)" for side in sides}
     return materialize(
-        facts.groupBy(keys)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
+        both.groupBy(keys)
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.expr(f"int(least({tasks[side]}, {_MAX_SALTS})) AS {side}_salts") for side in sides),
+        )
+        .where("fact_salts > 1 OR lookup_salts > 1")
+        .orderBy(F.desc("row_count"))
         .limit(_SALTED_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(count / {limit}), {_MAX_SALTS})) AS salts")
+        .drop("row_count")
+    )
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Give each row one of its own side's salts, and copy it for each of the other side's.
+
+    A retried task reads the same input partition, so its rows get the same salt again. Null keys
+    match nothing and may go anywhere.
+    """
+    any_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    own_salts = f"IF({any_null}, {_MAX_SALTS}, coalesce({own}_salts, 1))"
+    other_salts = f"coalesce({other}_salts, 1)"
+    return rows.join(F.broadcast(hot), keys, "left").selectExpr(
+        *rows.columns,
+        f"pmod(spark_partition_id(), {own_salts}) AS {own}_salt",
+        f"explode(sequence(0, {other_salts} - 1)) AS {other}_salt",
+        f"{other_salts} > 1 AS {own}_copied",
     )

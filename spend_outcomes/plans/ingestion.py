@@ -63,22 +63,21 @@ class Ingestion:
         Each lookup is cut to its first row per key before the join, which picks the first
         combination without ever forming the others.
         """
-        read = self.sources.read
-        return self._attach(
-            self.medians,
-            one_per_key(read(MUNICIPALITIES), ENTITY),
-            one_per_key(read(POPULATION), ENTITY),
-            one_per_key(read(STATES), "state_id"),
-            register_join="left",
-        )
+        medians, read = self.medians, self.sources.read
+        register = one_per_key(read(MUNICIPALITIES), ENTITY)
+        population = one_per_key(read(POPULATION), ENTITY)
+        located = join_lookup(register, one_per_key(read(STATES), "state_id"), ["state_id"], "left")
+        joined = medians.join(located, ENTITY, "left").join(population, ENTITY, "left")
+        return joined.selectExpr(ENTITY, *self.scores, *ATTRIBUTES)
 
     @shared_property
     def attributes(self) -> DataFrame:
         """Every combination of lookup rows of the registered municipalities with a cohort."""
-        read = self.sources.read
-        return materialize(
-            self._attach(self.medians, read(MUNICIPALITIES), read(POPULATION), read(STATES))
-        )
+        medians, read = self.medians, self.sources.read
+        registered = join_lookup(medians, read(MUNICIPALITIES), [ENTITY])
+        populated = join_lookup(registered, read(POPULATION), [ENTITY], "left")
+        located = join_lookup(populated, read(STATES), ["state_id"], "left")
+        return materialize(located.selectExpr(ENTITY, *self.scores, *ATTRIBUTES))
 
     @shared_property
     def long(self) -> DataFrame:
@@ -91,21 +90,6 @@ class Ingestion:
         lines = join_lookup(spending.select(*CELL, "amount"), self.attributes, [ENTITY])
         return lines.withColumn("per_capita", per_capita("amount", "population"))
 
-    def _attach(
-        self,
-        medians: DataFrame,
-        register: DataFrame,
-        population: DataFrame,
-        states: DataFrame,
-        register_join: str = "inner",
-    ) -> DataFrame:
-        located = join_lookup(register, states, ["state_id"], "left")
-        return (
-            medians.join(located, ENTITY, register_join)
-            .join(population, ENTITY, "left")
-            .selectExpr(ENTITY, *self.scores, *ATTRIBUTES)
-        )
-
 
 @dataclass(frozen=True)
 class Snapshots:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY
-from spend_outcomes.functions.numeric import per_capita
 from spend_outcomes.operators.copies import drop_copies
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.operators.filters import drop_missing
@@ -46,7 +45,9 @@ def stream_spending_composition(
     sources = open_sources(spark, source)
     ingestion = Ingestion(sources, scores=())
     populations = ingestion.attributes.select(ENTITY, "population").where("population <> 0")
-    lookup = materialize(populations.join(ingestion.profile.select(ENTITY, "state"), ENTITY))
+    # Over a cell's long rows, the mean of amount / population is its mean amount times this.
+    factors = populations.groupBy(ENTITY).agg(F.expr("avg(1 / population) AS per_inhabitant"))
+    lookup = materialize(factors.join(ingestion.profile.select(ENTITY, "state"), ENTITY))
     job = StreamJob(Workspace.at(spark, out_dir), "spending-composition")
     cells = job.keyed_table("cells", _CELLS_SCHEMA, CELL)
     shares = job.keyed_table("table", _SHARES_SCHEMA, ["state", "category"])
@@ -54,8 +55,8 @@ def stream_spending_composition(
     def absorb(changed: DataFrame, version: int) -> None:
         # Written out first, because a stateful batch has to be read exactly once and to its end.
         joined = materialize(changed).join(lookup, ENTITY)
-        mean = F.avg(per_capita("amount", "population")).alias("per_capita")
-        cells.upsert(joined.groupBy(*CELL, "state").agg(mean), version=version)
+        means = joined.withColumn("per_capita", F.expr("amount * per_inhabitant"))
+        cells.upsert(means, version=version)
         shares.upsert(composition(cells.read(), ("state",)), version=version)
 
     lines = drop_missing(sources.stream(SPENDING), *CELL, "amount")

@@ -8,7 +8,8 @@ from spend_outcomes.plans import audits, ingestion, pivots, score_reports
 from spend_outcomes.plans.study import open_study
 from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING
 from tests.support.compare import assert_matches_definition, rows_of
-from tests.support.odd_tables import write_tables
+from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
 
 # Made up: A repeats a line, B has a blank category, C no score, D no population, E is not
 # registered and F has nobody of cohort age.
@@ -64,6 +65,17 @@ def test_six_municipalities_by_hand(spark, tmp_path):
     }
 
 
+def test_one_code_may_hold_a_third_of_each_lookup(spark, tmp_path):
+    tables = odd_tables()
+    tables[MUNICIPALITIES] += [("300", "30", f"Spelling {n}", n % 5) for n in range(50)]
+    tables[POPULATION] += [(code, 900 + n, None) for n in range(50) for code in ("300", "310")]
+    folder = write_tables(tmp_path, tables)
+    with configured(spark, SMALL_GROUPS | NO_BROADCAST):
+        study = open_study(spark, folder)
+        assert_matches_definition(study.long, "build_spending_long", folder)
+        assert_matches_definition(study.profile, "build_municipality_profile", folder)
+
+
 def test_labels_that_differ_only_in_case_can_be_exported_side_by_side(spark, odd, workspace):
     pivots.wide_ranking_table(spark, odd.study).write.parquet(workspace.root)
     columns = spark.read.parquet(workspace.root).columns

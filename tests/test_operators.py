@@ -36,7 +36,9 @@ def facts(spark):
 @pytest.fixture(scope="module")
 def lookup(spark):
     rows = [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")]
-    return materialize(small_table(spark, rows, "key long, label string"))
+    # Key 0 is hot on both sides. Key 5 is hot only here, in too few files to use all its salts.
+    hot = spark.range(0, 400, numPartitions=4).selectExpr("IF(id < 50, 0, 5)", "string(id)")
+    return materialize(small_table(spark, rows, "key long, label string").union(hot))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -50,8 +52,8 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, facts, lookup):
     with configured(spark, SMALL_GROUPS | NO_BROADCAST | uncoalesced):
         joined = join_lookup(facts, lookup, ["key"], "left")
         placed = set(rows_of(joined.select("key", F.spark_partition_id())))
-    for hot in (0, None):
-        assert sum(key == hot for key, _ in placed) >= 4
+    for hot, tasks in ((0, 4), (None, 4), (5, 2)):
+        assert sum(key == hot for key, _ in placed) >= tasks
 
 
 def test_the_cohort_includes_both_ages_and_needs_a_municipality(spark):
