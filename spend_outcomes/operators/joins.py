@@ -9,9 +9,10 @@ from spend_outcomes.operators.counting import union_all
 from spend_outcomes.settings import rows_per_group
 from spend_outcomes.storage.scratch import materialize
 
-# Only the most frequent keys are salted. Any other key has under a thousandth of the rows.
-_SALTED_KEYS = 1000
-_MAX_SALTS = 4096
+# Bounds the broadcast list of hot keys. A key that misses the list holds under a hundred-thousandth
+# of the rows, which is less than one task's share of a table that has so many oversized keys.
+_SALTED_KEYS = 100_000
+_MAX_SALTS = 100_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,6 +50,32 @@ def join_lookup(
     return joined.drop(*salts, "fact_copied", "lookup_copied")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` back to their stored aggregate, which counts each key's rows in ``size``.
+
+    This is ``join_lookup`` for an inner or left join whose hot keys are known without counting.
+    """
+    keys = list(keys)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), keys, how)
+    limit = rows_per_group(rows.sparkSession)
+    hot_keys = (
+        groups.where(F.col(size) > limit)
+        .orderBy(F.desc(size), *keys)
+        .limit(_SALTED_KEYS)
+        .select(*keys, F.ceil(F.col(size) / limit).cast("int").alias("salts"))
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), keys, "left").selectExpr(*side.columns, salt)
+
+    left = salted(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(salts, 1)) AS salt")
+    right = salted(groups, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
+    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def cheap_to_rescan(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """Write out a join with ``lookup`` if it takes a shuffle; a broadcast one is cheaper redone."""
     return joined if fits_broadcast(lookup) else materialize(joined)

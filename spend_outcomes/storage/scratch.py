@@ -8,9 +8,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.storage.folders import hadoop_path
@@ -45,14 +46,20 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a written table."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a written table, by default at a scratch path."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows``, and return the value of one aggregate over them as well."""
+    table = materialize(rows)
+    return table, table.agg(measure).first()[0]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables materialized inside the block on leaving it, as endless streams must."""
