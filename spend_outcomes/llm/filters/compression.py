@@ -1,7 +1,7 @@
 """Score quality by which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from text labelled good and one from text labelled bad. The difference of
-the two compressed sizes, relative to their sum, is calibrated into a probability.
+the two compressed sizes, per byte of text, is calibrated into a probability.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,10 @@ from spend_outcomes.storage.scratch import materialize, scratch_scope
 
 _NEWTON_STEPS = 50
 
+# Compressed sizes are whole bytes, which says little about a text of a few words. Every text is
+# therefore credited with this many further bytes of the usual margin.
+_PRIOR_BYTES = 64
+
 
 @dataclass(frozen=True)
 class CompressionSettings:
@@ -29,9 +33,9 @@ class CompressionSettings:
     """
 
     sample_rows: int = 20_000
-    sample_blocks: int = 4000
-    block_bytes: int = 1024
-    dictionary_bytes: int = 1 << 16
+    sample_blocks: int = 8192
+    block_bytes: int = 512
+    dictionary_bytes: int = 1 << 19
     level: int = 3
 
 
@@ -40,6 +44,7 @@ class CompressionModel:
     """The dictionaries of the labels 0 and 1, and the line from a text's margin to its log-odds."""
 
     dictionaries: tuple[bytes, bytes]
+    usual_margin: float
     intercept: float
     slope: float
     settings: CompressionSettings
@@ -47,12 +52,13 @@ class CompressionModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``margin`` and ``score``, the probability that the whole text is good.
 
-        The margin is (bad size - good size) / (bad size + good size), and 0 for null and empty
-        texts. Every row is scored, repeated or not, without a shuffle; other columns pass through,
-        and no rows give no rows.
+        The margin is what the good dictionary saves over the bad one, per byte. Null and empty texts
+        have the usual margin. Every row is scored, repeated or not, without a shuffle; other
+        columns pass through, and no rows give no rows.
         """
+        saving = _saving(self.dictionaries, self.settings)
+        measured = docs.withColumn("margin", _margin(saving, _size(), self.usual_margin))
         logit = self.intercept + self.slope * F.col("margin")
-        measured = docs.withColumn("margin", _margin(self.dictionaries, self.settings))
         return measured.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
@@ -71,9 +77,20 @@ def fit_compression(
             _dictionary(sample.where(~calibrates & (F.col("label") == label)), settings)
             for label in (0, 1)
         )
-        measured = sample.where(calibrates).select(_margin(dictionaries, settings), "label").toArrow()
-    intercept, slope = _calibrate(*(column.to_numpy() for column in measured.columns))
-    return CompressionModel(dictionaries, intercept, slope, settings)
+        columns = _saving(dictionaries, settings), _size(), "label"
+        measured = sample.where(calibrates).select(*columns).toArrow()
+    savings, sizes, known = (column.to_numpy() for column in measured.columns)
+    usual = float(np.median(savings / np.maximum(sizes, 1))) if len(known) else 0.0
+    line = _calibrate(_margin(savings, sizes, usual), known)
+    return CompressionModel(dictionaries, usual, *line, settings)
+
+
+def _size() -> Column:
+    return F.zeroifnull(F.octet_length("text"))
+
+
+def _margin(saving: Column | np.ndarray, size: Column | np.ndarray, usual: float):
+    return (saving + usual * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
 def _dictionary(texts: DataFrame, settings: CompressionSettings) -> bytes:
@@ -100,13 +117,13 @@ def _dictionary(texts: DataFrame, settings: CompressionSettings) -> bytes:
     return trained.as_bytes()
 
 
-def _margin(dictionaries: tuple[bytes, bytes], settings: CompressionSettings) -> Column:
-    @F.arrow_udf("double")
-    def margins(texts: pa.Array) -> pa.Array:
+def _saving(dictionaries: tuple[bytes, bytes], settings: CompressionSettings) -> Column:
+    @F.arrow_udf("long")
+    def savings(texts: pa.Array) -> pa.Array:
         bad, good = (_compressed_sizes(texts, dictionary, settings) for dictionary in dictionaries)
-        return pa.array((bad - good) / np.maximum(bad + good, 1))
+        return pa.array(bad - good)
 
-    return margins(readable_text().cast("binary"))
+    return savings(readable_text().cast("binary"))
 
 
 def _compressed_sizes(texts: pa.Array, dictionary: bytes, settings: CompressionSettings) -> np.ndarray:
