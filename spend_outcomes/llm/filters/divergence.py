@@ -57,8 +57,8 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     characters: Guard = Guard(max_distance=0.15, slack=20, min_count=100)
-    common_words: Guard = Guard(max_distance=0.33, slack=6, min_count=30)
-    words_per_language: int = 20
+    common_words: Guard = Guard(max_distance=0.22, slack=3, min_count=30)
+    words_per_language: int = 10
     min_language_share: float = 0.001
 
 
