@@ -29,15 +29,20 @@ def substring_hashes(
     return mix((sums[stops] - sums[starts]) * shifts[starts])
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes of all words in a row, and the offsets of the texts among them.
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return lower-case code points, where words start and stop, and each text's offset in words.
 
     A word is a run of letters, marks and digits, so case, punctuation and spacing do not matter.
     """
     points, bounds = code_points(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
     edges = np.flatnonzero(np.diff(classify(points, _is_in_word).view(bool), prepend=False))
-    starts, stops = edges[0::2], edges[1::2]
-    return substring_hashes(points, starts, stops), np.searchsorted(starts, bounds)
+    return points, edges[0::2], edges[1::2], np.searchsorted(edges[0::2], bounds)
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all words in a row, and the offsets of the texts among them."""
+    points, starts, stops, bounds = word_spans(texts)
+    return substring_hashes(points, starts, stops), bounds
 
 
 def _is_in_word(character: str) -> bool:

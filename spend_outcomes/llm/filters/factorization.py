@@ -8,6 +8,8 @@ _STEPS = 600
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
 _FIRST_FACTOR_SCALE = 0.05
+_WEIGHT_PENALTY = 0.3
+_FACTOR_PENALTY = 0.05
 
 
 class Machine(NamedTuple):
@@ -47,7 +49,8 @@ def fit_machine(
     machine = Machine(np.array([prior]), np.zeros(n_terms), factors)
     if not n_terms:
         return machine
-    weight_penalty, factor_penalty = 0.01 / len(labels), 0.03 / np.sqrt(len(labels))
+    weight_penalty = _WEIGHT_PENALTY / len(labels)
+    factor_penalty = _FACTOR_PENALTY / np.sqrt(len(labels))
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)

@@ -14,20 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spend_outcomes.llm.common.arrays import per_text
-from spend_outcomes.llm.common.hashing import hashed_words
+from spend_outcomes.llm.common.arrays import offsets, per_text, ranges
+from spend_outcomes.llm.common.hashing import substring_hashes, word_spans
 from spend_outcomes.llm.filters.factorization import Machine, fit_machine, sigmoid
 from spend_outcomes.llm.filters.labels import labelled_sample
 from spend_outcomes.storage.scratch import materialize, materialize_measuring, scratch_scope
 
 _ROWS_AT_ONCE = 512
 
+# The beginnings of a word are terms too, so that unseen inflections of an insult count.
+_STEM_LETTERS = range(4, 8)
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The bounds of the training: it holds one bit per sampled row and chosen term in memory."""
 
-    sample_rows: int = 30_000
+    sample_rows: int = 20_000
     cue_terms: int = 1024
     context_terms: int = 512
     rank: int = 8
@@ -63,8 +66,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``sample_rows`` of the ``labels`` (doc_id, label).
 
-    A term is the hash of a lower-case run of letters and digits. Copies of a text count once. Without
-    any labelled text every score is 0.5, and with one class it is that class's smoothed share.
+    A term is the hash of a lower-case word or of its stem. Copies of a text count once. Without any
+    labelled text every score is 0.5, and with one class all scores lean to that class.
     """
     with scratch_scope(docs.sparkSession):
         sample, (n_rows, n_toxic) = materialize_measuring(
@@ -124,8 +127,15 @@ def _log_likelihood(toxic: Column, rows: Column) -> Column:
 
 
 def _terms(texts: pa.Array) -> pa.ListArray:
-    hashes, bounds = hashed_words(texts)
-    return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+    points, starts, stops, bounds = word_spans(texts)
+    n_terms = 1 + np.searchsorted(_STEM_LETTERS, stops - starts)
+    term_starts = np.repeat(starts, n_terms)
+    term_stops, ends = ranges(starts + _STEM_LETTERS[0], n_terms), offsets(n_terms)
+    term_stops[ends[1:] - 1] = stops
+    hashes = substring_hashes(points, term_starts, term_stops)
+    # A whole word is not the same term as the stem that is spelt like it.
+    hashes[ends[1:] - 1] += np.uint64(1)
+    return pa.ListArray.from_arrays(ends[bounds], hashes.view(np.int64))
 
 
 def _presence(rows: pa.ListArray, terms: np.ndarray) -> np.ndarray:
