@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import hypot, log1p
+from math import hypot, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -198,11 +198,16 @@ def _leaks(texts: pa.Array, shared: Broadcast, n_items: int, least: float) -> pa
 
 
 def _cosine(item: np.ndarray, weights: np.ndarray, passage: np.ndarray, rarest: float) -> float:
-    """Compare weighted shingle counts; a shingle that the item lacks weighs as the rarest do."""
+    """Compare weighted shingle counts.
+
+    A shingle that the item lacks weighs as the rarest do. So does each place by which the end of
+    its text cuts a passage short, or a fragment would seem closer there than in the middle.
+    """
     weight = dict(zip(item.tolist(), weights.tolist()))
     own, other = (
         {shingle: count * weight.get(shingle, rarest) for shingle, count in Counter(side).items()}
         for side in (item.tolist(), passage.tolist())
     )
     shared = sum(value * other.get(shingle, 0) for shingle, value in own.items())
-    return shared and round(shared / hypot(*own.values()) / hypot(*other.values()), 12)
+    missing = rarest * sqrt(len(item) - len(passage))
+    return round(shared / hypot(*own.values()) / hypot(missing, *other.values()), 12)
