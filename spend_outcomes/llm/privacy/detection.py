@@ -47,7 +47,7 @@ DETECTORS = (
     Detector(
         "card",
         "[0-9]{4}[ -]?[0-9]{4}",
-        r"(?<![0-9+]|[0-9]\.)(?:[2-6][0-9]{13,18}|[2-6][0-9]{3}([ -])"
+        r"(?<![0-9+]|[0-9]\.)(?:[2-6][0-9]{13,18}|[0-9]{16}|[0-9]{4}([ -])"
         r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?![0-9])",
     ),
     Detector("ssn", "[0-9]{2}-[0-9]{4}", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),
