@@ -74,7 +74,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row, with all its columns, of the first document of each near-duplicate class."""
+    """Keep one row, with all its columns, of the first document of each near-duplicate class.
+
+    Of a repeated row, that is the one whose other columns come first when written as text.
+    """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     key, copy = unused_name(), unused_name()
     duplicates = classes.where("is_duplicate").select(F.col("doc").alias(key))
