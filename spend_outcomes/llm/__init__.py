@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says
+otherwise:
 
 - Every input row gives one output row, and an empty table gives an empty result.
 - Other columns pass through, whatever their names and nulls. One that is named like a result

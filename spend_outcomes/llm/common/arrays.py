@@ -29,7 +29,7 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
 def per_text(
     function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = _SLICE_BYTES
 ) -> Column:
-    """Apply ``function``, which maps an array of texts to as many values, to the ``text`` column."""
+    """Apply ``function``, which maps an array of texts to as many values, to ``text``."""
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:

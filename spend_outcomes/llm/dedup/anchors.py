@@ -1,7 +1,7 @@
 """Cut texts into pieces, such that equal windows of bytes lie in pieces with equal anchors.
 
-A window's anchor is the smallest hash among its substrings of ``gram`` bytes (Roberts et al., 2004).
-A piece is a run of consecutive windows with one anchor, so neighbouring pieces overlap.
+A window's anchor is the smallest hash among its substrings of ``gram`` bytes (Roberts et al.,
+2004). A piece is a run of consecutive windows with one anchor, so neighbouring pieces overlap.
 """
 
 from collections.abc import Iterator
@@ -70,7 +70,9 @@ def _cut(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
             "length": (stops - starts).astype(np.int32),
             "anchor": anchors[starts].view(np.int64),
             "content": pa.array(digests, pa.binary()),
-            "is_periodic": np.diff(np.searchsorted(np.flatnonzero(is_anchor), offsets(n_grams))) > 1,
+            "is_periodic": np.diff(
+                np.searchsorted(np.flatnonzero(is_anchor), offsets(n_grams))
+            ) > 1,
         }
     )
 

@@ -15,7 +15,7 @@ from math import hypot, log1p, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import per_text
@@ -54,14 +54,14 @@ def contamination_report(
 ) -> DataFrame:
     """Return (doc_id, contaminated, leaks) for every row; ``benchmark`` has (item_id, text).
 
-    ``leaks`` lists each found item's best match as (item_id, first_word, n_words, similarity). Words
-    are runs of letters and digits in lower case, and an item shorter than a shingle is one shingle.
-    The similarity is the cosine between the shingle counts of the item and of a passage of its
-    length. Shingles weigh by their rarity among the items, so that a shared question template counts
-    for little. A verbatim copy is always found.
+    ``leaks`` lists each found item's best match as (item_id, first_word, n_words, similarity).
+    Words are runs of letters and digits in lower case, and an item shorter than a shingle is one
+    shingle. The similarity is the cosine between the shingle counts of the item and of a passage of
+    its length. Shingles weigh by their rarity among the items, so that a shared question template
+    counts for little. A verbatim copy is always found.
 
-    Null and empty texts or items match nothing, and of equal matches the first is reported. Null ids
-    are reported as null, and repeated rows get equal results. Other columns are ignored, and no
+    Null and empty texts or items match nothing, and of equal matches the first is reported. Null
+    ids are reported as null, and repeated rows get equal results. Other columns are ignored, and no
     documents give no rows. A benchmark beyond ``block_bytes`` takes several scans.
     """
     scans = _scans(docs, benchmark, settings)
@@ -74,7 +74,9 @@ def contamination_report(
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
-            id_of(F.col("doc")).alias("doc_id"), (F.size("leaks") > 0).alias("contaminated"), "leaks"
+            id_of(F.col("doc")).alias("doc_id"), (
+                F.size("leaks") > 0
+            ).alias("contaminated"), "leaks"
         )
     )
 
@@ -118,7 +120,9 @@ def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> lis
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
     """Return the items with their ``width``, ``shingles`` and ``weights``, and their number."""
     shingled = per_text(
-        partial(_shingled, shingle_words=shingle_words), "struct<width: long, shingles: array<long>>"
+        partial(
+            _shingled, shingle_words=shingle_words
+        ), "struct<width: long, shingles: array<long>>"
     )
     item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
     uses, n_items = materialize_measuring(
@@ -188,7 +192,9 @@ def _leaks(texts: pa.Array, shared: Broadcast, n_items: int, least: float) -> pa
             weights = items["weights"][item].values.to_numpy()
             # Windows run across the ends of texts, so the passage is cut to the text at its middle.
             row = np.searchsorted(bounds, start + len(own) // 2, "right") - 1
-            first, stop = max(start, bounds[row]), min(start + len(own), bounds[row + 1] - width + 1)
+            first, stop = max(start, bounds[row]), min(
+                start + len(own), bounds[row + 1] - width + 1
+            )
             passage = shingles[first : max(first, stop)]
             similarity = _cosine(own, weights, passage, log1p(n_items))
             if similarity >= least and similarity > best[row].get(item, (0,))[-1]:

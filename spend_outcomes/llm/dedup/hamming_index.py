@@ -1,4 +1,4 @@
-"""Multi-index hashing: finds every stored fingerprint within a Hamming radius (Norouzi et al., 2012).
+"""Multi-index hashing finds every fingerprint within a Hamming radius (Norouzi et al., 2012).
 
 Fingerprints that differ in at most r bits differ in at most r // 4 bits of one of their four 16-bit
 blocks. Each is filed under all such variants of its blocks, so a search takes four exact lookups.
@@ -15,7 +15,7 @@ _BLOCK_VALUES = 1 << 16
 
 
 class HammingIndex(NamedTuple):
-    """For each block, ``entries[bounds[value]:bounds[value + 1]]`` are the positions filed there."""
+    """Per block, ``entries[bounds[value]:bounds[value + 1]]`` are the positions filed there."""
 
     fingerprints: np.ndarray
     radius: int
@@ -43,7 +43,9 @@ def build_index(fingerprints: np.ndarray, radius: int) -> HammingIndex:
     variants = [(values[:, None] ^ flips).ravel() for values in _blocks(fingerprints)]
     counts = np.array([np.bincount(filed, minlength=_BLOCK_VALUES) for filed in variants])
     bounds = np.array([offsets(sizes) for sizes in counts], np.int32)
-    entries = np.array([np.argsort(filed, stable=True) // len(flips) for filed in variants], np.int32)
+    entries = np.array(
+        [np.argsort(filed, stable=True) // len(flips) for filed in variants], np.int32
+    )
     return HammingIndex(fingerprints, radius, counts > 0, bounds, entries)
 
 

@@ -48,7 +48,7 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
-    """Tell which suffixes are smaller than the next: those whose next different symbol is larger."""
+    """Tell which suffixes are smaller than the next: their next different symbol is larger."""
     run_ends = np.flatnonzero(np.append(text[:-1] != text[1:], True))
     rises = np.append(text[run_ends[:-1]] < text[run_ends[1:]], True)
     return np.repeat(rises, np.diff(run_ends, prepend=-1))
@@ -69,7 +69,9 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.n
         slots[free[symbol]] = start
         free[symbol] -= 1
 
-    for step, ends, is_induced in ((1, buckets[:-1], ~is_smaller), (-1, buckets[1:] - 1, is_smaller)):
+    for step, ends, is_induced in (
+        (1, buckets[:-1], ~is_smaller), (-1, buckets[1:] - 1, is_smaller)
+    ):
         # The closing 0 precedes nothing, so it can stand for "nothing to induce".
         preceding = memoryview(np.roll(text * is_induced, 1))
         free = ends.tolist()

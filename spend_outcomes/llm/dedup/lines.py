@@ -19,10 +19,10 @@ def delete_repeated_lines(
     """Rewrite ``text`` without the runs that ``repeated_runs`` finds.
 
     A ``report`` adds ``n_lines``, ``n_removed_lines`` and ``removed_runs``, a list of (start,
-    length, source_doc_id, source_start) in lines counted from 0. The first copy of every line stays.
-    A document that loses all its lines stays as an empty text, and a null text stays null with no
-    lines. Rows equal in ``doc_id`` and ``text`` are one document, not copies of each other; null
-    ids come last. Other columns pass through, and an empty table gives an empty result.
+    length, source_doc_id, source_start) in lines counted from 0. The first copy of every line
+    stays. A document that loses all its lines stays as an empty text, and a null text stays null
+    with no lines. Rows equal in ``doc_id`` and ``text`` are one document, not copies of each other;
+    null ids come last. Other columns pass through, and an empty table gives an empty result.
     """
     run = F.struct("start", "length", "source_doc_id", "source_start")
     findings = (
@@ -109,7 +109,9 @@ def _matches_with_origin(ordered: DataFrame) -> DataFrame:
     opening = F.when(~F.col("is_linked"), F.col("place"))
     previous = F.struct("place", "name", "copies")
     members = materialize(
-        running(ordered, {"opened": (F.max, opening), "previous": (F.max, previous)}, inclusive=False)
+        running(
+            ordered, {"opened": (F.max, opening), "previous": (F.max, previous)}, inclusive=False
+        )
         .withColumn("interval", F.coalesce(opening, "opened"))
         .drop("opened", "weight", "common_weight", "previous_place")
     )

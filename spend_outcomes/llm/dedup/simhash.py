@@ -95,8 +95,8 @@ def drop_near_duplicates(
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """Return the SimHash of ``text`` as a signed 64-bit number.
 
-    Words lie between ASCII white space, with A-Z in lower case. Each run of ``shingle_words`` words,
-    or all words if there are fewer, is joined by spaces and hashed with XXH64. A bit of the
+    Words lie between ASCII white space, with A-Z in lower case. Each run of ``shingle_words``
+    words, or all words if there are fewer, is joined by spaces and hashed with XXH64. A bit of the
     fingerprint is set if it is set in over half of these hashes.
     """
     if shingle_words < 1:

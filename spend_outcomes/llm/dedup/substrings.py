@@ -1,8 +1,8 @@
 """Remove every long string of bytes that occurs more than once in the corpus.
 
 Texts are cut into anchored pieces, so that all copies of a string reach the same shard. Only the
-bytes of pieces that could match a different piece are sent there. Each shard is sorted into a suffix
-array, whose common prefixes show exactly which strings repeat.
+bytes of pieces that could match a different piece are sent there. Each shard is sorted into a
+suffix array, whose common prefixes show exactly which strings repeat.
 """
 
 from math import ceil
@@ -67,9 +67,9 @@ def repeated_spans(
 ) -> DataFrame:
     """Return (doc, start, length) of the maximal runs of bytes that repeated strings cover.
 
-    A string of ``min_bytes`` bytes of UTF-8 is repeated if it also starts anywhere else, in the same
-    document or another. All its copies count, also overlapping ones, and none crosses documents.
-    ``shard_bytes`` is the mean size of a suffix array, and has no effect on the result.
+    A string of ``min_bytes`` bytes of UTF-8 is repeated if it also starts anywhere else, in the
+    same document or another. All its copies count, also overlapping ones, and none crosses
+    documents. ``shard_bytes`` is the mean size of a suffix array, and has no effect on the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -102,8 +102,8 @@ def _bytes() -> Column:
 def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     """Describe, by its first copy, each distinct piece that could hold a repeated window.
 
-    A piece with a copy elsewhere is repeated as a whole. It still ``needs_sorting`` if its anchor has
-    other pieces, which may share some of its windows.
+    A piece with a copy elsewhere is repeated as a whole. It still ``needs_sorting`` if its anchor
+    has other pieces, which may share some of its windows.
     """
     anchors = materialize(
         pieces.groupBy("anchor")

@@ -52,8 +52,8 @@ class CompressionModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``margin`` and ``score``, the probability that the whole text is good.
 
-        The margin is what the good dictionary saves over the bad one, per byte. Null and empty texts
-        have the usual margin. Every row is scored, repeated or not, without a shuffle; other
+        The margin is what the good dictionary saves over the bad one, per byte. Null and empty
+        texts have the usual margin. Every row is scored, repeated or not, without a shuffle; other
         columns pass through, and no rows give no rows.
         """
         saving = _saving(self.dictionaries, self.settings)
@@ -67,8 +67,8 @@ def fit_compression(
 ) -> CompressionModel:
     """Learn from the texts of at most ``sample_rows`` of the ``labels`` (doc_id, label).
 
-    Half of the texts build the dictionaries. The other half, which holds no copy of them, calibrates
-    the margin by Platt's method. Without any labelled text every score is 0.5.
+    Half of the texts build the dictionaries. The other half, which holds no copy of them,
+    calibrates the margin by Platt's method. Without any labelled text every score is 0.5.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels, settings.sample_rows).distinct())
@@ -96,7 +96,9 @@ def _margin(saving: Column | np.ndarray, size: Column | np.ndarray, usual: float
 def _dictionary(texts: DataFrame, settings: CompressionSettings) -> bytes:
     """Build a dictionary from blocks drawn, by their hashes, from anywhere in the texts."""
     size, whole = F.lit(settings.block_bytes), F.col("bytes")
-    cut = F.transform(F.sequence(F.lit(1), F.length(whole), size), lambda at: whole.substr(at, size))
+    cut = F.transform(
+        F.sequence(F.lit(1), F.length(whole), size), lambda at: whole.substr(at, size)
+    )
     drawn = (
         texts.select(F.col("text").cast("binary").alias("bytes"))
         .where(F.length(whole) > 0)
@@ -126,7 +128,9 @@ def _saving(dictionaries: tuple[bytes, bytes], settings: CompressionSettings) ->
     return savings(readable_text().cast("binary"))
 
 
-def _compressed_sizes(texts: pa.Array, dictionary: bytes, settings: CompressionSettings) -> np.ndarray:
+def _compressed_sizes(
+    texts: pa.Array, dictionary: bytes, settings: CompressionSettings
+) -> np.ndarray:
     compress = zstandard.ZstdCompressor(
         settings.level,
         zstandard.ZstdCompressionDict(dictionary),
@@ -142,7 +146,7 @@ def _compressed_sizes(texts: pa.Array, dictionary: bytes, settings: CompressionS
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Fit a logistic line by Newton's method, to targets that stay short of 0 and 1 (Platt, 1999)."""
+    """Fit a logistic line by Newton's method, to targets just short of 0 and 1 (Platt, 1999)."""
     n_good, n_bad = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     design, line = np.column_stack([np.ones(len(margins)), margins]), np.zeros(2)

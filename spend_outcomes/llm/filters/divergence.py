@@ -86,7 +86,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
     )
     distances = {
-        f"{name}_distance": jensen_shannon(F.col(name), F.col(f"usual_{name}")) for name in _HISTOGRAMS
+        f"{name}_distance": jensen_shannon(
+            F.col(name), F.col(f"usual_{name}")
+        ) for name in _HISTOGRAMS
     }
     characters_diverge, words_diverge = (
         getattr(rules, name).is_exceeded(F.col(f"{name}_distance"), _total(F.col(name)))
@@ -115,7 +117,9 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
     """Return the distance of two histograms, from 0 to 1; null if either is null or all zero."""
 
     def shares(histogram: Column) -> Column:
-        return let(_total(histogram), lambda n: F.transform(histogram, lambda c: F.try_divide(c, n)))
+        return let(
+            _total(histogram), lambda n: F.transform(histogram, lambda c: F.try_divide(c, n))
+        )
 
     def bits(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
@@ -136,7 +140,9 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None
     names = [*sorted(row.lang for row in large.collect()), None]
     by_use = Window.partitionBy("language").orderBy(F.desc("n_docs"), "word")
     top = (
-        labelled.mapInArrow(partial(_word_uses, names=names), "language int, word string, n_docs long")
+        labelled.mapInArrow(
+            partial(_word_uses, names=names), "language int, word string, n_docs long"
+        )
         .groupBy("language", "word")
         .agg(F.sum("n_docs").alias("n_docs"))
         .where("word != ''")

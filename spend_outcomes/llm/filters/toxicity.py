@@ -18,7 +18,7 @@ from spend_outcomes.llm.common.arrays import offsets, per_text, ranges
 from spend_outcomes.llm.common.hashing import substring_hashes, word_spans
 from spend_outcomes.llm.filters.factorization import Machine, fit_machine, sigmoid
 from spend_outcomes.llm.filters.labels import labelled_sample
-from spend_outcomes.storage.scratch import materialize, materialize_measuring, scratch_scope
+from spend_outcomes.storage.scratch import materialize_measuring, scratch_scope
 
 _ROWS_AT_ONCE = 512
 
@@ -95,8 +95,8 @@ def _chosen_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the sorted terms of the machine, and which of them are cues.
 
-    A cue goes with one label more than chance would let any of the sample's terms. The most frequent
-    terms are added as context, since they may matter only in pairs.
+    A cue goes with one label more than chance would let any of the sample's terms. The most
+    frequent terms are added as context, since they may matter only in pairs.
     """
     term = F.explode(F.array_distinct(per_text(_terms, "array<long>"))).alias("term")
     counts, n_terms = materialize_measuring(

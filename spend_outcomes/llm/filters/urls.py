@@ -36,7 +36,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         _rule_bounds(rules), F.array(F.max("depth"), F.max("n_labels"))
     )
     max_depth, max_labels = (value or 1 for value in extent)
-    events = bounds.drop("n_labels").unionByName(_probes(pages, max_labels), allowMissingColumns=True)
+    events = bounds.drop("n_labels").unionByName(
+        _probes(pages, max_labels), allowMissingColumns=True
+    )
     stacks = _sweep(numbered(events, [*_SWEEP_ORDER, "page_id", "url"]), max_depth)
     judged = stacks.groupBy("page_id", "url").agg(
         F.max(F.try_element_at("stack", F.lit(-1))).alias("best"),
@@ -101,7 +103,9 @@ def _rule_bounds(rules: DataFrame) -> DataFrame:
         F.when(opens, rule).alias("rule"),
         F.size(_reversed_labels(host)).alias("n_labels"),
     )
-    return running(numbered(bounds, _SWEEP_ORDER), {"depth": (F.sum, _height_change())}).drop("place")
+    return running(
+        numbered(bounds, _SWEEP_ORDER), {"depth": (F.sum, _height_change())}
+    ).drop("place")
 
 
 def _probes(pages: DataFrame, max_labels: int) -> DataFrame:

@@ -37,8 +37,9 @@ def replace_personal_data(
     The same ``key`` repeats the surrogates. Without one it is derived from all original values,
     which protects them only as long as they cannot all be guessed together.
 
-    Null and empty texts, and those without a mention, stay as they are and are not shuffled. Repeated
-    rows and null ids are rewritten like any other, other columns pass through, and no rows give no rows.
+    Null and empty texts, and those without a mention, stay as they are and are not shuffled.
+    Repeated rows and null ids are rewritten like any other, other columns pass through, and no rows
+    give no rows.
     """
     mentions = per_text(partial(find_mentions, given_names=given_names), MENTIONS, _SCANNED_BYTES)
     name = unused_name()
@@ -78,7 +79,9 @@ def assign_surrogates(
     claims = [entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")]
     settled, waiting, claim = [], entities, ["kind", "surrogate"]
     for attempt in range(MAX_ATTEMPTS):
-        proposals = materialize(waiting.withColumn("surrogate", _proposal(key, attempt, given_names)))
+        proposals = materialize(
+            waiting.withColumn("surrogate", _proposal(key, attempt, given_names))
+        )
         winners = (
             union_all([*claims, proposals.select(*claim, "value")])
             .groupBy(claim)

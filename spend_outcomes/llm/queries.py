@@ -108,7 +108,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text with surrogates for its personal data, keyed by the setting ``surrogateSecret``."""
+    """Every text with surrogates for personal data, keyed by the setting ``surrogateSecret``."""
     secret = setting(spark, "surrogateSecret")
     rewritten = replace_personal_data(_texts(spark, folder), secret and secret.encode())
     return rewritten.withColumn("n_replaced", F.size("replaced").cast("long"))

@@ -84,8 +84,8 @@ def compile_merges(ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes
 class _Gadgets:
     """The automaton under construction, in which a state is the state it copies, less one arc.
 
-    A state that lacks the arc v also lacks every arc that later gadgets lay beside a path that starts
-    with v. Those are the ``offspring`` of v from then on, with their own offspring.
+    A state that lacks the arc v also lacks every arc that later gadgets lay beside a path that
+    starts with v. Those are the ``offspring`` of v from then on, with their own offspring.
     """
 
     def __init__(self, byte_tokens: list[int]):
@@ -93,7 +93,8 @@ class _Gadgets:
         self.target = dict.fromkeys(byte_tokens, START)
         self.offspring = {token: [] for token in byte_tokens}
         self.parent: dict[int, tuple[int, int]] = {}
-        # For each state: the state it copies, the arc it lacks, and that arc's offspring until then.
+        # For each state: the state it copies, the arc it lacks, and that arc's offspring until
+        # then.
         self.states = [(START, NO_TOKEN, 0)]
 
     def add(self, left: int, right: int, merged: int) -> None:
@@ -128,7 +129,9 @@ class _Gadgets:
             ends[token] = ends[offspring[0]] if offspring else columns[token] + 1
         return columns, ends
 
-    def lacking_ranges(self, state: int, columns: dict[int, int], ends: dict[int, int]) -> list[int]:
+    def lacking_ranges(
+        self, state: int, columns: dict[int, int], ends: dict[int, int]
+    ) -> list[int]:
         """Return the starts and stops of the disjoint ranges of columns that a state lacks."""
         spans = []
         while state != START:
@@ -155,7 +158,7 @@ class _Gadgets:
 
 
 def _label_trie(labels: list[bytes], tokens: list[int]) -> tuple[dict[int, int], array, array]:
-    """Return a trie, the longest label that each node starts with, and each label's next shorter."""
+    """Return a trie, the longest label that starts each node, and each label's next shorter."""
     trie, longest = {}, array("i", [NO_TOKEN])
     shorter = array("i", [NO_TOKEN]) * len(labels)
     for token in sorted(tokens, key=labels.__getitem__):

@@ -57,7 +57,9 @@ def components(nodes, is_linked):
 def repeated_spans(texts, window):
     """For each text, the (start, length) of its removed runs, and the bytes that are left."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))
+    seen = Counter(
+        data[at : at + window] for data in encoded for at in range(len(data) - window + 1)
+    )
     for data in encoded:
         removed = bytearray(len(data))
         for at in range(len(data) - window + 1):

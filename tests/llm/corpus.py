@@ -12,7 +12,7 @@ _SYLLABLES = "ba ke lo mi nu ra sté ti vo zü ghe pli dor wen".split()
 
 
 def prose(seed, n_words=120, language="en"):
-    """Sentences of invented words, with function words at natural rates and a line break at times."""
+    """Sentences of invented words, with function words at natural rates and some line breaks."""
     random, common = Random(seed), FUNCTION_WORDS[language]
     words, starts_sentence = [], True
     for _ in range(n_words):

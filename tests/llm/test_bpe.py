@@ -50,7 +50,9 @@ def test_random_merges_compile_to_what_merging_does(alphabet):
 def test_odd_texts_encode_as_in_the_library(spark, library):
     random = Random(12)
     points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
-    pieces = ["'s", "'LL", "'", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "a", "É", "7", "½", "!", "\0"]
+    pieces = [
+        "'s", "'LL", "'", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "a", "É", "7", "½", "!", "\0"
+    ]
     texts = [
         None,
         "",

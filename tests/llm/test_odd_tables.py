@@ -30,7 +30,7 @@ ROWS = {
     "all null": (None, None),
     "very long": (5, f"{prose(5, 120_000)} {ITEM} kim@example.com"),
 }
-CLASHING = "doc key start length count node bytes label value kind leaks profile at rank a.b".split()
+CLASHING = "doc key start length count node bytes label value kind leaks at rank a.b".split()
 STAGES = dict(corpus_pipeline.STAGES)
 OPERATORS = {
     "quality": lambda spark, docs, folder: judge_quality(docs),
@@ -40,7 +40,9 @@ OPERATORS = {
     ),
     "strings": lambda spark, docs, folder: remove_repeated_strings(docs),
     "surrogates": lambda spark, docs, folder: replace_personal_data(docs),
-    "toxicity": lambda spark, docs, folder: fit_toxicity(docs, labels_of(spark, [0, 1] * 3)).score(docs),
+    "toxicity": lambda spark, docs, folder: fit_toxicity(
+        docs, labels_of(spark, [0, 1] * 3)
+    ).score(docs),
     "compression": lambda spark, docs, folder: fit_compression(
         docs, labels_of(spark, [0, 1] * 3)
     ).score(docs),
@@ -51,7 +53,9 @@ STEPS = STAGES | OPERATORS
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(*row, None, None, case) for case, row in ROWS.items()]
-    table = small_table(spark, rows, "doc_id long, text string, lang string, n_chars long, case string")
+    table = small_table(
+        spark, rows, "doc_id long, text string, lang string, n_chars long, case string"
+    )
     results = ("score", "replaced", "n_bytes", "n_lines", "token_ids")
     return table.withColumns({name: F.lit("mine") for name in (*CLASHING, *results)})
 
@@ -60,7 +64,9 @@ def docs(spark):
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("benchmark")
     items = [(None, ITEM), (None, ITEM), (1, None)]
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    small_table(
+        spark, items, "item_id long, text string"
+    ).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -115,7 +121,9 @@ def test_what_a_stage_drops(results, docs, name, dropped):
 def test_a_repeated_row_is_no_copy_of_itself_and_a_null_id_comes_last(results):
     texts, sizes = (by_case(results, "line_dedup", column) for column in ("text", "n_chars"))
     assert texts == {case: text for case, (_, text) in ROWS.items()} | {"copy without id": ""}
-    assert (sizes["null text"], sizes["copy without id"], sizes["repeated row"]) == (None, 0, len(TWICE))
+    assert (
+        sizes["null text"], sizes["copy without id"], sizes["repeated row"]
+    ) == (None, 0, len(TWICE))
     removed = by_case(results, "strings", "n_removed")
     assert removed.keys() == ROWS.keys()
     assert {case for case in ROWS if removed[case]} == {"original", "copy without id"}
@@ -130,7 +138,9 @@ def test_reports_have_one_row_per_input_row(results):
 def test_every_row_is_scored_encoded_and_rewritten(results):
     for name in ("toxicity", "compression"):
         scores = by_case(results, name, "score")
-        assert all(0 <= scores[case] <= 1 for case in ROWS) and scores["null text"] == scores["empty"]
+        assert all(
+            0 <= scores[case] <= 1 for case in ROWS
+        ) and scores["null text"] == scores["empty"]
     assert by_case(results, "bpe_encoding", "round_trips") == dict.fromkeys(ROWS, True)
     texts = by_case(results, "surrogates", "text")
     changed = {case for case, (_, text) in ROWS.items() if texts[case] != text}

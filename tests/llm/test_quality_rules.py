@@ -14,7 +14,9 @@ from tests.llm.corpus import in_order, prose
 
 def judged(spark, labelled_texts):
     rows = [(number, *pair) for number, pair in enumerate(labelled_texts)]
-    return in_order(judge_quality(small_table(spark, rows, "doc_id long, lang string, text string")))
+    return in_order(
+        judge_quality(small_table(spark, rows, "doc_id long, lang string, text string"))
+    )
 
 
 def assert_counts(rows, texts):
@@ -28,7 +30,9 @@ def test_counts_of_odd_texts(spark):
     random = Random(13)
     pieces = ["a ", "a ", "b ", "A\n", "\n", " \r\n", "\v", "é\xa0", "😀#", "<|>", "\x1c"]
     at_the_limit = "v w x y z " + " ".join(map(str, range(40))) + " v w x y z"
-    texts = [None, "", " \n \n", "a a a a a", "a a a a a a", at_the_limit, at_the_limit.replace(" 7", "")]
+    texts = [
+        None, "", " \n \n", "a a a a a", "a a a a a a", at_the_limit, at_the_limit.replace(" 7", "")
+    ]
     texts += ["".join(random.choices(pieces, k=random.randint(0, 120))) for _ in range(200)]
     rows = judged(spark, [(None, text) for text in texts])
     assert_counts(rows, texts)
@@ -36,7 +40,9 @@ def test_counts_of_odd_texts(spark):
 
 
 def test_the_distance(spark):
-    pairs = [([1, 2, 0], [3, 0, 5]), ([1, 0], [0, 9]), ([2, 4], [1, 2]), ([0, 0], [1, 1]), ([1], None)]
+    pairs = [
+        ([1, 2, 0], [3, 0, 5]), ([1, 0], [0, 9]), ([2, 4], [1, 2]), ([0, 0], [1, 1]), ([1], None)
+    ]
     table = small_table(spark, pairs, "p array<long>, q array<long>")
     found = [row[0] for row in table.select(jensen_shannon(F.col("p"), F.col("q"))).collect()]
     assert found == pytest.approx([brute_force.jensen_shannon(*pairs[0]), 1, 0, None, None])
@@ -63,7 +69,9 @@ def test_the_sample_corpus(spark, sample_dir):
     rows = in_order(queries.quality_rules(spark, sample_dir))
     docs = in_order(queries.read_table(spark, sample_dir, "documents"))
     assert_counts(rows, [doc.text for doc in docs])
-    labels = {row.doc_id: row.quality for row in queries.read_table(spark, sample_dir, "labels").collect()}
+    labels = {
+        row.doc_id: row.quality for row in queries.read_table(spark, sample_dir, "labels").collect()
+    }
     bad, good = (
         [row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed]
         for label in (0, 1)

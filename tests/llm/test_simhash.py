@@ -65,7 +65,9 @@ def test_a_long_path_and_a_large_star(spark):
 
 def test_short_and_unusual_texts(spark):
     long = prose(1, 3000)
-    texts = [None, " \t", "One", "a\vB\fc", "É İ \xa0x\x1cy", "a b c d a b c d", long, long + " more"]
+    texts = [
+        None, " \t", "One", "a\vB\fc", "É İ \xa0x\x1cy", "a b c d a b c d", long, long + " more"
+    ]
     rows = in_order(near_duplicate_classes(corpus(spark, texts)))
     assert [row.fingerprint % 2**64 for row in rows] == list(map(brute_force.simhash, texts))
     assert [row.component_id for row in rows] == [0, 0, 2, 3, 4, 5, 6, 6]

@@ -16,7 +16,7 @@ KEY = b"a key made up for the test"
 
 # What stands before an entity, the entity, its kind, and what its surrogate has to look like.
 ENTITIES = [
-    ("Write to ", "Jo.Doe7@mail.example.org", "email", r"[A-Z][a-z]\.[A-Z]\w\w\d@\w{4}\.\w{7}\.org"),
+    ("Mail ", "Jo.Doe7@mail.example.org", "email", r"[A-Z][a-z]\.[A-Z]\w\w\d@\w{4}\.\w{7}\.org"),
     ("Пишите ", "иван@пример.рф", "email", r"[а-я]{4}@[а-я]{6}\.рф"),
     ("📞 +1 ", "(202) 555-0143", "phone", r"\([2-9]\d\d\) \d{3}-\d{4}"),
     ("+49 ", "30 5550 1234", "phone", r"\d\d \d{4} \d{4}"),
@@ -61,7 +61,9 @@ def test_names_keep_gender_and_script_and_refer_to_the_same_person(spark):
     woman, family, _, man, *_ = story
     assert story == [woman, family, "met", man, family, family.upper(), "left", "and", woman, "too"]
     assert titled == ["Mrs", family] and not {woman, man, family} & {"Anna", "Peter", "Quarl"}
-    assert woman.lower() in GIVEN_NAMES[FEMALE, "latin"] and man.lower() in GIVEN_NAMES[MALE, "latin"]
+    assert woman.lower() in GIVEN_NAMES[
+        FEMALE, "latin"
+    ] and man.lower() in GIVEN_NAMES[MALE, "latin"]
     assert cyrillic[0].lower() in GIVEN_NAMES[FEMALE, "cyrillic"]
     assert re.fullmatch("[А-Я][а-я]{2}ина", cyrillic[1])
 
@@ -75,8 +77,12 @@ def test_spellings_of_an_entity_share_a_surrogate_that_the_key_decides(spark):
 
 
 def test_text_without_personal_data_is_left_alone(spark):
-    texts = [None, "", prose(1), "Version 1.2.3.4.5 of 2024-02-28, 12:30:45; pi is 3.1415926535897932"]
-    texts += ["The secret: nothing. A token of Anna. Then std::vector<int> v; costs +15 or 1,000,000"]
+    texts = [
+        None, "", prose(1), "Version 1.2.3.4.5 of 2024-02-28, 12:30:45; pi is 3.1415926535897932"
+    ]
+    texts += [
+        "The secret: nothing. A token of Anna. Then std::vector<int> v; costs +15 or 1,000,000"
+    ]
     assert rewritten(spark, texts) == texts
 
 

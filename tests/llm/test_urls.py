@@ -42,7 +42,9 @@ def expected(pages, rules):
 
 
 def test_odd_urls_repeated_rows_null_ids_and_clashing_columns(spark):
-    pages = [(None, "http://a.com/de/"), *[(-1, "http://example.org/es/")] * 2, *enumerate(ODD_URLS)]
+    pages = [
+        (None, "http://a.com/de/"), *[(-1, "http://example.org/es/")] * 2, *enumerate(ODD_URLS)
+    ]
     table = pages_of(spark, pages).selectExpr("*", "1 AS host", "NULL AS rule", "'x' AS key")
     found = judge_urls(table, rules_of(spark, queries.URL_RULES))
     assert rows_of(found, *RESULT) == expected(pages, queries.URL_RULES)
@@ -59,7 +61,9 @@ def test_deeply_nested_rules_across_many_blocks_and_a_hot_url(spark):
     rules = [(*place, random.choice(["allow", "block"])) for place in places]
     urls = ["http://" + "".join(draw(4)) for _ in range(400)] + ["http://b.a/x/x"] * 200
     with configured(spark, SMALL_GROUPS | {"spark.sql.adaptive.enabled": "false"}):
-        found = rows_of(judge_urls(pages_of(spark, enumerate(urls)), rules_of(spark, rules)), *RESULT)
+        found = rows_of(
+            judge_urls(pages_of(spark, enumerate(urls)), rules_of(spark, rules)), *RESULT
+        )
     assert found == expected(enumerate(urls), rules)
 
 
@@ -71,7 +75,9 @@ def test_defective_and_contradicting_rules(spark):
 
 
 def test_no_rules_or_no_pages(spark):
-    assert judge_urls(pages_of(spark, [(1, "x://a/")]), rules_of(spark, [])).first().verdict == "allow"
+    assert judge_urls(
+        pages_of(spark, [(1, "x://a/")]), rules_of(spark, [])
+    ).first().verdict == "allow"
     assert judge_urls(pages_of(spark, []), rules_of(spark, queries.URL_RULES)).isEmpty()
 
 
