@@ -62,6 +62,7 @@ def _cut(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
 
     n_grams = stops - starts - gram + 1
     is_anchor = grams[ranges(starts, n_grams)] == np.repeat(anchors[starts], n_grams)
+    n_anchors = np.diff(np.searchsorted(np.flatnonzero(is_anchor), offsets(n_grams)))
     digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
     return pa.record_batch(
         {
@@ -70,9 +71,7 @@ def _cut(batch: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
             "length": (stops - starts).astype(np.int32),
             "anchor": anchors[starts].view(np.int64),
             "content": pa.array(digests, pa.binary()),
-            "is_periodic": np.diff(
-                np.searchsorted(np.flatnonzero(is_anchor), offsets(n_grams))
-            ) > 1,
+            "is_periodic": n_anchors > 1,
         }
     )
 

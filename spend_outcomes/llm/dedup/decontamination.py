@@ -28,6 +28,7 @@ from spend_outcomes.operators.joins import join_groups
 from spend_outcomes.operators.ordering import numbered, running
 from spend_outcomes.storage.scratch import materialize, materialize_measuring
 
+_SHINGLED = "struct<width: long, shingles: array<long>>"
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 _LEAK = pa.struct(
     {
@@ -74,9 +75,9 @@ def contamination_report(
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
-            id_of(F.col("doc")).alias("doc_id"), (
-                F.size("leaks") > 0
-            ).alias("contaminated"), "leaks"
+            id_of(F.col("doc")).alias("doc_id"),
+            (F.size("leaks") > 0).alias("contaminated"),
+            "leaks",
         )
     )
 
@@ -119,11 +120,7 @@ def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> lis
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
     """Return the items with their ``width``, ``shingles`` and ``weights``, and their number."""
-    shingled = per_text(
-        partial(
-            _shingled, shingle_words=shingle_words
-        ), "struct<width: long, shingles: array<long>>"
-    )
+    shingled = per_text(partial(_shingled, shingle_words=shingle_words), _SHINGLED)
     item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
     uses, n_items = materialize_measuring(
         benchmark.select("item_id", "text")
@@ -192,9 +189,8 @@ def _leaks(texts: pa.Array, shared: Broadcast, n_items: int, least: float) -> pa
             weights = items["weights"][item].values.to_numpy()
             # Windows run across the ends of texts, so the passage is cut to the text at its middle.
             row = np.searchsorted(bounds, start + len(own) // 2, "right") - 1
-            first, stop = max(start, bounds[row]), min(
-                start + len(own), bounds[row + 1] - width + 1
-            )
+            first = max(start, bounds[row])
+            stop = min(start + len(own), bounds[row + 1] - width + 1)
             passage = shingles[first : max(first, stop)]
             similarity = _cosine(own, weights, passage, log1p(n_items))
             if similarity >= least and similarity > best[row].get(item, (0,))[-1]:

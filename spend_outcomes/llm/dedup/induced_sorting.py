@@ -69,9 +69,8 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.n
         slots[free[symbol]] = start
         free[symbol] -= 1
 
-    for step, ends, is_induced in (
-        (1, buckets[:-1], ~is_smaller), (-1, buckets[1:] - 1, is_smaller)
-    ):
+    forwards, backwards = (1, buckets[:-1], ~is_smaller), (-1, buckets[1:] - 1, is_smaller)
+    for step, ends, is_induced in (forwards, backwards):
         # The closing 0 precedes nothing, so it can stand for "nothing to induce".
         preceding = memoryview(np.roll(text * is_induced, 1))
         free = ends.tolist()

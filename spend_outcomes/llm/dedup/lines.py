@@ -66,9 +66,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
         return (F.col(length) >= min_lines) & (F.col(weight) >= min_chars)
 
     suffixes = materialize(ranked_suffixes(_line_ids(docs)))
-    ordered = suffix_array(suffixes).withColumns(
-        {"is_linked": long_enough("common_length", "common_weight")}
-    )
+    is_linked = long_enough("common_length", "common_weight")
+    ordered = suffix_array(suffixes).withColumn("is_linked", is_linked)
     matches = _matches_with_origin(ordered.where(long_enough("length", "weight")))
     copies = join_groups(suffixes.select("doc", "at", suffix_name()), matches, ["name"], "copies")
     end = F.col("at") + F.col("length")
@@ -107,13 +106,11 @@ def _matches_with_origin(ordered: DataFrame) -> DataFrame:
     minimum in both directions from the earliest suffix, the origin.
     """
     opening = F.when(~F.col("is_linked"), F.col("place"))
-    previous = F.struct("place", "name", "copies")
+    folds = {"opened": (F.max, opening), "previous": (F.max, F.struct("place", "name", "copies"))}
     members = materialize(
-        running(
-            ordered, {"opened": (F.max, opening), "previous": (F.max, previous)}, inclusive=False
-        )
+        running(ordered, folds, inclusive=False)
         .withColumn("interval", F.coalesce(opening, "opened"))
-        .drop("opened", "weight", "common_weight", "previous_place")
+        .drop("opened", "weight", "common_weight")
     )
     origins = materialize(
         members.groupBy("interval").agg(

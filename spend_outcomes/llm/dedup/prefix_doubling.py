@@ -54,7 +54,7 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
 
     A row has a suffix's ``name``, its ``place`` in the order, its ``length`` and ``weight``, its
     number of ``copies`` and the ``first`` (doc, at) of them. ``common_length`` and
-    ``common_weight`` measure the prefix that it shares with the suffix at ``previous_place``.
+    ``common_weight`` measure the prefix that it shares with the suffix before it.
     """
     distinct = suffixes.groupBy("levels").agg(
         F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("copies")
@@ -71,7 +71,6 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
         "copies",
         _top()["length"].alias("length"),
         _top()["weight"].alias("weight"),
-        F.col("previous.place").alias("previous_place"),
         F.col("previous.first").alias("previous_first"),
         F.lit(0).alias("common_length"),
         F.lit(0).cast("long").alias("common_weight"),

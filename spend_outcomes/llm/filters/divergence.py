@@ -20,6 +20,7 @@ from spend_outcomes.llm.filters.text_profile import PROFILE, profile_texts, spli
 from spend_outcomes.storage.scratch import materialize
 
 _HISTOGRAMS = ("characters", "common_words")
+_WORD_USES = "language int, word string, n_docs long"
 
 # Words are counted within this much text before they leave Python.
 _COUNTED_BYTES = 4 << 20
@@ -86,9 +87,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
     )
     distances = {
-        f"{name}_distance": jensen_shannon(
-            F.col(name), F.col(f"usual_{name}")
-        ) for name in _HISTOGRAMS
+        f"{name}_distance": jensen_shannon(F.col(name), F.col(f"usual_{name}"))
+        for name in _HISTOGRAMS
     }
     characters_diverge, words_diverge = (
         getattr(rules, name).is_exceeded(F.col(f"{name}_distance"), _total(F.col(name)))
@@ -140,9 +140,7 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None
     names = [*sorted(row.lang for row in large.collect()), None]
     by_use = Window.partitionBy("language").orderBy(F.desc("n_docs"), "word")
     top = (
-        labelled.mapInArrow(
-            partial(_word_uses, names=names), "language int, word string, n_docs long"
-        )
+        labelled.mapInArrow(partial(_word_uses, names=names), _WORD_USES)
         .groupBy("language", "word")
         .agg(F.sum("n_docs").alias("n_docs"))
         .where("word != ''")

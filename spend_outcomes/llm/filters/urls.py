@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.ordering import numbered, running
 from spend_outcomes.storage.scratch import materialize_measuring
 
@@ -36,9 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         _rule_bounds(rules), F.array(F.max("depth"), F.max("n_labels"))
     )
     max_depth, max_labels = (value or 1 for value in extent)
-    events = bounds.drop("n_labels").unionByName(
-        _probes(pages, max_labels), allowMissingColumns=True
-    )
+    events = union_all([bounds.drop("n_labels"), _probes(pages, max_labels)])
     stacks = _sweep(numbered(events, [*_SWEEP_ORDER, "page_id", "url"]), max_depth)
     judged = stacks.groupBy("page_id", "url").agg(
         F.max(F.try_element_at("stack", F.lit(-1))).alias("best"),
@@ -103,9 +102,8 @@ def _rule_bounds(rules: DataFrame) -> DataFrame:
         F.when(opens, rule).alias("rule"),
         F.size(_reversed_labels(host)).alias("n_labels"),
     )
-    return running(
-        numbered(bounds, _SWEEP_ORDER), {"depth": (F.sum, _height_change())}
-    ).drop("place")
+    nesting = {"depth": (F.sum, _height_change())}
+    return running(numbered(bounds, _SWEEP_ORDER), nesting).drop("place")
 
 
 def _probes(pages: DataFrame, max_labels: int) -> DataFrame:

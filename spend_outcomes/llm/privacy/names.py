@@ -17,9 +17,9 @@ GIVEN_NAMES = {
         "pierre richard robert stefan steven thomas william wolfgang"
     ).split(),
     (FEMALE, "cyrillic"): "анна екатерина елена ирина мария наталья ольга светлана татьяна".split(),
-    (
-        MALE, "cyrillic"
-    ): "александр алексей андрей владимир дмитрий иван михаил павел сергей".split(),
+    (MALE, "cyrillic"): (
+        "александр алексей андрей владимир дмитрий иван михаил павел сергей"
+    ).split(),
     (FEMALE, "greek"): "βασιλική δήμητρα ελένη κατερίνα μαρία σοφία".split(),
     (MALE, "greek"): "γιάννης γιώργος δημήτρης κώστας νίκος πέτρος".split(),
 }

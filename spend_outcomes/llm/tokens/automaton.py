@@ -93,8 +93,7 @@ class _Gadgets:
         self.target = dict.fromkeys(byte_tokens, START)
         self.offspring = {token: [] for token in byte_tokens}
         self.parent: dict[int, tuple[int, int]] = {}
-        # For each state: the state it copies, the arc it lacks, and that arc's offspring until
-        # then.
+        # Per state: the state it copies, the arc it lacks, and that arc's offspring until then.
         self.states = [(START, NO_TOKEN, 0)]
 
     def add(self, left: int, right: int, merged: int) -> None:

@@ -36,9 +36,7 @@ def test_later_copies_go_with_their_short_neighbours_and_name_their_source(spark
     ]
     rows = in_order(delete_repeated_lines(corpus(spark, texts)))
     assert [row.text for row in rows] == [texts[0], "Title\nOther\nMore", "", "Title\nEnd", ""]
-    assert [
-        list(map(tuple, row.removed_runs)) for row in rows[1:3]
-    ] == [[(2, 2, 0, 1)], [(0, 1, 0, 1)]]
+    assert [row.removed_runs for row in rows[1:3]] == [[(2, 2, 0, 1)], [(0, 1, 0, 1)]]
     assert [(row.n_lines, row.n_removed_lines) for row in rows[:3]] == [(3, 0), (5, 2), (1, 1)]
 
 

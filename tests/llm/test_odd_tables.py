@@ -40,16 +40,16 @@ OPERATORS = {
     ),
     "strings": lambda spark, docs, folder: remove_repeated_strings(docs),
     "surrogates": lambda spark, docs, folder: replace_personal_data(docs),
-    "toxicity": lambda spark, docs, folder: fit_toxicity(
-        docs, labels_of(spark, [0, 1] * 3)
-    ).score(docs),
-    "compression": lambda spark, docs, folder: fit_compression(
-        docs, labels_of(spark, [0, 1] * 3)
-    ).score(docs),
+    "toxicity": lambda spark, docs, folder: scored(fit_toxicity, docs),
+    "compression": lambda spark, docs, folder: scored(fit_compression, docs),
 }
 STEPS = STAGES | OPERATORS
 
 
+def scored(fit, docs):
+    return fit(docs, labels_of(docs.sparkSession, [0, 1] * 3)).score(docs)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(*row, None, None, case) for case, row in ROWS.items()]
@@ -64,9 +64,8 @@ def docs(spark):
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("benchmark")
     items = [(None, ITEM), (None, ITEM), (1, None)]
-    small_table(
-        spark, items, "item_id long, text string"
-    ).write.parquet(f"{path}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -121,9 +120,7 @@ def test_what_a_stage_drops(results, docs, name, dropped):
 def test_a_repeated_row_is_no_copy_of_itself_and_a_null_id_comes_last(results):
     texts, sizes = (by_case(results, "line_dedup", column) for column in ("text", "n_chars"))
     assert texts == {case: text for case, (_, text) in ROWS.items()} | {"copy without id": ""}
-    assert (
-        sizes["null text"], sizes["copy without id"], sizes["repeated row"]
-    ) == (None, 0, len(TWICE))
+    assert sizes == {case: None if text is None else len(text) for case, text in texts.items()}
     removed = by_case(results, "strings", "n_removed")
     assert removed.keys() == ROWS.keys()
     assert {case for case in ROWS if removed[case]} == {"original", "copy without id"}
@@ -138,9 +135,8 @@ def test_reports_have_one_row_per_input_row(results):
 def test_every_row_is_scored_encoded_and_rewritten(results):
     for name in ("toxicity", "compression"):
         scores = by_case(results, name, "score")
-        assert all(
-            0 <= scores[case] <= 1 for case in ROWS
-        ) and scores["null text"] == scores["empty"]
+        assert all(0 <= scores[case] <= 1 for case in ROWS)
+        assert scores["null text"] == scores["empty"]
     assert by_case(results, "bpe_encoding", "round_trips") == dict.fromkeys(ROWS, True)
     texts = by_case(results, "surrogates", "text")
     changed = {case for case, (_, text) in ROWS.items() if texts[case] != text}

@@ -61,9 +61,8 @@ def test_names_keep_gender_and_script_and_refer_to_the_same_person(spark):
     woman, family, _, man, *_ = story
     assert story == [woman, family, "met", man, family, family.upper(), "left", "and", woman, "too"]
     assert titled == ["Mrs", family] and not {woman, man, family} & {"Anna", "Peter", "Quarl"}
-    assert woman.lower() in GIVEN_NAMES[
-        FEMALE, "latin"
-    ] and man.lower() in GIVEN_NAMES[MALE, "latin"]
+    assert woman.lower() in GIVEN_NAMES[FEMALE, "latin"]
+    assert man.lower() in GIVEN_NAMES[MALE, "latin"]
     assert cyrillic[0].lower() in GIVEN_NAMES[FEMALE, "cyrillic"]
     assert re.fullmatch("[А-Я][а-я]{2}ина", cyrillic[1])
 

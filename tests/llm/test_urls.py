@@ -75,9 +75,8 @@ def test_defective_and_contradicting_rules(spark):
 
 
 def test_no_rules_or_no_pages(spark):
-    assert judge_urls(
-        pages_of(spark, [(1, "x://a/")]), rules_of(spark, [])
-    ).first().verdict == "allow"
+    page = pages_of(spark, [(1, "x://a/")])
+    assert judge_urls(page, rules_of(spark, [])).first().verdict == "allow"
     assert judge_urls(pages_of(spark, []), rules_of(spark, queries.URL_RULES)).isEmpty()
 
 
