@@ -27,10 +27,13 @@ class shared_property(cached_property):
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Call ``job`` on every item from threads that inherit the caller's job group and pool."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

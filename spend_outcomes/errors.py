@@ -13,6 +13,10 @@ class SourceError(SpendOutcomesError):
     """A source table is missing, lacks a required column or changed while it was read."""
 
 
+class TrainingError(SpendOutcomesError):
+    """A model could not be fitted as it is specified."""
+
+
 class MissingOutputError(SpendOutcomesError):
     """Something that an earlier job stores is missing, incomplete or unreadable."""
 
