@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 from math import ceil
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.functions.text import quoted
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.matrix import COLUMN, label_of
+from spend_outcomes.settings import count_setting
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.base import DEFAULT_FETCH_SIZE, Sources
 from spend_outcomes.sources.files import COPY_PLAN, COPY_RESULT, is_partial_copy
@@ -29,8 +31,8 @@ logger = logging.getLogger(__name__)
 
 COPIES = "sources"
 
-# A batch is the unit of retry and restart. Beyond this many, batches grow to span many fetches.
-MAX_BATCHES = 32
+# One Spark job stores this many batches, and a retry or a restart repeats no more than that.
+DEFAULT_BATCHES_PER_JOB = 1000
 ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 1.0
 
@@ -61,34 +63,38 @@ def extract_candidates_in_batches(
 
 
 def copy_in_batches(sources: Sources, table: str, path: str, fetch_size: int) -> DataFrame:
-    """Copy a table as separately committed batches, each of them a parallel Spark job.
+    """Copy a table in batches, each a file of at most ``fetch_size`` rows.
 
-    A failed batch is tried again. A run that follows a stopped one keeps the finished batches,
-    unless the source or its division has changed. A run that follows a finished one starts afresh.
+    A portion of about ``batchesPerJob`` batches is one parallel Spark job, which is committed by
+    itself and tried again if it fails. A run that follows a stopped one keeps the finished
+    portions, unless the source or its division has changed. A run that follows a finished one
+    starts afresh.
     """
     if fetch_size < 1:
         raise ValueError(f"fetch_size must be positive, not {fetch_size}")
     spark = sources.spark
     extent = sources.extent(table)
-    count = min(max(ceil(extent.rows / fetch_size), 1), MAX_BATCHES)
-    batches = sources.plan_batches(table, extent, count)
-    plan = {"extent": asdict(extent), "batches": fingerprint({"all": list(map(asdict, batches))})}
+    rows_per_job = fetch_size * count_setting(spark, "batchesPerJob", DEFAULT_BATCHES_PER_JOB)
+    portions = sources.divide(table, extent, max(ceil(extent.rows / rows_per_job), 1))
+    division = fingerprint({"fetch_size": fetch_size, "portions": list(map(asdict, portions))})
+    plan = {"extent": asdict(extent), "division": division}
     stored = BatchTable(spark, path, _original(sources, table, path).schema)
     if not _was_stopped(spark, path, plan):
         stored.start()
         write_document(spark, plan, f"{path}/{COPY_PLAN}")
 
     def fetch(number: int) -> None:
-        _retry(lambda: stored.write(sources.scan_batch(table, batches[number], fetch_size), number))
+        stored.write(sources.scan_portion(table, portions[number], fetch_size), number, fetch_size)
 
-    map_concurrently(spark, fetch, sorted(set(range(len(batches))) - set(stored.numbers())))
+    unfinished = sorted(set(range(len(portions))) - set(stored.numbers()))
+    map_concurrently(spark, lambda number: _retry(partial(fetch, number)), unfinished)
     copy = stored.read()
     loaded = copy.count()
     if loaded != extent.rows:
         write_document(spark, {"abandoned": True}, f"{path}/{COPY_PLAN}")
         raise SourceError(f"{table} changed while it was read: {extent.rows} rows, then {loaded}")
     write_document(spark, {"rows": loaded}, f"{path}/{COPY_RESULT}")
-    logger.info("Loaded %d rows of %s in %d batches", loaded, table, len(batches))
+    logger.info("Loaded %d rows of %s in %d batches", loaded, table, len(copy.inputFiles()))
     return copy
 
 

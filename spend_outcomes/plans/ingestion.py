@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.concurrency import map_concurrently, shared_property
 from spend_outcomes.domain import CELL, DEFAULT_CATEGORIES, ENTITY, SCORES, TARGET
 from spend_outcomes.functions.numeric import per_capita
-from spend_outcomes.operators.filters import filter_categories, filter_cohort, filter_segment
+from spend_outcomes.operators.filters import filter_categories, filter_segment
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import group_medians
 from spend_outcomes.operators.ranking import one_per_key
@@ -53,7 +53,7 @@ class Ingestion:
     def medians(self) -> DataFrame:
         """The cohort's ``row_count`` and exact median scores in each municipality."""
         self.sources.require(CANDIDATES, MUNICIPALITIES, POPULATION, STATES)
-        cohort = filter_cohort(self.sources.read(CANDIDATES))
+        cohort = self.sources.cohort([ENTITY, *self.scores])
         return materialize(group_medians(cohort, ENTITY, self.scores))
 
     @shared_property
@@ -144,7 +144,7 @@ def build_spending_long(spark: SparkSession, source: str | None = None) -> DataF
 
 def approx_cohort_medians(spark: SparkSession, source: str | None = None) -> DataFrame:
     """Estimate each municipality's cohort medians in one pass, well within one percent of rank."""
-    cohort = filter_cohort(open_sources(spark, source).read(CANDIDATES))
+    cohort = open_sources(spark, source).cohort([ENTITY, *SCORES])
     estimates = approx_group_medians(cohort, ENTITY, SCORES)
     return estimates.withColumnRenamed("row_count", "cohort_rows")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import ENTITY, SCORES, SUBJECTS
 from spend_outcomes.operators.distributions import HISTOGRAM_BINS, Distribution
-from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import medians_of_counts, value_counts
 from spend_outcomes.operators.ranking import extremes_by_segment, with_rank
@@ -17,7 +16,6 @@ from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion
 from spend_outcomes.plans.study import StudySource, open_study
 from spend_outcomes.sources import open_sources
-from spend_outcomes.sources.schemas import CANDIDATES
 from spend_outcomes.storage.scratch import materialize
 
 # Scores that agree to this many decimals tie in a ranking.
@@ -82,7 +80,7 @@ def cohort_medians_by_segment(spark: SparkSession, source: str | None = None) ->
     sources = open_sources(spark, source)
     ingestion = Ingestion(sources, scores=())
     labels = materialize(ingestion.profile.select(ENTITY, *SEGMENT).join(ingestion.medians, ENTITY))
-    cohort = filter_cohort(sources.read(CANDIDATES)).select(ENTITY, *SCORES)
+    cohort = sources.cohort([ENTITY, *SCORES])
     counts = materialize(value_counts(join_lookup(cohort, labels, [ENTITY]), SEGMENT, SCORES))
     return (
         by_segment(labels)

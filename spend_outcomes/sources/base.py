@@ -1,6 +1,7 @@
 """What every kind of source offers."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spend_outcomes import settings
 from spend_outcomes.concurrency import map_concurrently
 from spend_outcomes.errors import SourceError
-from spend_outcomes.sources.schemas import SCHEMAS, conform
+from spend_outcomes.operators.filters import filter_cohort
+from spend_outcomes.sources.schemas import CANDIDATES, SCHEMAS, conform
 
 DEFAULT_FETCH_SIZE = 50_000
 
@@ -31,8 +33,8 @@ class Extent:
 
 
 @dataclass(frozen=True)
-class Batch:
-    """A part of a table that can be fetched by itself: some files, or a range of keys."""
+class Portion:
+    """A part of a table that one Spark job can fetch: some files, or a range of keys."""
 
     files: list[str] | None = None
     predicate: str = "1 = 1"
@@ -66,29 +68,45 @@ class Sources(ABC):
             self._tables[table] = self._pin(self.scan(table).selectExpr(*SCHEMAS[table]))
         return self._tables[table]
 
+    def cohort(self, columns: Sequence[str]) -> DataFrame:
+        """Return some columns of the cohort's candidates; no other row or column is fetched."""
+        return self._pin(filter_cohort(self.scan(CANDIDATES)).select(*columns))
+
     def require(self, *tables: str) -> None:
-        """Open and check several tables at once, so that a defect stops a job before its work."""
-        map_concurrently(self.spark, self.read, set(tables) - self._tables.keys())
+        """Check several tables at once, so that a defect stops a job before its work."""
+        map_concurrently(self.spark, self.check, tables)
 
     def stream(self, table: str) -> DataFrame:
         """Return the declared columns of a table as a stream of arriving rows."""
         raise SourceError(f"{table} can be streamed only from a folder of files")
 
+    def check_arrivals(self, table: str) -> None:
+        """Check what has been added to a streamed table since the last check."""
+        self.check(table)
+
     @abstractmethod
     def scan(self, table: str) -> DataFrame:
         """Return a whole table: its declared columns, then any others."""
 
+    @abstractmethod
+    def check(self, table: str) -> None:
+        """Raise a ``SourceError`` unless all of a table has the required columns."""
+
+    @abstractmethod
+    def count(self, table: str) -> int:
+        """Count a table's rows without fetching them."""
+
     @abstractmethod
     def extent(self, table: str) -> Extent:
         """Measure a table that has an integer key."""
 
     @abstractmethod
-    def plan_batches(self, table: str, extent: Extent, count: int) -> list[Batch]:
-        """Divide a table into at most ``count`` batches that hold every row once."""
+    def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
+        """Divide a table into at most ``count`` portions that hold every row once."""
 
     @abstractmethod
-    def scan_batch(self, table: str, batch: Batch, fetch_size: int) -> DataFrame:
-        """Return one batch of a table, with the columns of ``scan``."""
+    def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:
+        """Return one portion of a table, with the columns of ``scan``."""
 
     def _pin(self, rows: DataFrame) -> DataFrame:
         """Make every scan of ``rows`` cheap and alike; files already are."""

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructField
 
 from spend_outcomes import settings
-from spend_outcomes.sources.base import DEFAULT_FETCH_SIZE, Batch, Extent, Sources, range_predicates
+from spend_outcomes.concurrency import map_concurrently
+from spend_outcomes.sources.base import (
+    DEFAULT_FETCH_SIZE,
+    Extent,
+    Portion,
+    Sources,
+    range_predicates,
+)
 from spend_outcomes.sources.schemas import key_column
 from spend_outcomes.storage.scratch import materialize
 
@@ -14,9 +21,6 @@ DEFAULT_CONNECTIONS = 8
 
 CREDENTIAL_VARIABLES = {"user": "SPEND_OUTCOMES_DB_USER", "password": "SPEND_OUTCOMES_DB_PASSWORD"}
 
-# Codes held as text are divided on their first three digits.
-_CODE_PREFIXES = Extent(rows=900, low=100, high=999)
-
 
 class DatabaseSources(Sources):
     """A database reached over JDBC and read through several connections at once.
@@ -37,32 +41,52 @@ class DatabaseSources(Sources):
         self._properties = credentials | settings.section(spark, "jdbc")
 
     def scan(self, table: str) -> DataFrame:
-        return self.scan_batch(table, Batch(), DEFAULT_FETCH_SIZE)
+        return self.scan_portion(table, Portion(), DEFAULT_FETCH_SIZE)
+
+    def check(self, table: str) -> None:
+        self._key(table)
+
+    def count(self, table: str) -> int:
+        return int(self._value(f"SELECT COUNT(*) AS row_count FROM {self._stored_table(table)}"))
 
     def extent(self, table: str) -> Extent:
-        return self._measure(table, self._key(table), Batch())
+        return self._measure(table, self._key(table), Portion())
 
-    def plan_batches(self, table: str, extent: Extent, count: int) -> list[Batch]:
+    def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
         predicates = range_predicates(_identifier(self._key(table)), extent.cut_points(count))
-        return [Batch(predicate=predicate) for predicate in predicates]
+        return [Portion(predicate=predicate) for predicate in predicates]
 
-    def scan_batch(self, table: str, batch: Batch, fetch_size: int) -> DataFrame:
+    def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:
         key = self._key(table)
         if isinstance(key.dataType, NumericType):
-            cut_points = self._measure(table, key, batch).cut_points(self._connections)
+            cut_points = self._measure(table, key, portion).cut_points(self._connections)
         else:
-            cut_points = [f"'{code}'" for code in _CODE_PREFIXES.cut_points(self._connections)]
+            cut_points = self._text_cut_points(table, _identifier(key))
         raw = self.spark.read.jdbc(
             self._url,
             self._stored_table(table),
             predicates=[
-                f"{batch.predicate} AND {part}"
+                f"{portion.predicate} AND {part}"
                 for part in range_predicates(_identifier(key), cut_points)
             ],
             properties={"fetchsize": str(fetch_size)} | self._properties,
         )
         return self._conform(raw, table)
 
+    def _text_cut_points(self, table: str, column: str) -> list[str]:
+        """Return literals that divide the distinct codes evenly, in the database's own order."""
+        codes = f"SELECT DISTINCT {column} FROM {self._stored_table(table)} WHERE {column} > ''"
+        count = int(self._value(f"SELECT COUNT(*) AS code_count FROM ({codes}) codes"))
+
+        def code_at(place: int) -> str | None:
+            return self._value(f"{codes} ORDER BY 1 OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY")
+
+        places = Extent(count, 0, count - 1).cut_points(self._connections)
+        found = map_concurrently(self.spark, code_at, places, self._connections)
+        # Databases disagree on what a backslash in a literal means.
+        usable = (code.replace("'", "''") for code in found if code and "\\" not in code)
+        return [f"'{code}'" for code in usable]
+
     def _pin(self, rows: DataFrame) -> DataFrame:
         """Fetch a table once: a live database is slow to scan again, and may have changed."""
         return materialize(rows)
@@ -74,14 +98,18 @@ class DatabaseSources(Sources):
         name = self._stored_column(table, key_column(table)).lower()
         return next(field for field in raw.schema if field.name.lower() == name)
 
-    def _measure(self, table: str, key: StructField, batch: Batch) -> Extent:
+    def _measure(self, table: str, key: StructField, portion: Portion) -> Extent:
         column = _identifier(key)
         figures = self._query(
             f"(SELECT COUNT(*) AS row_count, MIN({column}) AS low_key, MAX({column}) AS high_key"
-            f" FROM {self._stored_table(table)} WHERE {batch.predicate}) extent"
+            f" FROM {self._stored_table(table)} WHERE {portion.predicate}) extent"
         ).first()
         return Extent(*(None if figure is None else int(figure) for figure in figures))
 
+    def _value(self, statement: str):
+        rows = self._query(f"({statement}) answer").collect()
+        return rows[0][0] if rows else None
+
     def _query(self, relation: str) -> DataFrame:
         return self.spark.read.jdbc(self._url, relation, properties=self._properties)
 

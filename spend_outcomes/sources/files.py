@@ -8,16 +8,14 @@ from pyspark.sql.types import StructType
 from spend_outcomes import settings
 from spend_outcomes.errors import MissingOutputError, SourceError
 from spend_outcomes.functions.text import quoted
-from spend_outcomes.sources.base import Batch, Extent, Sources, range_predicates
+from spend_outcomes.sources.base import Extent, Portion, Sources, range_predicates
+from spend_outcomes.sources.footers import require_columns
 from spend_outcomes.sources.schemas import SCHEMAS, key_column
 from spend_outcomes.storage import folders
 from spend_outcomes.storage.batches import BATCH
 
 DEFAULT_FILES_PER_TRIGGER = 1000
 
-# Unless a file is in key order, each range of keys scans all of it.
-_MAX_RANGES_OF_A_FILE = 4
-
 # Where a copy made in batches keeps its plan, and its row count once it is complete.
 COPY_PLAN = "_copy"
 COPY_RESULT = f"{COPY_PLAN}/result"
@@ -29,6 +27,8 @@ class FileSources(Sources):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
+        self._checked_files: set[str] = set()
 
     def scan(self, table: str) -> DataFrame:
         return self._conform(self._raw(table), table)
@@ -43,24 +43,33 @@ class FileSources(Sources):
         arriving = reader.option("maxFilesPerTrigger", files).parquet(path)
         return self._conform(arriving, table).selectExpr(*SCHEMAS[table])
 
+    def check(self, table: str) -> None:
+        self.read(table)
+
+    def check_arrivals(self, table: str) -> None:
+        self._conform(self._open(table), table)
+
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
     def extent(self, table: str) -> Extent:
         key = key_column(table)
         return Extent(*self.read(table).agg(F.count("*"), F.min(key), F.max(key)).first())
 
-    def plan_batches(self, table: str, extent: Extent, count: int) -> list[Batch]:
+    def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
         """Deal out whole files, so that each is read once; only a lone file is cut by key."""
         files = sorted(folders.files_of(self.read(table)))
         if len(files) > 1:
-            return [Batch(files=files[start::count]) for start in range(min(count, len(files)))]
-        cut_points = extent.cut_points(min(count, _MAX_RANGES_OF_A_FILE))
-        return [Batch(predicate=part) for part in range_predicates(key_column(table), cut_points)]
+            return [Portion(files=files[start::count]) for start in range(min(count, len(files)))]
+        predicates = range_predicates(key_column(table), extent.cut_points(count))
+        return [Portion(predicate=predicate) for predicate in predicates]
 
-    def scan_batch(self, table: str, batch: Batch, fetch_size: int) -> DataFrame:
+    def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:
         raw = self._raw(table)
-        if batch.files:
+        if portion.files:
             reader = self.spark.read.schema(raw.schema).option("basePath", self._path(table))
-            raw = reader.parquet(*batch.files)
-        return self._conform(raw, table).where(batch.predicate)
+            raw = reader.parquet(*portion.files)
+        return self._conform(raw, table).where(portion.predicate)
 
     def _conform(self, raw: DataFrame, table: str) -> DataFrame:
         return super()._conform(raw.drop(BATCH), table)
@@ -82,12 +91,24 @@ class FileSources(Sources):
         return f"{self.folder}/{self._stored_table(table)}.parquet"
 
     def _raw(self, table: str) -> DataFrame:
+        """Return a table's files as they were when it was first opened."""
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def _open(self, table: str) -> DataFrame:
         path = self._path(table)
         if not folders.exists(self.spark, path):
             raise SourceError(f"{table} was not found at {path}")
         if is_partial_copy(self.spark, path):
             raise MissingOutputError(path, "extract-candidates")
-        return self.spark.read.parquet(path)
+        raw = self.spark.read.parquet(path)
+        # Spark takes the schema from one file, and would read a column that another lacks as null.
+        if len(files := raw.inputFiles()) > 1:
+            required = [self._stored_column(table, column) for column in SCHEMAS[table]]
+            require_columns(self.spark, table, sorted(set(files) - self._checked_files), required)
+            self._checked_files.update(files)
+        return raw
 
 
 def is_partial_copy(spark: SparkSession, path: str) -> bool:

@@ -29,9 +29,9 @@ class BatchTable:
         """Start an empty table in place of any earlier one."""
         replacing(self.read_numbered([])).partitionBy(BATCH).parquet(self.path)
 
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
+    def write(self, rows: DataFrame, number: int, rows_per_file: int | None = None) -> DataFrame:
         """Store one batch and return it as read back."""
-        return write_table(rows, self._folder(number))
+        return write_table(rows, self.folder(number), rows_per_file)
 
     def numbers(self) -> list[int]:
         """Return the numbers of the finished batches, ascending."""
@@ -48,7 +48,8 @@ class BatchTable:
         if not numbers:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+        return reader.parquet(*map(self.folder, numbers))
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
+        """Return where a batch is stored."""
         return f"{self.path}/{BATCH}={number}"

@@ -14,9 +14,10 @@ from spend_outcomes.errors import MissingOutputError
 from spend_outcomes.storage.folders import is_committed, read_only_part
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Store ``rows`` as Parquet in place of any earlier copy, and return them as read back."""
-    replacing(rows).parquet(path)
+    limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    replacing(rows).options(**limits).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,8 @@ from spend_outcomes.plans.ingestion import build_spending_long
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.base import Extent
 from spend_outcomes.sources.files import FileSources
-from spend_outcomes.sources.schemas import CANDIDATES, SPENDING, STUDY_TABLES
+from spend_outcomes.sources.footers import require_columns
+from spend_outcomes.sources.schemas import CANDIDATES, SPENDING, STATES, STUDY_TABLES
 from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.sessions import configured
@@ -56,18 +57,20 @@ class UnreliableSources(FileSources):
         super().__init__(spark, folder)
         self.failures, self.files_read = failures, []
 
-    def scan_batch(self, table, batch, fetch_size):
-        rows = super().scan_batch(table, batch, fetch_size)
-        self.files_read += [Path(file).stem for file in batch.files]
-        if Path(batch.files[0]).stem != "part-0" or not self.failures:
+    def scan_portion(self, table, portion, fetch_size):
+        rows = super().scan_portion(table, portion, fetch_size)
+        self.files_read += [Path(file).stem for file in portion.files]
+        if Path(portion.files[0]).stem != "part-0" or not self.failures:
             return rows
         self.failures -= 1
         return rows.where(F.assert_true(F.monotonically_increasing_id() < 100).isNull())
 
 
 @pytest.fixture(autouse=True)
-def no_pauses(monkeypatch):
+def small_jobs_without_pauses(spark, monkeypatch):
     monkeypatch.setattr(extraction, "RETRY_PAUSE_SECONDS", 0)
+    with configured(spark, {"spark.spendOutcomes.batchesPerJob": "1"}):
+        yield
 
 
 def test_declared_columns_are_renamed_and_typed_and_extra_ones_pass(spark, tmp_path):
@@ -115,6 +118,36 @@ def test_a_lone_file_is_copied_in_ranges_of_keys(spark, sample_dir):
     assert len({Path(file).parent for file in copy.inputFiles()}) == 3
 
 
+@pytest.mark.parametrize(("folder", "size", "jobs"), [("sample_dir", 1000, 2), ("odd_dir", 20, 2)])
+def test_batches_follow_the_fetch_size_and_share_jobs(spark, request, folder, size, jobs):
+    folder = request.getfixturevalue(folder)
+    with configured(spark, {"spark.spendOutcomes.batchesPerJob": "50"}):
+        copy = extraction.extract_candidates_in_batches(spark, folder, fetch_size=size)
+    assert_matches_definition(copy, BATCHED, folder)
+    batches = copy.groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert batches.max() == size and 32 < len(batches) <= batches.sum() / size + 3
+    assert len({Path(file).parent for file in copy.inputFiles()}) == jobs
+
+
+def test_every_file_has_to_hold_the_required_columns(spark, tmp_path):
+    folder = write_tables(tmp_path / "a folder é", odd_tables())
+    lacking = pa.table({"category": ["Saúde"], "amount": [1.0]})
+    pq.write_table(lacking, f"{folder}/{SPENDING}.parquet/part-9.parquet")
+    # The second location stands for a store that only Spark can read.
+    with configured(spark, {"fs.viewfs.mounttable.tests.link./in": tmp_path.as_uri()}):
+        mounted = spark.read.parquet(f"viewfs://tests/in/a folder é/{SPENDING}.parquet")
+        with pytest.raises(SourceError, match=r"lacks .* entity_id in viewfs:.*part-9"):
+            require_columns(spark, SPENDING, mounted.inputFiles(), ["entity_id", "amount"])
+    with pytest.raises(SourceError, match=r"budget_spending lacks .* entity_id in .*part-9"):
+        build_spending_long(spark, folder)
+
+
+def test_a_required_column_may_be_a_partition(spark, odd_dir, tmp_path):
+    states = open_sources(spark, odd_dir).read(STATES)
+    states.write.partitionBy("state").parquet(str(tmp_path / f"{STATES}.parquet"))
+    assert open_sources(spark, str(tmp_path)).read(STATES).count() == states.count()
+
+
 def test_a_copy_never_replaces_its_own_source(spark, tmp_path):
     out_dir = tmp_path / "a folder with spaces é"
     folder = write_tables(out_dir / extraction.COPIES, odd_tables())
@@ -164,6 +197,27 @@ def test_a_database_table_is_read_through_several_connections(spark, database, t
     assert rows.select(F.spark_partition_id()).distinct().count() == 5
 
 
+def test_the_database_filters_the_cohort_and_sends_only_needed_columns(
+    spark, database, monkeypatch, capsys
+):
+    monkeypatch.setattr("spend_outcomes.sources.database.materialize", lambda rows: rows)
+    open_sources(spark, database).cohort(["entity_id", "score_math"]).explain("formatted")
+    scan = capsys.readouterr().out.lower()
+    assert "*greaterthanorequal(age,15), *lessthanorequal(age,19)" in scan
+    assert "readschema: struct<entity_id:string,score_math:double>" in scan
+
+
+def test_codes_with_one_prefix_are_spread_evenly_over_the_connections(spark, database):
+    lines = spark.range(400).selectExpr(
+        "nullif(concat('11\\'', id * id), '11\\'0') AS entity_id", "'a' AS category", "1D AS amount"
+    )
+    _load(spark, database, "clustered", lines)
+    with configured(spark, {"spark.spendOutcomes.table.budget_spending": "clustered"}):
+        rows = open_sources(spark, database).scan(SPENDING)
+    sizes = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert (len(sizes), sizes.sum()) == (8, 400) and sizes.max() <= 51
+
+
 def test_credentials_come_from_the_settings_or_else_the_environment(spark, database, monkeypatch):
     # Both user names are made up for the test.
     whoami = "(SELECT 1 AS state_id, CURRENT_USER AS state FROM sysibm.sysdummy1) me"
