@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.operators.matrix import VALUES, Matrix
 
-# However many tasks read the rows, at most this many factors of a group are left to collect.
+# However many tasks read the rows, at most this many factors of a group are left to collect, and
+# fewer where they would hold more than this many numbers.
 _FAN_IN = 64
+_COLLECTED_NUMBERS = 4_000_000
 
 _PARTIAL_SCHEMA = "group_index int, row_count long, block array<double>"
 
@@ -71,6 +73,7 @@ def factorize_groups(matrix: Matrix, group_index: Column) -> dict[int, Factor]:
                 }
             )
 
+    branches = min(_FAN_IN, max(_COLLECTED_NUMBERS // width**2, 1))
     partials = (
         matrix.rows.select(
             group_index.alias("group_index"),
@@ -78,7 +81,7 @@ def factorize_groups(matrix: Matrix, group_index: Column) -> dict[int, Factor]:
             F.expr(f"concat(array(1D), {VALUES}) AS block"),
         )
         .mapInArrow(fold, _PARTIAL_SCHEMA)
-        .withColumn("branch", F.pmod(F.spark_partition_id(), _FAN_IN))
+        .withColumn("branch", F.pmod(F.spark_partition_id(), branches))
         .repartition("branch")
         .mapInArrow(fold, _PARTIAL_SCHEMA)
         .toArrow()

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_outcomes.functions.numeric import EPSILON, double_sql, varies
+from spend_outcomes.operators.joins import report_grid
 from spend_outcomes.operators.matrix import Matrix, label_of
+from spend_outcomes.storage.scratch import materialize
 
 
 def line_fit(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -19,22 +21,48 @@ def line_fit(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     Returns:
         The keys, ``pair_count``, Pearson's ``r``, ``slope``, ``intercept`` and ``r2``.
     """
-    return (
-        _moments(rows, keys, [x, y])
-        .selectExpr(
-            "*",
-            f"{_pearson_sql(0, 1)} AS r",
-            "IF(varies_0, IF(varies_1, covariance_0_1 / covariance_0_0, 0D), NULL) AS slope",
-        )
+    return _line(_moments(rows, keys, [x, y]), keys)
+
+
+def zero_filled_line_fits(
+    units: DataFrame, cells: DataFrame, keys: Sequence[str], label: str, x: str, y: str
+) -> DataFrame:
+    """Fit ``line_fit`` for every group and label, where ``x`` is zero unless it is reported.
+
+    ``units`` has the keys and ``y`` of each observation. ``cells`` repeats those beside each
+    ``label`` and ``x`` that the observation reports. The zeros are never made: they enter the
+    moments of the reported cells as a second sample without variance.
+    """
+    ends = [f"{name}(variable_0) AS {name}_0" for name in ("min", "max")]
+    reported = materialize(_moments(cells, [*keys, label], [x, y], *ends))
+    everyone = _moments(units, keys, [y]).selectExpr(
+        *keys,
+        "pair_count AS unit_count",
+        "mean_0 AS unit_mean",
+        "covariance_0_0 AS unit_variance",
+        "varies_0 AS units_vary",
+    )
+    zero = "IF(pair_count < unit_count, 0D, NULL)"
+    spread = f"greatest(max_0, {zero}) - least(min_0, {zero})"
+    moments = (
+        report_grid(everyone, reported.select(label).distinct())
+        .join(reported, [*keys, label], "left")
+        .withColumn("share", F.try_divide("pair_count", "unit_count"))
         .selectExpr(
             *keys,
-            "pair_count",
-            "r",
-            "slope",
-            "mean_1 - slope * mean_0 AS intercept",
-            "r * r AS r2",
+            label,
+            "unit_count AS pair_count",
+            "share * mean_0 AS mean_0",
+            "unit_mean AS mean_1",
+            "share * (covariance_0_0 + (1 - share) * mean_0 * mean_0) AS covariance_0_0",
+            "share * (covariance_0_1 + IF(share = 1, 0D, mean_0 * (mean_1 - unit_mean)))"
+            " AS covariance_0_1",
+            "unit_variance AS covariance_1_1",
+            f"coalesce({spread} >= {double_sql(EPSILON)}, false) AS varies_0",
+            "units_vary AS varies_1",
         )
     )
+    return _line(moments, [*keys, label])
 
 
 def plane_fit(rows: DataFrame, keys: Sequence[str], first: str, second: str, y: str) -> DataFrame:
@@ -125,6 +153,16 @@ def _moments(
     )
 
 
+def _line(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return moments.selectExpr(
+        "*",
+        f"{_pearson_sql(0, 1)} AS r",
+        "IF(varies_0, IF(varies_1, covariance_0_1 / covariance_0_0, 0D), NULL) AS slope",
+    ).selectExpr(
+        *keys, "pair_count", "r", "slope", "mean_1 - slope * mean_0 AS intercept", "r * r AS r2"
+    )
+
+
 def _pearson_sql(i: int, j: int) -> str:
     ratio = f"covariance_{i}_{j} / sqrt(covariance_{i}_{i} * covariance_{j}_{j})"
     r = "1D" if i == j else f"greatest(-1D, least(1D, {ratio}))"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.concurrency import shared_property
@@ -10,6 +10,7 @@ from spend_outcomes.functions.numeric import EPSILON, double_sql
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import quartiles
+from spend_outcomes.operators.segments import by_segment
 from spend_outcomes.storage.scratch import materialize
 
 HISTOGRAM_BINS = 30
@@ -30,10 +31,20 @@ class Distribution:
     Args:
         rows: Read several times. The keys must not be null; null values are skipped.
         weight: SQL for how often a row counts.
+        segment: Labels that divide the groups further, and that can each be switched off.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1L"):
-        self._rows, self._keys, self._value, self._weight = rows, list(keys), value, weight
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        weight: str = "1L",
+        segment: tuple[str, ...] = (),
+    ):
+        self._single_rows, self._segment = rows, segment
+        self._rows, self._keys = by_segment(rows, segment), [*segment, *keys]
+        self._value, self._weight = value, weight
 
     def center(self) -> DataFrame:
         """Return ``value_count``, ``mean`` and ``median``, even for a group of only nulls."""
@@ -100,24 +111,37 @@ class Distribution:
 
     @shared_property
     def _moments(self) -> DataFrame:
+        """Aggregate each row once, in its own segment, and roll that up to the wider ones."""
         value, weight = self._value, self._weight
-        counted = f"sum(IF({value} IS NULL, 0, {weight}))"
+        finest = self._single_rows.groupBy(self._keys).agg(
+            F.count(value).alias("n"),
+            F.expr(f"sum(IF({value} IS NULL, 0, {weight})) AS weight"),
+            F.expr(f"sum({value} * {weight}) AS total"),
+            F.avg(value).alias("center"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+        )
+        group, n, center = Window.partitionBy(self._keys), F.col("n"), F.col("center")
+        shift = center - F.try_divide(F.sum(n * center).over(group), F.sum(n).over(group))
         return materialize(
-            self._rows.groupBy(self._keys).agg(
-                F.count(value).alias("row_count"),
-                F.expr(f"{counted} AS value_count"),
-                F.expr(f"try_divide(sum({value} * {weight}), {counted}) AS mean"),
-                F.stddev_samp(value).alias("std_dev"),
-                F.min(value).alias("minimum"),
-                F.max(value).alias("maximum"),
+            by_segment(finest, self._segment)
+            .withColumn("squares", n * (F.col("variance") + shift * shift))
+            .groupBy(self._keys)
+            .agg(
+                F.sum(n).alias("row_count"),
+                F.sum("weight").alias("value_count"),
+                F.expr("try_divide(sum(total), sum(weight)) AS mean"),
+                F.expr("sqrt(try_divide(sum(squares), sum(n) - 1)) AS std_dev"),
+                F.min("minimum").alias("minimum"),
+                F.max("maximum").alias("maximum"),
             )
         )
 
     @shared_property
     def _quartiles(self) -> DataFrame:
-        (largest,) = self._moments.agg(F.max("row_count")).first()
         return materialize(
-            quartiles(self._rows, self._keys, self._value, self._weight, largest_group=largest or 0)
+            quartiles(self._rows, self._keys, self._value, self._weight, groups=self._moments)
         )
 
     def _figures(self, how: str) -> DataFrame:

@@ -76,6 +76,20 @@ def join_groups(
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Return the cells of a report that lists every one of ``rows`` with every one of ``columns``.
+
+    Unless the columns fit a broadcast, the rows are dealt into blocks and the columns copied to
+    each block, so that neither side has to fit on one machine.
+    """
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(columns):
+        blocks, columns = 1, F.broadcast(columns)
+    dealt = rows.withColumn("block", F.pmod(F.hash(*rows.columns), F.lit(blocks)))
+    copied = columns.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return dealt.join(copied, "block").drop("block")
+
+
 def cheap_to_rescan(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     """Write out a join with ``lookup`` if it takes a shuffle; a broadcast one is cheaper redone."""
     return joined if fits_broadcast(lookup) else materialize(joined)

@@ -20,6 +20,7 @@ def quantile_grid(
     weight: str = "1L",
     *,
     largest_group: int | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Return each group's exact quantiles at 0, 1/steps, ... 1, skipping null values.
 
@@ -43,6 +44,7 @@ def quantile_grid(
         "weight",
         wanted=lambda start, end: f"{first_landmark(start)} <= {last_landmark(end)}",
         largest_group=largest_group,
+        groups=groups,
     )
     values = slices.rows
     if slices.table is not None:
@@ -86,10 +88,10 @@ def quartiles(
     value: str,
     weight: str = "1L",
     *,
-    largest_group: int | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Return ``value_count`` and the exact ``q1``, ``median`` and ``q3`` of groups with a value."""
-    grid = quantile_grid(rows, keys, value, 4, weight, largest_group=largest_group)
+    grid = quantile_grid(rows, keys, value, 4, weight, groups=groups)
     return _side_by_side(grid, keys, ("q1", "median", "q3"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.functions.numeric import percentage
-from spend_outcomes.operators.matrix import distinct_labels, label_array
+from spend_outcomes.operators.joins import report_grid
 from spend_outcomes.operators.ranking import top_k
 from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.storage.scratch import materialize
@@ -17,20 +17,22 @@ def composition(cells: DataFrame, segment: tuple[str, ...] = SEGMENT) -> DataFra
     segment lists all the categories, with zero for those on which it spends nothing.
     """
     total = F.sum("per_capita").alias("per_capita")
-    totals = materialize(cells.groupBy(*segment, "category").agg(total))
-    every_category = F.explode(label_array(distinct_labels(totals, "category")))
-    zeros = (
-        totals.select(*segment)
-        .distinct()
-        .select("*", every_category.alias("category"), F.lit(0.0).alias("per_capita"))
-    )
-    whole = F.sum("per_capita").over(Window.partitionBy(*segment))
-    return (
-        by_segment(totals.unionByName(zeros), segment)
+    totals = materialize(
+        by_segment(cells.groupBy(*segment, "category").agg(total), segment)
         .groupBy(*segment, "category")
         .agg(total)
-        .withColumn("share_pct", percentage(F.col("per_capita"), whole))
-        .withColumnRenamed("per_capita", "total_per_capita")
+    )
+    wholes = totals.groupBy(*segment).agg(F.sum("per_capita").alias("whole"))
+    own = F.coalesce("per_capita", F.lit(0.0))
+    return (
+        report_grid(wholes, totals.select("category").distinct())
+        .join(totals, [*segment, "category"], "left")
+        .select(
+            *segment,
+            "category",
+            own.alias("total_per_capita"),
+            percentage(own, F.col("whole")).alias("share_pct"),
+        )
     )
 
 

@@ -32,6 +32,14 @@ _WHOLE_GROUP = {
     "group_weight": "bigint(NULL)",
 }
 
+_KNOWN_EXTENT = (
+    "row_count AS slice_rows",
+    "value_count AS slice_weight",
+    "minimum AS slice_low",
+    "maximum AS slice_high",
+    "IF(minimum = maximum, value_count, NULL) AS tie_weight",
+)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -59,6 +67,7 @@ def cut_into_slices(
     *,
     wanted: Callable[[str, str], str] | None = None,
     largest_group: int | None = None,
+    groups: DataFrame | None = None,
 ) -> Slices:
     """Cut the oversized groups of ``rows`` into slices of neighbouring values.
 
@@ -69,6 +78,8 @@ def cut_into_slices(
         wanted: Given SQL for a slice's first position and the one after its last, returns a
             predicate that is true if the caller needs that slice. By default all are needed.
         largest_group: A known bound on the rows of a group, which can save the counting pass.
+        groups: Each group's ``row_count``, weighted ``value_count``, ``minimum`` and ``maximum``,
+            which replace the counting pass where the caller has them.
     """
     keys = list(keys)
     limit = rows_per_group(rows.sparkSession)
@@ -79,15 +90,16 @@ def cut_into_slices(
 
     # Where unwanted bars are left behind, a pass that is made anyway also thins smaller slices.
     worth_cutting = max(limit // _BARS_PER_TASK, 1) if wanted else limit
-    slices = materialize(
-        rows.groupBy(keys)
-        .agg(*_extent(value, weight))
-        .where(f"slice_rows > {worth_cutting}")
-        .selectExpr("*", "0L AS slice_start", "slice_weight AS group_weight")
-    )
-    if slices.where(f"slice_rows > {limit}").isEmpty():
+    if groups is None:
+        extents = materialize(
+            rows.groupBy(keys).agg(*_extent(value, weight)).where(f"slice_rows > {worth_cutting}")
+        )
+    else:
+        extents = groups.where(f"row_count > {worth_cutting}").selectExpr(*keys, *_KNOWN_EXTENT)
+    if extents.where(f"slice_rows > {limit}").isEmpty():
         return uncut
 
+    slices = extents.selectExpr("*", "0L AS slice_start", "slice_weight AS group_weight")
     sliced = join_lookup(rows, _with_bar_scale(slices, worth_cutting, limit), keys, "left")
     for _ in range(_MAX_PASSES):
         if slices.where(f"slice_rows > {limit} AND tie_weight IS NULL").isEmpty():

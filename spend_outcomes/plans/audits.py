@@ -10,9 +10,10 @@ from spend_outcomes.operators.filters import drop_missing, in_cohort
 from spend_outcomes.operators.ranking import with_rank
 from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion
-from spend_outcomes.plans.study import StudySource, open_study, open_target_study
+from spend_outcomes.plans.study import StudySource, open_study
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, MUNICIPALITIES, POPULATION, SPENDING, STATES
+from spend_outcomes.storage.scratch import materialize_measuring
 
 
 def segment_options(spark: SparkSession, source: StudySource = None) -> DataFrame:
@@ -61,18 +62,19 @@ def stage_row_counts(spark: SparkSession, source: str | None = None) -> DataFram
             F.count_if("trained").alias("training"),
         ),
     )
-    raw = {"candidates": sources.read(CANDIDATES), "spending": sources.read(SPENDING)}
+    raw = {"candidates": sources.scan(CANDIDATES), "spending": sources.read(SPENDING)}
     return union_all([row_counts(raw, "stage"), *(_as_rows(row, "stage") for row in figures)])
 
 
 def source_defect_counts(spark: SparkSession, source: str | None = None) -> DataFrame:
     """Count the source rows that ingestion would silently drop, ignore or multiply."""
-    read = open_sources(spark, source).read
+    sources = open_sources(spark, source)
+    read = sources.read
     state_use = read(MUNICIPALITIES).groupBy("state_id").count()
     figures = (
         (
             CANDIDATES,
-            read(CANDIDATES).agg(
+            sources.scan(CANDIDATES).agg(
                 _nulls(ENTITY, "null_key"),
                 _nulls("age", "null_age"),
                 _nulls(TARGET, "missing_score"),
@@ -106,7 +108,7 @@ def join_coverage_audit(spark: SparkSession, source: str | None = None) -> DataF
 
     The four sources are stacked as flags and counted together, which takes one shuffle and no join.
     """
-    read = open_sources(spark, source).read
+    scan = open_sources(spark, source).scan
     flags = {
         CANDIDATES: {"in_cohort": in_cohort(), "scored": in_cohort() & F.col(TARGET).isNotNull()},
         MUNICIPALITIES: {"in_register": F.lit(True)},
@@ -117,7 +119,7 @@ def join_coverage_audit(spark: SparkSession, source: str | None = None) -> DataF
         },
     }
     stacked = union_all(
-        drop_missing(read(table), ENTITY).withColumns(columns).select(ENTITY, *columns)
+        drop_missing(scan(table), ENTITY).withColumns(columns).select(ENTITY, *columns)
         for table, columns in flags.items()
     )
     counts = [
@@ -151,14 +153,16 @@ def repeated_spending_cells(spark: SparkSession, source: str | None = None) -> D
 
 def category_coverage(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Show how many municipalities report each category, and how zero-filling moves its mean."""
-    cells = open_target_study(spark, source).reported.cells("category", "per_capita")
+    cells, municipalities = materialize_measuring(
+        open_study(spark, source, scores=()).cells, F.count_distinct(ENTITY)
+    )
     return (
         cells.groupBy("category")
         .agg(
-            F.count("per_capita").alias("reporting"),
-            _nulls("per_capita", "zero_filled"),
+            F.count("*").alias("reporting"),
+            (municipalities - F.count("*")).alias("zero_filled"),
             F.avg("per_capita").alias("mean_reported"),
-            F.expr("sum(per_capita) / count(*) AS mean_filled"),
+            (F.sum("per_capita") / municipalities).alias("mean_filled"),
         )
         .withColumn("is_feature", has_text("category"))
     )

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection
-from math import isnan
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from spend_outcomes.learning.landmark_scaler import (
 )
 from spend_outcomes.learning.rank_scaler import RankScaler
 from spend_outcomes.operators.counting import small_table
-from spend_outcomes.operators.matrix import COLUMN, Matrix, column_stats, label_of
+from spend_outcomes.operators.matrix import COLUMN, VALUES, Matrix, column_stats, label_of
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
 from spend_outcomes.plans.study import Study, StudySource, open_target_study
 from spend_outcomes.sources import open_sources
@@ -118,13 +117,19 @@ def full_correlation_matrix(spark: SparkSession, source: StudySource = None) ->
     """Correlate all unpruned features and the overall score with one another."""
     variables = open_target_study(spark, source).training.append(TARGET)
     pair_count, pearson = collinearity.correlations(variables)
-    entries = [
-        (first, second, pair_count, None if isnan(r) else r)
-        for first, row in zip(variables.labels, pearson.tolist())
-        for second, r in zip(variables.labels, row)
-    ]
-    schema = "variable_a string, variable_b string, pair_count bigint, r double"
-    return small_table(spark, entries, schema)
+    rows = small_table(
+        spark, zip(variables.labels, pearson), f"name string, {VALUES} array<double>"
+    )
+    return (
+        variables.with_rows(rows)
+        .cells("variable_b", "r")
+        .selectExpr(
+            "name AS variable_a",
+            "variable_b",
+            f"{pair_count}L AS pair_count",
+            "nanvl(r, NULL) AS r",
+        )
+    )
 
 
 def feature_vif(spark: SparkSession, source: StudySource = None) -> DataFrame:

@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from spend_outcomes.concurrency import shared_property
 from spend_outcomes.domain import CELL, ENTITY, FEATURE_SUFFIX, SCORES, TARGET
 from spend_outcomes.functions.text import label_has_text
-from spend_outcomes.operators.association import line_fit
+from spend_outcomes.operators.association import zero_filled_line_fits
 from spend_outcomes.operators.distributions import Distribution
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import cheap_to_rescan
-from spend_outcomes.operators.matrix import (
-    COLUMN,
-    VALUES,
-    Matrix,
-    distinct_labels,
-    label_of,
-    pivot_mean,
-)
+from spend_outcomes.operators.matrix import VALUES, Matrix, distinct_labels, pivot_mean
 from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
 from spend_outcomes.sources import open_sources
@@ -65,8 +58,8 @@ class Study:
     @shared_property
     def spending_distribution(self) -> Distribution:
         """The ``per_capita`` of the usable rows, per segment and category."""
-        keys = [*SEGMENT, "category"]
-        return Distribution(by_segment(self.usable.select(*keys, "per_capita")), keys, "per_capita")
+        lines = self.usable.select(ENTITY, *SEGMENT, "category", "per_capita")
+        return Distribution(lines, ["category"], "per_capita", segment=SEGMENT)
 
     @shared_property
     def score_distribution(self) -> Distribution:
@@ -75,10 +68,10 @@ class Study:
         A municipality counts once per spending line, but is held as a single weighted row.
         """
         counted = self.long.groupBy(ENTITY, *SEGMENT, *SCORES).agg(F.count("*").alias("weight"))
-        scores = materialize(counted.drop(ENTITY)).unpivot(
-            [*SEGMENT, "weight"], list(SCORES), "score_name", "score"
+        scores = materialize(counted).unpivot(
+            [ENTITY, *SEGMENT, "weight"], list(SCORES), "score_name", "score"
         )
-        return Distribution(by_segment(scores), [*SEGMENT, "score_name"], "score", "weight")
+        return Distribution(scores, ["score_name"], "score", "weight", SEGMENT)
 
     @shared_property
     def reported(self) -> Matrix:
@@ -102,10 +95,13 @@ class Study:
     @shared_property
     def trend_lines(self) -> DataFrame:
         """The line of the target on each category of the ranking table, per segment."""
-        located = by_segment(self.with_details(self.ranking.rows, *SEGMENT))
-        cells = self.ranking.with_rows(located).indexed_cells("per_capita")
-        lines = line_fit(cells, [*SEGMENT, COLUMN], "per_capita", TARGET)
-        return materialize(lines.withColumn("category", label_of(self.ranking.labels)))
+        cells = materialize(self.with_details(self.cells, *SEGMENT, TARGET))
+        units = cells.select(ENTITY, *SEGMENT, TARGET).distinct()
+        return materialize(
+            zero_filled_line_fits(
+                by_segment(units), by_segment(cells), SEGMENT, "category", "per_capita", TARGET
+            )
+        )
 
     def with_details(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add profile columns to rows of which each municipality has a bounded number."""
