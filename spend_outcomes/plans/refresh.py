@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY, SCORES, TARGET
 from spend_outcomes.operators.counting import union_all
-from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.joins import cheap_to_rescan, join_lookup
 from spend_outcomes.operators.quantiles import group_medians
 from spend_outcomes.operators.revisions import latest_revisions
 from spend_outcomes.plans.ingestion import Ingestion, store_long
 from spend_outcomes.sources import open_sources
-from spend_outcomes.sources.schemas import CANDIDATES, REVISIONS, SPENDING
+from spend_outcomes.sources.schemas import REVISIONS, SPENDING
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import materialize
 from spend_outcomes.storage.workspace import Workspace
@@ -21,6 +20,9 @@ from spend_outcomes.storage.workspace import Workspace
 REVISED_SPENDING = "tables/revised_spending"
 COHORT_MEDIANS = "tables/cohort_medians"
 
+# What a refresh needs of the candidates.
+TIMED_SCORES = (ENTITY, *SCORES, "recorded_at")
+
 DEFAULT_CUTOFF = datetime(2024, 2, 28, tzinfo=UTC)
 
 
@@ -60,9 +62,7 @@ def store_medians(workspace: Workspace, cohort: DataFrame) -> KeyedTable:
     return KeyedTable.create(cohort_medians(cohort), workspace.path(COHORT_MEDIANS), [ENTITY])
 
 
-def refresh_medians(
-    medians: KeyedTable, cohort: DataFrame, arrivals: DataFrame, version: int | None = None
-) -> None:
+def refresh_medians(medians: KeyedTable, cohort: DataFrame, arrivals: DataFrame) -> None:
     """Recompute and upsert the medians of only the municipalities that have ``arrivals``.
 
     An exact median needs all of a municipality's scores, so ``cohort`` holds the old rows and the
@@ -70,7 +70,7 @@ def refresh_medians(
     """
     touched = materialize(arrivals.select(ENTITY).distinct())
     affected = join_lookup(cohort.select(ENTITY, *SCORES), touched, [ENTITY], "semi")
-    medians.upsert(cohort_medians(cheap_to_rescan(affected, touched)), version=version)
+    medians.upsert(cohort_medians(cheap_to_rescan(affected, touched)))
 
 
 def merge_spending_revisions(
@@ -101,7 +101,7 @@ def refresh_medians_with_new_candidates(
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Store the medians as of ``cutoff``, apply the later results, and tell what changed."""
-    cohort = filter_cohort(open_sources(spark, source).read(CANDIDATES))
+    cohort = open_sources(spark, source).cohort(TIMED_SCORES)
     is_old = F.col("recorded_at") < F.lit(cutoff)
     medians = store_medians(Workspace.at(spark, out_dir), cohort.where(is_old))
     before = medians.read().selectExpr(

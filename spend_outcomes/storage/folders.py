@@ -26,6 +26,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    system, location = hadoop_path(spark, path)
+    system.delete(location, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether an existing path is a folder."""
     system, location = hadoop_path(spark, path)

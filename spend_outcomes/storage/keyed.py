@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spend_outcomes.errors import MissingOutputError
 from spend_outcomes.operators.joins import fits_broadcast, join_lookup
 from spend_outcomes.storage.batches import BATCH, BatchTable
-from spend_outcomes.storage.folders import committed_children
+from spend_outcomes.storage.folders import committed_children, remove_folder
 from spend_outcomes.storage.tables import read_document, write_document
 
 CHANGES_PER_COMPACTION = 16
@@ -25,7 +25,7 @@ class KeyedTable:
     An upsert writes only its own rows, as one numbered batch beside the last full copy. Reading
     takes each key from the newest batch that names it. Nothing is rewritten in place, so a stop
     at any moment leaves the table as it was, and a DataFrame from ``read`` keeps its contents
-    across later upserts.
+    across later upserts, until ``expire`` is called.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
@@ -34,6 +34,7 @@ class KeyedTable:
         self._copies = BatchTable(spark, f"{path}/full", schema)
         change_schema = StructType(list(schema)).add(_REMOVED, "boolean")
         self._changes = BatchTable(spark, f"{path}/changes", change_schema)
+        self._written: set[str] = set()
 
     @classmethod
     def create(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
@@ -41,7 +42,7 @@ class KeyedTable:
         spark = rows.sparkSession
         write_document(spark, {"keys": list(keys), "schema": rows.schema.jsonValue()}, path)
         table = cls(spark, path, keys, rows.schema)
-        table._copies.write(rows, 0)
+        table._write(table._copies, rows, 0)
         return table
 
     @classmethod
@@ -85,7 +86,7 @@ class KeyedTable:
         copy, pending = self._versions()
         if version is None:
             version = max([copy, *pending]) + 1
-        self._changes.write(changes, version)
+        self._write(self._changes, changes, version)
         if len({*pending, version}) >= CHANGES_PER_COMPACTION:
             self.compact()
 
@@ -93,7 +94,7 @@ class KeyedTable:
         """Fold the pending changes into a new full copy, which makes reading a plain scan."""
         _, pending = self._versions()
         if pending:
-            self._copies.write(self.read(), pending[-1])
+            self._write(self._copies, self.read(), pending[-1])
 
     def compact_if_costly(self) -> None:
         """Compact if the pending changes are so large that every read would take a shuffle."""
@@ -101,6 +102,18 @@ class KeyedTable:
         if not fits_broadcast(self._changes.read_numbered(pending)):
             self.compact()
 
+    def expire(self) -> None:
+        """Remove the superseded copies and changes that this object wrote, and no others."""
+        copy, pending = self._versions()
+        current = {self._copies.folder(copy), *map(self._changes.folder, pending)}
+        for folder in self._written - current:
+            remove_folder(self._copies.spark, folder)
+        self._written &= current
+
+    def _write(self, table: BatchTable, rows: DataFrame, version: int) -> None:
+        table.write(rows, version)
+        self._written.add(table.folder(version))
+
     def _versions(self) -> tuple[int, list[int]]:
         """Return the version of the newest full copy and those of the changes after it."""
         copy = self._copies.numbers()[-1]

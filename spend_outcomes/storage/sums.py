@@ -1,0 +1,92 @@
+"""Sums that grow batch by batch, and can be read for a few keys without scanning the rest."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spend_outcomes.operators.counting import small_table, union_all
+from spend_outcomes.operators.joins import join_lookup
+from spend_outcomes.settings import count_setting
+from spend_outcomes.storage.folders import is_committed, remove_folder
+from spend_outcomes.storage.tables import read_document, replacing, write_document
+
+DEFAULT_BUCKETS = 32
+
+# This many runs of equal length are merged into one.
+RUNS_PER_MERGE = 4
+
+_BUCKET = "bucket"
+
+
+class RunningSums:
+    """A table whose columns beside the ``keys`` add up over the versions 1, 2, 3 and so on.
+
+    Each version stores a run, in buckets of the first key. Like a carry in counting, every fourth
+    run takes in the three before it, every sixteenth the three longer ones before those, and so on.
+    A row is thus rewritten, and a key spread over runs, a logarithmic number of times. What a run
+    holds depends on its number alone, so that a replayed version just overwrites itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        layout = f"{path}/layout"
+        if not is_committed(spark, layout):
+            buckets = count_setting(spark, "stateBuckets", DEFAULT_BUCKETS)
+            write_document(spark, {"buckets": buckets}, layout)
+        self._buckets = read_document(spark, layout, "stream")["buckets"]
+        self._spark, self._path, self._keys = spark, path, list(keys)
+        self._schema = StructType.fromDDL(f"{schema}, {_BUCKET} int")
+        self._written: set[int] = set()
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Store a version's sums, once the version before it can no longer be replayed.
+
+        Runs that this object wrote and that are now superseded are removed, and no others.
+        """
+        earlier = _runs(version - 1)
+        for run in self._written - set(earlier):
+            remove_folder(self._spark, self._folder(run))
+        self._written = self._written.intersection(earlier) | {version}
+        if merged := [run for run in earlier if run not in _runs(version)]:
+            rows = self._summed(union_all([rows, self._stored(merged)]))
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        replacing(bucketed).partitionBy(_BUCKET).parquet(self._folder(version))
+
+    def read(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
+        """Return the sums as of a version; ``wanted`` is a stored table of distinct first keys."""
+        runs = _runs(version)
+        rows = self._stored(runs)
+        if wanted is not None and runs:
+            (buckets,) = wanted.agg(F.collect_set(self._bucket())).first()
+            rows = join_lookup(
+                rows.where(F.col(_BUCKET).isin(buckets)), wanted, self._keys[:1], "semi"
+            )
+        return self._summed(rows) if len(runs) > 1 else rows.drop(_BUCKET)
+
+    def _stored(self, runs: list[int]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        nothing = small_table(self._spark, [], self._schema)
+        return union_all([nothing, *(reader.parquet(self._folder(run)) for run in runs)])
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = [name for name in self._schema.names if name not in (*self._keys, _BUCKET)]
+        return rows.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in sums))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets)).cast("int")
+
+    def _folder(self, run: int) -> str:
+        return f"{self._path}/run-{run}"
+
+
+def _runs(version: int) -> list[int]:
+    """Return the runs that hold the versions up to this one, each named by its last version."""
+    runs, length = [], 1
+    while version:
+        if version % (length * RUNS_PER_MERGE):
+            runs.append(version)
+            version -= length
+        else:
+            length *= RUNS_PER_MERGE
+    return runs

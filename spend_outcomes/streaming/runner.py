@@ -1,30 +1,36 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to run."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from spend_outcomes import settings
-from spend_outcomes.errors import ConfigurationError
+from spend_outcomes.errors import ConfigurationError, SpendOutcomesError
 from spend_outcomes.operators.counting import small_table
+from spend_outcomes.sources.base import Sources
 from spend_outcomes.storage import folders
+from spend_outcomes.storage.batches import BatchTable
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import scratch_scope
 from spend_outcomes.storage.workspace import Workspace
 
 
 class StreamJob:
-    """One stream's folder, which holds its checkpoint beside the tables that it maintains.
+    """The ``arrivals`` of a source table, and a folder for the checkpoint and the tables kept.
 
     A job takes what has arrived since its last run and stops. With the ``triggerInterval`` setting
     it runs until it is stopped. No job uses a watermark, because rows count however late they are.
     """
 
-    def __init__(self, workspace: Workspace, name: str):
+    def __init__(self, workspace: Workspace, name: str, sources: Sources, table: str):
         self.spark = workspace.spark
         self.name = name
+        self.arrivals = sources.stream(table)
+        self._check_arrivals = partial(sources.check_arrivals, table)
+        self._tables: list[KeyedTable] = []
         self._folder = workspace.path("streams", name)
         checkpoint = self.path("checkpoint")
         if folders.exists(self.spark, self._folder) and not folders.exists(self.spark, checkpoint):
@@ -41,19 +47,44 @@ class StreamJob:
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """Open the table that earlier runs kept, or start an empty one."""
         if KeyedTable.exists(self.spark, self.path(name)):
-            return KeyedTable.open(self.spark, self.path(name), f"stream {self.name}")
-        return KeyedTable.create(small_table(self.spark, [], schema), self.path(name), keys)
+            table = KeyedTable.open(self.spark, self.path(name), f"stream {self.name}")
+        else:
+            table = KeyedTable.create(small_table(self.spark, [], schema), self.path(name), keys)
+        self._tables.append(table)
+        return table
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
-        """Pass every batch to ``handle`` with a version from 1, which a replay gets again."""
+        """Pass every batch to ``handle`` with a version from 1, which a replay gets again.
 
-        def in_own_scope(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                handle(batch, batch_id + 1)
+        The files that have arrived are checked first, so a defective one stops the stream unread.
+        """
+        refusals = []
 
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(in_own_scope))
+        def checked(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self._check_arrivals()
+                with scratch_scope(self.spark):
+                    handle(batch, batch_id + 1)
+            except SpendOutcomesError as error:
+                refusals.append(error)
+                raise
+            for table in self._tables:
+                table.expire()
+
+        interval = settings.setting(self.spark, "triggerInterval")
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(checked).trigger(**trigger)
+        query = writer.option("checkpointLocation", self.path("checkpoint")).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if refusals:
+                raise refusals[0] from failure
+            raise
+        finally:
+            query.stop()
 
     def keep_current(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
@@ -63,17 +94,9 @@ class StreamJob:
         )
         return table.read()
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append a stream exactly once to a Parquet table, and return the table."""
-        self._run(stream.writeStream.format("parquet").option("path", self.path("table")))
-        return self.spark.read.schema(stream.schema).parquet(self.path("table"))
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        interval = settings.setting(self.spark, "triggerInterval")
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def append(self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append each transformed batch exactly once to a table, and return the table."""
+        schema = transform(small_table(self.spark, [], stream.schema)).schema
+        table = BatchTable(self.spark, self.path("table"), schema)
+        self.for_each_batch(stream, lambda batch, version: table.write(transform(batch), version))
+        return table.read()

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY
 from spend_outcomes.operators.copies import drop_copies
-from spend_outcomes.operators.counting import small_table
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.revisions import latest_revisions
 from spend_outcomes.operators.shares import composition
 from spend_outcomes.plans.ingestion import Ingestion
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import REVISIONS, SPENDING
-from spend_outcomes.storage.batches import BatchTable
 from spend_outcomes.storage.scratch import materialize
+from spend_outcomes.storage.sums import RunningSums
 from spend_outcomes.storage.workspace import Workspace
 from spend_outcomes.streaming.runner import StreamJob
 
-_CELLS_SCHEMA = f"{ENTITY} string, category string, state string, per_capita double"
+_CELLS_SCHEMA = f"{ENTITY} string, category string, amount double, lines bigint"
+_TOTALS_SCHEMA = "state string, category string, per_capita double"
 _SHARES_SCHEMA = "state string, category string, total_per_capita double, share_pct double"
 
 
@@ -26,12 +26,8 @@ def stream_spending_long(
 ) -> DataFrame:
     """Append arriving spending lines, enriched, to a long table, and return that table."""
     sources = open_sources(spark, source)
-    ingestion, lines = Ingestion(sources), sources.stream(SPENDING)
-    job = StreamJob(Workspace.at(spark, out_dir), "spending-long")
-    schema = ingestion.enrich(small_table(spark, [], lines.schema)).schema
-    long = BatchTable(spark, job.path("table"), schema)
-    job.for_each_batch(lines, lambda batch, version: long.write(ingestion.enrich(batch), version))
-    return long.read()
+    job = StreamJob(Workspace.at(spark, out_dir), "spending-long", sources, SPENDING)
+    return job.append(job.arrivals, Ingestion(sources).enrich)
 
 
 def stream_spending_composition(
@@ -39,8 +35,8 @@ def stream_spending_composition(
 ) -> DataFrame:
     """Keep each category's share of spending current, per state and nationwide.
 
-    A further line changes its cell's mean instead of adding to the total, so the stream's state
-    is a running mean per cell. Only the cells that a batch changes are joined to the lookups.
+    A further line changes its cell's mean instead of adding to the total. So a batch looks up the
+    earlier sums of its own cells, and moves the totals by as much as it moves those cells' means.
     """
     sources = open_sources(spark, source)
     ingestion = Ingestion(sources, scores=())
@@ -48,19 +44,31 @@ def stream_spending_composition(
     # Over a cell's long rows, the mean of amount / population is its mean amount times this.
     factors = populations.groupBy(ENTITY).agg(F.expr("avg(1 / population) AS per_inhabitant"))
     lookup = materialize(factors.join(ingestion.profile.select(ENTITY, "state"), ENTITY))
-    job = StreamJob(Workspace.at(spark, out_dir), "spending-composition")
-    cells = job.keyed_table("cells", _CELLS_SCHEMA, CELL)
+    job = StreamJob(Workspace.at(spark, out_dir), "spending-composition", sources, SPENDING)
+    cells = RunningSums(spark, job.path("cells"), _CELLS_SCHEMA, CELL)
+    totals = RunningSums(spark, job.path("totals"), _TOTALS_SCHEMA, ["state", "category"])
     shares = job.keyed_table("table", _SHARES_SCHEMA, ["state", "category"])
 
-    def absorb(changed: DataFrame, version: int) -> None:
-        # Written out first, because a stateful batch has to be read exactly once and to its end.
-        joined = materialize(changed).join(lookup, ENTITY)
-        means = joined.withColumn("per_capita", F.expr("amount * per_inhabitant"))
-        cells.upsert(means, version=version)
-        shares.upsert(composition(cells.read(), ("state",)), version=version)
+    def absorb(batch: DataFrame, version: int) -> None:
+        added = materialize(
+            batch.groupBy(*CELL).agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
+        )
+        cells.add(added, version)
+        earlier = cells.read(version - 1, materialize(added.select(ENTITY).distinct()))
+        old_mean = "zeroifnull(old.amount / old.lines)"
+        new_mean = "(amount + zeroifnull(old.amount)) / (lines + zeroifnull(old.lines))"
+        moves = (
+            added.join(
+                earlier.selectExpr(*CELL, "struct(amount, lines) AS old"), list(CELL), "left"
+            )
+            .join(lookup, ENTITY)
+            .groupBy("state", "category")
+            .agg(F.expr(f"sum(({new_mean} - {old_mean}) * per_inhabitant) AS per_capita"))
+        )
+        totals.add(moves, version)
+        shares.upsert(composition(totals.read(version), ("state",)), version=version)
 
-    lines = drop_missing(sources.stream(SPENDING), *CELL, "amount")
-    job.for_each_batch(lines.groupBy(*CELL).agg(F.avg("amount").alias("amount")), absorb, "update")
+    job.for_each_batch(drop_missing(job.arrivals, *CELL, "amount"), absorb)
     return shares.read()
 
 
@@ -68,6 +76,7 @@ def stream_spending_revisions(
     spark: SparkSession, source: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each cell's latest revision current, however late or often revisions are delivered."""
-    revisions = open_sources(spark, source).stream(REVISIONS).drop("reason")
-    latest = latest_revisions(drop_copies(revisions, "revision_id"))
-    return StreamJob(Workspace.at(spark, out_dir), "spending-revisions").keep_current(latest, CELL)
+    workspace, sources = Workspace.at(spark, out_dir), open_sources(spark, source)
+    job = StreamJob(workspace, "spending-revisions", sources, REVISIONS)
+    latest = latest_revisions(drop_copies(job.arrivals.drop("reason"), "revision_id"))
+    return job.keep_current(latest, CELL)

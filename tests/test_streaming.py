@@ -1,14 +1,18 @@
 """Streams end where the batch results are, whatever the batches, restarts and replays."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spend_outcomes.errors import ConfigurationError
+from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.plans.scoring import score_profiles
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, PROFILES, REVISIONS, SPENDING
+from spend_outcomes.storage.keyed import CHANGES_PER_COMPACTION
 from spend_outcomes.streaming import candidates, profiles, spending
 from spend_outcomes.streaming.runner import StreamJob
 from tests.support.compare import assert_matches_definition, assert_same_rows
@@ -33,6 +37,25 @@ def deliver_a_third(folder, table):
     return lambda: [write_file(folder, table, f"late-{n}", tables[table][n::3]) for n in (1, 2)]
 
 
+@contextmanager
+def stopped_before_the_commit(from_version=1):
+    """Expect the stream in the block to stop after it has stored a batch but not yet noted that."""
+    for_each_batch = StreamJob.for_each_batch
+
+    def stopping(job, stream, handle, *mode):
+        def handle_and_stop(batch, version):
+            handle(batch, version)
+            if version >= from_version:
+                raise InterruptedError("stopped on purpose")
+
+        for_each_batch(job, stream, handle_and_stop, *mode)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "for_each_batch", stopping)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            yield
+
+
 @pytest.fixture(scope="module", params=["sample_dir", "empty_dir"])
 def results(request, spark):
     folder = request.getfixturevalue(request.param)
@@ -46,27 +69,35 @@ def test_in_one_batch(results, query):
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_with_late_files_a_stop_and_a_replay(spark, tmp_path, workspace, monkeypatch, query):
+def test_with_late_files_a_stop_and_a_replay(spark, tmp_path, workspace, query):
     folder = tmp_path / "sources"
     deliver_the_rest = deliver_a_third(folder, STREAMS[query])
     query(spark, str(folder), workspace.root)
     deliver_the_rest()
-    for_each_batch = StreamJob.for_each_batch
-
-    def stop_before_the_commit(job, stream, handle, *mode):
-        def handle_and_stop(batch, version):
-            handle(batch, version)
-            raise InterruptedError("stopped on purpose")
+    with configured(spark, ONE_FILE_AT_A_TIME):
+        with stopped_before_the_commit():
+            query(spark, str(folder), workspace.root)
+        resumed = query(spark, str(folder), workspace.root)
+    assert_matches_definition(resumed, query.__name__, str(folder))
 
-        for_each_batch(job, stream, handle_and_stop, *mode)
 
-    with configured(spark, ONE_FILE_AT_A_TIME):
-        with monkeypatch.context() as patch:
-            patch.setattr(StreamJob, "for_each_batch", stop_before_the_commit)
-            with pytest.raises(StreamingQueryException, match="on purpose"):
-                query(spark, str(folder), workspace.root)
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    "query", [candidates.stream_cohort_medians, spending.stream_spending_composition]
+)
+def test_over_many_batches_with_a_replay_across_a_compaction(spark, tmp_path, workspace, query):
+    folder, table, tables = tmp_path / "sources", STREAMS[query], odd_tables()
+    write_tables(folder, tables | {table: tables[table][::18]})
+    for number in range(1, 18):
+        write_file(folder, table, f"late-{number}", tables[table][number::18])
+    few_tasks = {"spark.spendOutcomes.stateBuckets": "2", "spark.sql.shuffle.partitions": "2"}
+    with configured(spark, ONE_FILE_AT_A_TIME | few_tasks):
+        with stopped_before_the_commit(from_version=CHANGES_PER_COMPACTION):
+            query(spark, str(folder), workspace.root)
         resumed = query(spark, str(folder), workspace.root)
     assert_matches_definition(resumed, query.__name__, str(folder))
+    runs = {path.name for path in Path(workspace.root).glob("streams/*/*/run-*")}
+    assert runs == {f"run-{version}" for version in (4, 8, *range(12, 21))}
 
 
 def test_streamed_profiles_are_scored_once_and_as_in_a_batch(spark, tmp_path, workspace):
@@ -76,11 +107,22 @@ def test_streamed_profiles_are_scored_once_and_as_in_a_batch(spark, tmp_path, wo
     deliver_the_rest()
     write_file(folder, PROFILES, "all-again", odd_tables()[PROFILES])
     with configured(spark, ONE_FILE_AT_A_TIME):
+        with stopped_before_the_commit():
+            profiles.stream_profile_scoring(spark, str(folder), workspace.root)
         streamed = profiles.stream_profile_scoring(spark, str(folder), workspace.root)
     submitted = open_sources(spark, str(folder)).read(PROFILES)
     assert_same_rows(streamed, score_profiles(workspace, submitted), tolerance=0)
 
 
+def test_a_file_that_arrives_without_a_required_column_stops_the_stream(spark, tmp_path, workspace):
+    folder = write_tables(tmp_path / "sources", odd_tables())
+    job = StreamJob(workspace, "copy", open_sources(spark, folder), SPENDING)
+    lacking = pa.table({"category": ["Saúde"], "amount": [1.0]})
+    pq.write_table(lacking, f"{folder}/{SPENDING}.parquet/part-9.parquet")
+    with pytest.raises(SourceError, match=r"lacks .* entity_id in .*part-9"):
+        job.append(job.arrivals, lambda batch: batch)
+
+
 def test_a_stream_whose_checkpoint_is_gone_refuses_to_start(spark, odd_dir, workspace):
     Path(workspace.path("streams", "daily-intake", "table")).mkdir(parents=True)
     with pytest.raises(ConfigurationError, match="checkpoint is gone"):
