@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "--state": {"help": "keep only this state"},
     "--size-band": {"help": "keep only this size band"},
     "--category": {"action": "append", "help": "a spending category; may be repeated"},
+    "--variable": {"help": "a score column or a spending category"},
     "--change": {"type": float, "default": DEFAULT_CHANGE, "help": "0.1 means a tenth more"},
     "--since": {"type": _instant, "help": "an ISO date or time, UTC unless it has an offset"},
     "report": {"choices": [report.__name__ for report in REPORTS]},
@@ -50,13 +51,17 @@ _COMMANDS = {
     commands.model: [],
     commands.predict: [],
     commands.refit: [],
+    commands.model_report: [],
     commands.score: ["--source"],
     commands.simulate: ["--category", "--change"],
     commands.dashboard: [],
     commands.show: ["report", "--state", "--size-band"],
+    commands.scatter_points: [],
+    commands.scatter: ["--category", "--state", "--size-band"],
+    commands.outliers: ["--variable", "--state", "--size-band"],
     commands.lines: ["--state", "--size-band", "--category"],
     commands.wide: [],
-    commands.analyze: ["analysis"],
+    commands.analyze: ["analysis", "--category", "--state", "--size-band"],
     commands.audit: ["audit", "--source"],
     commands.revise_spending: ["--source"],
     commands.revise_long: ["--source"],

@@ -1,13 +1,14 @@
 """The commands of the command line. Each one's name and docstring are what ``--help`` shows."""
 
 from argparse import Namespace
+from inspect import signature
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_outcomes.domain import DEFAULT_CATEGORIES
+from spend_outcomes.domain import DEFAULT_CATEGORIES, EDUCATION
+from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.operators.counting import row_counts
-from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.segments import ALL
 from spend_outcomes.plans import (
     association_reports,
@@ -17,6 +18,7 @@ from spend_outcomes.plans import (
     ingestion,
     modelling,
     pivots,
+    plots,
     refresh,
     score_reports,
     scoring,
@@ -137,6 +139,11 @@ def refit(workspace: Workspace, options: Namespace) -> DataFrame:
     return scoring.rank_importances(workspace.spark, scorer.forest)
 
 
+def model_report(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Store the saved forest's importances, default inputs and prediction, without a new fit."""
+    return scoring.report_on_model(workspace).orderBy("rank")
+
+
 def score(workspace: Workspace, options: Namespace) -> DataFrame:
     """Score the submitted spending profiles with the saved forest."""
     submitted = open_sources(workspace.spark, options.source).read(PROFILES)
@@ -161,6 +168,21 @@ def show(workspace: Workspace, options: Namespace) -> DataFrame:
     return read_report(workspace, options.report, *segment)
 
 
+def scatter_points(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Store the points and trends of the scatter plots of every category and segment."""
+    return plots.store_scatter_points(workspace)
+
+
+def scatter(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Show the stored points and trend of one category, by default education, in one segment."""
+    return plots.read_scatter(workspace, **({"category": EDUCATION} | _choice(options)))
+
+
+def outliers(workspace: Workspace, options: Namespace) -> DataFrame:
+    """List the points beyond the whiskers of all box plots, or of the chosen ones."""
+    return plots.outlier_points(workspace, options.variable, options.state, options.size_band)
+
+
 def lines(workspace: Workspace, options: Namespace) -> DataFrame:
     """List the stored spending lines of a segment."""
     return ingestion.extract_segment(workspace, options.state, options.size_band, options.category)
@@ -172,8 +194,15 @@ def wide(workspace: Workspace, options: Namespace) -> DataFrame:
 
 
 def analyze(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Run one analysis on the stored snapshots."""
-    return ANALYSES[options.analysis](workspace.spark, _stored_study(workspace))
+    """Run one analysis on the stored snapshots, optionally for one category and segment."""
+    analysis, choice = ANALYSES[options.analysis], _choice(options)
+    passed = {name: choice.pop(name) for name in signature(analysis).parameters if name in choice}
+    result = analysis(workspace.spark, _stored_study(workspace), **passed)
+    for column, label in choice.items():
+        if column not in result.columns:
+            raise ConfigurationError(f"{options.analysis} cannot be narrowed to one {column}")
+        result = result.where(F.col(column) == label)
+    return result
 
 
 def audit(workspace: Workspace, options: Namespace) -> DataFrame:
@@ -195,7 +224,7 @@ def revise_long(workspace: Workspace, options: Namespace) -> DataFrame:
 
 def medians(workspace: Workspace, options: Namespace) -> DataFrame:
     """Store the cohort medians or, with --since, upsert those that have newer results."""
-    cohort = filter_cohort(open_sources(workspace.spark, options.source).read(CANDIDATES))
+    cohort = open_sources(workspace.spark, options.source).cohort(refresh.TIMED_SCORES)
     if options.since is None:
         return refresh.store_medians(workspace, cohort).read()
     stored = KeyedTable.open(workspace.spark, workspace.path(refresh.COHORT_MEDIANS), "medians")
@@ -208,5 +237,14 @@ def stream(workspace: Workspace, options: Namespace) -> DataFrame:
     return STREAMS[options.stream](workspace.spark, options.source, workspace.root)
 
 
+def _choice(options: Namespace) -> dict[str, str]:
+    """Return the category, state and size band that were given."""
+    category, *others = options.category or [None]
+    if others:
+        raise ConfigurationError("choose one category")
+    given = {"category": category, "state": options.state, "size_band": options.size_band}
+    return {name: label for name, label in given.items() if label is not None}
+
+
 def _stored_study(workspace: Workspace) -> Study:
     return Study(Snapshots.load(workspace))

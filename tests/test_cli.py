@@ -29,10 +29,17 @@ def test_the_stages_run_one_by_one(run, odd_dir, monkeypatch):
     assert "is_winner" in run("model")
     assert "in_training" in run("predict")
     assert "importance" in run("refit")
+    assert "default_prediction" in run("model-report")
     assert "scored" in run("score", "--source", odd_dir)
     assert "Cultura" in run("simulate", "--category", "Cultura", "--change", "-0.5")
     assert "Saúde" in run("lines", "--state", "QA", "--category", "Saúde")
     assert "centered_vif" in run("analyze", "feature_vif")
+    chosen = ("--category", "Saúde", "--state", "QA")
+    assert "trend_state_band" in run("scatter-points")
+    for command in ("scatter", "analyze spending_score_scatter", "analyze spending_composition"):
+        shown = run(*command.split(), *chosen)
+        assert "QA" in shown and "QB" not in shown
+    assert "point_count" in run("outliers", "--variable", "Saúde", "--state", "ALL")
 
 
 def test_a_result_can_be_saved(spark, run, odd_dir, tmp_path):

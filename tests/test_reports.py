@@ -1,11 +1,15 @@
 """The tables and reports against their SQL statements."""
 
+from functools import reduce
 from math import ceil, floor
+from operator import and_
 
+import pyarrow.compute as pc
 import pytest
 
 from spend_outcomes.domain import SCORES
 from spend_outcomes.errors import MissingOutputError
+from spend_outcomes.operators.segments import ALL
 from spend_outcomes.operators.sketches import approx_quartiles_by_segment
 from spend_outcomes.plans import (
     association_reports,
@@ -15,10 +19,19 @@ from spend_outcomes.plans import (
     ingestion,
     modelling,
     pivots,
+    plots,
     score_reports,
     spending_reports,
 )
-from tests.support.compare import assert_close, assert_matches_definition, run_definition
+from spend_outcomes.sources.schemas import SPENDING
+from spend_outcomes.streaming.spending import stream_spending_composition
+from tests.support.compare import (
+    assert_close,
+    assert_matches_definition,
+    assert_same_rows,
+    run_definition,
+)
+from tests.support.odd_tables import HOT_CODE, odd_tables, write_tables
 from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured, side_by_side
 
 OF_A_STUDY = [
@@ -47,6 +60,8 @@ OF_THE_SOURCES = [
     audits.join_coverage_audit,
     audits.repeated_spending_cells,
     score_reports.cohort_medians_by_segment,
+    plots.publish_scatter_points,
+    plots.box_plot_outlier_points,
 ]
 
 
@@ -110,6 +125,31 @@ def test_the_dashboard_replaces_its_reports(spark, sample_dir, odd_dir, workspac
     assert dashboard.read_report(workspace, "subject_median_ranking", state="QA").count() == 5
 
 
+def test_long_form_reports_take_more_categories_than_a_pivot_could(spark, tmp_path, workspace):
+    lines = [(HOT_CODE, f"label {number}", 1.0 + number) for number in range(15_000)]
+    folder = write_tables(tmp_path / "sources", odd_tables() | {SPENDING: lines})
+    summary = dashboard.publish_dashboard_reports(spark, folder, workspace.root).collect()
+    nationwide = {row.report: row.unfiltered_rows for row in summary}
+    assert nationwide["spending_score_trendline"] == 15_000
+    assert nationwide["top_spending_shares"] == 5
+    assert audits.category_coverage(spark, folder).count() == 15_000
+    assert stream_spending_composition(spark, folder).where("state = 'ALL'").count() == 15_000
+
+
+def test_a_chosen_plot_is_its_part_of_all_plots(spark, odd, workspace):
+    plots.publish_scatter_points(spark, odd.folder, workspace.root)
+    every_box = run_definition("box_plot_outlier_points", odd.folder)
+    for state, variable in ((ALL, "Saúde"), ("QA", "Saúde"), ("QA", "score_math")):
+        wanted = {"variable": variable, "state": state, "size_band": ALL}
+        expected = every_box.filter(reduce(and_, (pc.field(k) == v for k, v in wanted.items())))
+        assert_same_rows(plots.outlier_points(workspace, **wanted), expected)
+    for state in (None, "QA"):
+        direct = association_reports.spending_score_scatter(spark, odd.study, "Saúde", state)
+        assert_same_rows(
+            plots.read_scatter(workspace, "Saúde", state).select(direct.columns), direct
+        )
+
+
 def test_the_dashboard_names_the_job_that_makes_a_missing_snapshot(workspace):
     with pytest.raises(MissingOutputError, match="'ingest' job"):
         dashboard.publish_reports(workspace)
