@@ -38,6 +38,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files below a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def files_of(rows: DataFrame) -> list[str]:
     """Return the paths of the files behind a table, which Spark reports escaped as URLs."""
     return [unquote(url) for url in rows.inputFiles()]
