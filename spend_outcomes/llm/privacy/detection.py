@@ -76,6 +76,10 @@ DETECTORS = (
 )
 
 _NAME = r"(?:[OD]'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
+_WORD_BEFORE_NAMES = (
+    r"(?<![\w-])(?P<before>[\w-]++)(?P<full_stop>\.?)"
+    rf"(?=(?:(?: \p{{Lu}}\.)* (?P<name>{_NAME})\b){{1,3}})"
+)
 _CAPITALIZED = r"(?<!\w)\p{Lu}\w*+(?:['-]\p{Lu}\w++)*+"
 
 
@@ -112,14 +116,13 @@ def _hinted(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
 def _names(text: str, known: frozenset[str]) -> Iterator[tuple[int, int, str]]:
     """Find names after a title or a known given name, and then their parts anywhere in the text."""
     parts = set()
-    for match in regex.finditer(rf"(?<![\w-])([\w-]++)(\.?) (?=({_NAME})\b)", text):
-        before, full_stop, name = match.groups()
-        if name == before or name in TITLES:
-            continue
+    for match in regex.finditer(_WORD_BEFORE_NAMES, text):
+        before = match["before"]
+        names = set(match.captures("name")) - {before, *TITLES}
         if before in TITLES:
-            parts.add(name)
-        elif before in known and not full_stop:
-            parts.update((before, name))
+            parts |= names
+        elif names and before in known and not match["full_stop"]:
+            parts |= {before, *names}
     spellings = parts | {part.upper() for part in parts}
     for word in regex.finditer(_CAPITALIZED, text):
         if word[0] in spellings:

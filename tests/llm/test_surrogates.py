@@ -67,6 +67,12 @@ def test_names_keep_gender_and_script_and_refer_to_the_same_person(spark):
     assert re.fullmatch("[А-Я][а-я]{2}ина", cyrillic[1])
 
 
+def test_every_part_of_a_name_goes_also_around_initials(spark):
+    (text,) = rewritten(spark, ["Prof. Dr. Zebulon Quarl-Vint wrote to John F. O'Drumm today"])
+    assert re.fullmatch(r"Prof\. Dr\. \w{7} \w{5}-\w{4} wrote to \w+ F\. \w'\w{5} today", text)
+    assert not re.search("Zebulon|Quarl|Vint|John|Drumm", text)
+
+
 def test_spellings_of_an_entity_share_a_surrogate_that_the_key_decides(spark):
     texts = ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "A@example.com", "a@EXAMPLE.com"]
     first = rewritten(spark, texts)
