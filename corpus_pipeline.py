@@ -12,7 +12,7 @@ from spend_outcomes.llm.dedup.decontamination import drop_contaminated
 from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import drop_near_duplicates
 from spend_outcomes.llm.filters.divergence import keep_good_documents
-from spend_outcomes.llm.queries import open_tokenizer, read_table
+from spend_outcomes.llm.queries import open_tokenizer, read_documents, read_table
 from spend_outcomes.storage.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage's own intermediate tables are freed as soon as its result is written.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         path = scratch_path(spark)
         with scratch_scope(spark):

@@ -18,6 +18,7 @@ from spend_outcomes.llm.privacy.surrogates import replace_personal_data
 from spend_outcomes.llm.tokens.bpe import BytePairTokenizer, packed_ids
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.settings import setting
+from spend_outcomes.storage.folders import files_of, stored_bytes
 
 URL_RULES = [
     ("org", "/", ALLOW),
@@ -29,12 +30,24 @@ URL_RULES = [
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SCORE_THRESHOLD = 0.3
 
+# A file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the corpus, dealing a single small file out to all cores."""
+    docs = read_table(spark, folder, "documents")
+    files = files_of(docs)
+    if len(files) == 1 and stored_bytes(spark, files[0]) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def open_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairTokenizer:
     """Compile the standard tokenizer from a local folder, by default that in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
@@ -88,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
-    return judge_quality(read_table(spark, folder, "documents")).drop("doc")
+    return judge_quality(read_documents(spark, folder)).drop("doc")
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +128,7 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
 
 
 def _fold(folds: int) -> Column:
