@@ -3,6 +3,7 @@
 from random import Random
 
 from spend_outcomes.llm import queries
+from spend_outcomes.llm.__main__ import main
 from spend_outcomes.llm.filters.urls import judge_urls
 from spend_outcomes.operators.counting import small_table
 from tests.llm import brute_force
@@ -80,7 +81,8 @@ def test_no_rules_or_no_pages(spark):
     assert judge_urls(pages_of(spark, []), rules_of(spark, queries.URL_RULES)).isEmpty()
 
 
-def test_the_sample_pages(spark, sample_dir):
+def test_the_sample_pages_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--source", sample_dir, "--save", f"{tmp_path}/verdicts"])
     pages = rows_of(queries.read_table(spark, sample_dir, "pages"), "page_id", "url")
-    found = rows_of(queries.url_verdicts(spark, sample_dir), *RESULT)
+    found = rows_of(spark.read.parquet(f"{tmp_path}/verdicts"), *RESULT)
     assert found == expected(pages, queries.URL_RULES)
