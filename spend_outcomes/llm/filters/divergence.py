@@ -1,10 +1,10 @@
 """Reject documents whose characters or common words are not distributed like their language's.
 
 The references are learned from the corpus itself. One scan finds each language's common words, and
-a second one stores every document's histograms. All that follows reads only those.
+a second one stores every document's histograms, which are then averaged per language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import per_text, readable_text, slices
-from spend_outcomes.llm.common.documents import document_key, id_of, let, without
+from spend_outcomes.llm.common.documents import document_key, id_of, let, unused_name
 from spend_outcomes.llm.filters.text_profile import PROFILE, profile_texts, split_words
 from spend_outcomes.storage.scratch import materialize
 
@@ -28,6 +28,8 @@ _COUNTED_BYTES = 4 << 20
 # Shares are summed as whole numbers of this unit, so that the order of the rows does not matter.
 _UNIT = 1 << 20
 
+Fields = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Guard:
@@ -77,40 +79,40 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     zero counts and fail. A distance is null without words or a reference. Repeated rows get equal
     results, other columns are ignored, and no rows give no rows.
     """
-    names, vocabularies = _common_words(docs, rules)
-    profile = per_text(partial(profile_texts, vocabularies=vocabularies), PROFILE)
-    n_words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    profiles = materialize(
-        docs.select(document_key().alias("doc"), profile.alias("profile"))
-        .select("doc", "profile.*")
-        .withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
-    )
-    distances = {
-        f"{name}_distance": jensen_shannon(F.col(name), F.col(f"usual_{name}"))
-        for name in _HISTOGRAMS
-    }
-    characters_diverge, words_diverge = (
-        getattr(rules, name).is_exceeded(F.col(f"{name}_distance"), _total(F.col(name)))
-        for name in _HISTOGRAMS
-    )
+    names, profile = _profiler(docs, rules)
+    profiles = _stored_profiles(docs, profile)
     return (
-        profiles.join(F.broadcast(_references(profiles)), "language", "left")
-        .withColumns(distances)
+        profiles.join(F.broadcast(_references(profiles, rules)), "language", "left")
+        .withColumns(_distances(F.col, F.col))
         .select(
             "doc",
             id_of(F.col("doc")).alias("doc_id"),
-            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-            (~(F.col("base_failed") | characters_diverge | words_diverge)).alias("kept"),
+            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+            _fails_base(F.col, rules).alias("base_failed"),
+            _is_kept(F.col, F.col, rules).alias("kept"),
             F.lit(names).cast("array<string>")[F.col("language").cast("int")].alias("language"),
-            *distances,
+            *(f"{name}_distance" for name in _HISTOGRAMS),
         )
     )
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Keep the rows that ``judge_quality`` keeps, with all their columns."""
-    return without(docs, materialize(judge_quality(docs, rules).where("NOT kept").select("doc")))
+    """Keep the rows that ``judge_quality`` keeps, with all their columns.
+
+    The texts are measured once more as they pass, which spares shuffling them to their verdicts.
+    """
+    _, profile = _profiler(docs, rules)
+    references = materialize(_references(_stored_profiles(docs, profile), rules))
+    own, usual = unused_name(), unused_name()
+    packed = F.broadcast(references.select(F.struct("*").alias(usual)))
+    distances = _distances(F.col(own).getField, F.col(usual).getField)
+    return (
+        # The generator keeps Spark from measuring a text anew for each condition.
+        docs.withColumn(own, F.explode_outer(F.array(profile)))
+        .join(packed, F.col(own)["language"] == F.col(usual)["language"], "left")
+        .where(_is_kept(F.col(own).getField, distances.get, rules))
+        .drop(own, usual)
+    )
 
 
 def jensen_shannon(counts: Column, other_counts: Column) -> Column:
@@ -132,6 +134,37 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _profiler(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None], Column]:
+    """Return the corpus's languages, and the column that measures a text by their common words."""
+    names, vocabularies = _common_words(docs, rules)
+    return names, per_text(partial(profile_texts, vocabularies=vocabularies), PROFILE)
+
+
+def _stored_profiles(docs: DataFrame, profile: Column) -> DataFrame:
+    measured = docs.select(document_key().alias("doc"), profile.alias("profile"))
+    return materialize(measured.select("doc", "profile.*"))
+
+
+def _fails_base(own: Fields, rules: QualityRules) -> Column:
+    is_repetitive = 100 * own("n_repeat_words") > rules.max_repeat_percent * own("n_words")
+    return (own("n_words") < rules.min_words) | is_repetitive
+
+
+def _distances(own: Fields, reference: Fields) -> dict[str, Column]:
+    return {
+        f"{name}_distance": jensen_shannon(own(name), reference(f"usual_{name}"))
+        for name in _HISTOGRAMS
+    }
+
+
+def _is_kept(own: Fields, distances: Fields, rules: QualityRules) -> Column:
+    characters_diverge, words_diverge = (
+        getattr(rules, name).is_exceeded(distances(f"{name}_distance"), _total(own(name)))
+        for name in _HISTOGRAMS
+    )
+    return ~(_fails_base(own, rules) | characters_diverge | words_diverge)
+
+
 def _common_words(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None], list[list[str]]]:
     """Return the languages, and for each the words that most of its documents use."""
     labelled = docs.select(F.col("lang").cast("string"), readable_text().alias("text"))
@@ -172,15 +205,16 @@ def _word_uses(batches: Iterator[pa.RecordBatch], names: list) -> Iterator[pa.Re
                 )
 
 
-def _references(profiles: DataFrame) -> DataFrame:
+def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Return each language's usual histograms, over the distinct texts that pass the base rules.
 
     A bin is the squared mean of the roots of the documents' shares. Unlike the plain mean, this
     hardly moves for a kind of character that only a minority of junk documents is full of.
     """
-    distinct = profiles.where("NOT base_failed").select("doc.digest", "language", *_HISTOGRAMS)
     bins = (
-        distinct.distinct()
+        profiles.where(~_fails_base(F.col, rules))
+        .select("doc.digest", "language", *_HISTOGRAMS)
+        .distinct()
         .unpivot("language", list(_HISTOGRAMS), "histogram", "counts")
         .withColumn("total", _total(F.col("counts")))
         .select("language", "histogram", "total", F.posexplode("counts").alias("bin", "count"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm import queries
-from spend_outcomes.llm.filters.divergence import jensen_shannon, judge_quality
+from spend_outcomes.llm.filters.divergence import jensen_shannon, judge_quality, keep_good_documents
 from spend_outcomes.operators.counting import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, prose
@@ -69,6 +69,8 @@ def test_the_sample_corpus(spark, sample_dir):
     rows = in_order(queries.quality_rules(spark, sample_dir))
     docs = in_order(queries.read_table(spark, sample_dir, "documents"))
     assert_counts(rows, [doc.text for doc in docs])
+    kept = in_order(keep_good_documents(queries.read_documents(spark, sample_dir)))
+    assert kept == [doc for doc, row in zip(docs, rows) if row.kept]
     labels = {
         row.doc_id: row.quality for row in queries.read_table(spark, sample_dir, "labels").collect()
     }
