@@ -20,6 +20,8 @@ from spend_outcomes.llm.tokens.vocabulary import parse_vocabulary, word_pattern
 # Every executor holds the automaton, whose size follows that of the tokenizer file.
 MAX_FILE_BYTES = 32 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1 << 18
 _BEYOND_FIRST_PLANE = "[\U00010000-\U0010ffff]"
 
@@ -28,7 +30,13 @@ class BytePairTokenizer:
     """Encodes and decodes as the ``tokenizers`` library does, without adding or skipping tokens."""
 
     def __init__(self, spark: SparkSession, path: str):
-        """Compile the tokenizer file at ``path``, which only the submitting machine needs."""
+        """Compile the tokenizer file at ``path``, which only the submitting machine needs.
+
+        Ids and their labels take several times the room of a text, so this also lowers the
+        session's size of Arrow batches, unless that has been set.
+        """
+        if _BATCH_SETTING not in spark.conf.getAll:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
         file = Path(path)
         if file.stat().st_size > MAX_FILE_BYTES:
             raise ConfigurationError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
