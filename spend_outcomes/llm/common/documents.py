@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<id: long, digest: long>"
+
 _NO_ID = 2**63 - 1
 
 

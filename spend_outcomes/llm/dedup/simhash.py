@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import per_text
-from spend_outcomes.llm.common.documents import document_key, id_of, unused_name
+from spend_outcomes.llm.common.documents import KEY_TYPE, document_key, id_of, unused_name
 from spend_outcomes.llm.dedup.bk_tree import build_tree, search_tree
 from spend_outcomes.llm.dedup.components import connected_components, unite
 from spend_outcomes.operators.joins import fits_broadcast, join_groups
@@ -83,9 +83,11 @@ def drop_near_duplicates(
     duplicates = classes.where("is_duplicate").select(F.col("doc").alias(key))
     all_but_text = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
     by_content = Window.partitionBy(key).orderBy(copy)
+    # A merge join on keys of one type leaves the texts where the window needs them.
+    own_key = document_key().cast(KEY_TYPE)
     return (
-        docs.withColumns({key: document_key(), copy: all_but_text})
-        .join(duplicates, key, "anti")
+        docs.withColumns({key: own_key, copy: all_but_text})
+        .join(duplicates.hint("merge"), key, "anti")
         .withColumn(copy, F.row_number().over(by_content))
         .where(F.col(copy) == 1)
         .drop(key, copy)
