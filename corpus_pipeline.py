@@ -7,7 +7,6 @@ the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outcomes.llm.common.arrays import readable_text
 from spend_outcomes.llm.dedup.decontamination import drop_contaminated
 from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import drop_near_duplicates
@@ -39,9 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, noting if they decode back to it; null has no tokens."""
-    tokenizer = open_tokenizer(spark)
-    round_trips = tokenizer.decode() == readable_text()
-    return tokenizer.tokenize(docs).withColumn("round_trips", round_trips).drop("text")
+    return open_tokenizer(spark).tokenize(docs, verify=True).drop("text")
 
 
 STAGES = [

@@ -48,14 +48,7 @@ class BytePairTokenizer:
 
     def encode(self, text: str = "text") -> Column:
         """Return the token ids of a whole text column; null and empty texts have none."""
-        tables, added, patterns = self._tables, self._added, (word_pattern(1), word_pattern())
-
-        @F.arrow_udf("array<int>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_texts = _encoder(Automaton(*tables.value), added, patterns)
-            return map(encode_texts, batches)
-
-        return encoded(readable_text(text))
+        return self._encoded(text, lambda texts, ids: ids, "array<int>")
 
     def decode(self, ids: str | Column = "token_ids") -> Column:
         """Return the text that the labels of a column of token ids spell.
@@ -67,21 +60,42 @@ class BytePairTokenizer:
 
         @F.arrow_udf("binary")
         def spelt(lists: pa.Array) -> pa.Array:
-            tokens = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(labels)))
-            parts = labels.take(pc.if_else(is_known, tokens, None)).fill_null(b"")
-            return pc.binary_join(pa.ListArray.from_arrays(_bounds(lists), parts), b"")
+            return _spell(labels, lists)
 
         return F.make_valid_utf8(spelt(ids).cast("string"))
 
-    def tokenize(self, docs: DataFrame) -> DataFrame:
+    def tokenize(self, docs: DataFrame, verify: bool = False) -> DataFrame:
         """Add ``token_ids`` and ``n_tokens`` to every row, repeated or not, without a shuffle.
 
-        Other columns pass through, null or not, and an empty table gives an empty result.
+        With ``verify``, the same pass decodes the ids and tells in ``round_trips`` whether that
+        gives the text. Other columns pass through, and an empty table gives an empty result.
         """
-        encoded = docs.withColumn("token_ids", self.encode())
+        labels = self._labels
+
+        def with_verdict(texts: pa.Array, ids: pa.Array) -> pa.Array:
+            is_equal = pc.equal(_spell(labels, ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, is_equal], ["ids", "is_equal"])
+
+        if verify:
+            both = self._encoded("text", with_verdict, "struct<ids: array<int>, is_equal: boolean>")
+            encoded = docs.withColumns({"token_ids": both["ids"], "round_trips": both["is_equal"]})
+        else:
+            encoded = docs.withColumn("token_ids", self.encode())
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
+    def _encoded(
+        self, text: str, finish: Callable[[pa.Array, pa.Array], pa.Array], result_type: str
+    ) -> Column:
+        """Encode each batch of texts, and return what ``finish`` makes of them and their ids."""
+        tables, added, patterns = self._tables, self._added, (word_pattern(1), word_pattern())
+
+        @F.arrow_udf(result_type)
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode_texts = _encoder(Automaton(*tables.value), added, patterns)
+            return (finish(texts, encode_texts(texts)) for texts in batches)
+
+        return encoded(readable_text(text))
+
 
 def packed_ids(ids: str | Column = "token_ids") -> Column:
     """Return lists of ids as little-endian 32-bit integers, the form that training jobs load."""
@@ -95,6 +109,13 @@ def packed_ids(ids: str | Column = "token_ids") -> Column:
     return packed(ids)
 
 
+def _spell(labels: pa.Array, lists: pa.Array) -> pa.Array:
+    tokens = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(labels)))
+    parts = labels.take(pc.if_else(is_known, tokens, None)).fill_null(b"")
+    return pc.binary_join(pa.ListArray.from_arrays(_bounds(lists), parts), b"")
+
+
 def _bounds(lists: pa.Array) -> np.ndarray:
     return offsets(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
 
