@@ -23,6 +23,8 @@ from spend_outcomes.storage.scratch import materialize, materialize_measuring
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 19
 
+_WINDOWS_PER_STRETCH = 1 << 17
+
 
 def remove_repeated_strings(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
@@ -74,8 +76,7 @@ def repeated_spans(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(document_key().alias("doc"), _bytes().alias("bytes"))
-    stretches = texts.where(F.length("bytes") >= min_bytes).withColumn("start", F.lit(0))
-    spans, slack = [], min_bytes * 3 // 4
+    stretches, spans, slack = _stretches(texts, min_bytes), [], min_bytes * 3 // 4
     while True:
         pieces = materialize(cut_into_pieces(stretches, min_bytes, min_bytes - slack))
         kinds = _distinct_pieces(pieces)
@@ -99,6 +100,18 @@ def _bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Divide each text's windows into stretches, so that Python never holds a huge text."""
+    whole = F.col("bytes")
+    starts = F.sequence(F.lit(0), F.length(whole) - window, F.lit(_WINDOWS_PER_STRETCH))
+    stretch = whole.substr(F.col("start") + 1, F.lit(_WINDOWS_PER_STRETCH + window - 1))
+    return (
+        texts.where(F.length(whole) >= window)
+        .withColumn("start", F.explode(starts))
+        .withColumn("bytes", stretch)
+    )
+
+
 def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     """Describe, by its first copy, each distinct piece that could hold a repeated window.
 
