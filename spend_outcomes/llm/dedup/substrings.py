@@ -23,6 +23,9 @@ from spend_outcomes.storage.scratch import materialize, materialize_measuring
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 19
 
+# Sorting costs far more per byte than the work by which Spark sizes its partitions.
+_SHARDS_PER_TASK = 2
+
 _WINDOWS_PER_STRETCH = 1 << 17
 
 
@@ -116,7 +119,7 @@ def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     """Describe, by its first copy, each distinct piece that could hold a repeated window.
 
     A piece with a copy elsewhere is repeated as a whole. It still ``needs_sorting`` if its anchor
-    has other pieces, which may share some of its windows.
+    has pieces without copies, which may share some of its windows.
     """
     anchors = materialize(
         pieces.groupBy("anchor")
@@ -136,13 +139,15 @@ def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     )
     sizes = materialize(
         kinds.groupBy("anchor").agg(
-            F.count("*").alias("n_kinds"), F.sum("length").alias("anchor_bytes")
+            F.count("*").alias("n_kinds"),
+            F.sum("length").alias("anchor_bytes"),
+            F.every("is_copied").alias("all_copied"),
         )
     )
     return join_groups(kinds, sizes, ["anchor"], "n_kinds").selectExpr(
         "first.*",
         "* EXCEPT (first)",
-        "n_kinds > 1 OR is_periodic AND NOT is_copied AS needs_sorting",
+        "(n_kinds > 1 OR is_periodic) AND NOT all_copied AS needs_sorting",
     )
 
 
@@ -164,9 +169,9 @@ def _search_shards(pieces: DataFrame, n_shards: int, window: int) -> DataFrame:
         return _repeats_in_shard(shard, window)
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
-    return (
+    return materialize(
         pieces.select(shard, "doc", "start", "bytes")
-        .repartition("shard")
+        .repartition(ceil(n_shards / _SHARDS_PER_TASK), "shard")
         .distinct()
         .groupBy("shard")
         .applyInArrow(search, "doc struct<id: long, digest: long>, start int, length int")
