@@ -1,16 +1,16 @@
 """Find benchmark items inside documents, so that a model is not tested on its training data.
 
 Windows the size of the items slide over every text, one word at a time. A multi-index of Hamming
-blocks finds each window whose SimHash is within the radius of an item's, and the exact similarity
-of their weighted shingles decides. The corpus is only scanned, never shuffled.
+blocks finds each window whose SimHash is within the radius of an item's. Around such a window, the
+exact similarity of weighted shingles decides. The corpus is only scanned, never shuffled.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import hypot, log1p, sqrt
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import per_text
 from spend_outcomes.llm.common.documents import document_key, id_of, without
-from spend_outcomes.llm.common.hashing import hashed_words
+from spend_outcomes.llm.common.hashing import hashed_words, mix
 from spend_outcomes.llm.dedup.hamming_index import HammingIndex, build_index, bytes_per_fingerprint
-from spend_outcomes.llm.dedup.windows import shingle_hashes, window_fingerprints
+from spend_outcomes.llm.dedup.windows import shingle_hashes, window_cosines, window_fingerprints
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_groups
 from spend_outcomes.operators.ordering import numbered, running
 from spend_outcomes.storage.scratch import materialize, materialize_measuring
 
-_SHINGLED = "struct<width: long, shingles: array<long>>"
+# Close windows up to this many words apart are verified in one go.
+_NEARBY_WORDS = 256
+
+_SHINGLED = "struct<width: long, head: long, tail: long, shingles: array<long>>"
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 _LEAK = pa.struct(
     {
@@ -42,13 +45,24 @@ _LEAK = pa.struct(
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What counts as a leak, and how much of the benchmark is broadcast at a time."""
+    """What counts as a leak, where to look for one, and how much is broadcast at a time.
+
+    A SimHash is taken over runs of ``fingerprint_words`` words. One edited word changes five
+    shingles but only two pairs, so pairs keep a similar passage well within the ``radius``.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    fingerprint_words: int = 2
     radius: int = 11
     block_bytes: int = 64 << 20
 
+    def __post_init__(self):
+        if not 1 <= self.fingerprint_words <= self.shingle_words:
+            raise ValueError("fingerprint_words must be from 1 to shingle_words")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
 
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
@@ -90,18 +104,18 @@ def drop_contaminated(
     return without(docs, materialize(found.select("doc")))
 
 
-def window_size(n_shingles: int) -> int:
+def window_size(length: int) -> int:
     """Round an item's length down to three binary digits, which takes off less than a fifth.
 
     Items of similar length then share their windows: there are four sizes per doubling of length.
     """
-    dropped = max(n_shingles.bit_length() - 3, 0)
-    return n_shingles >> dropped << dropped
+    dropped = max(length.bit_length() - 3, 0)
+    return length >> dropped << dropped
 
 
 def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
     """Search all documents for each block of the benchmark, and store (doc, leaks) every time."""
-    items, n_items = _weighted_items(benchmark, settings.shingle_words)
+    items, n_items = _weighted_items(benchmark, settings)
     size = 16 * F.size("shingles") + 2 * bytes_per_fingerprint(settings.radius)
     items = running(numbered(items, [F.size("shingles"), "item"]), {"end": (F.sum, size)})
     items, blocks = materialize_measuring(
@@ -110,7 +124,7 @@ def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> lis
     scans = []
     for block in blocks or [0]:
         part = items.where(F.col("block") == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast((part, _indexes(part, settings.radius)))
+        shared = docs.sparkSession.sparkContext.broadcast((part, _indexes(part, settings)))
         search = partial(_leaks, shared=shared, n_items=n_items, least=settings.min_similarity)
         leaks = per_text(search, _LEAKS).alias("leaks")
         scans.append(materialize(docs.select(document_key().alias("doc"), leaks)))
@@ -118,15 +132,16 @@ def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> lis
     return scans
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
-    """Return the items with their ``width``, ``shingles`` and ``weights``, and their number."""
-    shingled = per_text(partial(_shingled, shingle_words=shingle_words), _SHINGLED)
+def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> tuple[DataFrame, int]:
+    """Return the ``_shingled`` items with their shingles' ``weights``, and their number."""
+    shingled = per_text(partial(_shingled, settings=settings), _SHINGLED)
     item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
+    of_item = ["item", "width", "head", "tail"]
     uses, n_items = materialize_measuring(
         benchmark.select("item_id", "text")
         .distinct()
-        .select(item.alias("item"), shingled.alias("own"))
-        .select("item", "own.width", F.posexplode("own.shingles").alias("at", "shingle")),
+        .select(item.alias("item"), F.inline(F.array(shingled)))
+        .select(*of_item, F.posexplode("shingles").alias("at", "shingle")),
         F.count_if(F.col("at") == 0),
     )
     rarity = materialize(
@@ -136,80 +151,104 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame
     )
     items = (
         join_groups(uses, rarity, ["shingle"], "uses")
-        .groupBy("item", "width")
+        .groupBy(of_item)
         .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "weight"))).alias("own"))
-        .selectExpr("item", "width", "own.shingle AS shingles", "own.weight AS weights")
+        .selectExpr(*of_item, "own.shingle AS shingles", "own.weight AS weights")
     )
     return items, n_items
 
 
-def _shingled(texts: pa.Array, shingle_words: int) -> pa.Array:
+def _shingled(texts: pa.Array, settings: LeakSettings) -> pa.Array:
+    """Give each item its shingles, their width, and the SimHashes of its first and last window."""
     words, bounds = hashed_words(texts)
     rows = []
-    for start, stop in pairwise(bounds):
-        width = int(np.clip(stop - start, 1, shingle_words))
-        shingles = shingle_hashes(words[start:stop], width).view(np.int64)
-        rows.append({"width": width, "shingles": shingles})
-    return pa.array(rows, pa.struct({"width": pa.int64(), "shingles": pa.list_(pa.int64())}))
+    for start, stop in pairwise(bounds.tolist()):
+        own = words[start:stop]
+        if not len(own):
+            rows.append(None)
+            continue
+        width, (run, size) = min(len(own), settings.shingle_words), _window(len(own), settings)
+        prints = window_fingerprints(shingle_hashes(own, run), [size])[size].view(np.int64)
+        rows.append((width, prints[0], prints[-1], shingle_hashes(own, width).view(np.int64)))
+    numbers = dict.fromkeys(["width", "head", "tail"], pa.int64())
+    return pa.array(rows, pa.struct({**numbers, "shingles": pa.list_(pa.int64())}))
+
+
+def _window(n_words: int, settings: LeakSettings) -> tuple[int, int]:
+    """Return how many words make a run, and how many runs a window, for an item of this length."""
+    run = min(n_words, settings.fingerprint_words)
+    return run, window_size(n_words - run + 1)
 
 
-def _indexes(items: pa.Table, radius: int) -> dict[int, dict[int, tuple]]:
-    """Index each item's first and last window, by shingle width and window size.
+def _indexes(items: pa.Table, settings: LeakSettings) -> dict[int, dict[int, tuple]]:
+    """Index each item's first and last window, by words per run and runs per window.
 
     Beside each index lie the item and the offset in it that its fingerprints stand for.
     """
     windows = defaultdict(list)
-    for row, (width, own) in enumerate(zip(items["width"].to_pylist(), items["shingles"])):
-        size = window_size(len(own))
-        prints = window_fingerprints(own.values.to_numpy(), [size])[size]
-        windows[width, size] += [(prints[at], (row, at)) for at in {0, len(prints) - 1}]
+    for row, item in enumerate(items.select(["width", "head", "tail"]).to_pylist()):
+        n_words = len(items["shingles"][row]) + item["width"] - 1
+        run, size = _window(n_words, settings)
+        ends = {0: item["head"], n_words - run + 1 - size: item["tail"]}
+        windows[run, size] += [(fingerprint, (row, at)) for at, fingerprint in ends.items()]
     indexes = defaultdict(dict)
-    for (width, size), entries in windows.items():
+    for (run, size), entries in windows.items():
         prints, origins = map(np.array, zip(*entries))
-        indexes[width][size] = tuple(build_index(prints, radius)), origins
+        indexes[run][size] = tuple(build_index(prints.view(np.uint64), settings.radius)), origins
     return indexes
 
 
-def _candidates(shingles: np.ndarray, indexes: dict[int, tuple]) -> Iterator[tuple[int, int]]:
-    """Yield each item that a window is close to, and the word at which the item would start."""
-    for size, prints in window_fingerprints(shingles, indexes).items():
-        index, origins = indexes[size]
-        at, entry = HammingIndex(*index).search(prints)
-        yield from zip(origins[entry, 0].tolist(), (at - origins[entry, 1]).tolist())
+def _close_windows(
+    words: np.ndarray, bounds: np.ndarray, indexes: dict[int, dict[int, tuple]]
+) -> Iterator[np.ndarray]:
+    """Yield tables of (item, text, word at which the item would start) for all close windows.
+
+    Windows run across the ends of texts, and belong to the text at their middle.
+    """
+    for run, by_size in indexes.items():
+        for size, prints in window_fingerprints(shingle_hashes(words, run), by_size).items():
+            index, origins = by_size[size]
+            at, entry = HammingIndex(*index).search(prints)
+            if len(at):
+                item, offset = origins[entry].T
+                row = np.searchsorted(bounds, at + size // 2, "right") - 1
+                yield np.unique(np.column_stack([item, row, at - offset - bounds[row]]), axis=0)
+
+
+def _places(windows: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Merge sorted close windows that lie near each other into (item, text, first, last start)."""
+    steps = np.diff(windows, axis=0)
+    is_apart = steps[:, :2].any(axis=1) | (steps[:, 2] > _NEARBY_WORDS)
+    for near in np.split(windows, np.flatnonzero(is_apart) + 1):
+        yield *near[0].tolist(), int(near[-1, 2])
 
 
 def _leaks(texts: pa.Array, shared: Broadcast, n_items: int, least: float) -> pa.Array:
+    """Compare each item with every passage that starts within half its length of a close window."""
     items, indexes = shared.value
     words, bounds = hashed_words(texts)
     best = [{} for _ in range(len(texts))]
-    for width, by_size in indexes.items():
-        shingles = shingle_hashes(words, width).view(np.int64)
-        for item, start in sorted(set(_candidates(shingles, by_size))):
-            own = items["shingles"][item].values.to_numpy()
-            weights = items["weights"][item].values.to_numpy()
-            # Windows run across the ends of texts, so the passage is cut to the text at its middle.
-            row = np.searchsorted(bounds, start + len(own) // 2, "right") - 1
-            first = max(start, bounds[row])
-            stop = min(start + len(own), bounds[row + 1] - width + 1)
-            passage = shingles[first : max(first, stop)]
-            similarity = _cosine(own, weights, passage, log1p(n_items))
+    for windows in _close_windows(words, bounds, indexes):
+        for item, row, first, last in _places(windows):
+            own, weights = (items[name][item].values.to_numpy() for name in ("shingles", "weights"))
+            text, width = words[bounds[row] : bounds[row + 1]], items["width"][item].as_py()
+            n_words = len(own) + width - 1
+            first, stop = first - n_words // 2, last + n_words // 2 + n_words
+            shingles = shingle_hashes(_padded(text, first, stop), width).view(np.int64)
+            cosines = window_cosines(shingles, own, weights, log1p(n_items))
+            similarity, start = cosines.max(), first + cosines.argmax()
             if similarity >= least and similarity > best[row].get(item, (0,))[-1]:
-                item_id = items["item"][item]["id"].as_py()
-                best[row][item] = item_id, first - bounds[row], len(passage) + width - 1, similarity
+                start, stop = np.clip([start, start + n_words], 0, len(text))
+                best[row][item] = items["item"][item]["id"].as_py(), start, stop - start, similarity
     return pa.array([list(matches.values()) for matches in best], pa.list_(_LEAK))
 
 
-def _cosine(item: np.ndarray, weights: np.ndarray, passage: np.ndarray, rarest: float) -> float:
-    """Compare weighted shingle counts.
+def _padded(words: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Return ``words[start:stop]``, with a word of its own for each place beyond their ends.
 
-    A shingle that the item lacks weighs as the rarest do. So does each place by which the end of
-    its text cuts a passage short, or a fragment would seem closer there than in the middle.
+    Without those, a fragment would seem closer to its item at the end of a text than in the middle.
     """
-    weight = dict(zip(item.tolist(), weights.tolist()))
-    own, other = (
-        {shingle: count * weight.get(shingle, rarest) for shingle, count in Counter(side).items()}
-        for side in (item.tolist(), passage.tolist())
-    )
-    shared = sum(value * other.get(shingle, 0) for shingle, value in own.items())
-    missing = rarest * sqrt(len(item) - len(passage))
-    return round(shared / hypot(*own.values()) / hypot(missing, *other.values()), 12)
+    places = np.arange(start, stop)
+    padded, is_inside = mix(places.view(np.uint64)), (places >= 0) & (places < len(words))
+    padded[is_inside] = words[places[is_inside]]
+    return padded

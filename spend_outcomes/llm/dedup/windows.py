@@ -1,4 +1,4 @@
-"""Word shingles of texts, and the SimHash of every window of consecutive shingles."""
+"""Word shingles of texts, and the SimHash and similarity of every window of them."""
 
 from collections.abc import Collection
 
@@ -33,3 +33,30 @@ def window_fingerprints(hashes: np.ndarray, sizes: Collection[int]) -> dict[int,
             votes = (totals[size : size + len(part)] - totals[: len(part)]).view(counter)
             part[:] = np.packbits(votes > size // 2, bitorder="little").view(np.uint64)
     return prints
+
+
+def window_cosines(
+    shingles: np.ndarray, item: np.ndarray, weights: np.ndarray, other_weight: float
+) -> np.ndarray:
+    """Return the cosine between the weighted shingle counts of ``item`` and each window as long.
+
+    ``weights`` go with the item's shingles, and any other shingle has ``other_weight``. A shingle
+    that joins or leaves c others of its kind changes their squared count by 2c + 1, so the norms
+    of all windows come from running sums, like their products with the item.
+    """
+    size = len(item)
+    kinds, codes = np.unique(np.concatenate([item, shingles]), return_inverse=True)
+    own, codes = codes[:size], codes[size:]
+    squares = np.full(len(kinds), other_weight**2)
+    squares[own] = weights**2
+    products = squares * np.bincount(own, minlength=len(kinds))
+
+    places = codes * (len(codes) + size) + np.arange(len(codes))
+    first, rank, beyond = np.searchsorted(np.sort(places), places + [[1 - size], [0], [size]])
+    joins, leaves = (squares[codes] * (2 * c + 1) for c in (rank - first, beyond - rank - 1))
+
+    def balance(gains: np.ndarray, losses: np.ndarray) -> np.ndarray:
+        return np.cumsum(gains - np.concatenate([np.zeros(size), losses[:-size]]))[size - 1 :]
+
+    shared = balance(products[codes], products[codes])
+    return (shared / np.sqrt(products[own].sum() * balance(joins, leaves))).round(9)

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from itertools import groupby
-from math import log2, sqrt
+from math import hypot, log1p, log2, sqrt
 from os.path import commonprefix
 
 import xxhash
@@ -54,6 +54,37 @@ def components(nodes, is_linked):
     return smallest
 
 
+def shingles_of(text, width=5):
+    words = re.findall(r"\w+", text.lower())
+    return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+
+def cosine(shingles, others, weight):
+    left, right = (
+        {shingle: count * weight(shingle) for shingle, count in Counter(side).items()}
+        for side in (shingles, others)
+    )
+    shared = sum(value * right.get(shingle, 0) for shingle, value in left.items())
+    return shared / hypot(*left.values()) / hypot(*right.values())
+
+
+def closest_passages(texts, items):
+    """Map (text, item) to the similarity of the closest passage, if they share a shingle."""
+    items = [shingles_of(item) for item in items]
+    holders, closest = Counter(shingle for item in items for shingle in set(item)), {}
+    for row, text in enumerate(map(shingles_of, texts)):
+        for number, item in enumerate(items):
+            if not set(item).isdisjoint(text):
+                rarity = {shingle: len(items) / holders[shingle] for shingle in item}
+                padded = [*range(-len(item), 0), *text, *range(len(item))]
+                passages = (padded[at : at + len(item)] for at in range(len(item) + len(text)))
+                closest[row, number] = max(
+                    cosine(item, passage, lambda shingle: log1p(rarity.get(shingle, len(items))))
+                    for passage in passages
+                )
+    return closest
+
+
 def repeated_spans(texts, window):
     """For each text, the (start, length) of its removed runs, and the bytes that are left."""
     encoded = [(text or "").encode() for text in texts]
