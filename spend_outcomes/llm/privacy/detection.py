@@ -8,7 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from spend_outcomes.llm.privacy.names import TITLES
+from spend_outcomes.llm.privacy.names import (
+    INTRODUCTIONS,
+    STREET_ENDINGS,
+    STREET_LINKS,
+    STREETS_AFTER_NAME,
+    STREETS_BEFORE_NAME,
+    TITLES,
+)
 
 MENTIONS = "array<struct<start: long, length: long, kind: string, value: string>>"
 _MENTION = pa.struct(
@@ -33,11 +40,23 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[opsu]_|xox[bp]-|sk_live_|sk-)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key|access_?key)["']? ?(?:=|: ?["'])"""
+_NAME = r"(?:[OD]'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
+
+_PLACE = rf"{_NAME}(?: {_NAME}){{0,2}}"
+# After these words a number is a year or a count, as in "the 1929 Wall Street crash".
+_HOUSE = r"(?<!\b(?i:in|the|of|since|by) )\b[1-9][0-9]{0,4}[A-Za-z]?\b"
+_STREET_AFTER = f"(?i:{'|'.join(STREETS_AFTER_NAME)})"
+_STREET_BEFORE = f"(?i:{'|'.join(STREETS_BEFORE_NAME)})(?: (?:{'|'.join(STREET_LINKS)}))*"
+_STREET_ENDING = f"(?:{'|'.join(STREET_ENDINGS)})"
 
 # Where two mentions overlap, the earlier detector wins.
 DETECTORS = (
     Detector("secret", _ASSIGNMENT, rf"""{_ASSIGNMENT} ?["']?(?P<entity>[^\s"',;]{{5,}}\w)"""),
     Detector("secret", _KEY_PREFIX, rf"\b{_KEY_PREFIX}(?P<entity>[A-Za-z0-9_-]{{16,}})"),
+    Detector("secret", "PRIVATE KEY-", r"PRIVATE KEY-----(?P<entity>[A-Za-z0-9+/=\s]++)-----END"),
+    Detector("secret", "eyJ", r"(?<![\w-])eyJ(?P<entity>[\w-]{8,}+(?:\.[\w-]{8,}+){2})"),
+    Detector("secret", "Bearer ", r"\bBearer (?P<entity>[\w.~+/-]{19,}\w)"),
+    Detector("secret", "://[^ :/@]+:", r"://[^\s:/@]++:(?P<entity>[^\s/@]++)@"),
     Detector("email", "@", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}"),
     Detector(
         "iban",
@@ -73,13 +92,20 @@ DETECTORS = (
         r"(?<![0-9])\+(?:[17]|[2-9][0-9](?:[0-9](?=[ .-]))?)[ .-]?"
         r"(?P<entity>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])",
     ),
+    Detector("street", rf" {_STREET_AFTER}\b", rf"{_HOUSE} {_PLACE} (?=[A-Z]){_STREET_AFTER}\b"),
+    Detector(
+        "street",
+        rf"\b{_STREET_BEFORE} \p{{Lu}}",
+        rf"{_HOUSE},? {_STREET_BEFORE} {_PLACE}|\b{_STREET_BEFORE} {_PLACE},? {_HOUSE}",
+    ),
+    Detector(
+        "street", f"{_STREET_ENDING} [1-9]", rf"\b\p{{Lu}}\p{{Ll}}+{_STREET_ENDING} {_HOUSE}"
+    ),
 )
 
-_NAME = r"(?:[OD]'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
-_WORD_BEFORE_NAMES = (
-    r"(?<![\w-])(?P<before>[\w-]++)(?P<full_stop>\.?)"
-    rf"(?=(?:(?: \p{{Lu}}\.)* (?P<name>{_NAME})\b){{1,3}})"
-)
+_NAMES = rf"(?:(?: \p{{Lu}}\.){{0,4}} (?P<name>{_NAME})\b){{1,3}}"
+_WORD_BEFORE_NAMES = rf"(?<![\w-])(?P<before>[\w-]++)(?P<full_stop>\.?)(?={_NAMES})"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _CAPITALIZED = r"(?<!\w)\p{Lu}\w*+(?:['-]\p{Lu}\w++)*+"
 
 
@@ -95,7 +121,8 @@ def find_mentions(texts: pa.Array, given_names: GivenNames) -> pa.Array:
         for row, text in _hinted(texts, detector.hint):
             found[row] += [(*match.span(group), detector.kind) for match in pattern.finditer(text)]
     known = frozenset(name.title() for names in given_names.values() for name in names)
-    for row, text in _hinted(texts, rf"(?:{'|'.join([*TITLES, *sorted(known)])})\.? \p{{Lu}}"):
+    cues = "|".join([*TITLES, _INTRODUCTION, *sorted(known)])
+    for row, text in _hinted(texts, rf"(?:{cues})\.? \p{{Lu}}"):
         found[row] += _names(text, known)
     mentions = [spans and _disjoint(text.as_py(), spans) for text, spans in zip(texts, found)]
     return pa.array(mentions, pa.list_(_MENTION))
@@ -114,8 +141,9 @@ def _hinted(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
 
 
 def _names(text: str, known: frozenset[str]) -> Iterator[tuple[int, int, str]]:
-    """Find names after a title or a known given name, and then their parts anywhere in the text."""
-    parts = set()
+    """Find names after an introduction, title or known given name, then their parts anywhere."""
+    introduced = regex.finditer(rf"\b{_INTRODUCTION}{_NAMES}", text)
+    parts = {name for match in introduced for name in match.captures("name")} - set(TITLES)
     for match in regex.finditer(_WORD_BEFORE_NAMES, text):
         before = match["before"]
         names = set(match.captures("name")) - {before, *TITLES}

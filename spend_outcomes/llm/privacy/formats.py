@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from itertools import count
 
 from spend_outcomes.llm.privacy.detection import GivenNames
-from spend_outcomes.llm.privacy.names import GENDERED_ENDINGS
+from spend_outcomes.llm.privacy.names import (
+    GENDERED_ENDINGS,
+    STREET_ENDINGS,
+    STREET_LINKS,
+    STREETS_AFTER_NAME,
+    STREETS_BEFORE_NAME,
+)
 
 # A character is replaced by one of its own group, so that words stay pronounceable.
 _GROUPS = (
@@ -25,6 +31,9 @@ _GROUPS = (
 # A format whose values are all taken gets one more character after every so many attempts.
 _ATTEMPTS_PER_LENGTH = 6
 
+_STREET_WORDS = "|".join([*STREETS_AFTER_NAME, *STREETS_BEFORE_NAME, *STREET_LINKS])
+_STREET_PART = rf"(?P<kept>\b(?:{_STREET_WORDS})|{'|'.join(STREET_ENDINGS)})\b|(?P<house>[0-9]+)|."
+
 
 class _Draws:
     """A stream of choices that only the holder of the key can repeat."""
@@ -60,6 +69,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int, given_names: Give
         mailbox, domain = value.split("@")
         name, top_level = domain.rsplit(".", 1)
         return f"{draws.like(mailbox + '0' * extra)}@{_Draws(key, domain).like(name)}.{top_level}"
+    if kind == "street":
+        return _street(draws, value, extra)
     if kind == "ipv4":
         widths = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         octets = (range(256) if extra else widths[len(octet)] for octet in value.split("."))
@@ -85,6 +96,11 @@ def spell(kind: str, mention: str, replacement: str) -> str:
         return kept + "".join(characters)
     if kind == "secret":
         return replacement
+    if kind == "street":
+        capitals = (old.isupper() for old in mention if old.isalpha())
+        return "".join(
+            new.upper() if new.isalpha() and next(capitals, False) else new for new in replacement
+        )
     if mention.isupper():
         return replacement.upper()
     pairs = zip(mention.ljust(len(replacement)), replacement)
@@ -102,6 +118,17 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def _street(draws: _Draws, address: str, extra_digits: int) -> str:
+    """Replace the house number and the street's name, and keep the kind of street."""
+
+    def replaced(part: re.Match) -> str:
+        if part["house"]:
+            return draws.one_of("123456789") + draws.like(part[0][1:] + "0" * extra_digits)
+        return part["kept"] or draws.like(part[0])
+
+    return re.sub(_STREET_PART, replaced, address)
+
+
 def _similar(character: str, groups: Sequence[str]) -> Sequence[str]:
     """Return what may stand for a character; outside the groups, its neighbours in Unicode."""
     if not character.isalnum():

@@ -1,4 +1,4 @@
-"""What marks a person's name: given names by gender and script, titles, and gendered endings."""
+"""The words that mark the name of a person or a street, and that show a person's gender."""
 
 FEMALE, MALE = "female", "male"
 
@@ -27,5 +27,16 @@ GIVEN_NAMES = {
 # A capitalized word after one of these is a name. They stay, so the text keeps its gender.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra г-н г-жа".split()
 
+# So is one after these phrases, in any case.
+INTRODUCTIONS = (
+    "my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут"
+)
+
 # Endings of family names that show a gender, longest first. A surrogate keeps them.
 GENDERED_ENDINGS = "ская ский ова ева ина ska ski ová ов ев ин ος ου ης ας".split()
+
+# Kinds of street, by where they stand, and the words that may link them to the street's name.
+STREETS_AFTER_NAME = "street avenue road lane drive boulevard st ave rd blvd".split()
+STREETS_BEFORE_NAME = "rue avenue boulevard impasse calle avenida rua".split()
+STREET_ENDINGS = "straße strasse allee gasse".split()
+STREET_LINKS = "de del des du da do la".split()

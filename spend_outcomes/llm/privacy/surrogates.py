@@ -12,7 +12,7 @@ from spend_outcomes.llm.common.documents import document_key, unused_name, with_
 from spend_outcomes.llm.privacy.detection import MENTIONS, GivenNames, find_mentions
 from spend_outcomes.llm.privacy.formats import spell, surrogate
 from spend_outcomes.llm.privacy.names import GIVEN_NAMES
-from spend_outcomes.operators.counting import union_all
+from spend_outcomes.operators.counting import small_table, union_all
 from spend_outcomes.operators.joins import join_groups
 from spend_outcomes.storage.scratch import materialize, materialize_measuring
 
@@ -28,7 +28,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text`` with surrogates, and list their (start, length, kind) in ``replaced``.
 
-    Names, e-mail addresses, phone, card, bank and social security numbers, IP addresses and
+    Names, street, e-mail and IP addresses, phone, card, bank and social security numbers and
     credentials are replaced by values of the same kind, gender, script and format. An entity gets
     one surrogate in all documents and spellings, and different entities get different ones. Only a
     given name can become a value that the corpus holds, since it is swapped within its list in
@@ -74,9 +74,14 @@ def assign_surrogates(
     """Add a ``surrogate`` to each distinct (kind, value) of a stored table.
 
     In each pass every waiting entity proposes its next keyed candidate. That fails if the candidate
-    is an original value, is already given out, or is proposed by a smaller value too.
+    is an original value, is already given out, or is proposed by a smaller value too. No family
+    name becomes one of the ``given_names``, which may stand for somebody else.
     """
-    claims = [entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")]
+    listed = [("family_name", name) for names in given_names.values() for name in names]
+    claims = [
+        entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate"),
+        small_table(entities.sparkSession, listed, "kind string, surrogate string"),
+    ]
     settled, waiting, claim = [], entities, ["kind", "surrogate"]
     for attempt in range(MAX_ATTEMPTS):
         proposals = materialize(

@@ -3,9 +3,11 @@
 import re
 from ipaddress import ip_address
 
+import pyarrow as pa
 import pytest
 
 from spend_outcomes.llm import queries
+from spend_outcomes.llm.privacy.detection import find_mentions
 from spend_outcomes.llm.privacy.formats import iban_remainder, luhn_remainder, surrogate
 from spend_outcomes.llm.privacy.names import FEMALE, GIVEN_NAMES, MALE
 from spend_outcomes.llm.privacy.surrogates import assign_surrogates, replace_personal_data
@@ -27,6 +29,12 @@ ENTITIES = [
     ("Host ", "2001:db8::8a2e", "ipv6", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]"),
     ("password=", "0a1b2c3d4e5f", "secret", r"(\d[a-f]){6}"),
     ("Key AKIA", "MADEUP0000MADEUP", "secret", r"[A-Z]{6}\d{4}[A-Z]{6}"),
+    ("Bearer ", "made-up-token-0000000", "secret", r"[a-z]{4}-[a-z]{2}-[a-z]{5}-\d{7}"),
+    ("Bearer eyJ", "madeup00.madeup11.madeup22", "secret", r"([a-z]{6}\d\d\.?){3}"),
+    ("At ", "41b North Quarl Street", "street", r"[1-9]\d[a-z]( [A-Z][a-z]{4}){2} Street"),
+    ("Au ", "7, rue de la Vinte", "street", r"[1-9], rue de la [A-Z][a-z]{4}"),
+    ("En ", "Calle del Zurbo 15", "street", r"Calle del [A-Z][a-z]{4} [1-9]\d"),
+    ("In der ", "Drummstraße 120", "street", r"[A-Z][a-z]{4}straße [1-9]\d\d"),
 ]
 
 
@@ -73,6 +81,22 @@ def test_every_part_of_a_name_goes_also_around_initials(spark):
     assert not re.search("Zebulon|Quarl|Vint|John|Drumm", text)
 
 
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("My name is Zebulon Quarl, but call me Zebulon.", ["zebulon", "quarl", "zebulon"]),
+        ("Mein Name ist Dr. Vint. Меня зовут Зюзя.", ["vint", "зюзя"]),
+        ("postgres://app:madeup@localhost/db and http://host:80/@page", ["madeup"]),
+        ("-----BEGIN PRIVATE KEY-----\nmade\nup==\n-----END PRIVATE KEY-----", ["\nmade\nup==\n"]),
+        ("Dr. Quarl" + " A." * 100_000, ["quarl"]),
+    ],
+    ids=["introduction", "other languages", "URL", "private key", "endless initials"],
+)
+def test_what_only_its_context_gives_away(text, values):
+    (mentions,) = find_mentions(pa.array([text]), GIVEN_NAMES).to_pylist()
+    assert [mention["value"] for mention in mentions] == values
+
+
 def test_spellings_of_an_entity_share_a_surrogate_that_the_key_decides(spark):
     texts = ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "A@example.com", "a@EXAMPLE.com"]
     first = rewritten(spark, texts)
@@ -88,6 +112,7 @@ def test_text_without_personal_data_is_left_alone(spark):
     texts += [
         "The secret: nothing. A token of Anna. Then std::vector<int> v; costs +15 or 1,000,000"
     ]
+    texts += ["In 1929 Wall Street fell. Bearer bonds sold on the rue Vinte; 3 Roman road maps too"]
     assert rewritten(spark, texts) == texts
 
 
@@ -101,6 +126,14 @@ def test_collisions_in_a_crowded_format_are_resolved(spark):
     assert chosen.surrogate.is_unique and not set(chosen.surrogate) & set(values)
 
 
+def test_a_family_name_never_becomes_a_given_name(spark):
+    first_try = surrogate(KEY, "family_name", "quarl", 0, GIVEN_NAMES)
+    names = {(FEMALE, "latin"): ["anna", first_try]}
+    rows = [("family_name", "quarl"), ("given_name", "anna")]
+    chosen = assign_surrogates(small_table(spark, rows, "kind string, value string"), KEY, names)
+    assert chosen.select("surrogate").distinct().count() == 2
+
+
 def test_the_sample_corpus(spark, sample_dir):
     private = re.compile(r"\S+@\S+\w|\d{16}|\d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{18,}|AKIA\w+")
     docs = in_order(queries.read_table(spark, sample_dir, "documents"))
