@@ -38,7 +38,7 @@ def spending_score_scatter(
     A category that nobody in the country reports gives no points.
     """
     study = open_target_study(spark, source)
-    pivoted = pivot_mean(study.usable, [ENTITY, TARGET], "category", "per_capita", [category])
+    pivoted = pivot_mean(study.mean_lines, [ENTITY, TARGET], "category", "per_capita", [category])
     everyone = materialize(
         study.with_details(pivoted.to_columns(["per_capita"]), "entity_name", *SEGMENT)
     )

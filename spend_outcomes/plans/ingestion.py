@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from spend_outcomes.concurrency import map_concurrently, shared_property
 from spend_outcomes.domain import CELL, DEFAULT_CATEGORIES, ENTITY, SCORES, TARGET
 from spend_outcomes.functions.numeric import per_capita
-from spend_outcomes.operators.filters import filter_categories, filter_segment
-from spend_outcomes.operators.joins import join_lookup
+from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_segment
+from spend_outcomes.operators.joins import cheap_to_rescan, join_lookup
 from spend_outcomes.operators.quantiles import group_medians
 from spend_outcomes.operators.ranking import one_per_key
 from spend_outcomes.operators.segments import SEGMENT
@@ -63,13 +63,17 @@ class Ingestion:
         Each lookup is cut to its first row per key before the join, which picks the first
         combination without ever forming the others.
         """
-        medians, read = self.medians, self.sources.read
-        register = one_per_key(read(MUNICIPALITIES), ENTITY)
-        population = one_per_key(read(POPULATION), ENTITY)
-        located = join_lookup(register, one_per_key(read(STATES), "state_id"), ["state_id"], "left")
-        joined = medians.join(located, ENTITY, "left").join(population, ENTITY, "left")
+        medians, (register, population) = self.medians, self._first_rows()
+        joined = medians.join(register, ENTITY, "left").join(population, ENTITY, "left")
         return joined.selectExpr(ENTITY, *self.scores, *ATTRIBUTES)
 
+    @shared_property
+    def segments(self) -> DataFrame:
+        """The state and size band that ``profile`` would give each code in the lookups."""
+        self.sources.require(MUNICIPALITIES, POPULATION, STATES)
+        register, population = self._first_rows()
+        return materialize(register.join(population, ENTITY, "full").select(ENTITY, *SEGMENT))
+
     @shared_property
     def attributes(self) -> DataFrame:
         """Every combination of lookup rows of the registered municipalities with a cohort."""
@@ -85,11 +89,42 @@ class Ingestion:
         self.sources.require(*STUDY_TABLES)
         return self.enrich(self.sources.read(SPENDING))
 
+    @shared_property
+    def mean_lines(self) -> DataFrame:
+        """Each usable spending line once, with its medians and its mean ``per_capita`` in ``long``.
+
+        Repeated lookup keys multiply all lines of a municipality alike. So these lines have the
+        cell means of the long table, without forming its combinations.
+        """
+        self.sources.require(*STUDY_TABLES)
+        medians, read = self.medians, self.sources.read
+        # The mean of amount / population over several counts, as a multiple of that of the largest.
+        factor = "IF(min(population) = max(population), 1D, max(population) * avg(1 / population))"
+        counts = (
+            read(POPULATION)
+            .where("population != 0")
+            .groupBy(ENTITY)
+            .agg(F.expr(f"{factor} AS factor"), F.max("population").alias("largest"))
+        )
+        registered = read(MUNICIPALITIES).select(ENTITY).distinct()
+        lookup = materialize(medians.join(registered, ENTITY).join(counts, ENTITY))
+        spending = drop_missing(read(SPENDING).select(*CELL, "amount"), "category", "amount")
+        mean = (per_capita("amount", "largest") * F.col("factor")).alias("per_capita")
+        lines = join_lookup(spending, lookup, [ENTITY]).select(*CELL, *self.scores, mean)
+        return cheap_to_rescan(lines, lookup)
+
     def enrich(self, spending: DataFrame) -> DataFrame:
         """Turn any spending lines into rows of the long table."""
         lines = join_lookup(spending.select(*CELL, "amount"), self.attributes, [ENTITY])
         return lines.withColumn("per_capita", per_capita("amount", "population"))
 
+    def _first_rows(self) -> tuple[DataFrame, DataFrame]:
+        """Return each code's first row of the register, with its state, and of the population."""
+        read = self.sources.read
+        register = one_per_key(read(MUNICIPALITIES), ENTITY)
+        located = join_lookup(register, one_per_key(read(STATES), "state_id"), ["state_id"], "left")
+        return located, one_per_key(read(POPULATION), ENTITY)
+
 
 @dataclass(frozen=True)
 class Snapshots:

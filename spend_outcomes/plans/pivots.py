@@ -38,7 +38,7 @@ def wide_ranking_table(spark: SparkSession, source: StudySource = None) -> DataF
 
 def pivot_default_categories(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Lay the default categories side by side, for scored municipalities that report one."""
-    lines = filter_categories(open_target_study(spark, source).usable, DEFAULT_CATEGORIES)
+    lines = filter_categories(open_target_study(spark, source).mean_lines, DEFAULT_CATEGORIES)
     pivoted = pivot_mean(
         drop_missing(lines, TARGET),
         [ENTITY, TARGET],

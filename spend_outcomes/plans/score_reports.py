@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import ENTITY, SCORES, SUBJECTS
 from spend_outcomes.operators.distributions import HISTOGRAM_BINS, Distribution
+from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.joins import join_lookup
-from spend_outcomes.operators.quantiles import medians_of_counts, value_counts
+from spend_outcomes.operators.quantiles import medians_of_counts
 from spend_outcomes.operators.ranking import extremes_by_segment, with_rank
 from spend_outcomes.operators.segments import SEGMENT, by_segment
 from spend_outcomes.plans.ingestion import Ingestion
@@ -74,17 +75,23 @@ def top_municipalities_by_score(
 def cohort_medians_by_segment(spark: SparkSession, source: str | None = None) -> DataFrame:
     """Return the exact medians of the candidates themselves, not of their municipalities.
 
-    Candidates are reduced to counts of each score value per state and band before they are
-    repeated for the wider segments.
+    One pass reduces the candidates to counts, of each score value per state and band and of the
+    rows per municipality. Only those counts are repeated for the wider segments.
     """
     sources = open_sources(spark, source)
-    ingestion = Ingestion(sources, scores=())
-    labels = materialize(ingestion.profile.select(ENTITY, *SEGMENT).join(ingestion.medians, ENTITY))
-    cohort = sources.cohort([ENTITY, *SCORES])
-    counts = materialize(value_counts(join_lookup(cohort, labels, [ENTITY]), SEGMENT, SCORES))
+    cohort = drop_missing(sources.cohort([ENTITY, *SCORES]), ENTITY)
+    is_row = F.col("measure") == "row"
+    counts = materialize(
+        join_lookup(cohort, Ingestion(sources).segments, [ENTITY], "left")
+        .withColumn("row", F.lit(0.0))
+        .unpivot([ENTITY, *SEGMENT], [*SCORES, "row"], "measure", "value")
+        .where("value IS NOT NULL")
+        .groupBy(*SEGMENT, "measure", "value", F.when(is_row, F.col(ENTITY)).alias(ENTITY))
+        .agg(F.count("*").alias("weight"))
+    )
+    sizes, scores = by_segment(counts.where(is_row)), by_segment(counts.where(~is_row))
     return (
-        by_segment(labels)
-        .groupBy(*SEGMENT)
-        .agg(F.sum("row_count").alias("cohort_rows"), F.count("*").alias("municipality_count"))
-        .join(medians_of_counts(by_segment(counts), SEGMENT, SCORES), list(SEGMENT), "left")
+        sizes.groupBy(*SEGMENT)
+        .agg(F.sum("weight").alias("cohort_rows"), F.count("*").alias("municipality_count"))
+        .join(medians_of_counts(scores, SEGMENT, SCORES), list(SEGMENT), "left")
     )

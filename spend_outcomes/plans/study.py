@@ -44,15 +44,20 @@ class Study:
         """The long rows that have both a category and a value."""
         return drop_missing(self.long, "category", "per_capita")
 
+    @property
+    def mean_lines(self) -> DataFrame:
+        """Rows with the cells and cell means of ``usable``, as few as can be had cheaply."""
+        return self._tables.mean_lines if isinstance(self._tables, Ingestion) else self.usable
+
     @shared_property
     def cells(self) -> DataFrame:
         """The mean ``per_capita`` of each municipality in each category that it reports."""
-        return self.usable.groupBy(*CELL).agg(F.avg("per_capita").alias("per_capita"))
+        return self.mean_lines.groupBy(*CELL).agg(F.avg("per_capita").alias("per_capita"))
 
     @shared_property
     def municipalities(self) -> DataFrame:
         """The profiles of the municipalities that have a usable row."""
-        reporting = self.usable.select(ENTITY).distinct()
+        reporting = self.mean_lines.select(ENTITY).distinct()
         return materialize(self.profile.join(reporting, ENTITY, "semi"))
 
     @shared_property
@@ -76,8 +81,9 @@ class Study:
     @shared_property
     def reported(self) -> Matrix:
         """Municipalities by categories, null where nothing is reported, with the target score."""
-        categories = distinct_labels(self.usable, "category")
-        pivoted = pivot_mean(self.usable, [ENTITY, TARGET], "category", "per_capita", categories)
+        lines = self.mean_lines
+        categories = distinct_labels(lines, "category")
+        pivoted = pivot_mean(lines, [ENTITY, TARGET], "category", "per_capita", categories)
         return pivoted.with_rows(materialize(pivoted.rows))
 
     @shared_property

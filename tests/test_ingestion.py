@@ -74,6 +74,23 @@ def test_one_code_may_hold_a_third_of_each_lookup(spark, tmp_path):
         study = open_study(spark, folder)
         assert_matches_definition(study.long, "build_spending_long", folder)
         assert_matches_definition(study.profile, "build_municipality_profile", folder)
+        training = pivots.build_training_table(spark, study)
+        assert_matches_definition(training, "build_training_table", folder)
+
+
+def test_cell_means_need_no_combinations_of_repeated_lookup_keys(spark, tmp_path):
+    tables = BY_HAND | {
+        MUNICIPALITIES: [(code, None, f"Spelling {n}", None) for code in "ABC" for n in range(500)],
+        POPULATION: [
+            *(("A", count, None) for count in (100, 25, 25, 0, None) * 100),
+            *(("B", 50, None), ("B", -50, None), ("C", 0, None)),
+        ],
+    }
+    study = open_study(spark, write_tables(tmp_path, tables))
+    assert study.mean_lines.count() == 5
+    means = {(code, category): mean for code, category, mean in study.cells.collect()}
+    expected = {("A", "edu"): 60, ("A", "health"): 15, ("B", "edu"): 0, ("B", " "): 0}
+    assert means == pytest.approx(expected)
 
 
 def test_labels_that_differ_only_in_case_can_be_exported_side_by_side(spark, odd, workspace):
