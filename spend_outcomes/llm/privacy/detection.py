@@ -45,7 +45,7 @@ _NAME = r"(?:[OD]'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
 _PLACE = rf"{_NAME}(?: {_NAME}){{0,2}}"
 # After these words a number is a year or a count, as in "the 1929 Wall Street crash".
 _HOUSE = r"(?<!\b(?i:in|the|of|since|by) )\b[1-9][0-9]{0,4}[A-Za-z]?\b"
-_STREET_AFTER = f"(?i:{'|'.join(STREETS_AFTER_NAME)})"
+_STREET_AFTER = f"(?:{'|'.join(STREETS_AFTER_NAME).title()})"
 _STREET_BEFORE = f"(?i:{'|'.join(STREETS_BEFORE_NAME)})(?: (?:{'|'.join(STREET_LINKS)}))*"
 _STREET_ENDING = f"(?:{'|'.join(STREET_ENDINGS)})"
 
@@ -92,7 +92,7 @@ DETECTORS = (
         r"(?<![0-9])\+(?:[17]|[2-9][0-9](?:[0-9](?=[ .-]))?)[ .-]?"
         r"(?P<entity>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])",
     ),
-    Detector("street", rf" {_STREET_AFTER}\b", rf"{_HOUSE} {_PLACE} (?=[A-Z]){_STREET_AFTER}\b"),
+    Detector("street", rf" {_STREET_AFTER}\b", rf"{_HOUSE} {_PLACE} {_STREET_AFTER}\b"),
     Detector(
         "street",
         rf"\b{_STREET_BEFORE} \p{{Lu}}",
@@ -114,15 +114,24 @@ def find_mentions(texts: pa.Array, given_names: GivenNames) -> pa.Array:
 
     Mentions of one entity have the same ``kind`` and ``value``, whatever their case and separators.
     """
+    known = frozenset(name.title() for names in given_names.values() for name in names)
+    name_hint = rf"(?:{'|'.join([*TITLES, _INTRODUCTION, *sorted(known)])})\.? \p{{Lu}}"
+    # One scan for all hints together spares most texts the scan for each of them.
+    any_hint = "|".join([name_hint, *(detector.hint for detector in DETECTORS)])
+    rows = np.flatnonzero(pc.match_substring_regex(texts, any_hint))
+    suspects = texts.take(rows)
+
+    def hinted(hint: str) -> Iterator[tuple[int, str]]:
+        chosen = np.flatnonzero(pc.match_substring_regex(suspects, hint))
+        return zip(rows[chosen], suspects.take(chosen).to_pylist())
+
     found = [[] for _ in range(len(texts))]
     for detector in DETECTORS:
         pattern = regex.compile(detector.pattern)
         group = pattern.groupindex.get("entity", 0)
-        for row, text in _hinted(texts, detector.hint):
+        for row, text in hinted(detector.hint):
             found[row] += [(*match.span(group), detector.kind) for match in pattern.finditer(text)]
-    known = frozenset(name.title() for names in given_names.values() for name in names)
-    cues = "|".join([*TITLES, _INTRODUCTION, *sorted(known)])
-    for row, text in _hinted(texts, rf"(?:{cues})\.? \p{{Lu}}"):
+    for row, text in hinted(name_hint):
         found[row] += _names(text, known)
     mentions = [spans and _disjoint(text.as_py(), spans) for text, spans in zip(texts, found)]
     return pa.array(mentions, pa.list_(_MENTION))
@@ -135,11 +144,6 @@ def canonical(kind: str, mention: str) -> str:
     return mention if kind == "secret" else mention.lower()
 
 
-def _hinted(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
-    rows = np.flatnonzero(pc.match_substring_regex(texts, hint))
-    return zip(rows, texts.take(rows).to_pylist())
-
-
 def _names(text: str, known: frozenset[str]) -> Iterator[tuple[int, int, str]]:
     """Find names after an introduction, title or known given name, then their parts anywhere."""
     introduced = regex.finditer(rf"\b{_INTRODUCTION}{_NAMES}", text)
