@@ -6,21 +6,22 @@ a second one stores every document's histograms, which are then averaged per lan
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spend_outcomes.llm.common.arrays import per_text, readable_text, slices
+from spend_outcomes.llm.common.arrays import readable_text, slices
 from spend_outcomes.llm.common.documents import document_key, id_of, let, unused_name
-from spend_outcomes.llm.filters.text_profile import PROFILE, profile_texts, split_words
-from spend_outcomes.storage.scratch import materialize
+from spend_outcomes.llm.filters.text_profile import PROFILE, WordLists, profile_texts, split_words
+from spend_outcomes.operators.counting import union_all
+from spend_outcomes.operators.joins import join_lookup
+from spend_outcomes.storage.scratch import materialize, materialize_measuring
 
 _HISTOGRAMS = ("characters", "common_words")
-_WORD_USES = "language int, word string, n_docs long"
+_WORD_USES = "lang string, word string, n_docs long, n_uses long"
 
 # Words are counted within this much text before they leave Python.
 _COUNTED_BYTES = 4 << 20
@@ -28,6 +29,10 @@ _COUNTED_BYTES = 4 << 20
 # Shares are summed as whole numbers of this unit, so that the order of the rows does not matter.
 _UNIT = 1 << 20
 
+# A text shapes the reference of another label than its own only if this much of it is that label's
+# common words. Otherwise stray words in the junk of a large language would outvote a rare one.
+_ADOPTED_PERCENT = 10
+
 Fields = Callable[[str], Column]
 
 
@@ -53,8 +58,9 @@ class Guard:
 class QualityRules:
     """The limits of the rules.
 
-    Labels in ``lang`` with under ``min_language_share`` of the rows share one reference with null,
-    which bounds the number of references that are broadcast.
+    Every label in ``lang`` with ``min_language_docs`` rows, null too, gets its own common words and
+    reference, whatever its share of the corpus. About ``languages_per_scan`` of them are broadcast
+    at a time; more take further scans and give the same results.
     """
 
     min_words: int = 10
@@ -62,7 +68,8 @@ class QualityRules:
     characters: Guard = Guard(max_distance=0.15, slack=20, min_count=100)
     common_words: Guard = Guard(max_distance=0.22, slack=3, min_count=30)
     words_per_language: int = 10
-    min_language_share: float = 0.001
+    min_language_docs: int = 5
+    languages_per_scan: int = 10_000
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -74,42 +81,42 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     many repeated ones make ``base_failed``. Otherwise a document is ``kept`` unless the
     Jensen-Shannon ``characters_distance`` or ``common_words_distance`` exceeds its guard.
 
-    ``lang`` only groups the texts whose common words are counted: each text is held to the
-    ``language`` that it resembles, so a wrong or null label does no harm. Null and empty texts have
-    zero counts and fail. A distance is null without words or a reference. Repeated rows get equal
+    ``lang`` groups the texts whose common words are counted, but each text is held to the
+    ``language`` that it resembles, so a wrong or null label does no harm. A label with too few rows
+    to learn its common words from spares its texts that guard. Null and empty texts have zero
+    counts and fail. A distance is null without words or a reference. Repeated rows get equal
     results, other columns are ignored, and no rows give no rows.
     """
-    names, profile = _profiler(docs, rules)
-    profiles = _stored_profiles(docs, profile)
-    return (
-        profiles.join(F.broadcast(_references(profiles, rules)), "language", "left")
-        .withColumns(_distances(F.col, F.col))
-        .select(
-            "doc",
-            id_of(F.col("doc")).alias("doc_id"),
-            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-            _fails_base(F.col, rules).alias("base_failed"),
-            _is_kept(F.col, F.col, rules).alias("kept"),
-            F.lit(names).cast("array<string>")[F.col("language").cast("int")].alias("language"),
-            *(f"{name}_distance" for name in _HISTOGRAMS),
-        )
+    return _measured(docs, _profilers(docs, rules), rules).select(
+        "doc",
+        id_of(F.col("doc")).alias("doc_id"),
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        _fails_base(F.col, rules).alias("base_failed"),
+        _is_kept(F.col, F.col, rules).alias("kept"),
+        "language",
+        *(f"{name}_distance" for name in _HISTOGRAMS),
     )
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Keep the rows that ``judge_quality`` keeps, with all their columns.
 
-    The texts are measured once more as they pass, which spares shuffling them to their verdicts.
+    Where one scan covers all languages, the texts are measured once more as they pass, which spares
+    shuffling them to their verdicts.
     """
-    _, profile = _profiler(docs, rules)
-    references = materialize(_references(_stored_profiles(docs, profile), rules))
+    profilers = _profilers(docs, rules)
     own, usual = unused_name(), unused_name()
+    if len(profilers) > 1:
+        rejected = _measured(docs, profilers, rules).where(~_is_kept(F.col, F.col, rules))
+        keys = materialize(rejected.select(F.struct("doc", "lang").alias(own)))
+        return docs.join(keys, F.struct(*_identity()) == F.col(own), "anti")
+    references = materialize(_references(_stored_profiles(docs, profilers), rules))
     packed = F.broadcast(references.select(F.struct("*").alias(usual)))
     distances = _distances(F.col(own).getField, F.col(usual).getField)
     return (
         # The generator keeps Spark from measuring a text anew for each condition.
-        docs.withColumn(own, F.explode_outer(F.array(profile)))
-        .join(packed, F.col(own)["language"] == F.col(usual)["language"], "left")
+        docs.withColumn(own, F.explode_outer(F.array(*profilers)))
+        .join(packed, _reference_key(F.col(own).getField) == F.col(usual)["reference"], "left")
         .where(_is_kept(F.col(own).getField, distances.get, rules))
         .drop(own, usual)
     )
@@ -134,15 +141,73 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _profiler(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None], Column]:
-    """Return the corpus's languages, and the column that measures a text by their common words."""
-    names, vocabularies = _common_words(docs, rules)
-    return names, per_text(partial(profile_texts, vocabularies=vocabularies), PROFILE)
+def _label() -> Column:
+    return F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
+
+
+def _identity() -> tuple[Column, Column]:
+    """Return all that a row's verdict depends on."""
+    return document_key().alias("doc"), _label()
+
+
+def _reference_key(own: Fields) -> Column:
+    """Return a text's language as a join key, under which the null language matches too."""
+    return F.coalesce(F.concat(F.lit("="), own("language")), F.lit(""))
 
 
-def _stored_profiles(docs: DataFrame, profile: Column) -> DataFrame:
-    measured = docs.select(document_key().alias("doc"), profile.alias("profile"))
-    return materialize(measured.select("doc", "profile.*"))
+def _measured(docs: DataFrame, profilers: list[Column], rules: QualityRules) -> DataFrame:
+    """Return every row's profile with its distances."""
+    profiles = _stored_profiles(docs, profilers)
+    references = materialize(_references(profiles, rules))
+    keyed = profiles.withColumn("reference", _reference_key(F.col))
+    return join_lookup(keyed, references, ["reference"], "left").withColumns(
+        _distances(F.col, F.col)
+    )
+
+
+def _profilers(docs: DataFrame, rules: QualityRules) -> list[Column]:
+    """Return for each block of languages the column that measures a text by their common words."""
+    languages, n_languages = materialize_measuring(_common_words(docs, rules), F.count("*"))
+    n_blocks = ceil(n_languages / rules.languages_per_scan)
+    block = F.pmod(F.xxhash64("lang"), F.lit(n_blocks))
+    blocks = (languages.where(block == number).collect() for number in range(n_blocks))
+    return [_profiler(docs, rows) for rows in blocks if rows] or [_profiler(docs, [(None, 0, [])])]
+
+
+def _profiler(docs: DataFrame, languages: list[tuple]) -> Column:
+    """Broadcast rows of (lang, n_docs, words), the largest language first and null last."""
+    in_order = sorted(map(tuple, languages), key=lambda row: (row[0] is None, -row[1], row[0]))
+    shared = docs.sparkSession.sparkContext.broadcast(in_order)
+
+    @F.arrow_udf(PROFILE)
+    def profile(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        lists = WordLists(shared.value)
+        return pa.concat_arrays(
+            [profile_texts(texts[rows], labels[rows], lists) for rows in slices(texts)]
+        )
+
+    return profile(readable_text(), _label())
+
+
+def _stored_profiles(docs: DataFrame, profilers: list[Column]) -> DataFrame:
+    """Store each row's profile under the language that suits it best among those of all blocks."""
+    measured = (docs.select(*_identity(), profile.alias("profile")) for profile in profilers)
+    scans = [materialize(rows.select("doc", "lang", "profile.*")) for rows in measured]
+    if len(scans) == 1:
+        return scans[0]
+    fields = scans[0].drop("doc", "lang", "is_label_unlisted").columns
+    rank = F.expr("struct(-n_common, NOT is_own_label, language IS NULL, -language_docs, language)")
+    return materialize(
+        union_all(scans)
+        .groupBy("doc", "lang")
+        .agg(
+            F.min_by(F.struct(*fields), rank).alias("best"),
+            F.bool_and("is_label_unlisted").alias("is_label_unlisted"),
+            F.expr(f"count(*) div {len(scans)} AS copies"),
+        )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc", "lang", "best.*", "is_label_unlisted")
+    )
 
 
 def _fails_base(own: Fields, rules: QualityRules) -> Column:
@@ -151,9 +216,12 @@ def _fails_base(own: Fields, rules: QualityRules) -> Column:
 
 
 def _distances(own: Fields, reference: Fields) -> dict[str, Column]:
+    characters, words = (
+        jensen_shannon(own(name), reference(f"usual_{name}")) for name in _HISTOGRAMS
+    )
     return {
-        f"{name}_distance": jensen_shannon(own(name), reference(f"usual_{name}"))
-        for name in _HISTOGRAMS
+        "characters_distance": characters,
+        "common_words_distance": F.when(~own("is_label_unlisted"), words),
     }
 
 
@@ -165,68 +233,80 @@ def _is_kept(own: Fields, distances: Fields, rules: QualityRules) -> Column:
     return ~(_fails_base(own, rules) | characters_diverge | words_diverge)
 
 
-def _common_words(docs: DataFrame, rules: QualityRules) -> tuple[list[str | None], list[list[str]]]:
-    """Return the languages, and for each the words that most of its documents use."""
-    labelled = docs.select(F.col("lang").cast("string"), readable_text().alias("text"))
-    sizes = labelled.groupBy("lang").count().where("lang IS NOT NULL")
-    large = sizes.where(F.col("count") >= rules.min_language_share * docs.count())
-    names = [*sorted(row.lang for row in large.collect()), None]
-    by_use = Window.partitionBy("language").orderBy(F.desc("n_docs"), "word")
-    top = (
-        labelled.mapInArrow(partial(_word_uses, names=names), _WORD_USES)
-        .groupBy("language", "word")
-        .agg(F.sum("n_docs").alias("n_docs"))
+def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Return (lang, n_docs, words): for each language the words that most of its documents use.
+
+    Among few documents many words are in all of them, so the more frequent word wins a tie.
+    """
+    labelled = docs.select(_label(), readable_text().alias("text"))
+    sizes = (
+        labelled.groupBy(F.col("lang").alias("label"))
+        .agg(F.count("*").alias("n_docs"))
+        .where(F.col("n_docs") >= rules.min_language_docs)
+    )
+    by_use = Window.partitionBy("lang").orderBy(F.desc("n_docs"), F.desc("n_uses"), "word")
+    return (
+        labelled.mapInArrow(_word_uses, _WORD_USES)
+        .groupBy("lang", "word")
+        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
         .where("word != ''")
         .withColumn("rank", F.row_number().over(by_use))
         .where(F.col("rank") <= rules.words_per_language)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
+        .join(sizes, F.col("lang").eqNullSafe(F.col("label")))
+        .select("lang", "n_docs", "words")
     )
-    vocabularies = [[] for _ in names]
-    for row in sorted(top.collect(), key=lambda row: row.rank):
-        vocabularies[row.language].append(row.word)
-    return names, vocabularies
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch], names: list) -> Iterator[pa.RecordBatch]:
-    """Count, batch by batch, how many documents of each language use each word."""
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, batch by batch, how many documents of each label use each word, and how often."""
     for batch in batches:
-        labels = pc.index_in(batch["lang"], pa.array(names, pa.string())).fill_null(len(names) - 1)
-        for language in labels.unique():
-            texts = batch["text"].filter(pc.equal(labels, language))
-            for rows in slices(texts, _COUNTED_BYTES):
-                words = split_words(texts[rows]).folded()
-                n_distinct = len(words.distinct)
-                uses = pa.array(words.row * n_distinct + words.code).unique().to_numpy()
-                yield pa.record_batch(
-                    {
-                        "language": pa.repeat(language, n_distinct),
-                        "word": words.distinct,
-                        "n_docs": np.bincount(uses % max(n_distinct, 1)),
-                    }
-                )
+        for rows in slices(batch["text"], _COUNTED_BYTES):
+            labels = batch["lang"][rows].dictionary_encode(null_encoding="encode")
+            words = split_words(batch["text"][rows]).folded()
+            if not len(words.row):
+                continue
+            label = labels.indices.to_numpy().astype(np.int64)[words.row]
+            pairs = pa.array(label * len(words.distinct) + words.code).dictionary_encode()
+            pair, n_pairs = pairs.indices.to_numpy(), len(pairs.dictionary)
+            uses = pa.array(words.row * n_pairs + pair).unique().to_numpy()
+            label, word = np.divmod(pairs.dictionary.to_numpy(), len(words.distinct))
+            yield pa.record_batch(
+                {
+                    "lang": labels.dictionary.take(label),
+                    "word": words.distinct.take(word),
+                    "n_docs": np.bincount(uses % n_pairs),
+                    "n_uses": np.bincount(pair),
+                }
+            )
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Return each language's usual histograms, over the distinct texts that pass the base rules.
 
     A bin is the squared mean of the roots of the documents' shares. Unlike the plain mean, this
-    hardly moves for a kind of character that only a minority of junk documents is full of.
+    hardly moves for a kind of character that only a minority of junk documents is full of. A text
+    without common words resembles no language, and shapes no reference.
     """
+    is_adopted = 100 * F.col("n_common") >= _ADOPTED_PERCENT * F.col("n_words")
+    is_example = (F.col("n_common") > 0) & (F.expr("lang <=> language") | is_adopted)
     bins = (
-        profiles.where(~_fails_base(F.col, rules))
-        .select("doc.digest", "language", *_HISTOGRAMS)
+        profiles.where(is_example & ~_fails_base(F.col, rules))
+        .select("doc.digest", _reference_key(F.col).alias("reference"), *_HISTOGRAMS)
         .distinct()
-        .unpivot("language", list(_HISTOGRAMS), "histogram", "counts")
+        .unpivot("reference", list(_HISTOGRAMS), "histogram", "counts")
         .withColumn("total", _total(F.col("counts")))
-        .select("language", "histogram", "total", F.posexplode("counts").alias("bin", "count"))
+        .select("reference", "histogram", "total", F.posexplode("counts").alias("bin", "count"))
     )
     root = F.round(_UNIT * F.sqrt(F.try_divide("count", "total"))).cast("long")
     in_order = F.sort_array(F.collect_list(F.struct("bin", "weight")))["weight"]
     return (
-        bins.groupBy("language", "histogram", "bin")
+        bins.groupBy("reference", "histogram", "bin")
         .agg(F.pow(F.sum(root), 2).alias("weight"))
-        .groupBy("language", "histogram")
+        .groupBy("reference", "histogram")
         .agg(in_order.alias("usual"))
-        .groupBy("language")
+        .groupBy("reference")
         .agg(
             *(
                 F.max(F.when(F.col("histogram") == name, F.col("usual"))).alias(f"usual_{name}")

@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spend_outcomes.llm.common.arrays import classify, code_points, offsets
+from spend_outcomes.llm.common.arrays import classify, code_points, offsets, ranges
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 PROFILE = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, "
-    "n_repeat_words: long, language: long, characters: array<long>, common_words: array<long>>"
+    "n_repeat_words: long, characters: array<long>, common_words: array<long>, n_common: long, "
+    "language: string, language_docs: long, is_own_label: boolean, is_label_unlisted: boolean>"
 )
 
 _SPACES = " \t\n\v\f\r"
@@ -46,27 +47,26 @@ def split_words(texts: pa.Array) -> Words:
     return Words(rows, words.indices.to_numpy(), words.dictionary)
 
 
-def profile_texts(texts: pa.Array, vocabularies: list[list[str]]) -> pa.Array:
-    """Describe each text as ``PROFILE``, given the common words of one or more languages.
+def profile_texts(texts: pa.Array, labels: pa.Array, lists: "WordLists") -> pa.Array:
+    """Describe each text as ``PROFILE``, given its label and the common words of some languages.
 
-    A text's ``language`` is the first whose common words cover most of it. ``common_words`` counts
-    each of those, and ends with the count of all other words.
+    A text's ``language`` is the one whose common words cover most of it: of equals its own label,
+    or else the first. ``common_words`` counts each of those, and ends with the count of all other
+    words.
     """
     n_rows, words = len(texts), split_words(texts)
     points, bounds = code_points(texts)
     owner = np.repeat(np.arange(n_rows), np.diff(bounds))
     characters = _histograms(owner, classify(points, _class_of), n_rows, len(CHARACTER_CLASSES))
     n_words = np.bincount(words.row, minlength=n_rows)
-    language, common_words = _common_words(words.folded(), n_words, vocabularies)
     fields = {
         "n_words": n_words,
         "word_chars": characters[:, 1:].sum(axis=1),
         "n_symbols": pc.count_substring_regex(texts, _COUNTED_SYMBOLS).cast(pa.int64()),
         "n_dup_lines": [_repeated_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
         "n_repeat_words": np.bincount(words.row[_is_in_repeated_window(words)], minlength=n_rows),
-        "language": language,
         "characters": list(characters),
-        "common_words": common_words,
+        **lists.match(words.folded(), n_words, labels),
     }
     return pa.record_batch(fields).to_struct_array()
 
@@ -110,20 +110,45 @@ def _is_in_repeated_window(words: Words) -> np.ndarray:
     return is_covered
 
 
-def _common_words(
-    words: Words, n_words: np.ndarray, vocabularies: list[list[str]]
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    listed = pa.array(vocabularies, pa.list_(pa.string()))
-    known = listed.flatten().dictionary_encode()
-    entries, bounds = known.indices.to_numpy(), listed.offsets.to_numpy()
-    unknown = len(known.dictionary)
-    codes = pc.index_in(words.distinct, known.dictionary).fill_null(unknown).to_numpy()[words.code]
-
-    languages, histograms = [], []
-    for start, stop in pairwise(offsets(n_words)):
-        counts = np.bincount(codes[start:stop], minlength=unknown)[entries]
-        language = np.diff(offsets(counts)[bounds]).argmax()
-        common = counts[bounds[language] : bounds[language + 1]]
-        languages.append(language)
-        histograms.append(np.append(common, stop - start - common.sum()))
-    return np.array(languages), histograms
+class WordLists:
+    """The common words of languages, from rows of (lang, n_docs, words), indexed by word."""
+
+    def __init__(self, languages: list[tuple[str | None, int, list[str]]]):
+        names, sizes, vocabularies = zip(*languages)
+        self._names, self._sizes = pa.array(names, pa.string()), np.array(sizes)
+        listed = pa.array(vocabularies, pa.list_(pa.string()))
+        known = listed.flatten().dictionary_encode()
+        self._known, self._entries = known.dictionary, known.indices.to_numpy()
+        self._bounds = listed.offsets.to_numpy()
+        self._users = listed.value_parent_indices().to_numpy()[np.argsort(self._entries)]
+        self._n_users = np.bincount(self._entries)
+        self._first_user = offsets(self._n_users)
+
+    def match(self, words: Words, n_words: np.ndarray, labels: pa.Array) -> dict:
+        """Return the fields of ``PROFILE`` that depend on the language of each text."""
+        unknown = len(self._known)
+        codes = pc.index_in(words.distinct, self._known).fill_null(unknown).to_numpy()[words.code]
+        labelled = pc.index_in(labels, self._names, skip_nulls=True).fill_null(-1).to_numpy()
+
+        languages, histograms = [], []
+        for own, (start, stop) in zip(labelled, pairwise(offsets(n_words))):
+            counts = np.bincount(codes[start:stop], minlength=unknown)
+            found = np.flatnonzero(counts[:unknown])
+            n_users = self._n_users[found]
+            users = self._users[ranges(self._first_user[found], n_users)]
+            covered = np.bincount(users, np.repeat(counts[found], n_users), len(self._names))
+            language = covered.argmax()
+            if own >= 0 and covered[own] == covered[language]:
+                language = own
+            common = counts[self._entries[self._bounds[language] : self._bounds[language + 1]]]
+            languages.append(language)
+            histograms.append(np.append(common, stop - start - common.sum()))
+        languages = np.array(languages, np.int64)
+        return {
+            "common_words": histograms,
+            "n_common": n_words - [histogram[-1] for histogram in histograms],
+            "language": self._names.take(languages),
+            "language_docs": self._sizes[languages],
+            "is_own_label": languages == labelled,
+            "is_label_unlisted": pc.and_(labels.is_valid(), pa.array(labelled < 0)),
+        }

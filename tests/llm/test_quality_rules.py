@@ -6,17 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm import queries
-from spend_outcomes.llm.filters.divergence import jensen_shannon, judge_quality, keep_good_documents
+from spend_outcomes.llm.filters.divergence import (
+    QualityRules,
+    jensen_shannon,
+    judge_quality,
+    keep_good_documents,
+)
 from spend_outcomes.operators.counting import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, prose
+from tests.support.sessions import NO_BROADCAST, configured
 
 
-def judged(spark, labelled_texts):
+def table_of(spark, labelled_texts):
     rows = [(number, *pair) for number, pair in enumerate(labelled_texts)]
-    return in_order(
-        judge_quality(small_table(spark, rows, "doc_id long, lang string, text string"))
-    )
+    return small_table(spark, rows, "doc_id long, lang string, text string")
+
+
+def judged(spark, labelled_texts):
+    return in_order(judge_quality(table_of(spark, labelled_texts)))
 
 
 def assert_counts(rows, texts):
@@ -65,6 +73,39 @@ def test_junk_goes_and_prose_stays_even_beside_a_flood_of_copied_junk(spark):
     assert [row.language for row in rows[:2]] == ["de", "de"]
 
 
+@pytest.mark.parametrize("n_rare", [2, 8])
+def test_a_rare_language_stays_beside_a_hot_one(spark, n_rare):
+    rare = [("de", prose(n, 300, "de")) for n in range(n_rare)]
+    hot = [("en", prose(n, 40)) for n in range(9000)] + [(None, prose(n, 300)) for n in range(150)]
+    hot += [("en", prose(n, 300)) for n in range(9000, 12_000)]
+    # Text corrupted on purpose for the test: no common words, but for one of the rare language.
+    stuffed = [" ".join(w for w in prose(n, 400).split() if len(w) > 5) for n in range(80)]
+    junk = [("en", text + " die" * (n % 2)) for n, text in enumerate(stuffed)]
+    docs = table_of(spark, rare + junk + hot)
+    rows = in_order(judge_quality(docs))
+    assert [row.kept for row in rows[: n_rare + 80]] == [True] * n_rare + [False] * 80
+    for row in rows[:n_rare]:
+        assert row.characters_distance is not None
+        assert (row.language == "de") == (row.common_words_distance is not None) == (n_rare == 8)
+    kept = in_order(keep_good_documents(docs).select("doc_id"))
+    assert [row.doc_id for row in kept] == [row.doc_id for row in rows if row.kept]
+
+
+def test_more_languages_than_one_broadcast_holds_give_the_same_results(spark):
+    labels = {"en": "en", "EN": "en", "": "de", "de": "de", None: "en"}
+    texts = [(label, prose(n, 200, labels[label])) for label in labels for n in range(6)]
+    # Text corrupted on purpose for the test.
+    texts += [(label, " ".join(map(str, range(400)))) for label in ("de", "xx", None)]
+    docs = table_of(spark, [*texts, ("xx", prose(7, 200, "de")), ("en", None)])
+    docs, in_blocks = docs.union(docs), QualityRules(languages_per_scan=2)
+    rows = in_order(judge_quality(docs))
+    with configured(spark, NO_BROADCAST):
+        assert in_order(judge_quality(docs, in_blocks)) == rows
+        kept = in_order(keep_good_documents(docs, in_blocks))
+    assert [row.doc_id for row in kept] == [row.doc_id for row in rows if row.kept]
+    assert len(kept) == 62
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = in_order(queries.quality_rules(spark, sample_dir))
     docs = in_order(queries.read_table(spark, sample_dir, "documents"))
