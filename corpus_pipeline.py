@@ -11,7 +11,7 @@ from spend_outcomes.llm.dedup.decontamination import drop_contaminated
 from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import drop_near_duplicates
 from spend_outcomes.llm.filters.divergence import keep_good_documents
-from spend_outcomes.llm.queries import open_tokenizer, read_documents, read_table
+from spend_outcomes.llm.queries import LEAK_SETTINGS, open_tokenizer, read_documents, read_table
 from spend_outcomes.storage.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -32,8 +32,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``; null texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's ``benchmark``; null texts hold none.
+
+    A long line of an item counts too, since line dedup may have deleted the item's other lines.
+    """
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), LEAK_SETTINGS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

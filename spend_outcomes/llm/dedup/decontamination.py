@@ -15,11 +15,11 @@ from math import log1p
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import per_text
-from spend_outcomes.llm.common.documents import document_key, id_of, without
+from spend_outcomes.llm.common.documents import document_key, id_of, let, without
 from spend_outcomes.llm.common.hashing import hashed_words, mix
 from spend_outcomes.llm.dedup.hamming_index import HammingIndex, build_index, bytes_per_fingerprint
 from spend_outcomes.llm.dedup.windows import shingle_hashes, window_cosines, window_fingerprints
@@ -31,11 +31,17 @@ from spend_outcomes.storage.scratch import materialize, materialize_measuring
 # Close windows up to this many words apart are verified in one go.
 _NEARBY_WORDS = 256
 
+_REPORTED = ("item_id", "first_word", "n_words", "similarity")
 _SHINGLED = "struct<width: long, head: long, tail: long, shingles: array<long>>"
-_LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
+_LEAKS = (
+    "array<struct<item_id: long, digest: long, is_line: boolean, first_word: long, n_words: long, "
+    "similarity: double>>"
+)
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
+        "digest": pa.int64(),
+        "is_line": pa.bool_(),
         "first_word": pa.int64(),
         "n_words": pa.int64(),
         "similarity": pa.float64(),
@@ -49,6 +55,10 @@ class LeakSettings:
 
     A SimHash is taken over runs of ``fingerprint_words`` words. One edited word changes five
     shingles but only two pairs, so pairs keep a similar passage well within the ``radius``.
+
+    With ``min_line_words``, each line of an item that has so many words is also looked for on its
+    own, which finds what is left of an item whose other lines were deleted. A line that weighs
+    under half as much as so many words that no other item has is a template, and no leak by itself.
     """
 
     shingle_words: int = 5
@@ -56,12 +66,15 @@ class LeakSettings:
     fingerprint_words: int = 2
     radius: int = 11
     block_bytes: int = 64 << 20
+    min_line_words: int | None = None
 
     def __post_init__(self):
         if not 1 <= self.fingerprint_words <= self.shingle_words:
             raise ValueError("fingerprint_words must be from 1 to shingle_words")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
+        if self.min_line_words is not None and self.min_line_words < self.shingle_words:
+            raise ValueError("min_line_words must be at least shingle_words")
 
 
 def contamination_report(
@@ -73,7 +86,8 @@ def contamination_report(
     Words are runs of letters and digits in lower case, and an item shorter than a shingle is one
     shingle. The similarity is the cosine between the shingle counts of the item and of a passage of
     its length. Shingles weigh by their rarity among the items, so that a shared question template
-    counts for little. A verbatim copy is always found.
+    counts for little. A verbatim copy is always found. The match of a single line is reported only
+    where the whole item is not found.
 
     Null and empty texts or items match nothing, and of equal matches the first is reported. Null
     ids are reported as null, and repeated rows get equal results. Other columns are ignored, and no
@@ -84,7 +98,7 @@ def contamination_report(
         union_all(scans)
         .groupBy("doc")
         .agg(
-            F.sort_array(F.flatten(F.collect_set("leaks"))).alias("leaks"),
+            _best_per_item(F.flatten(F.collect_set("leaks"))).alias("leaks"),
             F.expr(f"count(*) div {len(scans)} AS copies"),
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -113,11 +127,28 @@ def window_size(length: int) -> int:
     return length >> dropped << dropped
 
 
+def _best_per_item(matches: Column) -> Column:
+    """Keep each item's match as a whole, or else that of its closest and then longest line."""
+
+    def ranked(match: Column) -> Column:
+        shown = (match[name].alias(name) for name in _REPORTED)
+        return F.struct(
+            F.struct(match["item_id"], match["digest"]).alias("item"),
+            F.struct(match["is_line"], -match["similarity"], -match["n_words"]).alias("rank"),
+            F.struct(*shown).alias("leak"),
+        )
+
+    def firsts(rows: Column) -> Column:
+        return F.filter(rows, lambda own, at: ~own["item"].eqNullSafe(F.get(rows, at - 1)["item"]))
+
+    return F.sort_array(let(F.sort_array(F.transform(matches, ranked)), firsts)["leak"])
+
+
 def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
     """Search all documents for each block of the benchmark, and store (doc, leaks) every time."""
     items, n_items = _weighted_items(benchmark, settings)
     size = 16 * F.size("shingles") + 2 * bytes_per_fingerprint(settings.radius)
-    items = running(numbered(items, [F.size("shingles"), "item"]), {"end": (F.sum, size)})
+    items = running(numbered(items, [F.size("shingles"), "item", "line"]), {"end": (F.sum, size)})
     items, blocks = materialize_measuring(
         items.withColumn("block", F.expr(f"end div {settings.block_bytes}")), F.collect_set("block")
     )
@@ -133,16 +164,26 @@ def _scans(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> lis
 
 
 def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> tuple[DataFrame, int]:
-    """Return the ``_shingled`` items with their shingles' ``weights``, and their number."""
+    """Return the ``_shingled`` items with their shingles' ``weights``, and their number.
+
+    ``line`` is 0 for a whole item, and counts from 1 for the lines that are looked for alone.
+    """
     shingled = per_text(partial(_shingled, settings=settings), _SHINGLED)
     item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
-    of_item = ["item", "width", "head", "tail"]
+    of_item = ["item", "line", "width", "head", "tail"]
+    parts, is_whole, line_shingles = F.array("text"), F.col("line") == 0, 0
+    if settings.min_line_words:
+        lines = F.split("text", "\n")
+        parts = F.when(F.size(lines) > 1, F.concat(parts, lines)).otherwise(parts)
+        line_shingles = settings.min_line_words - settings.shingle_words + 1
     uses, n_items = materialize_measuring(
         benchmark.select("item_id", "text")
         .distinct()
-        .select(item.alias("item"), F.inline(F.array(shingled)))
+        .select(item.alias("item"), F.posexplode(parts).alias("line", "text"))
+        .select("item", "line", F.inline(F.array(shingled)))
+        .where(is_whole | (F.size("shingles") >= line_shingles))
         .select(*of_item, F.posexplode("shingles").alias("at", "shingle")),
-        F.count_if(F.col("at") == 0),
+        F.count_if(is_whole & (F.col("at") == 0)),
     )
     rarity = materialize(
         uses.groupBy("shingle").agg(
@@ -155,7 +196,8 @@ def _weighted_items(benchmark: DataFrame, settings: LeakSettings) -> tuple[DataF
         .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "weight"))).alias("own"))
         .selectExpr(*of_item, "own.shingle AS shingles", "own.weight AS weights")
     )
-    return items, n_items
+    mass = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight**2)
+    return items.where(is_whole | (2 * mass >= line_shingles * log1p(n_items) ** 2)), n_items
 
 
 def _shingled(texts: pa.Array, settings: LeakSettings) -> pa.Array:
@@ -239,7 +281,8 @@ def _leaks(texts: pa.Array, shared: Broadcast, n_items: int, least: float) -> pa
             similarity, start = cosines.max(), first + cosines.argmax()
             if similarity >= least and similarity > best[row].get(item, (0,))[-1]:
                 start, stop = np.clip([start, start + n_words], 0, len(text))
-                best[row][item] = items["item"][item]["id"].as_py(), start, stop - start, similarity
+                origin = *items["item"][item].as_py().values(), items["line"][item].as_py() > 0
+                best[row][item] = *origin, start, stop - start, similarity
     return pa.array([list(matches.values()) for matches in best], pa.list_(_LEAK))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import ConfigurationError
-from spend_outcomes.llm.dedup.decontamination import contamination_report
+from spend_outcomes.llm.dedup.decontamination import LeakSettings, contamination_report
 from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import near_duplicate_classes
 from spend_outcomes.llm.dedup.substrings import remove_repeated_strings
@@ -29,6 +29,7 @@ URL_RULES = [
 ]
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SCORE_THRESHOLD = 0.3
+LEAK_SETTINGS = LeakSettings(min_line_words=13)
 
 # A file up to this size is usually one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -64,7 +65,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and if so which, where and how closely."""
     benchmark = read_table(spark, folder, "benchmark")
-    return contamination_report(_texts(spark, folder), benchmark)
+    return contamination_report(_texts(spark, folder), benchmark, LEAK_SETTINGS)
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import corpus_pipeline
 from spend_outcomes.llm.queries import open_tokenizer
 from spend_outcomes.operators.counting import small_table
-from tests.llm.corpus import prose
+from tests.llm.corpus import corpus, in_order, prose
 
 
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -27,3 +27,16 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     found = tokens.select("doc_id", open_tokenizer(spark).decode(), "n_chars").collect()
     kept = {1: texts[1], 2: one_line, 5: prose(4)}
     assert sorted(map(tuple, found)) == [(number, text, len(text)) for number, text in kept.items()]
+
+
+def test_an_item_is_found_after_line_dedup_has_deleted_its_inner_lines(spark, tmp_path):
+    lines = [" ".join(prose(60 + n, 16).split()) for n in range(3)]
+    item = "\n".join(lines)
+    benchmark = small_table(spark, [(0, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus(spark, [*(f"{prose(n)} {item} {prose(10 + n)}" for n in range(2)), prose(2)])
+
+    docs = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert [lines[1] in row.text for row in in_order(docs)] == [True, False, False]
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [2]
