@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 _STEPS = 600
 _BATCH_ROWS = 256
@@ -10,24 +11,23 @@ _LEARNING_RATE = 0.1
 _FIRST_FACTOR_SCALE = 0.05
 _WEIGHT_PENALTY = 0.3
 _FACTOR_PENALTY = 0.05
+_FACTOR_FLOOR = 1.0
 
 
 class Machine(NamedTuple):
-    """A bias, one weight per term, and one factor per term; a pair weighs its factors' product."""
+    """A bias, and per term a weight and a column of factors; a pair weighs its columns' product."""
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """Return the log-odds of label 1 for each row of 0s and 1s.
+    def logits(self, rows: pa.ListArray) -> np.ndarray:
+        """Return the log-odds of label 1 for each row, a list of the distinct terms that it holds.
 
         Single terms count in full, since one insult makes a long text toxic. Pairs are divided by
         the number of terms, since their number grows with its square.
         """
-        squares = present @ (self.factors**2).sum(axis=1)
-        pairs = (((present @ self.factors) ** 2).sum(axis=1) - squares) / 2
-        return self.bias + present @ self.weights + pairs * _pair_scale(present)
+        return _forward(self, *_entries(rows))[0]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -36,40 +36,70 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, is_cue: np.ndarray, rank: int, seed: int
+    rows: pa.ListArray, labels: np.ndarray, is_cue: np.ndarray, rank: int, seed: int
 ) -> Machine:
-    """Minimize the penalized log loss with Adam; ``packed`` holds each row's terms as bits.
+    """Minimize the penalized log loss with Adam; each of ``rows`` lists its distinct terms.
 
     Only cues have weights of their own, while any term may interact. The penalties fade as the
-    sample grows, so that a small one yields no interactions that chance could explain.
+    sample grows, so that a small one yields no interactions that chance could explain. Chance pulls
+    at a factor with the root of the rows that hold its term, and so does the penalty, down to a
+    floor that keeps single rows from being learned by heart.
     """
-    random, n_terms = np.random.default_rng(seed), len(is_cue)
-    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    factors = random.normal(0, _FIRST_FACTOR_SCALE, (n_terms, rank))
-    machine = Machine(np.array([prior]), np.zeros(n_terms), factors)
-    if not n_terms:
-        return machine
-    weight_penalty = _WEIGHT_PENALTY / len(labels)
-    factor_penalty = _FACTOR_PENALTY / np.sqrt(len(labels))
+    random, n_rows = np.random.default_rng(seed), len(labels)
+    prior = np.log((labels.sum() + 0.5) / (n_rows - labels.sum() + 0.5))
+    whole = Machine(np.array([prior]), np.zeros(len(is_cue)), np.zeros((rank, len(is_cue))))
+    n_holders = np.zeros(len(is_cue))
+    np.add.at(n_holders, rows.flatten().to_numpy(), 1.0)
+    seen, place = np.flatnonzero(n_holders), np.cumsum(n_holders > 0) - 1
+    if not len(seen):
+        return whole
+    n_terms, is_cue = len(seen), is_cue[seen]
+    factors = random.normal(0, _FIRST_FACTOR_SCALE, (rank, n_terms))
+    machine = Machine(whole.bias, np.zeros(n_terms), factors)
+    weight_penalty = _WEIGHT_PENALTY / n_rows
+    factor_penalty = np.maximum(_FACTOR_PENALTY * np.sqrt(n_holders[seen]), _FACTOR_FLOOR) / n_rows
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        present = np.unpackbits(packed[rows], axis=1, count=n_terms).astype(float)
-        error = (sigmoid(machine.logits(present)) - labels[rows]) / _BATCH_ROWS
-        pair_error = error * _pair_scale(present)
+        drawn = random.integers(n_rows, size=_BATCH_ROWS)
+        terms, sizes = _entries(rows.take(drawn))
+        terms = place[terms]
+        logits, sums = _forward(machine, terms, sizes)
+        error = (sigmoid(logits) - labels[drawn]) / _BATCH_ROWS
+        pair_error = error / np.maximum(sizes, 1)
+        pulls = _term_sums([error, pair_error, *(pair_error * sums)], terms, sizes, n_terms)
         gradients = (
             error.sum(keepdims=True),
-            (error @ present + weight_penalty * machine.weights) * is_cue,
-            present.T @ (pair_error[:, None] * (present @ machine.factors))
-            + (factor_penalty - pair_error @ present)[:, None] * machine.factors,
+            (pulls[0] + weight_penalty * machine.weights) * is_cue,
+            pulls[2:] + (factor_penalty - pulls[1]) * machine.factors,
         )
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for part, gradient, mean, square in zip(machine, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return machine
+    whole.weights[seen], whole.factors[:, seen] = machine.weights, machine.factors
+    return whole
 
 
-def _pair_scale(present: np.ndarray) -> np.ndarray:
-    return 1 / np.maximum(present.sum(axis=1), 1)
+def _entries(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the terms of all rows in a row, and how many each row has."""
+    return rows.flatten().to_numpy().astype(np.intp), np.diff(rows.offsets.to_numpy())
+
+
+def _forward(machine: Machine, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return the logits of the rows, and the sums of their factors."""
+    filled = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    parts = [machine.weights, (machine.factors**2).sum(axis=0), *machine.factors]
+    totals = np.zeros((len(parts), len(sizes)))
+    totals[:, filled] = [np.add.reduceat(part.take(terms), starts) for part in parts]
+    singles, squares, sums = totals[0], totals[1], totals[2:]
+    pairs = ((sums**2).sum(axis=0) - squares) / 2
+    return machine.bias + singles + pairs / np.maximum(sizes, 1), sums
+
+
+def _term_sums(
+    per_row: list[np.ndarray], terms: np.ndarray, sizes: np.ndarray, n_terms: int
+) -> np.ndarray:
+    """Add up each of the arrays ``per_row`` over the rows that hold each term."""
+    return np.array([np.bincount(terms, np.repeat(values, sizes), n_terms) for values in per_row])

@@ -2,11 +2,13 @@
 
 Besides a weight for each telling term, the machine learns how pairs of terms interact. It can thus
 tell that an insult is toxic beside the mention of a group and harmless elsewhere, which no sum of
-weights can.
+weights can. Telling and frequent terms have factors of their own, and every other term has those of
+the bucket that it is hashed into.
 """
 
 from dataclasses import dataclass
-from math import ceil, log
+from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +22,29 @@ from spend_outcomes.llm.filters.factorization import Machine, fit_machine, sigmo
 from spend_outcomes.llm.filters.labels import labelled_sample
 from spend_outcomes.storage.scratch import materialize_measuring, scratch_scope
 
-_ROWS_AT_ONCE = 512
-
 # The beginnings of a word are terms too, so that unseen inflections of an insult count.
 _STEM_LETTERS = range(4, 8)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds of the training: it holds one bit per sampled row and chosen term in memory."""
+    """The bounds of the training: it holds four bytes per distinct term of each sampled row."""
 
     sample_rows: int = 20_000
     cue_terms: int = 1024
     context_terms: int = 512
     rank: int = 8
     seed: int = 42
+    buckets: int = 1 << 17
+
+    def __post_init__(self):
+        if self.buckets < 1:
+            raise ValueError("buckets must be at least 1")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the sorted hashes of the terms that it knows."""
+    """A machine, and the sorted hashes of the terms that are not left to its buckets."""
 
     terms: np.ndarray
     machine: Machine
@@ -53,12 +58,8 @@ class ToxicityModel:
         return docs.withColumn("score", per_text(self._probabilities, "double"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        logits = [
-            self.machine.logits(_presence(_terms(texts[first : first + _ROWS_AT_ONCE]), self.terms))
-            for first in range(0, len(texts), _ROWS_AT_ONCE)
-        ]
-        # Matrix products round their last digits by the shape of the batch.
-        return pa.array(sigmoid(np.concatenate(logits)).round(10))
+        rows = _columns(texts, self.terms, len(self.machine.weights))
+        return pa.array(sigmoid(self.machine.logits(rows)).round(10))
 
 
 def fit_toxicity(
@@ -77,26 +78,22 @@ def fit_toxicity(
             F.array(F.count("*"), F.count_if(F.col("label") == 1)),
         )
         terms, is_cue = _chosen_terms(sample, n_rows, n_toxic, settings)
-
-        def bits(texts: pa.Array) -> pa.Array:
-            packed = np.packbits(_presence(_terms(texts), terms), axis=1)
-            return pa.array(map(bytes, packed), pa.binary())
-
-        rows = sample.select("digest", "label", per_text(bits, "binary").alias("bits")).toArrow()
+        is_cue = np.pad(is_cue, (0, settings.buckets))
+        columns = per_text(partial(_columns, terms=terms, n_columns=len(is_cue)), "array<int>")
+        rows = sample.select("digest", "label", columns.alias("columns")).toArrow()
     rows = rows.sort_by([("digest", "ascending"), ("label", "ascending")])
-    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
-    packed = packed.reshape(n_rows, ceil(len(terms) / 8))
-    machine = fit_machine(packed, rows["label"].to_numpy(), is_cue, settings.rank, settings.seed)
+    held, is_toxic = rows["columns"].combine_chunks(), rows["label"].to_numpy()
+    machine = fit_machine(held, is_toxic, is_cue, settings.rank, settings.seed)
     return ToxicityModel(terms, machine)
 
 
 def _chosen_terms(
     sample: DataFrame, n_rows: int, n_toxic: int, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted terms of the machine, and which of them are cues.
+    """Return the sorted terms that get a column to themselves, and which of them are cues.
 
     A cue goes with one label more than chance would let any of the sample's terms. The most
-    frequent terms are added as context, since they may matter only in pairs.
+    frequent terms are added as context, since they would drown any rarer term in a shared bucket.
     """
     term = F.explode(F.array_distinct(per_text(_terms, "array<long>"))).alias("term")
     counts, n_terms = materialize_measuring(
@@ -138,9 +135,13 @@ def _terms(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends[bounds], hashes.view(np.int64))
 
 
-def _presence(rows: pa.ListArray, terms: np.ndarray) -> np.ndarray:
-    """Mark which of ``terms`` each row holds; all other terms fall into a spare last column."""
-    present = np.zeros((len(rows), len(terms) + 1), bool)
-    column = pc.index_in(rows.flatten(), pa.array(terms)).fill_null(len(terms))
-    present[rows.value_parent_indices().to_numpy(), column.to_numpy()] = True
-    return present[:, :-1]
+def _columns(texts: pa.Array, terms: np.ndarray, n_columns: int) -> pa.ListArray:
+    """List each text's distinct columns: ``terms`` have the first, and the rest are buckets."""
+    rows = _terms(texts)
+    own = pc.index_in(rows.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
+    bucket = len(terms) + rows.flatten().to_numpy() % (n_columns - len(terms))
+    column = np.where(own < 0, bucket, own)
+    cells = np.sort(rows.value_parent_indices().to_numpy() * n_columns + column)
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    bounds = np.searchsorted(cells, np.arange(len(rows) + 1) * n_columns)
+    return pa.ListArray.from_arrays(bounds, (cells % n_columns).astype(np.int32))
