@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spend_outcomes import definitions
-from spend_outcomes.sources.schemas import SCHEMAS
 
 
 def run_definition(name: str, folder: str) -> pa.Table:
     """Evaluate a query's SQL statement with DuckDB over a folder of source tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(definitions.sql(name)).to_arrow_table()
 
 
