@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import readable_text, slices
 from spend_outcomes.llm.common.documents import document_key, id_of, let, unused_name
-from spend_outcomes.llm.filters.text_profile import PROFILE, WordLists, profile_texts, split_words
+from spend_outcomes.llm.common.words import split_words
+from spend_outcomes.llm.filters.text_profile import PROFILE, WordLists, profile_texts
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.storage.scratch import materialize, materialize_measuring

@@ -1,15 +1,14 @@
 """Counts and histograms of single texts, computed for a whole batch at a time."""
 
-import string
 import unicodedata
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from spend_outcomes.llm.common.arrays import classify, code_points, offsets, ranges
+from spend_outcomes.llm.common.words import Words, split_words
 
 CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 PROFILE = (
@@ -21,32 +20,9 @@ PROFILE = (
 _SPACES = " \t\n\v\f\r"
 _SENTENCE_PUNCTUATION = ".,;:!?'\"()-"
 _COUNTED_SYMBOLS = "[#*$%&|<>]"
-_AROUND_WORDS = string.punctuation + "¡¿«»‘’“”„…"
 _REPEAT_WINDOW = 5
 
 
-class Words(NamedTuple):
-    """The words of a batch in a row: each one's text, and its position among the distinct ones."""
-
-    row: np.ndarray
-    code: np.ndarray
-    distinct: pa.Array
-
-    def folded(self) -> "Words":
-        """Make words equal that differ only in case or in the punctuation around them."""
-        plain = pc.utf8_lower(pc.utf8_trim(self.distinct, _AROUND_WORDS)).dictionary_encode()
-        return Words(self.row, plain.indices.to_numpy()[self.code], plain.dictionary)
-
-
-def split_words(texts: pa.Array) -> Words:
-    """Split texts at ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    is_word = pc.not_equal(lists.flatten(), "")
-    words = lists.flatten().filter(is_word).dictionary_encode()
-    rows = lists.value_parent_indices().filter(is_word).to_numpy()
-    return Words(rows, words.indices.to_numpy(), words.dictionary)
-
-
 def profile_texts(texts: pa.Array, labels: pa.Array, lists: "WordLists") -> pa.Array:
     """Describe each text as ``PROFILE``, given its label and the common words of some languages.
 
