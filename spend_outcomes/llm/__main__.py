@@ -13,12 +13,15 @@ QUERIES = {
         queries.quality_scores,
         queries.toxicity_scores,
         queries.url_verdicts,
+        queries.exact_dedup,
         queries.line_dedup,
         queries.simhash_near_dedup,
         queries.suffix_array_dedup,
         queries.benchmark_decontamination,
         queries.personal_data_surrogates,
         queries.bpe_round_trip,
+        queries.ranked_search,
+        queries.repaired_conversations,
     )
 }
 

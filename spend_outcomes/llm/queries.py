@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import ConfigurationError
+from spend_outcomes.llm.conversations.repair import repair_conversations
 from spend_outcomes.llm.dedup.decontamination import LeakSettings, contamination_report
+from spend_outcomes.llm.dedup.exact import batches_by_id, exact_copies
 from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import near_duplicate_classes
 from spend_outcomes.llm.dedup.substrings import remove_repeated_strings
@@ -15,6 +17,7 @@ from spend_outcomes.llm.filters.divergence import judge_quality
 from spend_outcomes.llm.filters.toxicity import fit_toxicity
 from spend_outcomes.llm.filters.urls import ALLOW, BLOCK, judge_urls
 from spend_outcomes.llm.privacy.surrogates import replace_personal_data
+from spend_outcomes.llm.search.index import SearchIndex
 from spend_outcomes.llm.tokens.bpe import BytePairTokenizer, packed_ids
 from spend_outcomes.operators.counting import small_table
 from spend_outcomes.settings import setting
@@ -30,6 +33,7 @@ URL_RULES = [
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SCORE_THRESHOLD = 0.3
 LEAK_SETTINGS = LeakSettings(min_line_words=13)
+SNAPSHOTS = 2
 
 # A file up to this size is usually one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -128,6 +132,23 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten.withColumn("n_replaced", F.size("replaced").cast("long"))
 
 
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts and which of them stays; later ids meet earlier ones."""
+    docs = read_table(spark, folder, "documents")
+    return exact_copies(batches_by_id(docs, SNAPSHOTS))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, folder, "benchmark")
+    return SearchIndex.build(_texts(spark, folder)).with_pairs(items).search(items)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with the cheapest edits that make user and assistant take turns."""
+    return repair_conversations(read_table(spark, folder, "conversations")).edits()
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
 

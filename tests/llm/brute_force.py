@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from itertools import groupby
-from math import hypot, log1p, log2, sqrt
+from hashlib import sha256
+from itertools import groupby, pairwise
+from math import floor, hypot, log, log1p, log2, sqrt
 from os.path import commonprefix
 
 import xxhash
@@ -135,3 +136,89 @@ def judge_url(url, rules):
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     return host, path, *max(fitting, default=(0, 0, None, "allow"))[2:], len(fitting)
+
+
+def ranked(docs, query, k):
+    """The (doc_id, score) of the best of all rows (doc_id, text), each scored in full."""
+
+    def terms_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text or ""))
+
+    counted = [(doc_id, Counter(terms_of(text))) for doc_id, text in docs if terms_of(text)]
+    n_docs, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    scores = []
+    for doc_id, counts in counted:
+        m = 10 + 90 * counts.total() * n_docs // n_terms
+        score = sum(
+            floor(1000 * log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + 8 * m))
+            for term in set(terms_of(query))
+        )
+        scores += [(doc_id, score)] * (score > 0)
+    return sorted(scores, key=lambda hit: (-hit[1], hit[0] is None, hit[0]))[:k]
+
+
+def faults_of(messages):
+    """The first fault of each (turn, role, text) in a row."""
+    seen = set()
+    for _, role, text in messages:
+        if not WORD.search(text or ""):
+            yield "blank"
+        elif (role, text) in seen:
+            yield "duplicate"
+        else:
+            yield None if WORD.findall(text)[-1][-1] in ".!?" else "truncated"
+        seen.add((role, text))
+
+
+def cheapest_repair(messages, costs):
+    """The (cost, audit, lines) of the best edits, from whole scripts for all legal beginnings."""
+    speakers = ("user", "assistant")
+
+    def best_of(scripts):
+        best = {}
+        for script in sorted(scripts):
+            initials = "".join(line[0] for line in script[2])
+            if re.fullmatch("s?(ua)*u?", initials):
+                best.setdefault(initials, script)
+        return list(best.values())
+
+    def with_insertions(scripts):
+        for _ in range(3):
+            scripts = best_of(
+                [
+                    (cost + costs.insert, audit + "I", [*lines, f"{role}:"])
+                    for cost, audit, lines in scripts
+                    for role in speakers
+                ]
+                + scripts
+            )
+        return scripts
+
+    scripts = with_insertions([(0, "", [])])
+    for (_, role, text), fault in zip(messages, faults_of(messages)):
+        edits, extra = [(costs.delete, "D", [])], costs.truncated * (fault == "truncated")
+        if fault not in ("blank", "duplicate"):
+            edits += [(extra, "K", [f"{role}:{text}"])]
+            edits += [(extra + costs.rerole, "R", [f"{new}:{text}"]) for new in speakers]
+        scripts = with_insertions(
+            [tuple(a + b for a, b in zip(script, edit)) for script in scripts for edit in edits]
+        )
+    return min(s for s in scripts if re.fullmatch("(s?(ua)+)?", "".join(line[0] for line in s[2])))
+
+
+def repair_report(messages, costs):
+    """Gaps, the three faults, illegal neighbours, cost, audit and digest of one conversation."""
+    messages = sorted(messages, key=lambda row: [(value is not None, value) for value in row])
+    turns, faults = {row[0] for row in messages} - {None}, Counter(faults_of(messages))
+    initials = [(role or " ")[0] for _, role, _ in messages]
+    cost, audit, lines = cheapest_repair(messages, costs)
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(first + second not in ("su", "ua", "au") for first, second in pairwise(initials)),
+        cost,
+        audit,
+        sha256("\n".join(lines).encode()).hexdigest(),
+    )
