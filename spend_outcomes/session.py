@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # These cannot change once the session has started.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,9 +23,7 @@ SQL_DEFAULTS = {
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams never forget a key, so their state is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

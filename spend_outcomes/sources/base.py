@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,44 +10,18 @@ from spend_outcomes import settings
 from spend_outcomes.concurrency import map_concurrently
 from spend_outcomes.errors import SourceError
 from spend_outcomes.operators.filters import filter_cohort
+from spend_outcomes.sources.ranges import EVERYTHING, Extent
 from spend_outcomes.sources.schemas import CANDIDATES, SCHEMAS, conform
 
 DEFAULT_FETCH_SIZE = 50_000
 
 
-@dataclass(frozen=True)
-class Extent:
-    """How many rows a table has, and its lowest and highest key."""
-
-    rows: int
-    low: int | None
-    high: int | None
-
-    def cut_points(self, parts: int) -> list[int]:
-        """Return the keys that cut the table into at most ``parts`` ranges of equal width."""
-        if self.low is None:
-            return []
-        span = self.high - self.low + 1
-        return sorted({self.low + span * part // parts for part in range(1, parts)} - {self.low})
-
-
 @dataclass(frozen=True)
 class Portion:
-    """A part of a table that one Spark job can fetch: some files, or a range of keys."""
+    """A part of a table that one Spark job can fetch: some files, a range of keys, or both."""
 
     files: list[str] | None = None
-    predicate: str = "1 = 1"
-
-
-def range_predicates(column: str, cut_points: list) -> list[str]:
-    """Return SQL predicates of which every row meets exactly one, null keys included."""
-    if not cut_points:
-        return ["1 = 1"]
-    return [
-        f"({column} < {cut_points[0]} OR {column} IS NULL)",
-        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cut_points)),
-        f"{column} >= {cut_points[-1]}",
-    ]
+    predicate: str = EVERYTHING
 
 
 class Sources(ABC):
@@ -80,8 +53,8 @@ class Sources(ABC):
         """Return the declared columns of a table as a stream of arriving rows."""
         raise SourceError(f"{table} can be streamed only from a folder of files")
 
-    def check_arrivals(self, table: str) -> None:
-        """Check what has been added to a streamed table since the last check."""
+    def check_files(self, table: str, urls: Sequence[str]) -> None:
+        """Raise a ``SourceError`` unless these files of a table have the required columns."""
         self.check(table)
 
     @abstractmethod
@@ -102,7 +75,7 @@ class Sources(ABC):
 
     @abstractmethod
     def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
-        """Divide a table into at most ``count`` portions that hold every row once."""
+        """Divide a table into at most ``count`` portions of about equally many rows."""
 
     @abstractmethod
     def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:

@@ -1,20 +1,18 @@
 """Source tables kept in a relational database."""
 
 import os
+from collections.abc import Sequence
+from functools import partial
+from math import floor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, StructField
 
 from spend_outcomes import settings
 from spend_outcomes.concurrency import map_concurrently
-from spend_outcomes.sources.base import (
-    DEFAULT_FETCH_SIZE,
-    Extent,
-    Portion,
-    Sources,
-    range_predicates,
-)
-from spend_outcomes.sources.schemas import key_column
+from spend_outcomes.sources.base import DEFAULT_FETCH_SIZE, Portion, Sources
+from spend_outcomes.sources.ranges import EVERYTHING, Cut, Extent, even_ranges, integer_cuts
+from spend_outcomes.sources.schemas import SCHEMAS
 from spend_outcomes.storage.scratch import materialize
 
 DEFAULT_CONNECTIONS = 8
@@ -44,67 +42,95 @@ class DatabaseSources(Sources):
         return self.scan_portion(table, Portion(), DEFAULT_FETCH_SIZE)
 
     def check(self, table: str) -> None:
-        self._key(table)
+        self._keys(table)
 
     def count(self, table: str) -> int:
         return int(self._value(f"SELECT COUNT(*) AS row_count FROM {self._stored_table(table)}"))
 
     def extent(self, table: str) -> Extent:
-        return self._measure(table, self._key(table), Portion())
+        return self._measure(table, _identifier(self._keys(table)[0]), EVERYTHING)
 
     def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
-        predicates = range_predicates(_identifier(self._key(table)), extent.cut_points(count))
-        return [Portion(predicate=predicate) for predicate in predicates]
+        parts = self._parts(table, EVERYTHING, self._keys(table), count)
+        return [Portion(predicate=predicate) for predicate in parts]
 
     def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:
-        key = self._key(table)
-        if isinstance(key.dataType, NumericType):
-            cut_points = self._measure(table, key, portion).cut_points(self._connections)
-        else:
-            cut_points = self._text_cut_points(table, _identifier(key))
         raw = self.spark.read.jdbc(
             self._url,
             self._stored_table(table),
-            predicates=[
-                f"{portion.predicate} AND {part}"
-                for part in range_predicates(_identifier(key), cut_points)
-            ],
+            predicates=self._parts(table, portion.predicate, self._keys(table), self._connections),
             properties={"fetchsize": str(fetch_size)} | self._properties,
         )
         return self._conform(raw, table)
 
-    def _text_cut_points(self, table: str, column: str) -> list[str]:
-        """Return literals that divide the distinct codes evenly, in the database's own order."""
-        codes = f"SELECT DISTINCT {column} FROM {self._stored_table(table)} WHERE {column} > ''"
-        count = int(self._value(f"SELECT COUNT(*) AS code_count FROM ({codes}) codes"))
+    def _parts(self, table: str, where: str, keys: Sequence[StructField], count: int) -> list[str]:
+        """Divide the rows that meet ``where`` evenly by a key, and a hot value by the next keys."""
+        if count == 1 or not keys:
+            return [where]
+        column = _identifier(keys[0])
+        if isinstance(keys[0].dataType, NumericType):
+            extent = self._measure(table, column, where)
+            count_bins = partial(self._count_bins, table, column, where)
+            rows, cuts = extent.rows, integer_cuts(column, extent, count, count_bins)
+        else:
+            rows, cuts = self._text_cuts(table, column, where, count)
+        return [
+            part
+            for predicate, shares in even_ranges(column, cuts, rows, count)
+            for part in self._parts(table, f"{where} AND {predicate}", keys[1:], shares)
+        ]
+
+    def _count_bins(
+        self, table: str, column: str, where: str, bin_sql: str, inside: str
+    ) -> list[Extent]:
+        binned = f"SELECT {bin_sql} AS key_bin, {column} {self._from(table, where)} AND {inside}"
+        bins = f"(SELECT {_extent_sql(column)} FROM ({binned}) binned GROUP BY key_bin) bins"
+        return list(map(_extent, self._query(bins).collect()))
+
+    def _text_cuts(self, table: str, column: str, where: str, count: int) -> tuple[int, list[Cut]]:
+        """Count the rows, and cut around the codes at even places in the database's own order."""
+        chosen = self._from(table, where)
+
+        def rows_meeting(conditions: list[str]) -> list[int]:
+            counts = ", ".join(
+                f"COUNT(CASE WHEN {condition} THEN 1 END) AS count_{number}"
+                for number, condition in enumerate(conditions)
+            )
+            return list(map(int, self._query(f"(SELECT {counts} {chosen}) counts").first()))
 
         def code_at(place: int) -> str | None:
-            return self._value(f"{codes} ORDER BY 1 OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY")
+            codes = f"SELECT {column} {chosen} AND {column} IS NOT NULL ORDER BY 1"
+            return self._value(f"{codes} OFFSET {place - nulls} ROWS FETCH FIRST 1 ROW ONLY")
 
-        places = Extent(count, 0, count - 1).cut_points(self._connections)
-        found = map_concurrently(self.spark, code_at, places, self._connections)
+        rows, nulls = rows_meeting([EVERYTHING, f"{column} IS NULL"])
+        places = sorted({max(rows * part // count, nulls) for part in range(1, count)})
+        found = dict.fromkeys(map_concurrently(self.spark, code_at, places, self._connections))
         # Databases disagree on what a backslash in a literal means.
         usable = (code.replace("'", "''") for code in found if code and "\\" not in code)
-        return [f"'{code}'" for code in usable]
+        conditions = [f"{column} {sign} '{code}'" for code in usable for sign in ("<", "<=")]
+        below = zip(conditions, conditions and rows_meeting(conditions))
+        cuts = [Cut(condition, nulls + before) for condition, before in below]
+        return rows, [Cut(f"{column} IS NULL", nulls), *cuts]
 
     def _pin(self, rows: DataFrame) -> DataFrame:
         """Fetch a table once: a live database is slow to scan again, and may have changed."""
         return materialize(rows)
 
-    def _key(self, table: str) -> StructField:
-        """Check a table's columns and return its key as the database declares it."""
+    def _keys(self, table: str) -> list[StructField]:
+        """Check a table's columns; return its key and the exact ones after it, as declared."""
         raw = self._query(self._stored_table(table))
         self._conform(raw, table)
-        name = self._stored_column(table, key_column(table)).lower()
-        return next(field for field in raw.schema if field.name.lower() == name)
+        fields = {field.name.lower(): field for field in raw.schema}
+        key, *others = (fields[self._stored_column(table, name).lower()] for name in SCHEMAS[table])
+        exact = (IntegralType, DecimalType, StringType)
+        return [key, *(field for field in others if isinstance(field.dataType, exact))]
 
-    def _measure(self, table: str, key: StructField, portion: Portion) -> Extent:
-        column = _identifier(key)
-        figures = self._query(
-            f"(SELECT COUNT(*) AS row_count, MIN({column}) AS low_key, MAX({column}) AS high_key"
-            f" FROM {self._stored_table(table)} WHERE {portion.predicate}) extent"
-        ).first()
-        return Extent(*(None if figure is None else int(figure) for figure in figures))
+    def _measure(self, table: str, column: str, where: str) -> Extent:
+        figures = f"(SELECT {_extent_sql(column)} {self._from(table, where)}) extent"
+        return _extent(self._query(figures).first())
+
+    def _from(self, table: str, where: str) -> str:
+        return f"FROM {self._stored_table(table)} WHERE {where}"
 
     def _value(self, statement: str):
         rows = self._query(f"({statement}) answer").collect()
@@ -114,5 +140,13 @@ class DatabaseSources(Sources):
         return self.spark.read.jdbc(self._url, relation, properties=self._properties)
 
 
+def _extent_sql(column: str) -> str:
+    return f"COUNT(*) AS row_count, MIN({column}) AS low_key, MAX({column}) AS high_key"
+
+
+def _extent(figures: Row) -> Extent:
+    return Extent(*(None if figure is None else floor(figure) for figure in figures))
+
+
 def _identifier(field: StructField) -> str:
     return '"' + field.name.replace('"', '""') + '"'

@@ -1,15 +1,19 @@
 """Source tables kept as Parquet."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_outcomes import settings
 from spend_outcomes.errors import MissingOutputError, SourceError
 from spend_outcomes.functions.text import quoted
-from spend_outcomes.sources.base import Extent, Portion, Sources, range_predicates
+from spend_outcomes.sources.base import Portion, Sources
 from spend_outcomes.sources.footers import require_columns
+from spend_outcomes.sources.ranges import Extent, even_ranges, even_runs, integer_cuts
 from spend_outcomes.sources.schemas import SCHEMAS, key_column
 from spend_outcomes.storage import folders
 from spend_outcomes.storage.batches import BATCH
@@ -28,7 +32,6 @@ class FileSources(Sources):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
         self._opened: dict[str, DataFrame] = {}
-        self._checked_files: set[str] = set()
 
     def scan(self, table: str) -> DataFrame:
         return self._conform(self._raw(table), table)
@@ -46,30 +49,52 @@ class FileSources(Sources):
     def check(self, table: str) -> None:
         self.read(table)
 
-    def check_arrivals(self, table: str) -> None:
-        self._conform(self._open(table), table)
+    def check_files(self, table: str, urls: Sequence[str]) -> None:
+        """Spark takes the schema from one file, and would read what another lacks as null."""
+        if folders.is_folder(self.spark, self._path(table)):
+            required = [self._stored_column(table, column) for column in SCHEMAS[table]]
+            require_columns(self.spark, table, sorted(urls), required)
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
     def extent(self, table: str) -> Extent:
-        key = key_column(table)
-        return Extent(*self.read(table).agg(F.count("*"), F.min(key), F.max(key)).first())
+        return Extent(*self.read(table).agg(*_extent_of(key_column(table))).first())
 
     def divide(self, table: str, extent: Extent, count: int) -> list[Portion]:
-        """Deal out whole files, so that each is read once; only a lone file is cut by key."""
-        files = sorted(folders.files_of(self.read(table)))
-        if len(files) > 1:
-            return [Portion(files=files[start::count]) for start in range(min(count, len(files)))]
-        predicates = range_predicates(key_column(table), extent.cut_points(count))
-        return [Portion(predicate=predicate) for predicate in predicates]
+        """Deal out whole files by their rows, so that each is read once; large ones are cut."""
+        if count == 1:
+            return [Portion()]
+        sizes = sorted(self._raw(table).groupBy("_metadata.file_path").count().collect())
+        portions = []
+        for run, shares in even_runs([rows for _, rows in sizes], count):
+            files = [unquote(url) for url, _ in sizes[run]]
+            portions += self._cut(table, files, shares) if shares > 1 else [Portion(files)]
+        return portions
 
     def scan_portion(self, table: str, portion: Portion, fetch_size: int) -> DataFrame:
-        raw = self._raw(table)
-        if portion.files:
-            reader = self.spark.read.schema(raw.schema).option("basePath", self._path(table))
-            raw = reader.parquet(*portion.files)
-        return self._conform(raw, table).where(portion.predicate)
+        rows = self._scan_files(table, portion.files) if portion.files else self.scan(table)
+        return rows.where(portion.predicate)
+
+    def _scan_files(self, table: str, files: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._raw(table).schema)
+        return self._conform(reader.option("basePath", self._path(table)).parquet(*files), table)
+
+    def _cut(self, table: str, files: list[str], count: int) -> list[Portion]:
+        """Cut some files into ranges of keys, and deal out the rows of a hot key by position."""
+        key, rows = key_column(table), self._scan_files(table, files)
+
+        def count_bins(bin_sql: str, predicate: str) -> list[Extent]:
+            bins = rows.where(predicate).groupBy(F.expr(bin_sql)).agg(*_extent_of(key))
+            return [Extent(*row[1:]) for row in bins.collect()]
+
+        extent = Extent(*rows.agg(*_extent_of(key)).first())
+        ranges = even_ranges(key, integer_cuts(key, extent, count, count_bins), extent.rows, count)
+        return [
+            Portion(files, f"{predicate} AND _metadata.row_index % {shares} = {number}")
+            for predicate, shares in ranges
+            for number in range(shares)
+        ]
 
     def _conform(self, raw: DataFrame, table: str) -> DataFrame:
         return super()._conform(raw.drop(BATCH), table)
@@ -81,7 +106,7 @@ class FileSources(Sources):
             for column, kind in SCHEMAS[table].items()
         )
         try:
-            return self._raw(table).schema
+            return self._open(table).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return declared
@@ -93,7 +118,10 @@ class FileSources(Sources):
     def _raw(self, table: str) -> DataFrame:
         """Return a table's files as they were when it was first opened."""
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            raw = self._open(table)
+            if len(files := raw.inputFiles()) > 1:
+                self.check_files(table, files)
+            self._opened[table] = raw
         return self._opened[table]
 
     def _open(self, table: str) -> DataFrame:
@@ -102,13 +130,11 @@ class FileSources(Sources):
             raise SourceError(f"{table} was not found at {path}")
         if is_partial_copy(self.spark, path):
             raise MissingOutputError(path, "extract-candidates")
-        raw = self.spark.read.parquet(path)
-        # Spark takes the schema from one file, and would read a column that another lacks as null.
-        if len(files := raw.inputFiles()) > 1:
-            required = [self._stored_column(table, column) for column in SCHEMAS[table]]
-            require_columns(self.spark, table, sorted(set(files) - self._checked_files), required)
-            self._checked_files.update(files)
-        return raw
+        return self.spark.read.parquet(path)
+
+
+def _extent_of(key: str) -> list[Column]:
+    return [F.count("*"), F.min(key), F.max(key)]
 
 
 def is_partial_copy(spark: SparkSession, path: str) -> bool:

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def url_of(spark: SparkSession, path: str) -> str:
+    """Return a path in full and escaped as a URL."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = hadoop_path(spark, path)
@@ -72,7 +78,13 @@ def read_only_part(spark: SparkSession, path: str) -> bytes:
     system, location = hadoop_path(spark, path)
     children = (status.getPath() for status in system.listStatus(location))
     (part,) = (child for child in children if child.getName().startswith("part-"))
-    with closing(system.open(part)) as stream:
+    return read_file(spark, part.toString())
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Return the contents of a small file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
         return stream.readAllBytes()
 
 

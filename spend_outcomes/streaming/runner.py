@@ -2,20 +2,26 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spend_outcomes import settings
 from spend_outcomes.errors import ConfigurationError, SpendOutcomesError
 from spend_outcomes.operators.counting import small_table
+from spend_outcomes.session import ROCKSDB, STATE_STORE
 from spend_outcomes.sources.base import Sources
 from spend_outcomes.storage import folders
 from spend_outcomes.storage.batches import BatchTable
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import scratch_scope
 from spend_outcomes.storage.workspace import Workspace
+from spend_outcomes.streaming.arrivals import files_of_batch
+
+_starting = Lock()
 
 
 class StreamJob:
@@ -29,7 +35,7 @@ class StreamJob:
         self.spark = workspace.spark
         self.name = name
         self.arrivals = sources.stream(table)
-        self._check_arrivals = partial(sources.check_arrivals, table)
+        self._check_files = partial(sources.check_files, table)
         self._tables: list[KeyedTable] = []
         self._folder = workspace.path("streams", name)
         checkpoint = self.path("checkpoint")
@@ -58,13 +64,13 @@ class StreamJob:
     ) -> None:
         """Pass every batch to ``handle`` with a version from 1, which a replay gets again.
 
-        The files that have arrived are checked first, so a defective one stops the stream unread.
+        The files of the batch are checked first, so a defective one stops the stream unread.
         """
         refusals = []
 
         def checked(batch: DataFrame, batch_id: int) -> None:
             try:
-                self._check_arrivals()
+                self._check_files(files_of_batch(self.spark, self.path("checkpoint"), batch_id))
                 with scratch_scope(self.spark):
                     handle(batch, batch_id + 1)
             except SpendOutcomesError as error:
@@ -76,7 +82,7 @@ class StreamJob:
         interval = settings.setting(self.spark, "triggerInterval")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(checked).trigger(**trigger)
-        query = writer.option("checkpointLocation", self.path("checkpoint")).start()
+        query = self._start(writer.option("checkpointLocation", self.path("checkpoint")))
         try:
             query.awaitTermination()
         except StreamingQueryException as failure:
@@ -100,3 +106,13 @@ class StreamJob:
         table = BatchTable(self.spark, self.path("table"), schema)
         self.for_each_batch(stream, lambda batch, version: table.write(transform(batch), version))
         return table.read()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start with the state in RocksDB, which map state needs, whatever the session prefers."""
+        with _starting:
+            preferred = self.spark.conf.get(STATE_STORE)
+            self.spark.conf.set(STATE_STORE, ROCKSDB)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(STATE_STORE, preferred)

@@ -1,12 +1,16 @@
 """Reading and landing the sources, from files and from a database."""
 
+from collections import Counter
 from decimal import Decimal
 from math import nan
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,16 +18,21 @@ from spend_outcomes.errors import ConfigurationError, MissingOutputError, Source
 from spend_outcomes.plans import extraction
 from spend_outcomes.plans.ingestion import build_spending_long
 from spend_outcomes.sources import open_sources
-from spend_outcomes.sources.base import Extent
 from spend_outcomes.sources.files import FileSources
 from spend_outcomes.sources.footers import require_columns
+from spend_outcomes.sources.ranges import Extent, even_ranges, integer_cuts
 from spend_outcomes.sources.schemas import CANDIDATES, SPENDING, STATES, STUDY_TABLES
 from tests.support.compare import assert_matches_definition, rows_of
-from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.odd_tables import odd_tables, write_file, write_tables
 from tests.support.sessions import configured
 
 BATCHED = "extract_candidates_in_batches"
 
+UNEVEN_IDS = {
+    "stray": [*range(1, 100_001), 10**15],
+    "hot": [-(2**63), *range(2000), *[700] * 1500, *[None] * 1000, 2**63 - 1],
+}
+
 
 @pytest.fixture(scope="module")
 def database(spark, odd_dir, tmp_path_factory):
@@ -129,6 +138,61 @@ def test_batches_follow_the_fetch_size_and_share_jobs(spark, request, folder, si
     assert len({Path(file).parent for file in copy.inputFiles()}) == jobs
 
 
+def write_candidates(folder, name, ids):
+    rows = [(key, str(number % 97), *[None] * 8) for number, key in enumerate(ids)]
+    write_file(folder, CANDIDATES, name, rows)
+
+
+def assert_even(sizes, total, count):
+    assert (len(sizes), sum(sizes)) == (count, total) and max(sizes) <= 1.8 * total / count
+
+
+@settings(deadline=None, max_examples=40)
+@given(
+    st.lists(st.integers(0, 300) | st.integers(-(2**63), 2**63 - 1), min_size=40, unique=True),
+    st.integers(1, 8),
+)
+def test_ranges_hold_equal_shares_however_the_keys_are_spread(keys, count):
+    table = duckdb.from_arrow(pa.table({"k": keys}))
+
+    def count_bins(bin_sql, predicate):
+        bins = table.filter(predicate).aggregate("count(*), min(k), max(k)", bin_sql)
+        return [Extent(*row) for row in bins.fetchall()]
+
+    cuts = integer_cuts("k", Extent(len(keys), min(keys), max(keys)), count, count_bins)
+    ranges = even_ranges("k", cuts, len(keys), count)
+    assert_even([len(table.filter(predicate)) for predicate, _ in ranges], len(keys), count)
+
+
+@pytest.mark.parametrize("case", UNEVEN_IDS)
+def test_stray_hot_and_null_ids_leave_no_portion_or_connection_oversized(
+    spark, database, tmp_path, case
+):
+    ids = UNEVEN_IDS[case]
+    write_candidates(tmp_path, "lone", ids)
+    _load(spark, database, case, open_sources(spark, str(tmp_path)).read(CANDIDATES))
+    chosen = {"spark.spendOutcomes.table.exam_candidates": case}
+    for source, settings_of_source in ((str(tmp_path), {}), (database, chosen)):
+        with configured(spark, settings_of_source | {"spark.spendOutcomes.connections": "2"}):
+            copy = extraction.extract_candidates_in_batches(spark, source, None, len(ids) // 8 + 1)
+        portion = F.regexp_extract(F.input_file_name(), "batch_number=[0-9]+", 0)
+        assert_even(copy.groupBy(portion).count().toPandas()["count"], len(ids), 8)
+        assert Counter(copy.toArrow()["candidate_id"].to_pylist()) == Counter(ids)
+    with configured(spark, chosen):
+        connections = open_sources(spark, database).scan(CANDIDATES).groupBy(F.spark_partition_id())
+    assert_even(connections.count().toPandas()["count"], len(ids), 8)
+
+
+def test_one_large_file_among_small_ones_is_cut_and_the_others_are_read_once(spark, tmp_path):
+    for name, ids in {"a": range(50), "b": range(50), "c": range(300), "d": range(100)}.items():
+        write_candidates(tmp_path, name, ids)
+    sources = open_sources(spark, str(tmp_path))
+    portions = sources.divide(CANDIDATES, sources.extent(CANDIDATES), 5)
+    names = ["".join(Path(file).stem for file in portion.files) for portion in portions]
+    assert names == ["ab", "c", "c", "c", "d"]
+    assert_even([sources.scan_portion(CANDIDATES, one, 1).count() for one in portions], 500, 5)
+
+
 def test_every_file_has_to_hold_the_required_columns(spark, tmp_path):
     folder = write_tables(tmp_path / "a folder é", odd_tables())
     lacking = pa.table({"category": ["Saúde"], "amount": [1.0]})
@@ -223,6 +287,6 @@ def test_credentials_come_from_the_settings_or_else_the_environment(spark, datab
     whoami = "(SELECT 1 AS state_id, CURRENT_USER AS state FROM sysibm.sysdummy1) me"
     monkeypatch.setenv("SPEND_OUTCOMES_DB_USER", "ANALYST")
     users = {"ANALYST": {}, "LOADER": {"spark.spendOutcomes.jdbc.user": "LOADER"}}
-    for user, settings in users.items():
-        with configured(spark, {"spark.spendOutcomes.table.federal_states": whoami} | settings):
+    for user, chosen in users.items():
+        with configured(spark, {"spark.spendOutcomes.table.federal_states": whoami} | chosen):
             assert rows_of(open_sources(spark, database).read("federal_states")) == [(1, user)]
