@@ -55,35 +55,22 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
     """Return the later copies of line runs as (doc, start, length, source_doc_id, source_start).
 
     Lines end at ``\\n`` and compare exactly, by a 128-bit digest. A run is long enough with
-    ``min_lines`` lines and ``min_chars`` characters, not counting spaces around lines. Wherever a
-    run that is just long enough occurs again, in the same document or a later one, it is extended
-    for as long as it agrees with its first occurrence. Runs within other runs are left out.
+    ``min_lines`` lines and ``min_chars`` characters, not counting spaces around lines. The result
+    covers every maximal run that is long enough and also starts at any earlier place, in the same
+    document or another. A run whose parts first stood in different places is listed as those parts,
+    which may overlap.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-
-    def long_enough(length: str, weight: str) -> Column:
-        return (F.col(length) >= min_lines) & (F.col(weight) >= min_chars)
-
+    is_long_enough = (F.col("length") >= min_lines) & (F.col("weight") >= min_chars)
     suffixes = materialize(ranked_suffixes(_line_ids(docs)))
-    is_linked = long_enough("common_length", "common_weight")
-    ordered = suffix_array(suffixes).withColumn("is_linked", is_linked)
-    matches = _matches_with_origin(ordered.where(long_enough("length", "weight")))
-    copies = join_groups(suffixes.select("doc", "at", suffix_name()), matches, ["name"], "copies")
-    end = F.col("at") + F.col("length")
-    earlier = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        copies.where(F.struct("doc", "at") != F.col("source"))
-        .withColumn("covered", F.max(end).over(earlier))
-        .where(end > F.zeroifnull("covered"))
-        .select(
-            "doc",
-            F.col("at").alias("start"),
-            "length",
-            id_of(F.col("source.doc")).alias("source_doc_id"),
-            F.col("source.at").alias("source_start"),
-        )
-    )
+    ordered = suffix_array(suffixes).where(is_long_enough)
+    repeated = ordered.where("copies > 1").selectExpr("name", "copies", "length", "first AS source")
+    copies = join_groups(suffixes.select("doc", "at", suffix_name()), repeated, ["name"], "copies")
+    depths = _depths(suffixes, is_long_enough, min_chars, min_lines)
+    members = ordered.select("first", "place", "common_length").join(depths, "first")
+    matches = copies.select("doc", "at", "length", "source").union(_interval_matches(members))
+    return _maximal(matches.where(F.struct("doc", "at") != F.col("source")))
 
 
 def _line_ids(docs: DataFrame) -> DataFrame:
@@ -98,40 +85,65 @@ def _line_ids(docs: DataFrame) -> DataFrame:
     return repeated.repartition("doc").distinct()
 
 
-def _matches_with_origin(ordered: DataFrame) -> DataFrame:
-    """Return how far each suffix agrees with the earliest one of its common-prefix interval.
+def _depths(
+    suffixes: DataFrame, is_long_enough: Column, min_chars: int, min_lines: int
+) -> DataFrame:
+    """Return the lengths of each suffix's prefixes that are only just long enough.
 
-    An interval is a stretch of the suffix array whose neighbours are all linked. Two suffixes share
-    the shortest prefix that any neighbours between them share, which makes the agreement a running
-    minimum in both directions from the earliest suffix, the origin.
+    Such a prefix is too short without its last line, or without its first. Every longer run is
+    covered by those inside it, and a sequence has at most two of them per line.
     """
-    opening = F.when(~F.col("is_linked"), F.col("place"))
-    folds = {"opened": (F.max, opening), "previous": (F.max, F.struct("place", "name", "copies"))}
-    members = materialize(
-        running(ordered, folds, inclusive=False)
-        .withColumn("interval", F.coalesce(opening, "opened"))
-        .drop("opened", "weight", "common_weight")
+    in_order = Window.partitionBy("doc").orderBy("at")
+    in_reach = Window.partitionBy("doc").orderBy("before")
+    last_needed = F.max("at").over(in_reach.rangeBetween(Window.unboundedPreceding, min_chars - 1))
+    needed = F.greatest(last_needed - F.col("at") + 1, F.lit(min_lines))
+    after_first = F.when(F.col("length") > 1, F.lead("needed").over(in_order))
+    return (
+        suffixes.selectExpr("doc", "at", "levels[0].weight AS own", "element_at(levels, -1) AS top")
+        .select("doc", "at", "top.*", (F.sum("own").over(in_order) - F.col("own")).alias("before"))
+        .withColumn("needed", F.when(is_long_enough, needed).otherwise(F.col("length") + 1))
+        .withColumn("deepest", F.greatest("needed", after_first))
+        .where(is_long_enough)
+        .selectExpr("struct(doc, at) AS first", "needed", "deepest")
     )
-    origins = materialize(
-        members.groupBy("interval").agg(
-            F.min(F.struct("first", "place", "name", "copies", "length")).alias("origin"),
-            F.count("*").alias("size"),
+
+
+def _interval_matches(members: DataFrame) -> DataFrame:
+    """Match each suffix with the earliest one of each of its nested common-prefix intervals.
+
+    An interval of some depth is a stretch of the suffix array in which neighbours share at least so
+    many lines. It holds all places at which those lines start.
+    """
+    nested = materialize(
+        members.selectExpr("*", "explode(sequence(needed, deepest)) AS depth").selectExpr(
+            "first", "place", "depth", "IF(common_length < depth, place, NULL) AS opening"
         )
     )
-    is_after = F.col("place") > F.col("origin.place")
-    outer = F.when(is_after, F.struct("place", "name", "copies")).otherwise(F.col("previous"))
-    links = join_groups(members.where("is_linked"), origins.where("size > 1"), ["interval"], "size")
-    outwards = links.select(
-        "interval",
-        "common_length",
-        is_after.alias("is_after"),
-        F.abs(outer["place"] - F.col("origin.place")).alias("distance"),
-        outer["name"].alias("name"),
-        outer["copies"].alias("copies"),
-        F.col("origin.first").alias("source"),
+    placed = materialize(running(nested, {"interval": (F.max, F.col("opening"))}, within=["depth"]))
+    interval = ["depth", "interval"]
+    origins = placed.groupBy(interval).agg(F.min("first").alias("source"), F.count("*").alias("n"))
+    shared = join_groups(placed, materialize(origins.where("n > 1")), interval, "n")
+    return shared.selectExpr("first.*", "depth AS length", "source")
+
+
+def _maximal(matches: DataFrame) -> DataFrame:
+    """Leave out the matches within others, and join those that continue in the same source."""
+    in_order = Window.partitionBy("doc").orderBy("at", F.desc("length"))
+    end, shift = F.col("at") + F.col("length"), F.expr("struct(source.doc, source.at - at)")
+    covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col("at") <= F.col("covered")) & (F.lag(shift).over(in_order) == shift)
+    return (
+        matches.withColumn("covered", covered)
+        .where(end > F.zeroifnull("covered"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.struct("at", "source")))
+        .withColumn("run", F.max("opening").over(in_order))
+        .groupBy("doc", "run")
+        .agg(F.max(end).alias("end"))
+        .select(
+            "doc",
+            F.col("run.at").alias("start"),
+            (F.col("end") - F.col("run.at")).alias("length"),
+            id_of(F.col("run.source.doc")).alias("source_doc_id"),
+            F.col("run.source.at").alias("source_start"),
+        )
     )
-    agreement = {"length": (F.min, F.col("common_length"))}
-    others = running(materialize(outwards), agreement, "distance", ["interval", "is_after"])
-    own = origins.select("origin.*").withColumnRenamed("first", "source")
-    columns = ["name", "copies", "length", "source"]
-    return materialize(own.select(columns).union(others.select(columns)))

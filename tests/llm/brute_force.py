@@ -1,7 +1,7 @@
 """The operators' definitions, written out as plainly and slowly as possible."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import groupby, pairwise
 from math import floor, hypot, log, log1p, log2, sqrt
@@ -17,18 +17,16 @@ def ascii_lower(text):
 
 
 def without_repeated_lines(texts, min_chars, min_lines):
-    """Texts in document order, each without the later copies of long enough runs."""
-    first_seen, result = {}, []
+    """Texts in order, each without its long enough longest matches with any earlier position."""
+    earlier, result = defaultdict(list), []
     for text in texts:
         lines, removed = [] if text is None else text.split("\n"), set()
-        for start in range(len(lines)):
-            rest = lines[start:]
-            runs = (tuple(rest[:length]) for length in range(min_lines, len(rest) + 1))
-            run = next((r for r in runs if sum(len(x.strip(" ")) for x in r) >= min_chars), None)
-            if run in first_seen:
-                removed.update(range(start, start + len(commonprefix([rest, first_seen[run]]))))
-            elif run:
-                first_seen[run] = rest
+        for start, line in enumerate(lines):
+            matches = (commonprefix([lines[start:], other]) for other in earlier[line])
+            run = max(matches, key=len, default=[])
+            if len(run) >= min_lines and sum(len(each.strip(" ")) for each in run) >= min_chars:
+                removed.update(range(start, start + len(run)))
+            earlier[line].append(lines[start:])
         kept = (line for at, line in enumerate(lines) if at not in removed)
         result.append(None if text is None else "\n".join(kept))
     return result

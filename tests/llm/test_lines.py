@@ -48,6 +48,21 @@ def test_tangled_runs_with_every_group_cut_and_every_join_salted(spark):
     with configured(spark, SMALL_GROUPS | NO_BROADCAST):
         rows = in_order(delete_repeated_lines(corpus(spark, texts), min_chars=5, min_lines=2))
     assert [row.text for row in rows] == brute_force.without_repeated_lines(texts, 5, 2)
+    for row in rows:
+        for start, length, source, source_start in row.removed_runs:
+            original = texts[source].split("\n")[source_start:][:length]
+            assert texts[row.doc_id].split("\n")[start:][:length] == original
+            assert (source, source_start) < (row.doc_id, start)
+
+
+def test_a_run_extends_as_far_as_any_earlier_copy_agrees(spark):
+    long, other = "A line that is long enough by itself.", "Another line that is long enough."
+    tails = ["x", "Home\nAbout us", "Home\nAbout us", "Home\nAbout us\nx", "Home\nx"]
+    texts = [f"{long}\n{tail}" for tail in tails]
+    texts += [f"x\n{other}\n{other}!\n{end}" for end in ("Home", "x")]
+    rows = in_order(delete_repeated_lines(corpus(spark, texts)))
+    assert [row.text for row in rows] == [texts[0], "Home\nAbout us", "", "x", "x", texts[5], "x"]
+    assert (rows[3].removed_runs, rows[6].removed_runs) == ([(0, 3, 1, 0)], [(0, 3, 5, 0)])
 
 
 def test_the_sample_corpus(spark, sample_dir):
