@@ -5,6 +5,7 @@ bytes of pieces that could match a different piece are sent there. Each shard is
 suffix array, whose common prefixes show exactly which strings repeat.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -28,6 +29,9 @@ _SHARDS_PER_TASK = 2
 
 _WINDOWS_PER_STRETCH = 1 << 17
 
+# The lowest and the highest byte that continues a character in UTF-8.
+_CONTINUATION = b"\x80", b"\xbf"
+
 
 def remove_repeated_strings(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
@@ -35,9 +39,10 @@ def remove_repeated_strings(
     """Add what is left of each text without its ``repeated_spans``, as ``kept_bytes``.
 
     Also adds ``n_bytes``, ``n_removed`` and ``removed_spans``, a list of (start, length) in bytes.
-    A span may end within a character, so the kept bytes need not be valid UTF-8. Null and empty
-    texts have no bytes. Rows equal in ``doc_id`` and ``text`` are one document, not copies of each
-    other, also where the id is null. Other columns pass through, and no rows give no rows.
+    A span may end within a character, so the kept bytes need not be valid UTF-8; ``kept_text``
+    leaves such characters out. Null and empty texts have no bytes, and a null text stays null. Rows
+    equal in ``doc_id`` and ``text`` are one document, not copies of each other, also where the id
+    is null. Other columns pass through, and no rows give no rows.
     """
     findings = (
         repeated_spans(docs, min_bytes, shard_bytes)
@@ -50,18 +55,14 @@ def remove_repeated_strings(
 
     def remainder(found: Column) -> dict[str, Column]:
         spans, n_bytes = F.coalesce(found["spans"], F.array()), F.zeroifnull(F.octet_length("text"))
-        parts = let(
-            _bytes(),
-            lambda whole: F.transform(
-                gaps(spans, n_bytes),
-                lambda gap: whole.substr(gap["start"] + 1, gap["length"]).cast("string"),
-            ),
-        )
+        kept = gaps(spans, n_bytes)
+        rewritten = F.when(F.size(spans) > 0, _joined(kept, _whole_characters))
         return {
             "n_bytes": n_bytes.cast("long"),
             "n_removed": F.zeroifnull(found["n_removed"]),
             "removed_spans": spans,
-            "kept_bytes": F.array_join(parts, "").cast("binary"),
+            "kept_bytes": _joined(kept, _between).cast("binary"),
+            "kept_text": rewritten.otherwise(F.col("text")),
         }
 
     return with_findings(docs, materialize(findings), remainder)
@@ -103,6 +104,29 @@ def _bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _joined(stretches: Column, cut_out: Callable[[Column, Column, Column], Column]) -> Column:
+    """Put together what ``cut_out`` takes from a text's bytes for each (start, length)."""
+
+    def parts(whole: Column) -> Column:
+        return F.transform(stretches, lambda at: cut_out(whole, at.start, at.start + at["length"]))
+
+    return F.array_join(let(_bytes(), parts), "")
+
+
+def _between(whole: Column, start: Column, stop: Column) -> Column:
+    return whole.substr(start + 1, stop - start).cast("string")
+
+
+def _whole_characters(whole: Column, start: Column, stop: Column) -> Column:
+    def boundary(at: Column, step: int) -> Column:
+        """Move from a byte to the nearest one that does not continue a character."""
+        near = F.sequence(at, at + 3 * step)
+        begins = F.filter(near, lambda to: ~whole.substr(to + 1, F.lit(1)).between(*_CONTINUATION))
+        return F.coalesce(F.get(begins, 0), at)
+
+    return _between(whole, boundary(start, 1), boundary(stop, -1))
+
+
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
     """Divide each text's windows into stretches, so that Python never holds a huge text."""
     whole = F.col("bytes")

@@ -110,13 +110,16 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeated 400-byte strings cover, and a digest of the rest."""
+    """How much of each document repeated 400-byte strings cover, and the text that is left."""
     return remove_repeated_strings(_texts(spark, folder)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_duplicates"),
+        F.zeroifnull(F.try_divide("n_removed", "n_bytes")).alias("removed_share"),
+        F.col("kept_text").alias("text"),
     )
 
 
