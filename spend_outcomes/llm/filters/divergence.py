@@ -1,11 +1,13 @@
 """Reject documents whose characters or common words are not distributed like their language's.
 
-The references are learned from the corpus itself. One scan finds each language's common words, and
-a second one stores every document's histograms, which are then averaged per language.
+The references are learned from trusted texts, or else from those of the corpus that are plainly
+prose. One scan finds each language's common words, and a second one stores every document's
+histograms, which are then averaged per language and drawn towards those of prose in general.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.llm.common.arrays import readable_text, slices
 from spend_outcomes.llm.common.documents import document_key, id_of, let, unused_name
 from spend_outcomes.llm.common.words import split_words
+from spend_outcomes.llm.filters import prose
 from spend_outcomes.llm.filters.text_profile import PROFILE, WordLists, profile_texts
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_lookup
@@ -34,7 +37,11 @@ _UNIT = 1 << 20
 # common words. Otherwise stray words in the junk of a large language would outvote a rare one.
 _ADOPTED_PERCENT = 10
 
-Fields = Callable[[str], Column]
+# Prose in general weighs as much in a reference as this many texts.
+_PRIOR_TEXTS = 2
+
+# The common words of a real language cover between these multiples of what Zipf's law predicts.
+_COVERAGE = (1 / 6, 2.5)
 
 
 @dataclass(frozen=True)
@@ -59,9 +66,9 @@ class Guard:
 class QualityRules:
     """The limits of the rules.
 
-    Every label in ``lang`` with ``min_language_docs`` rows, null too, gets its own common words and
-    reference, whatever its share of the corpus. About ``languages_per_scan`` of them are broadcast
-    at a time; more take further scans and give the same results.
+    Every label in ``lang`` whose texts are prose, null too, gets its own common words and
+    reference, however few rows it has. About ``languages_per_scan`` of them are broadcast at a
+    time; more take further scans and give the same results.
     """
 
     min_words: int = 10
@@ -69,12 +76,13 @@ class QualityRules:
     characters: Guard = Guard(max_distance=0.15, slack=20, min_count=100)
     common_words: Guard = Guard(max_distance=0.22, slack=3, min_count=30)
     words_per_language: int = 10
-    min_language_docs: int = 5
     languages_per_scan: int = 10_000
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Return the counts, distances and verdict of every row of (doc_id, text, lang).
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
+    """Return the counts, distances and verdict of every row of (doc_id, text), with any ``lang``.
 
     Words lie between ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one) and
@@ -82,45 +90,32 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     many repeated ones make ``base_failed``. Otherwise a document is ``kept`` unless the
     Jensen-Shannon ``characters_distance`` or ``common_words_distance`` exceeds its guard.
 
-    ``lang`` groups the texts whose common words are counted, but each text is held to the
-    ``language`` that it resembles, so a wrong or null label does no harm. A label with too few rows
-    to learn its common words from spares its texts that guard. Null and empty texts have zero
-    counts and fail. A distance is null without words or a reference. Repeated rows get equal
+    ``lang`` groups the texts whose common words are counted; without it all are one group. A label
+    whose texts are not prose gets no reference, however many they are, and each text is held to the
+    ``language`` that it resembles most. With a ``trusted`` corpus, all its texts and no others make
+    the references. Null and empty texts have zero counts and fail. The distance of common words is
+    null without words or any list of them, and in scripts without spaces. Repeated rows get equal
     results, other columns are ignored, and no rows give no rows.
     """
-    return _measured(docs, _profilers(docs, rules), rules).select(
+    return _judged(docs, rules, trusted).select(
         "doc",
         id_of(F.col("doc")).alias("doc_id"),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        _fails_base(F.col, rules).alias("base_failed"),
-        _is_kept(F.col, F.col, rules).alias("kept"),
+        _fails_base(rules).alias("base_failed"),
+        "kept",
         "language",
         *(f"{name}_distance" for name in _HISTOGRAMS),
     )
 
 
-def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Keep the rows that ``judge_quality`` keeps, with all their columns.
-
-    Where one scan covers all languages, the texts are measured once more as they pass, which spares
-    shuffling them to their verdicts.
-    """
-    profilers = _profilers(docs, rules)
-    own, usual = unused_name(), unused_name()
-    if len(profilers) > 1:
-        rejected = _measured(docs, profilers, rules).where(~_is_kept(F.col, F.col, rules))
-        keys = materialize(rejected.select(F.struct("doc", "lang").alias(own)))
-        return docs.join(keys, F.struct(*_identity()) == F.col(own), "anti")
-    references = materialize(_references(_stored_profiles(docs, profilers), rules))
-    packed = F.broadcast(references.select(F.struct("*").alias(usual)))
-    distances = _distances(F.col(own).getField, F.col(usual).getField)
-    return (
-        # The generator keeps Spark from measuring a text anew for each condition.
-        docs.withColumn(own, F.explode_outer(F.array(*profilers)))
-        .join(packed, _reference_key(F.col(own).getField) == F.col(usual)["reference"], "left")
-        .where(_is_kept(F.col(own).getField, distances.get, rules))
-        .drop(own, usual)
-    )
+def keep_good_documents(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
+    """Keep the rows that ``judge_quality`` keeps, with all their columns."""
+    name = unused_name()
+    rejected = _judged(docs, rules, trusted).where("NOT kept")
+    keys = materialize(rejected.select(F.struct("doc", "lang").alias(name)))
+    return docs.join(keys, F.struct(*_identity(docs)) == F.col(name), "anti")
 
 
 def jensen_shannon(counts: Column, other_counts: Column) -> Column:
@@ -142,37 +137,46 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _label() -> Column:
-    return F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
+def _label(docs: DataFrame) -> Column:
+    given = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    return F.make_valid_utf8(given.cast("string")).alias("lang")
 
 
-def _identity() -> tuple[Column, Column]:
+def _identity(docs: DataFrame) -> tuple[Column, Column]:
     """Return all that a row's verdict depends on."""
-    return document_key().alias("doc"), _label()
+    return document_key().alias("doc"), _label(docs)
 
 
-def _reference_key(own: Fields) -> Column:
-    """Return a text's language as a join key, under which the null language matches too."""
-    return F.coalesce(F.concat(F.lit("="), own("language")), F.lit(""))
+def _reference_key() -> Column:
+    """Return a text's script and language as a join key, under which a null language matches."""
+    return F.concat_ws("=", "script", "language").alias("reference")
 
 
-def _measured(docs: DataFrame, profilers: list[Column], rules: QualityRules) -> DataFrame:
-    """Return every row's profile with its distances."""
-    profiles = _stored_profiles(docs, profilers)
-    references = materialize(_references(profiles, rules))
-    keyed = profiles.withColumn("reference", _reference_key(F.col))
-    return join_lookup(keyed, references, ["reference"], "left").withColumns(
-        _distances(F.col, F.col)
+def _judged(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
+    """Return every row's profile with its distances and verdict."""
+    is_trusted = trusted is not None
+    languages = _languages(trusted if is_trusted else docs, rules, is_trusted)
+    profiles = _stored_profiles(docs, languages)
+    examples = _stored_profiles(trusted, languages) if is_trusted else profiles.where("is_prose")
+    references = materialize(_references(examples, rules))
+    characters_diverge, words_diverge = (
+        getattr(rules, name).is_exceeded(F.col(f"{name}_distance"), _total(F.col(name)))
+        for name in _HISTOGRAMS
+    )
+    return (
+        join_lookup(profiles.select("*", _reference_key()), references, ["reference"], "left")
+        .withColumns(_distances(rules))
+        .withColumn("kept", ~(_fails_base(rules) | characters_diverge | words_diverge))
     )
 
 
-def _profilers(docs: DataFrame, rules: QualityRules) -> list[Column]:
-    """Return for each block of languages the column that measures a text by their common words."""
-    languages, n_languages = materialize_measuring(_common_words(docs, rules), F.count("*"))
+def _languages(docs: DataFrame, rules: QualityRules, is_trusted: bool) -> list[DataFrame]:
+    """Store the languages' common words, and return them in blocks that can be broadcast."""
+    words = _common_words(docs, rules, is_trusted)
+    languages, n_languages = materialize_measuring(words, F.count("*"))
     n_blocks = ceil(n_languages / rules.languages_per_scan)
     block = F.pmod(F.xxhash64("lang"), F.lit(n_blocks))
-    blocks = (languages.where(block == number).collect() for number in range(n_blocks))
-    return [_profiler(docs, rows) for rows in blocks if rows] or [_profiler(docs, [(None, 0, [])])]
+    return [languages.where(block == number) for number in range(n_blocks)]
 
 
 def _profiler(docs: DataFrame, languages: list[tuple]) -> Column:
@@ -187,114 +191,133 @@ def _profiler(docs: DataFrame, languages: list[tuple]) -> Column:
             [profile_texts(texts[rows], labels[rows], lists) for rows in slices(texts)]
         )
 
-    return profile(readable_text(), _label())
+    return profile(readable_text(), _label(docs))
 
 
-def _stored_profiles(docs: DataFrame, profilers: list[Column]) -> DataFrame:
+def _stored_profiles(docs: DataFrame, languages: list[DataFrame]) -> DataFrame:
     """Store each row's profile under the language that suits it best among those of all blocks."""
-    measured = (docs.select(*_identity(), profile.alias("profile")) for profile in profilers)
+    blocks = filter(None, (block.collect() for block in languages))
+    profilers = [_profiler(docs, rows) for rows in blocks] or [_profiler(docs, [(None, 0, [])])]
+    measured = (docs.select(*_identity(docs), profile.alias("profile")) for profile in profilers)
     scans = [materialize(rows.select("doc", "lang", "profile.*")) for rows in measured]
     if len(scans) == 1:
         return scans[0]
-    fields = scans[0].drop("doc", "lang", "is_label_unlisted").columns
-    rank = F.expr("struct(-n_common, NOT is_own_label, language IS NULL, -language_docs, language)")
+    fields = scans[0].drop("doc", "lang").columns
+    covered = "n_common * language_docs / (language_docs + 1)"
+    rank = F.expr(f"(-{covered}, NOT is_own_label, language IS NULL, -language_docs, language)")
     return materialize(
         union_all(scans)
         .groupBy("doc", "lang")
         .agg(
             F.min_by(F.struct(*fields), rank).alias("best"),
-            F.bool_and("is_label_unlisted").alias("is_label_unlisted"),
             F.expr(f"count(*) div {len(scans)} AS copies"),
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc", "lang", "best.*", "is_label_unlisted")
+        .select("doc", "lang", "best.*")
     )
 
 
-def _fails_base(own: Fields, rules: QualityRules) -> Column:
-    is_repetitive = 100 * own("n_repeat_words") > rules.max_repeat_percent * own("n_words")
-    return (own("n_words") < rules.min_words) | is_repetitive
+def _fails_base(rules: QualityRules) -> Column:
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (F.col("n_words") < rules.min_words) | is_repetitive
 
 
-def _distances(own: Fields, reference: Fields) -> dict[str, Column]:
-    characters, words = (
-        jensen_shannon(own(name), reference(f"usual_{name}")) for name in _HISTOGRAMS
-    )
-    return {
-        "characters_distance": characters,
-        "common_words_distance": F.when(~own("is_label_unlisted"), words),
-    }
+def _zipf_shares(rules: QualityRules) -> list[float]:
+    return [prose.COMMONEST_WORD_SHARE / (rank + 1) for rank in range(rules.words_per_language)]
 
 
-def _is_kept(own: Fields, distances: Fields, rules: QualityRules) -> Column:
-    characters_diverge, words_diverge = (
-        getattr(rules, name).is_exceeded(distances(f"{name}_distance"), _total(own(name)))
-        for name in _HISTOGRAMS
-    )
-    return ~(_fails_base(own, rules) | characters_diverge | words_diverge)
+def _distances(rules: QualityRules) -> dict[str, Column]:
+    """Measure both histograms against their reference, drawn towards prose in general."""
+    listed = F.slice(F.lit(_zipf_shares(rules)), 1, F.size("common_words") - 1)
+    usual_characters = F.array(*(F.lit(list(shares)) for shares in prose.USUAL_CHARACTERS))
+    has_list = (F.size("common_words") > 1) & (F.col("script") != prose.UNSPACED)
+
+    def distance(name: str, prior: Column) -> Column:
+        def drawn(roots: Column, share: Column) -> Column:
+            return F.pow(F.zeroifnull(roots) / _UNIT + _PRIOR_TEXTS * F.sqrt(share), 2)
+
+        reference = F.zip_with(F.coalesce(f"{name}_roots", F.array()), prior, drawn)
+        return let(reference, lambda usual: jensen_shannon(F.col(name), usual))
+
+    words = distance("common_words", F.array_append(listed, 1 - _total(listed)))
+    return {
+        "characters_distance": distance("characters", usual_characters[F.col("script")]),
+        "common_words_distance": F.when(has_list, words),
+    }
 
 
-def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Return (lang, n_docs, words): for each language the words that most of its documents use.
+def _common_words(docs: DataFrame, rules: QualityRules, is_trusted: bool) -> DataFrame:
+    """Return (lang, n_docs, words): for each language the words that most of its examples use.
 
-    Among few documents many words are in all of them, so the more frequent word wins a tie.
+    Among few documents many words are in all of them, so the more frequent word wins a tie. Unless
+    it is trusted, a label is a language only if the counts of its words fall off as in prose.
     """
-    labelled = docs.select(_label(), readable_text().alias("text"))
-    sizes = (
-        labelled.groupBy(F.col("lang").alias("label"))
-        .agg(F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") >= rules.min_language_docs)
-    )
+    labelled = docs.select(_label(docs), readable_text().alias("text"))
     by_use = Window.partitionBy("lang").orderBy(F.desc("n_docs"), F.desc("n_uses"), "word")
+    uses = F.when(F.col("word").isNotNull(), F.col("n_uses"))
+    coverage = F.sum(uses) / F.max("n_uses") / sum(_zipf_shares(rules))
     return (
-        labelled.mapInArrow(_word_uses, _WORD_USES)
+        labelled.mapInArrow(partial(_word_uses, is_trusted=is_trusted), _WORD_USES)
         .groupBy("lang", "word")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_uses").alias("n_uses"))
-        .where("word != ''")
+        .where("word IS DISTINCT FROM ''")
         .withColumn("rank", F.row_number().over(by_use))
-        .where(F.col("rank") <= rules.words_per_language)
+        .where(F.col("rank") <= 1 + rules.words_per_language)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
-        .join(sizes, F.col("lang").eqNullSafe(F.col("label")))
-        .select("lang", "n_docs", "words")
+        .agg(
+            F.max("n_docs").alias("n_docs"),
+            F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"),
+            (coverage.between(*_COVERAGE) & (F.max(uses) >= 2 * F.min(uses))).alias("falls_off"),
+        )
+        .where(F.col("falls_off") | is_trusted)
+        .select("lang", "n_docs", F.array_compact("words").alias("words"))
     )
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, batch by batch, how many documents of each label use each word, and how often."""
+def _word_uses(batches: Iterator[pa.RecordBatch], is_trusted: bool) -> Iterator[pa.RecordBatch]:
+    """Count how many examples of each label use each word, and how often; null is any word."""
     for batch in batches:
         for rows in slices(batch["text"], _COUNTED_BYTES):
-            labels = batch["lang"][rows].dictionary_encode(null_encoding="encode")
             words = split_words(batch["text"][rows]).folded()
-            if not len(words.row):
-                continue
-            label = labels.indices.to_numpy().astype(np.int64)[words.row]
-            pairs = pa.array(label * len(words.distinct) + words.code).dictionary_encode()
-            pair, n_pairs = pairs.indices.to_numpy(), len(pairs.dictionary)
-            uses = pa.array(words.row * n_pairs + pair).unique().to_numpy()
-            label, word = np.divmod(pairs.dictionary.to_numpy(), len(words.distinct))
-            yield pa.record_batch(
-                {
-                    "lang": labels.dictionary.take(label),
-                    "word": words.distinct.take(word),
-                    "n_docs": np.bincount(uses % n_pairs),
-                    "n_uses": np.bincount(pair),
-                }
-            )
+            characters = prose.Characters.of(batch["text"][rows])
+            is_example = is_trusted or prose.reads_as_prose(characters, words)
+            is_counted = (is_example & (characters.script != prose.UNSPACED))[words.row]
+            row, code = words.row[is_counted], words.code[is_counted]
+            if len(row):
+                labels = batch["lang"][rows].dictionary_encode(null_encoding="encode")
+                yield _counted(labels, row, code, words.distinct)
+                yield _counted(labels, row, np.zeros_like(code), pa.nulls(1, pa.string()))
+
+
+def _counted(
+    labels: pa.DictionaryArray, row: np.ndarray, code: np.ndarray, words: pa.Array
+) -> pa.RecordBatch:
+    cells, uses = np.unique(row.astype(np.int64) << 32 | code, return_counts=True)
+    label = labels.indices.to_numpy().astype(np.int64)[cells >> 32]
+    pairs = pa.array(label * len(words) + cells.astype(np.int32)).dictionary_encode()
+    label, word = np.divmod(pairs.dictionary.to_numpy(), len(words))
+    return pa.record_batch(
+        {
+            "lang": labels.dictionary.take(label),
+            "word": words.take(word),
+            "n_docs": np.bincount(pairs.indices),
+            "n_uses": np.bincount(pairs.indices, uses).astype(np.int64),
+        }
+    )
 
 
-def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """Return each language's usual histograms, over the distinct texts that pass the base rules.
+def _references(examples: DataFrame, rules: QualityRules) -> DataFrame:
+    """Sum, for each language, the roots of the shares of its distinct texts that pass the base.
 
-    A bin is the squared mean of the roots of the documents' shares. Unlike the plain mean, this
-    hardly moves for a kind of character that only a minority of junk documents is full of. A text
-    without common words resembles no language, and shapes no reference.
+    A reference is the square of those sums. Unlike the plain mean, this hardly moves for a kind of
+    character that only a minority of documents is full of. A text without common words resembles no
+    language, and shapes no reference.
     """
     is_adopted = 100 * F.col("n_common") >= _ADOPTED_PERCENT * F.col("n_words")
-    is_example = (F.col("n_common") > 0) & (F.expr("lang <=> language") | is_adopted)
+    belongs = (F.col("n_common") > 0) & (F.expr("lang <=> language") | is_adopted)
     bins = (
-        profiles.where(is_example & ~_fails_base(F.col, rules))
-        .select("doc.digest", _reference_key(F.col).alias("reference"), *_HISTOGRAMS)
+        examples.where((belongs | (F.col("script") == prose.UNSPACED)) & ~_fails_base(rules))
+        .select("doc.digest", _reference_key(), *_HISTOGRAMS)
         .distinct()
         .unpivot("reference", list(_HISTOGRAMS), "histogram", "counts")
         .withColumn("total", _total(F.col("counts")))
@@ -304,13 +327,13 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("bin", "weight")))["weight"]
     return (
         bins.groupBy("reference", "histogram", "bin")
-        .agg(F.pow(F.sum(root), 2).alias("weight"))
+        .agg(F.sum(root).alias("weight"))
         .groupBy("reference", "histogram")
-        .agg(in_order.alias("usual"))
+        .agg(in_order.alias("roots"))
         .groupBy("reference")
         .agg(
             *(
-                F.max(F.when(F.col("histogram") == name, F.col("usual"))).alias(f"usual_{name}")
+                F.max(F.when(F.col("histogram") == name, F.col("roots"))).alias(f"{name}_roots")
                 for name in _HISTOGRAMS
             )
         )

@@ -1,24 +1,22 @@
 """Counts and histograms of single texts, computed for a whole batch at a time."""
 
-import unicodedata
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spend_outcomes.llm.common.arrays import classify, code_points, offsets, ranges
+from spend_outcomes.llm.common.arrays import offsets, ranges
 from spend_outcomes.llm.common.words import Words, split_words
+from spend_outcomes.llm.filters.prose import UNSPACED, Characters, reads_as_prose
 
-CHARACTER_CLASSES = ("space", "letter", "capital", "digit", "punctuation", "symbol")
 PROFILE = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, "
-    "n_repeat_words: long, characters: array<long>, common_words: array<long>, n_common: long, "
-    "language: string, language_docs: long, is_own_label: boolean, is_label_unlisted: boolean>"
+    "n_repeat_words: long, characters: array<long>, script: long, is_prose: boolean, "
+    "common_words: array<long>, n_common: long, language: string, language_docs: long, "
+    "is_own_label: boolean>"
 )
 
-_SPACES = " \t\n\v\f\r"
-_SENTENCE_PUNCTUATION = ".,;:!?'\"()-"
 _COUNTED_SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WINDOW = 5
 
@@ -27,46 +25,28 @@ def profile_texts(texts: pa.Array, labels: pa.Array, lists: "WordLists") -> pa.A
     """Describe each text as ``PROFILE``, given its label and the common words of some languages.
 
     A text's ``language`` is the one whose common words cover most of it: of equals its own label,
-    or else the first. ``common_words`` counts each of those, and ends with the count of all other
-    words.
+    or else the first. A list learned from n texts fits those too well, and counts n/(n+1). In a
+    script without spaces the language is the label. ``common_words`` counts each word of the list,
+    and ends with the count of all other words.
     """
-    n_rows, words = len(texts), split_words(texts)
-    points, bounds = code_points(texts)
-    owner = np.repeat(np.arange(n_rows), np.diff(bounds))
-    characters = _histograms(owner, classify(points, _class_of), n_rows, len(CHARACTER_CLASSES))
-    n_words = np.bincount(words.row, minlength=n_rows)
+    n_rows, words, characters = len(texts), split_words(texts), Characters.of(texts)
+    n_words, folded = np.bincount(words.row, minlength=n_rows), words.folded()
+    matched = lists.match(folded, n_words, labels)
+    matched["language"] = pc.if_else(characters.script == UNSPACED, labels, matched["language"])
     fields = {
         "n_words": n_words,
-        "word_chars": characters[:, 1:].sum(axis=1),
+        "word_chars": characters.counts[:, 1:].sum(axis=1),
         "n_symbols": pc.count_substring_regex(texts, _COUNTED_SYMBOLS).cast(pa.int64()),
         "n_dup_lines": [_repeated_lines(text) for text in texts.cast(pa.binary()).to_pylist()],
         "n_repeat_words": np.bincount(words.row[_is_in_repeated_window(words)], minlength=n_rows),
-        "characters": list(characters),
-        **lists.match(words.folded(), n_words, labels),
+        "characters": list(characters.counts),
+        "script": characters.script,
+        "is_prose": reads_as_prose(characters, folded),
+        **matched,
     }
     return pa.record_batch(fields).to_struct_array()
 
 
-def _class_of(character: str) -> int:
-    category = unicodedata.category(character)
-    if character in _SPACES:
-        name = "space"
-    elif category[0] in "LM":
-        name = "capital" if category == "Lu" else "letter"
-    elif category[0] == "N":
-        name = "digit"
-    elif character in _SENTENCE_PUNCTUATION or category[0] in "PZ" and not character.isascii():
-        name = "punctuation"
-    else:
-        name = "symbol"
-    return CHARACTER_CLASSES.index(name)
-
-
-def _histograms(row: np.ndarray, value: np.ndarray, n_rows: int, n_values: int) -> np.ndarray:
-    counts = np.bincount(row * n_values + value, minlength=n_rows * n_values)
-    return counts.reshape(n_rows, n_values)
-
-
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
@@ -113,6 +93,7 @@ class WordLists:
             n_users = self._n_users[found]
             users = self._users[ranges(self._first_user[found], n_users)]
             covered = np.bincount(users, np.repeat(counts[found], n_users), len(self._names))
+            covered = covered * self._sizes / (self._sizes + 1)
             language = covered.argmax()
             if own >= 0 and covered[own] == covered[language]:
                 language = own

@@ -13,8 +13,8 @@ from spend_outcomes.llm.filters.divergence import (
     keep_good_documents,
 )
 from spend_outcomes.operators.counting import small_table
-from tests.llm import brute_force
-from tests.llm.corpus import in_order, prose
+from tests.llm import brute_force, plain_quality
+from tests.llm.corpus import corpus, in_order, prose
 from tests.support.sessions import NO_BROADCAST, configured
 
 
@@ -34,6 +34,24 @@ def assert_counts(rows, texts):
         assert not (row.base_failed and row.kept)
 
 
+def assert_as_plain_python(rows, labelled_texts):
+    for row, expected in zip(rows, plain_quality.verdicts(labelled_texts), strict=True):
+        found = row.language, row.characters_distance, row.common_words_distance, row.kept
+        assert found == pytest.approx(expected, abs=1e-5)
+
+
+def spam(seed):
+    """Junk made up for the test: shouted, a few keywords, many keywords, or no word twice."""
+    random = Random(seed)
+    keywords = [f"deal{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(200)]
+    long_words = [word for word in prose(seed, 300).lower().split() if len(word) > 5]
+    if seed % 4 == 0:
+        return "!!! ".join(long_words).upper()
+    drawn = (random.choices(keywords[:size], k=200) for size in (25, 200))
+    words = [*drawn, long_words][seed % 4 - 1]
+    return ". ".join(" ".join(words[at : at + 9]).capitalize() for at in range(0, len(words), 9))
+
+
 def test_counts_of_odd_texts(spark):
     random = Random(13)
     pieces = ["a ", "a ", "b ", "A\n", "\n", " \r\n", "\v", "é\xa0", "😀#", "<|>", "\x1c"]
@@ -86,11 +104,40 @@ def test_a_rare_language_stays_beside_a_hot_one(spark, n_rare):
     assert [row.kept for row in rows[: n_rare + 80]] == [True] * n_rare + [False] * 80
     for row in rows[:n_rare]:
         assert row.characters_distance is not None
-        assert (row.language == "de") == (row.common_words_distance is not None) == (n_rare == 8)
+        assert row.language == "de" and row.common_words_distance is not None
     kept = in_order(keep_good_documents(docs).select("doc_id"))
     assert [row.doc_id for row in kept] == [row.doc_id for row in rows if row.kept]
 
 
+@pytest.mark.parametrize("n_stray", [4, 5, 500])
+def test_junk_under_a_stray_label_sets_no_standard(spark, n_stray):
+    texts = [("en", prose(n, 200)) for n in range(300)] + [("en", spam(n)) for n in range(20)]
+    texts += [(f"x{n % 4}", spam(n)) for n in range(20, 20 + 4 * n_stray)]
+    rows = judged(spark, texts)
+    assert [row.kept for row in rows] == [True] * 300 + [False] * (20 + 4 * n_stray)
+    assert_as_plain_python(rows, texts)
+
+
+def test_scripts_without_case_or_spaces_are_prose_too(spark):
+    def respelt(text, first_letter):
+        return "".join(chr(first_letter + ord(c.lower()) % 26) if c.isalpha() else c for c in text)
+
+    hebrew = [("he", respelt(prose(n, 300), ord("א"))) for n in range(3)]
+    clauses = [respelt(prose(n, 900), ord("一")).replace(". ", "。") for n in range(3)]
+    chinese = [("zh", text.replace(" ", "，", 200).replace(" ", "")) for text in clauses]
+    rows = judged(spark, [*hebrew, *chinese, *(("en", prose(n)) for n in range(50))])
+    assert all(row.kept for row in rows)
+    found = [(row.language, row.common_words_distance is None) for row in rows[:6]]
+    assert found == [("he", False)] * 3 + [("zh", True)] * 3
+
+
+def test_a_table_without_labels_is_judged_by_itself_or_by_trusted_texts(spark):
+    docs = corpus(spark, [*(prose(n, 300) for n in range(20)), prose(20, 300, "de").upper()])
+    assert [row.kept for row in in_order(judge_quality(docs))] == [True] * 20 + [False]
+    telegrams = corpus(spark, [prose(n, 300, "de").upper() for n in range(30, 70)])
+    assert [row.doc_id for row in keep_good_documents(docs, trusted=telegrams).collect()] == [20]
+
+
 def test_more_languages_than_one_broadcast_holds_give_the_same_results(spark):
     labels = {"en": "en", "EN": "en", "": "de", "de": "de", None: "en"}
     texts = [(label, prose(n, 200, labels[label])) for label in labels for n in range(6)]
@@ -110,6 +157,7 @@ def test_the_sample_corpus(spark, sample_dir):
     rows = in_order(queries.quality_rules(spark, sample_dir))
     docs = in_order(queries.read_table(spark, sample_dir, "documents"))
     assert_counts(rows, [doc.text for doc in docs])
+    assert_as_plain_python(rows, [(doc.lang, doc.text) for doc in docs])
     kept = in_order(keep_good_documents(queries.read_documents(spark, sample_dir)))
     assert kept == [doc for doc, row in zip(docs, rows) if row.kept]
     labels = {
