@@ -1,84 +1,145 @@
-"""A second-order factorization machine over the presence of terms (Rendle, 2010)."""
+"""A second-order factorization machine over the presence of terms (Rendle, 2010).
 
+It is fitted in passes over a table. The executors sum the loss and its gradient over their rows,
+and the submitting machine, which holds nothing but the parameters, takes a quasi-Newton step.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outcomes.storage.scratch import materialize_measuring
 
-_STEPS = 600
-_BATCH_ROWS = 256
-_LEARNING_RATE = 0.1
-_FIRST_FACTOR_SCALE = 0.05
-_WEIGHT_PENALTY = 0.3
-_FACTOR_PENALTY = 0.05
-_FACTOR_FLOOR = 1.0
+# Every weight and factor costs half its square times this.
+PENALTY = 0.3
+
+# Descent ends when several steps in a row have gained less than this share of the loss.
+_TOLERANCE = 0.01
+_PATIENCE = 3
+_REMEMBERED_STEPS = 10
+
+# A pass has a task for every so many entries of the table, and at most so many tasks.
+_ENTRIES_PER_TASK = 500_000
+_MAX_TASKS = 64
 
 
 class Machine(NamedTuple):
     """A bias, and per term a weight and a column of factors; a pair weighs its columns' product."""
 
-    bias: np.ndarray
+    bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def logits(self, rows: pa.ListArray) -> np.ndarray:
         """Return the log-odds of label 1 for each row, a list of the distinct terms that it holds.
 
-        Single terms count in full, since one insult makes a long text toxic. Pairs are divided by
-        the number of terms, since their number grows with its square.
+        Terms and pairs count in full, since one insult makes even a long text toxic.
         """
         return _forward(self, *_entries(rows))[0]
 
+    def flat(self) -> np.ndarray:
+        """Return all parameters in a row."""
+        return np.concatenate([[self.bias], self.weights, self.factors.ravel()])
+
+    def like(self, flat: np.ndarray) -> Machine:
+        """Return a machine of this shape with other parameters."""
+        weights, factors = np.split(flat[1:], [len(self.weights)])
+        return Machine(flat[0], weights, factors.reshape(self.factors.shape))
+
+
+class _Slope(NamedTuple):
+    """The loss at a point, its gradient, and a rough curvature along each parameter."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_machine(
-    rows: pa.ListArray, labels: np.ndarray, is_cue: np.ndarray, rank: int, seed: int
-) -> Machine:
-    """Minimize the penalized log loss with Adam; each of ``rows`` lists its distinct terms.
-
-    Only cues have weights of their own, while any term may interact. The penalties fade as the
-    sample grows, so that a small one yields no interactions that chance could explain. Chance pulls
-    at a factor with the root of the rows that hold its term, and so does the penalty, down to a
-    floor that keeps single rows from being learned by heart.
-    """
-    random, n_rows = np.random.default_rng(seed), len(labels)
-    prior = np.log((labels.sum() + 0.5) / (n_rows - labels.sum() + 0.5))
-    whole = Machine(np.array([prior]), np.zeros(len(is_cue)), np.zeros((rank, len(is_cue))))
-    n_holders = np.zeros(len(is_cue))
-    np.add.at(n_holders, rows.flatten().to_numpy(), 1.0)
-    seen, place = np.flatnonzero(n_holders), np.cumsum(n_holders > 0) - 1
-    if not len(seen):
-        return whole
-    n_terms, is_cue = len(seen), is_cue[seen]
-    factors = random.normal(0, _FIRST_FACTOR_SCALE, (rank, n_terms))
-    machine = Machine(whole.bias, np.zeros(n_terms), factors)
-    weight_penalty = _WEIGHT_PENALTY / n_rows
-    factor_penalty = np.maximum(_FACTOR_PENALTY * np.sqrt(n_holders[seen]), _FACTOR_FLOOR) / n_rows
-    means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        drawn = random.integers(n_rows, size=_BATCH_ROWS)
-        terms, sizes = _entries(rows.take(drawn))
-        terms = place[terms]
-        logits, sums = _forward(machine, terms, sizes)
-        error = (sigmoid(logits) - labels[drawn]) / _BATCH_ROWS
-        pair_error = error / np.maximum(sizes, 1)
-        pulls = _term_sums([error, pair_error, *(pair_error * sums)], terms, sizes, n_terms)
-        gradients = (
-            error.sum(keepdims=True),
-            (pulls[0] + weight_penalty * machine.weights) * is_cue,
-            pulls[2:] + (factor_penalty - pulls[1]) * machine.factors,
-        )
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for part, gradient, mean, square in zip(machine, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
-    whole.weights[seen], whole.factors[:, seen] = machine.weights, machine.factors
-    return whole
+def on_grid(values: np.ndarray, bits: int = 24) -> np.ndarray:
+    """Round to multiples of 2**-bits, whose sums are exact and so the same in any order."""
+    return np.round(values * 2**bits) / 2**bits
+
+
+def fit_machine(rows: DataFrame, start: Machine) -> Machine:
+    """Minimize the penalized log loss of rows of (label, columns), going on from ``start``."""
+    table, n_entries = materialize_measuring(rows, F.sum(F.size("columns") + 1))
+    table = table.coalesce(min(ceil(n_entries / _ENTRIES_PER_TASK), _MAX_TASKS))
+    penalties = np.full(len(start.flat()), PENALTY)
+    penalties[0] = 0
+
+    def slope_at(point: np.ndarray) -> _Slope:
+        summing = partial(_loss_sums, machine=start.like(point))
+        per_task = table.mapInArrow(summing, "sums array<double>").toArrow()["sums"]
+        (loss,), gradient, curvature = np.split(sum(per_task.to_numpy()), [1, 1 + len(point)])
+        pull = penalties * point
+        return _Slope(loss + pull @ point / 2, gradient + pull, curvature + PENALTY)
+
+    return start.like(_descend(slope_at, start.flat()))
+
+
+def _descend(slope_at: Callable[[np.ndarray], _Slope], point: np.ndarray) -> np.ndarray:
+    """Run L-BFGS (Liu and Nocedal, 1989), shortening each step until it lowers the loss."""
+    here, memory = slope_at(point), deque(maxlen=_REMEMBERED_STEPS)
+    losses = [here.loss]
+    while len(losses) <= _PATIENCE or losses[-1 - _PATIENCE] > (1 + _TOLERANCE) * here.loss:
+        step = _direction(here, memory)
+        while (there := slope_at(point + step)).loss > here.loss:
+            # The lowest point of the parabola through both losses, with the slope here.
+            descent = -here.gradient @ step
+            step *= max(descent / (2 * (there.loss - here.loss + descent)), 0.1)
+        change = there.gradient - here.gradient
+        if step @ change > 0:
+            memory.append((step, change))
+        point, here = point + step, there
+        losses.append(here.loss)
+    return point
+
+
+def _direction(here: _Slope, memory: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    direction, shares = -here.gradient, []
+    for step, change in reversed(memory):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    direction /= here.curvature
+    if memory:
+        step, change = memory[-1]
+        direction *= step @ change / (change @ (change / here.curvature))
+    for step, change in memory:
+        direction += (shares.pop() - change @ direction / (step @ change)) * step
+    return direction
+
+
+def _loss_sums(batches: Iterator[pa.RecordBatch], machine: Machine) -> Iterator[pa.RecordBatch]:
+    """Return a task's loss, gradient and curvature as one row."""
+    total, n_terms = np.zeros(1 + 2 * len(machine.flat())), len(machine.weights)
+    for batch in batches:
+        (terms, sizes), labels = _entries(batch["columns"]), batch["label"].to_numpy()
+        logits, factor_sums = _forward(machine, terms, sizes)
+        chances, loss = sigmoid(logits), on_grid(np.logaddexp(0, logits) - labels * logits).sum()
+        errors, spreads = on_grid(chances - labels), on_grid(chances * (1 - chances))
+        own_errors = errors.repeat(sizes)
+        per_term = partial(np.bincount, terms, minlength=n_terms)
+        pulls = [
+            per_term(on_grid(own_errors * (sums.repeat(sizes) - factors[terms])))
+            for sums, factors in zip(factor_sums, machine.factors)
+        ]
+        bends = [spreads.sum(), *[per_term(spreads.repeat(sizes))] * (1 + len(pulls))]
+        total += np.hstack([loss, errors.sum(), per_term(own_errors), *pulls, *bends])
+    yield pa.record_batch({"sums": [total]})
 
 
 def _entries(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +155,4 @@ def _forward(machine: Machine, terms: np.ndarray, sizes: np.ndarray) -> tuple[np
     totals = np.zeros((len(parts), len(sizes)))
     totals[:, filled] = [np.add.reduceat(part.take(terms), starts) for part in parts]
     singles, squares, sums = totals[0], totals[1], totals[2:]
-    pairs = ((sums**2).sum(axis=0) - squares) / 2
-    return machine.bias + singles + pairs / np.maximum(sizes, 1), sums
-
-
-def _term_sums(
-    per_row: list[np.ndarray], terms: np.ndarray, sizes: np.ndarray, n_terms: int
-) -> np.ndarray:
-    """Add up each of the arrays ``per_row`` over the rows that hold each term."""
-    return np.array([np.bincount(terms, np.repeat(values, sizes), n_terms) for values in per_row])
+    return machine.bias + singles + ((sums**2).sum(axis=0) - squares) / 2, sums

@@ -1,13 +1,15 @@
 """Score toxicity with a factorization machine over hashed terms.
 
-Besides a weight for each telling term, the machine learns how pairs of terms interact. It can thus
-tell that an insult is toxic beside the mention of a group and harmless elsewhere, which no sum of
-weights can. Telling and frequent terms have factors of their own, and every other term has those of
-the bucket that it is hashed into.
+Besides a weight for each term, the machine learns how pairs of terms interact. It can thus tell
+that an insult is toxic beside the mention of a group and harmless elsewhere, which no sum of
+weights can. Any term can get a weight and factors. They stay zero, and are not stored, until the
+labels show that the term matters, alone or in a pair.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import log
 
 import numpy as np
@@ -18,33 +20,34 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import offsets, per_text, ranges
 from spend_outcomes.llm.common.hashing import substring_hashes, word_spans
-from spend_outcomes.llm.filters.factorization import Machine, fit_machine, sigmoid
+from spend_outcomes.llm.filters import screening
+from spend_outcomes.llm.filters.factorization import Machine, fit_machine, on_grid, sigmoid
 from spend_outcomes.llm.filters.labels import labelled_sample
 from spend_outcomes.storage.scratch import materialize_measuring, scratch_scope
 
 # The beginnings of a word are terms too, so that unseen inflections of an insult count.
 _STEM_LETTERS = range(4, 8)
 
+# The length of the factors with which a newly found pair starts.
+_FIRST_FACTORS = 0.4
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds of the training: it holds four bytes per distinct term of each sampled row."""
+    """The bound on the labelled rows, the number of factors, and how often terms are sought.
+
+    Each round admits all terms and pairs that the machine fails to explain, and fits it anew.
+    """
 
     sample_rows: int = 20_000
-    cue_terms: int = 1024
-    context_terms: int = 512
     rank: int = 8
+    rounds: int = 3
     seed: int = 42
-    buckets: int = 1 << 17
-
-    def __post_init__(self):
-        if self.buckets < 1:
-            raise ValueError("buckets must be at least 1")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the sorted hashes of the terms that are not left to its buckets."""
+    """A machine, and the sorted hashes of the terms whose parameters it stores."""
 
     terms: np.ndarray
     machine: Machine
@@ -55,11 +58,22 @@ class ToxicityModel:
         Null and empty texts get the score of a text without known terms. Every row is scored,
         repeated or not; other columns pass through, and no rows give no rows.
         """
-        return docs.withColumn("score", per_text(self._probabilities, "double"))
 
-    def _probabilities(self, texts: pa.Array) -> pa.Array:
-        rows = _columns(texts, self.terms, len(self.machine.weights))
-        return pa.array(sigmoid(self.machine.logits(rows)).round(10))
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self._chances(hashed_terms(texts)).round(10))
+
+        return docs.withColumn("score", per_text(scores, "double"))
+
+    def _chances(self, terms: pa.ListArray) -> np.ndarray:
+        return sigmoid(self.machine.logits(self._columns(terms)))
+
+    def _columns(self, terms: pa.ListArray) -> pa.ListArray:
+        """List in order the machine's columns for each list of terms."""
+        known, width = pc.index_in(terms.flatten(), pa.array(self.terms)), len(self.terms) + 1
+        rows = np.arange(len(terms)).repeat(terms.value_lengths())[np.flatnonzero(known.is_valid())]
+        cells = np.unique(rows * width + known.drop_null().to_numpy())
+        bounds = cells.searchsorted(np.arange(len(terms) + 1) * width)
+        return pa.ListArray.from_arrays(bounds, (cells % width).astype(np.int32))
 
 
 def fit_toxicity(
@@ -67,63 +81,34 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``sample_rows`` of the ``labels`` (doc_id, label).
 
-    A term is the hash of a lower-case word or of its stem. Copies of a text count once. Without any
-    labelled text every score is 0.5, and with one class all scores lean to that class.
+    The sample stays on the executors. Copies of a text count once. Without any labelled text every
+    score is 0.5, and with one class all scores lean to that class.
     """
     with scratch_scope(docs.sparkSession):
+        terms = F.array_distinct(per_text(hashed_terms, "array<long>"))
         sample, (n_rows, n_toxic) = materialize_measuring(
             labelled_sample(docs, labels, settings.sample_rows)
             .distinct()
-            .select(F.xxhash64("text").alias("digest"), "label", "text"),
+            .select(F.xxhash64("text", "label").alias("row"), "label", terms.alias("terms")),
             F.array(F.count("*"), F.count_if(F.col("label") == 1)),
         )
-        terms, is_cue = _chosen_terms(sample, n_rows, n_toxic, settings)
-        is_cue = np.pad(is_cue, (0, settings.buckets))
-        columns = per_text(partial(_columns, terms=terms, n_columns=len(is_cue)), "array<int>")
-        rows = sample.select("digest", "label", columns.alias("columns")).toArrow()
-    rows = rows.sort_by([("digest", "ascending"), ("label", "ascending")])
-    held, is_toxic = rows["columns"].combine_chunks(), rows["label"].to_numpy()
-    machine = fit_machine(held, is_toxic, is_cue, settings.rank, settings.seed)
-    return ToxicityModel(terms, machine)
-
-
-def _chosen_terms(
-    sample: DataFrame, n_rows: int, n_toxic: int, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted terms that get a column to themselves, and which of them are cues.
-
-    A cue goes with one label more than chance would let any of the sample's terms. The most
-    frequent terms are added as context, since they would drown any rarer term in a shared bucket.
-    """
-    term = F.explode(F.array_distinct(per_text(_terms, "array<long>"))).alias("term")
-    counts, n_terms = materialize_measuring(
-        sample.select(term, "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
-        .where("rows > 1"),
-        F.count("*"),
-    )
-    rows, toxic = F.col("rows"), F.col("toxic")
-    evidence = (
-        _log_likelihood(toxic, rows)
-        + _log_likelihood(n_toxic - toxic, n_rows - rows)
-        - _log_likelihood(F.lit(n_toxic), F.lit(n_rows))
-    )
-
-    def first(terms: DataFrame, measure: Column, count: int) -> np.ndarray:
-        return terms.orderBy(measure.desc(), "term").limit(count).toArrow()["term"].to_numpy()
-
-    cues = first(counts.where(evidence > log(n_terms + 1)), evidence, settings.cue_terms)
-    terms = np.union1d(cues, first(counts, rows, settings.context_terms))
-    return terms, np.isin(terms, cues)
-
-
-def _log_likelihood(toxic: Column, rows: Column) -> Column:
-    """Return how well its own share of toxic rows explains a group."""
-    return sum(F.zeroifnull(n * F.log(F.try_divide(n, rows))) for n in (toxic, rows - toxic))
-
-
-def _terms(texts: pa.Array) -> pa.ListArray:
+        prior = log((n_toxic + 0.5) / (n_rows - n_toxic + 0.5))
+        model = ToxicityModel(np.empty(0, np.int64), Machine(prior, np.empty(0), np.empty((0, 0))))
+        for number in range(settings.rounds if 0 < n_toxic < n_rows else 0):
+            rows = sample.withColumn("chance", _chance(model))
+            evidence = screening.term_evidence(rows)
+            singles = np.setdiff1d(screening.telling_terms(evidence), model.terms)
+            # Until the single terms have their weights, every pair with one of them is surprising.
+            seeks_pairs = settings.rank and (number or not len(singles))
+            pairs = screening.telling_pairs(rows, evidence) if seeks_pairs else []
+            if not len(singles) and not pairs:
+                break
+            model = _fitted(_widened(model, singles, pairs, settings), sample)
+    return model
+
+
+def hashed_terms(texts: pa.Array) -> pa.ListArray:
+    """List the 64-bit hashes of each text's lower-case words and of their stems."""
     points, starts, stops, bounds = word_spans(texts)
     n_terms = 1 + np.searchsorted(_STEM_LETTERS, stops - starts)
     term_starts = np.repeat(starts, n_terms)
@@ -135,13 +120,40 @@ def _terms(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends[bounds], hashes.view(np.int64))
 
 
-def _columns(texts: pa.Array, terms: np.ndarray, n_columns: int) -> pa.ListArray:
-    """List each text's distinct columns: ``terms`` have the first, and the rest are buckets."""
-    rows = _terms(texts)
-    own = pc.index_in(rows.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
-    bucket = len(terms) + rows.flatten().to_numpy() % (n_columns - len(terms))
-    column = np.where(own < 0, bucket, own)
-    cells = np.sort(rows.value_parent_indices().to_numpy() * n_columns + column)
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    bounds = np.searchsorted(cells, np.arange(len(rows) + 1) * n_columns)
-    return pa.ListArray.from_arrays(bounds, (cells % n_columns).astype(np.int32))
+def _chance(model: ToxicityModel) -> Column:
+    bits = screening.CHANCE_BITS
+
+    @F.arrow_udf("double")
+    def chance(terms: pa.Array) -> pa.Array:
+        return pa.array(on_grid(model._chances(terms), bits).clip(2**-bits, 1 - 2**-bits))
+
+    return chance("terms")
+
+
+def _widened(
+    model: ToxicityModel,
+    singles: np.ndarray,
+    pairs: Sequence[tuple[int, int, bool]],
+    settings: ToxicitySettings,
+) -> ToxicityModel:
+    """Admit terms, and point the factors of each pair the same way or opposite ways."""
+    paired = np.array([pair[:2] for pair in pairs], np.int64)
+    terms, earlier = np.unique(np.hstack([model.terms, singles, paired.ravel()])), model.machine
+    rank, kept = settings.rank if pairs else len(earlier.factors), terms.searchsorted(model.terms)
+    weights, factors = np.zeros(len(terms)), np.zeros((rank, len(terms)))
+    weights[kept], factors[: len(earlier.factors), kept] = earlier.weights, earlier.factors
+    random = np.random.default_rng([settings.seed, len(terms)])
+    for (term, partner), (*_, is_raised) in zip(terms.searchsorted(paired), pairs):
+        direction = random.normal(0, _FIRST_FACTORS / rank**0.5, rank)
+        factors[:, term] += direction
+        factors[:, partner] += direction if is_raised else -direction
+    return ToxicityModel(terms, Machine(earlier.bias, weights, factors))
+
+
+def _fitted(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    @F.arrow_udf("array<int>")
+    def columns(terms: pa.Array) -> pa.Array:
+        return model._columns(terms)
+
+    rows = sample.select("label", columns("terms").alias("columns"))
+    return ToxicityModel(model.terms, fit_machine(rows, model.machine))
