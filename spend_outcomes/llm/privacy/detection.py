@@ -1,6 +1,6 @@
 """Find personal data and credentials in texts."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,22 +8,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from spend_outcomes.llm.privacy import people
 from spend_outcomes.llm.privacy.names import (
-    INTRODUCTIONS,
     STREET_ENDINGS,
     STREET_LINKS,
     STREETS_AFTER_NAME,
     STREETS_BEFORE_NAME,
-    TITLES,
 )
+from spend_outcomes.llm.privacy.people import GivenNames, Span
 
-MENTIONS = "array<struct<start: long, length: long, kind: string, value: string>>"
+MENTIONS = (
+    "array<struct<start: long, length: long, kind: string, value: string, evidence: long, "
+    "gender: string, run: long>>"
+)
 _MENTION = pa.struct(
-    {"start": pa.int64(), "length": pa.int64(), "kind": pa.string(), "value": pa.string()}
+    {
+        **dict.fromkeys(("start", "length"), pa.int64()),
+        **dict.fromkeys(("kind", "value"), pa.string()),
+        "evidence": pa.int64(),
+        "gender": pa.string(),
+        "run": pa.int64(),
+    }
 )
 
-GivenNames = Mapping[tuple[str, str], Sequence[str]]
-
 
 class Detector(NamedTuple):
     """A pattern whose group ``entity``, or whole match, is a mention.
@@ -92,6 +99,13 @@ DETECTORS = (
         r"(?<![0-9])\+(?:[17]|[2-9][0-9](?:[0-9](?=[ .-]))?)[ .-]?"
         r"(?P<entity>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])",
     ),
+    # A national number: a trunk zero, an area code, and ten digits or more with one separator.
+    Detector(
+        "phone",
+        r"\b0[1-9][0-9]{0,3}[ )./-]",
+        r"(?<![\w.,:/-]|[0-9] )(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ ./-])[0-9]{2,8}"
+        r"(?:([ .-])[0-9]{2,6}(?:\1[0-9]{2,4}){0,2})?(?![0-9:])(?<=(?:[0-9][ )./-]{0,2}){10})",
+    ),
     Detector("street", rf" {_STREET_AFTER}\b", rf"{_HOUSE} {_PLACE} {_STREET_AFTER}\b"),
     Detector(
         "street",
@@ -103,21 +117,16 @@ DETECTORS = (
     ),
 )
 
-_NAMES = rf"(?:(?: \p{{Lu}}\.){{0,4}} (?P<name>{_NAME})\b){{1,3}}"
-_WORD_BEFORE_NAMES = rf"(?<![\w-])(?P<before>[\w-]++)(?P<full_stop>\.?)(?={_NAMES})"
-_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
-_CAPITALIZED = r"(?<!\w)\p{Lu}\w*+(?:['-]\p{Lu}\w++)*+"
-
 
 def find_mentions(texts: pa.Array, given_names: GivenNames) -> pa.Array:
     """Return each text's disjoint mentions in order, with positions in code points.
 
     Mentions of one entity have the same ``kind`` and ``value``, whatever their case and separators.
+    Names are listed word by word, also those that only the rest of the corpus could confirm.
     """
-    known = frozenset(name.title() for names in given_names.values() for name in names)
-    name_hint = rf"(?:{'|'.join([*TITLES, _INTRODUCTION, *sorted(known)])})\.? \p{{Lu}}"
+    listed = frozenset(name for names in given_names.values() for name in names)
     # One scan for all hints together spares most texts the scan for each of them.
-    any_hint = "|".join([name_hint, *(detector.hint for detector in DETECTORS)])
+    any_hint = "|".join([people.HINT, *(detector.hint for detector in DETECTORS)])
     rows = np.flatnonzero(pc.match_substring_regex(texts, any_hint))
     suspects = texts.take(rows)
 
@@ -130,9 +139,9 @@ def find_mentions(texts: pa.Array, given_names: GivenNames) -> pa.Array:
         pattern = regex.compile(detector.pattern)
         group = pattern.groupindex.get("entity", 0)
         for row, text in hinted(detector.hint):
-            found[row] += [(*match.span(group), detector.kind) for match in pattern.finditer(text)]
-    for row, text in hinted(name_hint):
-        found[row] += _names(text, known)
+            found[row] += [Span(*hit.span(group), detector.kind) for hit in pattern.finditer(text)]
+    for row, text in hinted(people.HINT):
+        found[row] += people.name_spans(text, listed)
     mentions = [spans and _disjoint(text.as_py(), spans) for text, spans in zip(texts, found)]
     return pa.array(mentions, pa.list_(_MENTION))
 
@@ -144,27 +153,10 @@ def canonical(kind: str, mention: str) -> str:
     return mention if kind == "secret" else mention.lower()
 
 
-def _names(text: str, known: frozenset[str]) -> Iterator[tuple[int, int, str]]:
-    """Find names after an introduction, title or known given name, then their parts anywhere."""
-    introduced = regex.finditer(rf"\b{_INTRODUCTION}{_NAMES}", text)
-    parts = {name for match in introduced for name in match.captures("name")} - set(TITLES)
-    for match in regex.finditer(_WORD_BEFORE_NAMES, text):
-        before = match["before"]
-        names = set(match.captures("name")) - {before, *TITLES}
-        if before in TITLES:
-            parts |= names
-        elif names and before in known and not match["full_stop"]:
-            parts |= {before, *names}
-    spellings = parts | {part.upper() for part in parts}
-    for word in regex.finditer(_CAPITALIZED, text):
-        if word[0] in spellings:
-            yield *word.span(), "given_name" if word[0].title() in known else "family_name"
-
-
-def _disjoint(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str]]:
+def _disjoint(text: str, spans: list[Span]) -> list[tuple]:
     is_taken, mentions = np.zeros(len(text), bool), []
-    for start, stop, kind in spans:
+    for start, stop, kind, *clues in spans:
         if not is_taken[start:stop].any() and any(map(str.isalnum, text[start:stop])):
             is_taken[start:stop] = True
-            mentions.append((start, stop - start, kind, canonical(kind, text[start:stop])))
+            mentions.append((start, stop - start, kind, canonical(kind, text[start:stop]), *clues))
     return sorted(mentions)

@@ -8,14 +8,23 @@ import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
-from spend_outcomes.llm.privacy.detection import GivenNames
 from spend_outcomes.llm.privacy.names import (
     GENDERED_ENDINGS,
+    HAN_FAMILY_NAMES,
+    HAN_GIVEN_NAMES,
+    LAST_LETTERS,
     STREET_ENDINGS,
     STREET_LINKS,
     STREETS_AFTER_NAME,
     STREETS_BEFORE_NAME,
 )
+from spend_outcomes.llm.privacy.people import (
+    FAMILY_NAME,
+    FULL_NAME,
+    GIVEN_NAME,
+    GivenNames,
+    gender_of,
+)
 
 # A character is replaced by one of its own group, so that words stay pronounceable.
 _GROUPS = (
@@ -31,6 +40,9 @@ _GROUPS = (
 # A format whose values are all taken gets one more character after every so many attempts.
 _ATTEMPTS_PER_LENGTH = 6
 
+# After so many attempts with listed given names, one is made up.
+_LISTED_ATTEMPTS = 3
+
 _STREET_WORDS = "|".join([*STREETS_AFTER_NAME, *STREETS_BEFORE_NAME, *STREET_LINKS])
 _STREET_PART = rf"(?P<kept>\b(?:{_STREET_WORDS})|{'|'.join(STREET_ENDINGS)})\b|(?P<house>[0-9]+)|."
 
@@ -53,15 +65,32 @@ class _Draws:
         return "".join(self.one_of(_similar(character, groups)) for character in text)
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int, given_names: GivenNames) -> str:
-    """Return an entity's candidate of this number, in the same canonical form as ``value``."""
+def surrogate(
+    key: bytes,
+    kind: str,
+    value: str,
+    attempt: int,
+    given_names: GivenNames,
+    titled: str | None = None,
+) -> str:
+    """Return an entity's candidate of this number, in the same canonical form as ``value``.
+
+    ``titled`` is the gender of the titles that go with a name.
+    """
     draws, extra = _Draws(key, kind, value, attempt), attempt // _ATTEMPTS_PER_LENGTH
-    if kind == "given_name":
-        # The next name in a keyed order: never the same name, and never one that another name gets.
-        names = next(names for names in given_names.values() if value in names)
-        order = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        return order[order.index(value) - 1]
-    if kind == "family_name":
+    if kind == GIVEN_NAME:
+        gender, script = gender_of(value, given_names, titled), _script(value[0])[0].lower()
+        listed = given_names.get((gender, script), ()) if attempt < _LISTED_ATTEMPTS else ()
+        if alike := [name for name in listed if len(name) == len(value) and name != value]:
+            return draws.one_of(alike)
+        last = LAST_LETTERS.get(gender, {}).get(script) or draws.like(value[-1])
+        return draws.like(value[:-1] + value[-1] * extra) + last
+    if kind == FULL_NAME:
+        family = _Draws(key, kind, value[0]).one_of(HAN_FAMILY_NAMES.replace(value[0], ""))
+        either = "".join(HAN_GIVEN_NAMES.values())
+        characters = HAN_GIVEN_NAMES.get(gender_of(value, given_names, titled), either)
+        return family + "".join(draws.one_of(characters) for _ in range(len(value) - 1 + extra))
+    if kind == FAMILY_NAME:
         ending = next((end for end in GENDERED_ENDINGS if value[1:].endswith(end)), "")
         stem = value.removesuffix(ending)
         return draws.like(stem + stem[-1] * extra) + ending

@@ -2,7 +2,7 @@
 
 FEMALE, MALE = "female", "male"
 
-# Frequent given names that are no ordinary words. A surrogate comes from the same list.
+# Frequent given names that are no ordinary words. Surrogates come from here while they last.
 GIVEN_NAMES = {
     (FEMALE, "latin"): (
         "alice ana angela anna barbara camille carmen catherine charlotte claire claudia elena "
@@ -24,13 +24,71 @@ GIVEN_NAMES = {
     (MALE, "greek"): "γιάννης γιώργος δημήτρης κώστας νίκος πέτρος".split(),
 }
 
+# The commonest Han family names, and characters that are common in given names of each gender.
+HAN_FAMILY_NAMES = "王李张張刘劉陈陳杨楊黄赵趙吴吳周徐孙孫朱胡郭何林罗郑梁谢宋唐韩冯邓曹彭"
+HAN_GIVEN_NAMES = {FEMALE: "芳娜敏静丽艳娟霞燕玲婷萍莉梅", MALE: "伟强磊军勇杰涛明超刚辉鹏斌浩"}
+
+# Endings that show the gender of a given name which is in no list.
+GIVEN_ENDINGS = {
+    FEMALE: (*"a cy ly ie ine elle ette een lyn а я α η".split(), *HAN_GIVEN_NAMES[FEMALE]),
+    MALE: (*"o us an in on er el ld rd rt н й р л м ς".split(), *HAN_GIVEN_NAMES[MALE]),
+}
+
+# The last letter of a given name that has to be made up.
+LAST_LETTERS = {
+    FEMALE: {"latin": "a", "cyrillic": "а", "greek": "α"},
+    MALE: {"latin": "o", "cyrillic": "н", "greek": "ς"},
+}
+
+# Frequent family names that have none of the endings which mark many others.
+FAMILY_NAMES = frozenset(
+    (
+        "smith williams jones miller davis taylor moore müller schmidt schneider fischer weber "
+        "dubois durand garcía garcia rossi silva santos wang li zhang liu chen yang huang kim lee "
+        "nguyen tran sato suzuki singh kumar patel khan"
+    ).split()
+)
+FAMILY_ENDINGS = tuple("son sen mann stein ez ski ska sky ov ova enko escu ić oğlu ов ова".split())
+
 # A capitalized word after one of these is a name. They stay, so the text keeps its gender.
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra г-н г-жа".split()
+TITLES = {
+    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra г-жа".split(), FEMALE),
+    **dict.fromkeys("Mr Sir Herr Monsieur Señor Sr г-н".split(), MALE),
+    **dict.fromkeys("Dr Prof".split()),
+}
+HAN_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE, "老师": None, "教授": None}
 
 # So is one after these phrases, in any case.
 INTRODUCTIONS = (
     "my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут"
 )
+HAN_INTRODUCTIONS = ("我叫", "名叫", "名字是")
+
+# Several capitalized words are likely a name after or before one of these, or in a list of names.
+BEFORE_PEOPLE = (
+    "dear, met, told, asked, thanked, married, contact, signed, name, author, according to, "
+    "written by, wife, husband, son, daughter, mother, father, brother, sister, friend, colleague, "
+    "patient, customer, liebe, lieber, cher, chère, estimado, estimada"
+).split(", ")
+AFTER_PEOPLE = (
+    "said, says, told, asked, replied, wrote, met, married, died, lives, works, was born, "
+    "was arrested, sagte, schrieb, wohnt, a dit, a écrit, habite, dijo, escribió, vive"
+).split(", ")
+CONJUNCTIONS = "and or und et y".split()
+
+# The small words within names, which stay.
+PARTICLES = "van von der de la del da di bin al".split()
+
+# Capitalized words that are no part of a name. A run before one of the first kind names a thing.
+PLACES_AND_BODIES = (
+    "Street Avenue Road Square City County River Island University College School Institute "
+    "Hospital Museum Bank Company Corporation Group Foundation Council Court Department Ministry "
+    "Party Times News Press License Inc Ltd"
+).split()
+NOT_NAMES = PLACES_AND_BODIES + (
+    "The This That And But Or If When Then Yesterday Today In On At By For From To Of With Dear "
+    "He She It We They You My Our New North South East West United San Los Saint"
+).split()
 
 # Endings of family names that show a gender, longest first. A surrogate keeps them.
 GENDERED_ENDINGS = "ская ский ова ева ина ska ski ová ов ев ин ος ου ης ας".split()

@@ -3,16 +3,18 @@
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.llm.common.arrays import per_text, readable_text
-from spend_outcomes.llm.common.documents import document_key, unused_name, with_findings
-from spend_outcomes.llm.privacy.detection import MENTIONS, GivenNames, find_mentions
+from spend_outcomes.llm.common.documents import document_key, with_findings
+from spend_outcomes.llm.privacy.detection import MENTIONS, find_mentions
 from spend_outcomes.llm.privacy.formats import spell, surrogate
+from spend_outcomes.llm.privacy.name_table import confirmed_names
 from spend_outcomes.llm.privacy.names import GIVEN_NAMES
-from spend_outcomes.operators.counting import small_table, union_all
+from spend_outcomes.llm.privacy.people import NAME_KINDS, GivenNames
+from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_groups
 from spend_outcomes.storage.scratch import materialize, materialize_measuring
 
@@ -30,27 +32,22 @@ def replace_personal_data(
 
     Names, street, e-mail and IP addresses, phone, card, bank and social security numbers and
     credentials are replaced by values of the same kind, gender, script and format. An entity gets
-    one surrogate in all documents and spellings, and different entities get different ones. Only a
-    given name can become a value that the corpus holds, since it is swapped within its list in
-    ``given_names``; those lists need two names each, and none in common.
+    one surrogate in all documents and spellings. Different entities get different ones, and none
+    gets an original value. A name that any text gives away is replaced in all of them, unless the
+    corpus shows it to be an ordinary word too.
 
     The same ``key`` repeats the surrogates. Without one it is derived from all original values,
     which protects them only as long as they cannot all be guessed together.
 
-    Null and empty texts, and those without a mention, stay as they are and are not shuffled.
-    Repeated rows and null ids are rewritten like any other, other columns pass through, and no rows
-    give no rows.
+    Null and empty texts, and those without a mention, stay as they are. Repeated rows and null ids
+    are rewritten like any other, other columns pass through, and no rows give no rows.
     """
-    mentions = per_text(partial(find_mentions, given_names=given_names), MENTIONS, _SCANNED_BYTES)
-    name = unused_name()
-    # Unlike a filter, the generator lets the texts be searched only once.
-    affected = materialize(
-        docs.withColumn(name, F.explode(F.filter(F.array(mentions), lambda own: F.size(own) > 0)))
-    )
-    uses = materialize(
-        affected.select(document_key().alias("doc"), name).select("doc", F.inline(name)).distinct()
+    uses = materialize(_mentions(docs, given_names))
+    entities = materialize(
+        uses.groupBy(_ENTITY).agg(
+            F.count("*").alias("count"), F.mode("gender", deterministic=True).alias("gender")
+        )
     )
-    entities = materialize(uses.groupBy(_ENTITY).count())
     chosen = assign_surrogates(entities, key or _key_from_values(entities), given_names)
     edit = F.struct("start", "length", "kind", "surrogate")
     edits = (
@@ -61,49 +58,62 @@ def replace_personal_data(
 
     def rewritten(found: Column) -> dict[str, Column]:
         rewrite = F.arrow_udf(_rewrite, f"struct<text: string, replaced: {_REPLACED}>")
-        result = rewrite(readable_text(), found["edits"])
-        return {"text": result["text"], "replaced": result["replaced"]}
+        result = rewrite(F.when(found.isNotNull(), readable_text()), found["edits"])
+        replaced = F.coalesce(result["replaced"], F.array())
+        return {"text": F.coalesce(result["text"], "text"), "replaced": replaced}
 
-    untouched = docs.where(F.size(mentions) == 0).withColumn("replaced", F.array().cast(_REPLACED))
-    return untouched.union(with_findings(affected.drop(name), edits, rewritten))
+    return with_findings(docs, materialize(edits), rewritten)
 
 
 def assign_surrogates(
     entities: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAMES
 ) -> DataFrame:
-    """Add a ``surrogate`` to each distinct (kind, value) of a stored table.
+    """Add a ``surrogate`` to each distinct (kind, value) of a stored table, with any ``gender``.
 
     In each pass every waiting entity proposes its next keyed candidate. That fails if the candidate
-    is an original value, is already given out, or is proposed by a smaller value too. No family
-    name becomes one of the ``given_names``, which may stand for somebody else.
+    is an original value, is already given out, or is proposed by a smaller entity too. All kinds of
+    names compete with one another.
     """
-    listed = [("family_name", name) for names in given_names.values() for name in names]
-    claims = [
-        entities.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate"),
-        small_table(entities.sparkSession, listed, "kind string, surrogate string"),
-    ]
-    settled, waiting, claim = [], entities, ["kind", "surrogate"]
+    if "gender" not in entities.columns:
+        entities = entities.withColumn("gender", F.lit(None).cast("string"))
+    pool = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind"))
+    settled, waiting, claim = [], entities.withColumn("pool", pool), ["pool", "surrogate"]
+    claims, entity = [waiting.selectExpr("pool", "value AS surrogate")], F.struct(_ENTITY)
     for attempt in range(MAX_ATTEMPTS):
         proposals = materialize(
             waiting.withColumn("surrogate", _proposal(key, attempt, given_names))
         )
         winners = (
-            union_all([*claims, proposals.select(*claim, "value")])
+            union_all([*claims, proposals.select(*claim, entity.alias("entity"))])
             .groupBy(claim)
-            .agg(F.when(F.every(F.col("value").isNotNull()), F.min("value")).alias("winner"))
+            .agg(F.when(F.every(F.col("entity").isNotNull()), F.min("entity")).alias("winner"))
         )
         judged, all_won = materialize_measuring(
-            proposals.join(winners, claim).withColumn("won", F.expr("value <=> winner")),
+            proposals.join(winners, claim).withColumn("won", entity.eqNullSafe(F.col("winner"))),
             F.every("won"),
         )
         settled.append(judged.where("won").drop("winner", "won"))
         if all_won is not False:
-            return union_all(settled)
+            return union_all(settled).drop("pool")
         claims.append(settled[-1].select(claim))
-        waiting = judged.where("NOT won").select(entities.columns)
+        waiting = judged.where("NOT won").select(waiting.columns)
     raise ConfigurationError(f"some entities have no free surrogate after {MAX_ATTEMPTS} attempts")
 
 
+def _mentions(docs: DataFrame, given_names: GivenNames) -> DataFrame:
+    """Search every text once, settle the names across the corpus, and return disjoint mentions."""
+    search = per_text(partial(find_mentions, given_names=given_names), MENTIONS, _SCANNED_BYTES)
+    is_name = F.col("kind").isin(*NAME_KINDS)
+    searched = docs.select(document_key().alias("doc"), "text").select("doc", F.inline(search))
+    found, has_names = materialize_measuring(searched, F.bool_or(is_name))
+    mentions = found.where(~is_name).drop("evidence", "run").withColumn("is_echo", F.lit(False))
+    if has_names:
+        mentions = mentions.unionByName(confirmed_names(docs, found.where(is_name)))
+    in_order = Window.partitionBy("doc").orderBy("start", "is_echo", F.desc("length"))
+    taken = F.expr("max(start + length)").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return mentions.withColumn("taken", taken).where("start >= zeroifnull(taken)").drop("taken")
+
+
 def _key_from_values(entities: DataFrame) -> bytes:
     digest = F.sha2(F.concat_ws(":", *_ENTITY), 256)
     words = (F.bit_xor(F.xxhash64(digest.substr(1 + 16 * part, 16))) for part in range(4))
@@ -112,21 +122,23 @@ def _key_from_values(entities: DataFrame) -> bytes:
 
 def _proposal(key: bytes, attempt: int, given_names: GivenNames) -> Column:
     @F.arrow_udf("string")
-    def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        entities = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([surrogate(key, *entity, attempt, given_names) for entity in entities])
+    def propose(kinds: pa.Array, values: pa.Array, genders: pa.Array) -> pa.Array:
+        rows = zip(kinds.to_pylist(), values.to_pylist(), genders.to_pylist())
+        return pa.array([surrogate(key, *own, attempt, given_names, title) for *own, title in rows])
 
-    return propose(*_ENTITY)
+    return propose(*_ENTITY, "gender")
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    rows = []
-    for text, own in zip(texts.to_pylist(), edits.to_pylist()):
-        parts, replaced, done, growth = [], [], 0, 0
-        for start, length, kind, replacement in map(dict.values, own):
-            written = spell(kind, text[start : start + length], replacement)
-            parts += text[done:start], written
-            replaced.append({"start": start + growth, "length": len(written), "kind": kind})
-            done, growth = start + length, growth + len(written) - length
-        rows.append({"text": "".join(parts) + text[done:], "replaced": replaced})
-    return pa.array(rows)
+    rows = zip(texts.to_pylist(), edits.to_pylist())
+    return pa.array([own and _edited(text, own) for text, own in rows])
+
+
+def _edited(text: str, edits: list[dict]) -> dict:
+    parts, replaced, done, growth = [], [], 0, 0
+    for start, length, kind, replacement in map(dict.values, edits):
+        written = spell(kind, text[start : start + length], replacement)
+        parts += text[done:start], written
+        replaced.append({"start": start + growth, "length": len(written), "kind": kind})
+        done, growth = start + length, growth + len(written) - length
+    return {"text": "".join(parts) + text[done:], "replaced": replaced}
