@@ -12,6 +12,7 @@ from spend_outcomes.llm.dedup.lines import delete_repeated_lines
 from spend_outcomes.llm.dedup.simhash import drop_near_duplicates
 from spend_outcomes.llm.filters.divergence import keep_good_documents
 from spend_outcomes.llm.queries import LEAK_SETTINGS, open_tokenizer, read_documents, read_table
+from spend_outcomes.storage.folders import remove_folder
 from spend_outcomes.storage.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -56,11 +57,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each result to the shared folder.
 
-    A stage's own intermediate tables are freed as soon as its result is written.
+    As soon as a stage's result is written, its intermediate tables and the result of the stage
+    before it are freed, so at most two results exist at a time.
     """
-    docs = read_documents(spark, sf_dir)
+    docs, superseded = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         path = scratch_path(spark)
         with scratch_scope(spark):
             docs = materialize(stage(spark, docs, sf_dir), path)
+        if superseded:
+            remove_folder(spark, superseded)
+        superseded = path
     return docs
