@@ -1,5 +1,8 @@
 """The stages in a row."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import corpus_pipeline
 from spend_outcomes.llm.queries import open_tokenizer
 from spend_outcomes.operators.counting import small_table
@@ -29,6 +32,20 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(map(tuple, found)) == [(number, text, len(text)) for number, text in kept.items()]
 
 
+def test_a_result_is_freed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    corpus(spark, ["one", "two"]).write.parquet(f"{tmp_path}/documents.parquet")
+    inputs, alive = [], []
+
+    def stage(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        alive.append([number for number, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("idle", stage)] * 4)
+    assert stage(spark, corpus_pipeline.run(spark, str(tmp_path)), None).count() == 2
+    assert alive == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
+
+
 def test_an_item_is_found_after_line_dedup_has_deleted_its_inner_lines(spark, tmp_path):
     lines = [" ".join(prose(60 + n, 16).split()) for n in range(3)]
     item = "\n".join(lines)
