@@ -6,45 +6,21 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import ENTITY, SCORES, TARGET
 from spend_outcomes.functions.time import utc_day
 from spend_outcomes.operators.filters import filter_cohort, in_cohort
-from spend_outcomes.operators.quantiles import medians_of_counts, value_counts
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES
-from spend_outcomes.storage.scratch import materialize
-from spend_outcomes.storage.sums import RunningSums
 from spend_outcomes.storage.workspace import Workspace
+from spend_outcomes.streaming.medians import running_medians
 from spend_outcomes.streaming.runner import StreamJob
 
-_COUNTS_SCHEMA = f"{ENTITY} string, measure string, value double, weight bigint"
-_MEDIANS_SCHEMA = ", ".join(
-    [f"{ENTITY} string", "cohort_rows bigint", *(f"{score} double" for score in SCORES)]
-)
-
 
 def stream_cohort_medians(
     spark: SparkSession, source: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each municipality's exact cohort medians current, and return the stored table.
-
-    How often each score has occurred is kept as a table and not as stream state, where the largest
-    municipality would have to fit in a single entry. A batch reads only its own municipalities'
-    buckets.
-    """
+    """Keep each municipality's exact cohort medians current, and return the stored table."""
     workspace, sources = Workspace.at(spark, out_dir), open_sources(spark, source)
     job = StreamJob(workspace, "cohort-medians", sources, CANDIDATES)
-    seen = RunningSums(spark, job.path("counts"), _COUNTS_SCHEMA, [ENTITY, "measure", "value"])
-    medians = job.keyed_table("table", _MEDIANS_SCHEMA, [ENTITY])
-
-    def absorb(batch: DataFrame, version: int) -> None:
-        # Rows are counted as the occurrences of one more, constant, measure.
-        arrivals = materialize(batch).withColumn("row", F.lit(0.0))
-        seen.add(value_counts(arrivals, [ENTITY], [*SCORES, "row"]), version)
-        counts = materialize(seen.read(version, materialize(arrivals.select(ENTITY).distinct())))
-        sizes = counts.where("measure = 'row'").selectExpr(ENTITY, "weight AS cohort_rows")
-        current = sizes.join(medians_of_counts(counts, [ENTITY], SCORES), ENTITY)
-        medians.upsert(current, version=version)
-
-    job.for_each_batch(filter_cohort(job.arrivals).select(ENTITY, *SCORES), absorb)
-    return medians.read()
+    medians = running_medians(filter_cohort(job.arrivals), ENTITY, SCORES)
+    return job.keep_current(medians.withColumnRenamed("row_count", "cohort_rows"), [ENTITY])
 
 
 def stream_daily_candidate_intake(

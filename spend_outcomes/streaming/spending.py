@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY
+from spend_outcomes.functions.exact import DIGITS_SCHEMA, as_digits, digit_sums, value_of_digits
 from spend_outcomes.operators.copies import drop_copies
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.revisions import latest_revisions
+from spend_outcomes.operators.segments import ALL
 from spend_outcomes.operators.shares import composition
 from spend_outcomes.plans.ingestion import Ingestion
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import REVISIONS, SPENDING
 from spend_outcomes.storage.scratch import materialize
-from spend_outcomes.storage.sums import RunningSums
 from spend_outcomes.storage.workspace import Workspace
 from spend_outcomes.streaming.runner import StreamJob
 
-_CELLS_SCHEMA = f"{ENTITY} string, category string, amount double, lines bigint"
-_TOTALS_SCHEMA = "state string, category string, per_capita double"
+_TOTAL = ["state", "category"]
+_TOTALS_SCHEMA = f"state string, category string, version bigint, {DIGITS_SCHEMA}"
 _SHARES_SCHEMA = "state string, category string, total_per_capita double, share_pct double"
 
 
@@ -35,40 +36,35 @@ def stream_spending_composition(
 ) -> DataFrame:
     """Keep each category's share of spending current, per state and nationwide.
 
-    A further line changes its cell's mean instead of adding to the total. So a batch looks up the
-    earlier sums of its own cells, and moves the totals by as much as it moves those cells' means.
+    A further line changes its cell's mean instead of adding to the total. Spark's streaming
+    aggregation keeps each cell's sum, and a batch swaps the old means of its cells for the new ones
+    in the totals. All sums are exact, so even a huge line that is reversed leaves no trace, and a
+    batch reads no cell but its own.
     """
     sources = open_sources(spark, source)
     ingestion = Ingestion(sources, scores=())
     populations = ingestion.attributes.select(ENTITY, "population").where("population <> 0")
     # Over a cell's long rows, the mean of amount / population is its mean amount times this.
     factors = populations.groupBy(ENTITY).agg(F.expr("avg(1 / population) AS per_inhabitant"))
-    lookup = materialize(factors.join(ingestion.profile.select(ENTITY, "state"), ENTITY))
+    # Like a missing state, this one counts only nationwide; unlike it, it can be a key.
+    states = ingestion.profile.select(ENTITY, "state").fillna(ALL, "state")
+    lookup = materialize(factors.join(states, ENTITY))
     job = StreamJob(Workspace.at(spark, out_dir), "spending-composition", sources, SPENDING)
-    cells = RunningSums(spark, job.path("cells"), _CELLS_SCHEMA, CELL)
-    totals = RunningSums(spark, job.path("totals"), _TOTALS_SCHEMA, ["state", "category"])
-    shares = job.keyed_table("table", _SHARES_SCHEMA, ["state", "category"])
+    totals = job.keyed_table("totals", _TOTALS_SCHEMA, _TOTAL)
+    shares = job.keyed_table("table", _SHARES_SCHEMA, _TOTAL)
 
     def absorb(batch: DataFrame, version: int) -> None:
-        added = materialize(
-            batch.groupBy(*CELL).agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
-        )
-        cells.add(added, version)
-        earlier = cells.read(version - 1, materialize(added.select(ENTITY).distinct()))
-        old_mean = "zeroifnull(old.amount / old.lines)"
-        new_mean = "(amount + zeroifnull(old.amount)) / (lines + zeroifnull(old.lines))"
-        moves = (
-            added.join(
-                earlier.selectExpr(*CELL, "struct(amount, lines) AS old"), list(CELL), "left"
-            )
-            .join(lookup, ENTITY)
-            .groupBy("state", "category")
-            .agg(F.expr(f"sum(({new_mean} - {old_mean}) * per_inhabitant) AS per_capita"))
-        )
-        totals.add(moves, version)
-        shares.upsert(composition(totals.read(version), ("state",)), version=version)
-
-    job.for_each_batch(drop_missing(job.arrivals, *CELL, "amount"), absorb)
+        swaps = _swapped_means(batch).join(lookup, ENTITY)
+        moved = swaps.select(*_TOTAL, *as_digits("mean * per_inhabitant"))
+        moves, stored = materialize(moved.groupBy(_TOTAL).agg(*digit_sums())), totals.read()
+        # A batch that is replayed may have reached the totals already.
+        if stored.where(F.col("version") == version).isEmpty():
+            summed = stored.drop("version").union(moves).groupBy(_TOTAL).agg(*digit_sums())
+            totals.upsert(summed.selectExpr("*", f"{version}L AS version"), version=version)
+        current = totals.read().select(*_TOTAL, value_of_digits().alias("per_capita"))
+        shares.upsert(composition(current, ("state",)), version=version)
+
+    job.for_each_batch(_cell_sums(drop_missing(job.arrivals, *CELL, "amount")), absorb, "update")
     return shares.read()
 
 
@@ -80,3 +76,24 @@ def stream_spending_revisions(
     job = StreamJob(workspace, "spending-revisions", sources, REVISIONS)
     latest = latest_revisions(drop_copies(job.arrivals.drop("reason"), "revision_id"))
     return job.keep_current(latest, CELL)
+
+
+def _cell_sums(arrivals: DataFrame) -> DataFrame:
+    """Stream rows that add up to each changed cell's sum after the batch, and to that before it.
+
+    The earlier sum is the new one less the batch's own lines.
+    """
+
+    def signed_lines(sign: int) -> DataFrame:
+        return arrivals.select(*CELL, F.lit(sign).alias("lines"), *as_digits(f"{sign} * amount"))
+
+    sums = signed_lines(1).groupBy(*CELL).agg(F.sum("lines").alias("lines"), *digit_sums())
+    both = sums.withColumn("is_new", F.explode(F.lit([True, False])))
+    return both.union(signed_lines(-1).withColumn("is_new", F.lit(False)))
+
+
+def _swapped_means(batch: DataFrame) -> DataFrame:
+    """Return the new ``mean`` of each changed cell and, negated, the old one if it had any."""
+    sums = batch.groupBy(*CELL, "is_new").agg(F.sum("lines").alias("lines"), *digit_sums())
+    mean = value_of_digits(divisor="IF(is_new, lines, -lines)")
+    return sums.where("lines > 0").select(*CELL, mean.alias("mean"))

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,7 +12,6 @@ from spend_outcomes.operators.counting import small_table
 from spend_outcomes.storage import keyed
 from spend_outcomes.storage.keyed import KeyedTable
 from spend_outcomes.storage.scratch import checkpoint_root, materialize, scratch_scope
-from spend_outcomes.storage.sums import RunningSums
 from spend_outcomes.storage.tables import read_table, write_table
 from tests.support.compare import rows_of
 
@@ -82,19 +80,6 @@ def test_a_table_expires_the_superseded_versions_that_it_wrote(spark, table, pat
     assert left == {"full/batch_number=0", "full/batch_number=4", "changes/batch_number=5"}
 
 
-def test_running_sums_survive_replays_and_read_only_the_wanted_buckets(spark, path):
-    sums = RunningSums(spark, path, "key string, x long", ["key"])
-    for version in (1, 2, 3, 4, 4, 5):
-        sums.add(spark.range(60).selectExpr("string(id) AS key", f"{version}L AS x"), version)
-    assert {run.name for run in Path(path).glob("run-*")} == {"run-4", "run-5"}
-    assert {row.x for row in sums.read(4).collect()} == {10}
-    for file in Path(path).glob("run-*/*/*.parquet"):
-        if "7" not in pq.read_table(file)["key"].to_pylist():
-            # Damage made up for the test: reading this bucket would fail.
-            file.write_text("not Parquet")
-    assert rows_of(sums.read(5, pairs(spark, ("7", 0)).select("key"))) == [("7", 15)]
-
-
 def test_creating_a_table_again_leaves_nothing_of_the_earlier_one(spark, table, path):
     table.upsert(pairs(spark, ("c", 6)))
     assert rows_of(KeyedTable.create(pairs(spark, ("d", 8)), path, ["key"]).read()) == [("d", 8)]

@@ -1,23 +1,29 @@
 """Streams end where the batch results are, whatever the batches, restarts and replays."""
 
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
+from statistics import median
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.plans.scoring import score_profiles
-from spend_outcomes.sources import open_sources
+from spend_outcomes.session import ROCKSDB, STATE_STORE
+from spend_outcomes.sources import files, open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, PROFILES, REVISIONS, SPENDING
 from spend_outcomes.storage.keyed import CHANGES_PER_COMPACTION
-from spend_outcomes.streaming import candidates, profiles, spending
+from spend_outcomes.streaming import candidates, medians, profiles, spending
 from spend_outcomes.streaming.runner import StreamJob
-from tests.support.compare import assert_matches_definition, assert_same_rows
+from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.matrices import SMALL_FOREST
-from tests.support.odd_tables import odd_tables, write_file, write_tables
+from tests.support.odd_tables import HOT_CODE, odd_tables, write_file, write_tables
 from tests.support.sessions import configured, side_by_side
 
 STREAMS = {
@@ -90,14 +96,106 @@ def test_over_many_batches_with_a_replay_across_a_compaction(spark, tmp_path, wo
     write_tables(folder, tables | {table: tables[table][::18]})
     for number in range(1, 18):
         write_file(folder, table, f"late-{number}", tables[table][number::18])
-    few_tasks = {"spark.spendOutcomes.stateBuckets": "2", "spark.sql.shuffle.partitions": "2"}
+    few_tasks = {"spark.sql.shuffle.partitions": "2"}
     with configured(spark, ONE_FILE_AT_A_TIME | few_tasks):
         with stopped_before_the_commit(from_version=CHANGES_PER_COMPACTION):
             query(spark, str(folder), workspace.root)
         resumed = query(spark, str(folder), workspace.root)
     assert_matches_definition(resumed, query.__name__, str(folder))
-    runs = {path.name for path in Path(workspace.root).glob("streams/*/*/run-*")}
-    assert runs == {f"run-{version}" for version in (4, 8, *range(12, 21))}
+    assert list(Path(workspace.root).glob("streams/*/checkpoint/state/0/*/21.*"))
+
+
+class CountingPages(dict):
+    """Stands in for a key's map state, and counts the pages that are read."""
+
+    reads = 0
+    updateValue = dict.__setitem__
+
+    def getValue(self, page):
+        self.reads += 1
+        return self[page]
+
+
+def counts_of(rows):
+    cells = (cell for row in rows for cell in enumerate(row) if cell[1] is not None)
+    return np.array([(complex(*cell), 1) for cell in cells], medians.ENTRY)
+
+
+VALUES = st.none() | st.sampled_from([-0.0, 0.0, 1.5]) | st.floats(-1e300, 1e300)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(VALUES, VALUES), max_size=20), max_size=6), st.integers(1, 9))
+def test_paged_counts_give_exact_medians_after_every_batch(batches, page_entries):
+    pages, directory, seen = CountingPages(), None, []
+    for batch in batches:
+        counts = medians.PagedCounts(pages, directory, 2, page_entries)
+        counts.add(counts_of(batch))
+        directory, seen = counts.directory.tobytes(), seen + batch
+        columns = ([row[n] for row in seen if row[n] is not None] for n in range(2))
+        assert counts.medians() == pytest.approx([median(own) if own else None for own in columns])
+    assert all(len(page) <= page_entries * medians.ENTRY.itemsize for (page,) in pages.values())
+
+
+def test_a_small_batch_reads_few_pages_of_a_huge_municipality():
+    pages = CountingPages()
+    counts = medians.PagedCounts(pages, None, 1, 100)
+    counts.add(counts_of(zip(range(100_000))))
+    reopened = medians.PagedCounts(pages, counts.directory.tobytes(), 1, 100)
+    reopened.add(counts_of([(7.5,)]))
+    assert (reopened.medians(), len(pages), pages.reads) == ([49_999], 1001, 2)
+
+
+def test_medians_over_many_pages_in_a_session_without_rocksdb(
+    spark, tmp_path, workspace, monkeypatch
+):
+    monkeypatch.setattr(medians, "PAGE_ENTRIES", 5)
+    monkeypatch.setattr(medians, "_HELD_ENTRIES", 50)
+    folder = write_tables(tmp_path / "sources", odd_tables())
+    on_heap = ROCKSDB.replace("RocksDB", "HDFSBacked")
+    session = {STATE_STORE: on_heap, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with configured(spark, session):
+        candidates.stream_cohort_medians(spark, folder, workspace.root)
+        late = [(1, HOT_CODE, 17, *[1.0] * 6, datetime.now(UTC))]
+        write_file(tmp_path / "sources", CANDIDATES, "late", late)
+        result = candidates.stream_cohort_medians(spark, folder, workspace.root)
+        assert spark.conf.get(STATE_STORE) == on_heap
+    assert_matches_definition(result, "stream_cohort_medians", folder)
+    changes = workspace.path("streams/cohort-medians/table/changes/batch_number=2")
+    assert rows_of(spark.read.parquet(changes), "entity_id") == [(HOT_CODE,)]
+
+
+def test_huge_lines_and_their_reversals_leave_no_trace_wherever_batches_end(spark, tmp_path):
+    tables = odd_tables()
+    amounts = [1e20, 1.7e308, -1e20, -1.7e308]
+
+    def streamed(cut):
+        folder = tmp_path / str(cut)
+        lines = [("110", "Saúde", amount) for amount in amounts]
+        write_tables(folder, tables | {SPENDING: tables[SPENDING] + lines[:cut]})
+        spending.stream_spending_composition(spark, str(folder), f"{folder}/out")
+        write_file(folder, SPENDING, "late", lines[cut:])
+        return spending.stream_spending_composition(spark, str(folder), f"{folder}/out")
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        outcomes = side_by_side(streamed, range(len(amounts)))
+    zeros = [("110", "Saúde", 0.0)] * len(amounts)
+    cancelled = write_tables(tmp_path / "zeros", tables | {SPENDING: tables[SPENDING] + zeros})
+    for outcome in outcomes.values():
+        assert_matches_definition(outcome.result(), "stream_spending_composition", cancelled)
+
+
+def test_each_batch_checks_only_its_own_files(spark, tmp_path, workspace, monkeypatch):
+    checked = []
+    monkeypatch.setattr(files, "require_columns", lambda *arguments: checked.append(arguments[2]))
+    for numbers in (range(2), range(2, 11)):
+        for number in numbers:
+            write_file(tmp_path / "a folder", SPENDING, f"part-{number:02}", [])
+        with configured(spark, ONE_FILE_AT_A_TIME):
+            sources = open_sources(spark, f"{tmp_path}/a folder")
+            job = StreamJob(workspace, "idle", sources, SPENDING)
+            job.for_each_batch(job.arrivals, lambda batch, version: None)
+    assert sorted(Path(url).stem for (url,) in checked) == [f"part-{n:02}" for n in range(11)]
 
 
 def test_streamed_profiles_are_scored_once_and_as_in_a_batch(spark, tmp_path, workspace):
