@@ -87,7 +87,8 @@ PLACES_AND_BODIES = (
 ).split()
 NOT_NAMES = PLACES_AND_BODIES + (
     "The This That And But Or If When Then Yesterday Today In On At By For From To Of With Dear "
-    "He She It We They You My Our New North South East West United San Los Saint"
+    "He She It We They You My Our New North South East West United San Saint "
+    "Der Die Das Ein Eine Mein Meine Im Le La Les Un Une El Los Las Una"
 ).split()
 
 # Endings of family names that show a gender, longest first. A surrogate keeps them.
