@@ -18,11 +18,12 @@ def readable_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
-def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of rows that hold ``size`` bytes, plus at most one more text."""
-    lengths = pc.binary_length(texts).to_numpy()
+def slices(rows: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into runs that hold ``size`` bytes or items, plus at most one more row."""
+    measure = pc.list_value_length if pa.types.is_list(rows.type) else pc.binary_length
+    lengths = measure(rows).fill_null(0).to_numpy()
     run = (np.cumsum(lengths) - lengths) // size
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(rows)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 

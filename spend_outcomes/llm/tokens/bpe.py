@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.errors import ConfigurationError
-from spend_outcomes.llm.common.arrays import offsets, readable_text
+from spend_outcomes.llm.common.arrays import offsets, readable_text, slices
 from spend_outcomes.llm.tokens.automaton import Automaton, compile_merges
 from spend_outcomes.llm.tokens.vocabulary import parse_vocabulary, word_pattern
 
 # Every executor holds the automaton, whose size follows that of the tokenizer file.
 MAX_FILE_BYTES = 32 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1 << 18
 _BEYOND_FIRST_PLANE = "[\U00010000-\U0010ffff]"
 
@@ -30,13 +28,7 @@ class BytePairTokenizer:
     """Encodes and decodes as the ``tokenizers`` library does, without adding or skipping tokens."""
 
     def __init__(self, spark: SparkSession, path: str):
-        """Compile the tokenizer file at ``path``, which only the submitting machine needs.
-
-        Ids and their labels take several times the room of a text, so this also lowers the
-        session's size of Arrow batches, unless that has been set.
-        """
-        if _BATCH_SETTING not in spark.conf.getAll:
-            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        """Compile the tokenizer file at ``path``, which only the submitting machine needs."""
         file = Path(path)
         if file.stat().st_size > MAX_FILE_BYTES:
             raise ConfigurationError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
@@ -60,7 +52,7 @@ class BytePairTokenizer:
 
         @F.arrow_udf("binary")
         def spelt(lists: pa.Array) -> pa.Array:
-            return _spell(labels, lists)
+            return pa.concat_arrays([_spell(labels, lists[rows]) for rows in slices(lists)])
 
         return F.make_valid_utf8(spelt(ids).cast("string"))
 
@@ -86,13 +78,14 @@ class BytePairTokenizer:
     def _encoded(
         self, text: str, finish: Callable[[pa.Array, pa.Array], pa.Array], result_type: str
     ) -> Column:
-        """Encode each batch of texts, and return what ``finish`` makes of them and their ids."""
+        """Encode a few texts at a time, and return what ``finish`` makes of them and their ids."""
         tables, added, patterns = self._tables, self._added, (word_pattern(1), word_pattern())
 
         @F.arrow_udf(result_type)
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode_texts = _encoder(Automaton(*tables.value), added, patterns)
-            return (finish(texts, encode_texts(texts)) for texts in batches)
+            parts = (texts[rows] for texts in batches for rows in slices(texts))
+            return (finish(texts, encode_texts(texts)) for texts in parts)
 
         return encoded(readable_text(text))
 
