@@ -1,7 +1,7 @@
 """Sums of doubles that no order, grouping or cancellation can change.
 
 A finite double is spread over columns of whole-number digits, which Spark adds without rounding.
-The digits reach from 2**-72 to the largest double; what lies below is cut off each value alike.
+The digits reach from 2**-72 to the largest double; what lies below is rounded off each value.
 Each has room for the carries of 2**39 values.
 """
 
@@ -23,11 +23,14 @@ DIGITS_SCHEMA = ", ".join(f"{name} bigint" for name in _UNITS)
 
 
 def as_digits(value: str) -> list[Column]:
-    """Spread the value of a SQL expression over the digit columns, each with its sign."""
+    """Spread the value of a SQL expression over the digit columns; a digit may be negative."""
 
     def digit(unit: float) -> str:
-        below, above = double_sql(unit), double_sql(unit * 2**_DIGIT_BITS)
-        return f"IF(abs({value}) < {below}, 0L, bigint(({value}) % {above} / {below}))"
+        base = 2**_DIGIT_BITS
+        own, higher = (f"rint(({value}) / {double_sql(size)})" for size in (unit, unit * base))
+        # A larger value has no bits this low.
+        limit = double_sql(unit * base * 2**sys.float_info.mant_dig)
+        return f"IF(abs({value}) < {limit}, bigint({own} - {base} * {higher}), 0L)"
 
     return [F.expr(f"{digit(unit)} AS {name}") for name, unit in _UNITS.items()]
 

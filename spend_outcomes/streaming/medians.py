@@ -7,7 +7,6 @@ own keys, and of those only the pages that it changes or that hold a middle valu
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +68,18 @@ class PagedCounts:
 
     def medians(self) -> list[float | None]:
         """Return each column's median: the mean of the middle two values, or None without any."""
-        medians = []
-        for column, reached in enumerate(self.directory["totals"].cumsum(axis=0).T):
-            if count := int(reached[-1]):
-                value_at = partial(self._value_at, column, reached)
-                lower, upper = value_at((count - 1) // 2), value_at(count // 2)
-            medians.append(lower + (upper - lower) / 2 if count else None)
-        return medians
-
-    def _value_at(self, column: int, reached: np.ndarray, rank: int) -> float:
-        place = reached.searchsorted(rank, "right")
-        _, page, totals = self.directory[place].item()
-        entries, within = self._read(page), rank - reached[place] + totals[: column + 1].sum()
-        return float(entries["value"][entries["count"].cumsum().searchsorted(within, "right")].imag)
+        counts, sizes = (self.directory["totals"].sum(axis) for axis in (0, 1))
+        # The columns follow one another, so the middle values have ranks among all values.
+        ranks = counts.cumsum() - counts + [(counts - 1) // 2, counts // 2]
+        ends, middles = sizes.cumsum(), np.zeros(ranks.shape)
+        places = np.where(counts > 0, ends.searchsorted(ranks, "right"), -1)
+        for place in set(places.flat) - {-1}:
+            entries = self._read(int(self.directory["page"][place]))
+            reached = ends[place] - sizes[place] + entries["count"].cumsum()
+            found = reached.searchsorted(ranks[places == place], "right")
+            middles[places == place] = entries["value"][found].imag
+        medians = middles[0] + (middles[1] - middles[0]) / 2
+        return [median if count else None for median, count in zip(medians.tolist(), counts)]
 
     def _read(self, page: int) -> np.ndarray:
         if self._last[0] != page:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to run."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 from threading import Lock
 
@@ -21,6 +22,14 @@ from spend_outcomes.storage.scratch import scratch_scope
 from spend_outcomes.storage.workspace import Workspace
 from spend_outcomes.streaming.arrivals import files_of_batch
 
+# Every stream runs with these, in its own copy of the session.
+_STREAM_SETTINGS = {
+    # Map state needs this store.
+    STATE_STORE: ROCKSDB,
+    # The JVM only interprets a longer method, such as wide aggregates would be compiled into.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _starting = Lock()
 
 
@@ -108,11 +117,9 @@ class StreamJob:
         return table.read()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start with the state in RocksDB, which map state needs, whatever the session prefers."""
-        with _starting:
-            preferred = self.spark.conf.get(STATE_STORE)
-            self.spark.conf.set(STATE_STORE, ROCKSDB)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(STATE_STORE, preferred)
+        """Start a stream, which copies the settings then, and leave the session as it was."""
+        with _starting, ExitStack() as restoring:
+            for key, value in _STREAM_SETTINGS.items():
+                restoring.callback(self.spark.conf.set, key, self.spark.conf.get(key))
+                self.spark.conf.set(key, value)
+            return writer.start()
