@@ -196,10 +196,13 @@ def _profiler(docs: DataFrame, languages: list[tuple]) -> Column:
 
 def _stored_profiles(docs: DataFrame, languages: list[DataFrame]) -> DataFrame:
     """Store each row's profile under the language that suits it best among those of all blocks."""
+
+    def scan(block: list[tuple]) -> DataFrame:
+        measured = docs.select(*_identity(docs), _profiler(docs, block).alias("profile"))
+        return materialize(measured.select("doc", "lang", "profile.*"))
+
     blocks = filter(None, (block.collect() for block in languages))
-    profilers = [_profiler(docs, rows) for rows in blocks] or [_profiler(docs, [(None, 0, [])])]
-    measured = (docs.select(*_identity(docs), profile.alias("profile")) for profile in profilers)
-    scans = [materialize(rows.select("doc", "lang", "profile.*")) for rows in measured]
+    scans = list(map(scan, blocks)) or [scan([(None, 0, [])])]
     if len(scans) == 1:
         return scans[0]
     fields = scans[0].drop("doc", "lang").columns
