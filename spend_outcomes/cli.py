@@ -53,6 +53,7 @@ _COMMANDS = {
     commands.refit: [],
     commands.model_report: [],
     commands.score: ["--source"],
+    commands.drift: ["--source"],
     commands.simulate: ["--category", "--change"],
     commands.dashboard: [],
     commands.show: ["report", "--state", "--size-band"],

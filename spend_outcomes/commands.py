@@ -17,6 +17,7 @@ from spend_outcomes.plans import (
     features,
     ingestion,
     modelling,
+    monitoring,
     pivots,
     plots,
     refresh,
@@ -74,6 +75,7 @@ ANALYSES = {
         spending_reports.spending_composition,
         association_reports.spending_score_scatter,
         association_reports.segment_linear_models,
+        association_reports.controlled_spending_association,
         features.scaled_feature_summary,
         features.full_correlation_matrix,
         features.feature_vif,
@@ -150,6 +152,12 @@ def score(workspace: Workspace, options: Namespace) -> DataFrame:
     return scoring.score_profiles(workspace, submitted)
 
 
+def drift(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Store how far the submitted profiles differ from the municipalities, feature by feature."""
+    submitted = open_sources(workspace.spark, options.source).read(PROFILES)
+    return monitoring.report_drift(workspace, submitted).orderBy(F.desc("distance"), "feature")
+
+
 def simulate(workspace: Workspace, options: Namespace) -> DataFrame:
     """Predict every municipality's score with more or less spending in a category."""
     scorer = scoring.Scorer.load(workspace)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.domain import DEFAULT_CATEGORIES, EDUCATION, ENTITY, HEALTH, TARGET
 from spend_outcomes.operators.association import correlation_matrix, line_fit, plane_fit
+from spend_outcomes.operators.controls import controlled_slopes
 from spend_outcomes.operators.filters import drop_missing, filter_categories, filter_segment
 from spend_outcomes.operators.matrix import pivot_mean
 from spend_outcomes.operators.segments import SEGMENT, by_segment
@@ -74,3 +75,15 @@ def segment_linear_models(spark: SparkSession, source: StudySource = None) -> Da
     inputs = study.with_details(pivoted.fill_zero().to_columns(["education", "health"]), *SEGMENT)
     planes = plane_fit(by_segment(inputs), SEGMENT, "education", "health", TARGET)
     return planes.withColumnRenamed("pair_count", "municipality_count")
+
+
+def controlled_spending_association(spark: SparkSession, source: StudySource = None) -> DataFrame:
+    """Relate each feature to the score among municipalities alike in segment and other spending.
+
+    Rich regions both spend more and score higher, which a plain correlation takes for an
+    association. Here each pair of state and size band has its own intercept.
+    """
+    study = open_target_study(spark, source)
+    located = study.training.with_rows(study.with_details(study.training.rows, *SEGMENT))
+    names = {"label": "feature", "row_count": "municipality_count"}
+    return controlled_slopes(located, SEGMENT, TARGET).withColumnsRenamed(names)

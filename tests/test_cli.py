@@ -31,6 +31,7 @@ def test_the_stages_run_one_by_one(run, odd_dir, monkeypatch):
     assert "importance" in run("refit")
     assert "default_prediction" in run("model-report")
     assert "scored" in run("score", "--source", odd_dir)
+    assert "outside_count" in run("drift", "--source", odd_dir)
     assert "Cultura" in run("simulate", "--category", "Cultura", "--change", "-0.5")
     assert "Saúde" in run("lines", "--state", "QA", "--category", "Saúde")
     assert "centered_vif" in run("analyze", "feature_vif")

@@ -49,6 +49,7 @@ OF_A_STUDY = [
     spending_reports.spending_composition,
     association_reports.spending_score_scatter,
     association_reports.segment_linear_models,
+    association_reports.controlled_spending_association,
     features.full_correlation_matrix,
     modelling.split_balance,
 ]
