@@ -77,6 +77,8 @@ class FileSources(Sources):
         return rows.where(portion.predicate)
 
     def _scan_files(self, table: str, files: list[str]) -> DataFrame:
+        if not folders.is_folder(self.spark, self._path(table)):
+            return self.scan(table)
         reader = self.spark.read.schema(self._raw(table).schema)
         return self._conform(reader.option("basePath", self._path(table)).parquet(*files), table)
 
