@@ -1,51 +1,59 @@
 """Sums of doubles that no order, grouping or cancellation can change.
 
-A finite double is spread over columns of whole-number digits, which Spark adds without rounding.
-The digits reach from 2**-72 to the largest double; what lies below is rounded off each value.
-Each has room for the carries of 2**39 values.
+A finite double is spread over whole-number digits, which Spark adds without rounding. The ``digit``
+at a ``place`` counts units of 2**(24 * place) and may be negative. Together they reach from 2**-72
+to the largest double, and each has room for the carries of 2**39 values.
 """
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_outcomes.functions.numeric import double_sql
 
-_DIGIT_BITS = 24
-_EXPONENTS = range(-3 * _DIGIT_BITS, sys.float_info.max_exp, _DIGIT_BITS)
-_UNITS = {f"digit_{number}": 2.0**exponent for number, exponent in enumerate(_EXPONENTS)}
+_BITS = 24
+_PLACES = range(-3, sys.float_info.max_exp // _BITS + 1)
 
-# Digits are put together at this scale, so that a sum beyond the largest double still has a mean.
-_SCALE = 2.0**-64
+# A double has no digit more than this many places below that of its highest bit.
+_REACH = 3
 
-DIGITS_SCHEMA = ", ".join(f"{name} bigint" for name in _UNITS)
+# Digits are put together this many bits lower, so that a sum beyond any double still has a mean.
+_HEADROOM = 64
 
 
-def as_digits(value: str) -> list[Column]:
-    """Spread the value of a SQL expression over the digit columns; a digit may be negative."""
+def spread_digits(rows: DataFrame, value: str) -> DataFrame:
+    """Repeat each row for the few digits of a column, with their ``place`` and ``digit``."""
+    top = f"greatest(int(floor(log2(abs({value})) / {_BITS})), {_PLACES[0] + _REACH})"
+    places = f"explode(sequence({top} - {_REACH}, least({top} + 1, {_PLACES[-1]})))"
+    return rows.withColumn("place", F.expr(places)).withColumn("digit", _digit(value, "place"))
 
-    def digit(unit: float) -> str:
-        base = 2**_DIGIT_BITS
-        own, higher = (f"rint(({value}) / {double_sql(size)})" for size in (unit, unit * base))
-        # A larger value has no bits this low.
-        limit = double_sql(unit * base * 2**sys.float_info.mant_dig)
-        return f"IF(abs({value}) < {limit}, bigint({own} - {base} * {higher}), 0L)"
 
-    return [F.expr(f"{digit(unit)} AS {name}") for name, unit in _UNITS.items()]
+def summed_digits(value: str) -> Column:
+    """Aggregate a column to an array of the non-zero (place, digit) of its sum.
 
-
-def digit_sums() -> list[Column]:
-    """Aggregate the digit columns to those of the sum."""
-    return [F.expr(f"sum({name}) AS {name}") for name in _UNITS]
+    Unlike rows of digits, this keeps a group's whole sum in one row of a stream's state.
+    """
+    digits = (
+        F.struct(F.lit(place).alias("place"), F.sum(_digit(value, place)).alias("digit"))
+        for place in _PLACES
+    )
+    return F.filter(F.array(*digits), lambda entry: entry["digit"] != 0)
 
 
 def value_of_digits(divisor: str = "1") -> Column:
-    """Round the digit columns, divided by a SQL expression, to a finite double.
+    """Aggregate rows of distinct places to a finite double, divided by a SQL expression.
 
     The highest digits come first, so that those which cancel do so before anything is rounded.
     """
-    terms = (f"{name} * {double_sql(_UNITS[name] * _SCALE)}" for name in reversed(_UNITS))
-    value = f"({' + '.join(terms)}) / {divisor} / {double_sql(_SCALE)}"
+    term = f"struct(place, digit * pow(2, {_BITS} * place - {_HEADROOM}) AS term)"
+    terms = f"array_compact(sort_array(collect_list({term}), false).term)"
+    value = f"aggregate({terms}, 0D, (sum, term) -> sum + term) / {divisor} * pow(2, {_HEADROOM})"
     largest = double_sql(sys.float_info.max)
     return F.expr(f"greatest(-{largest}, least({largest}, {value}))")
+
+
+def _digit(value: str, place: int | str) -> Column:
+    unit, next_unit, limit = (f"pow(2, {_BITS} * ({place} + {up}))" for up in (0, 1, _REACH + 1))
+    digit = f"rint({value} / {unit}) - {2**_BITS} * rint({value} / {next_unit})"
+    return F.expr(f"IF(abs({value}) < {limit}, bigint({digit}), 0L)")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY
-from spend_outcomes.functions.exact import DIGITS_SCHEMA, as_digits, digit_sums, value_of_digits
+from spend_outcomes.functions.exact import spread_digits, summed_digits, value_of_digits
 from spend_outcomes.operators.copies import drop_copies
+from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.revisions import latest_revisions
 from spend_outcomes.operators.segments import ALL
@@ -18,7 +19,7 @@ from spend_outcomes.storage.workspace import Workspace
 from spend_outcomes.streaming.runner import StreamJob
 
 _TOTAL = ["state", "category"]
-_TOTALS_SCHEMA = f"state string, category string, version bigint, {DIGITS_SCHEMA}"
+_TOTALS_SCHEMA = "state string, category string, place int, digit bigint, version bigint"
 _SHARES_SCHEMA = "state string, category string, total_per_capita double, share_pct double"
 
 
@@ -55,13 +56,14 @@ def stream_spending_composition(
 
     def absorb(batch: DataFrame, version: int) -> None:
         swaps = _swapped_means(batch).join(lookup, ENTITY)
-        moved = swaps.select(*_TOTAL, *as_digits("mean * per_inhabitant"))
-        moves, stored = materialize(moved.groupBy(_TOTAL).agg(*digit_sums())), totals.read()
+        moved = swaps.selectExpr(*_TOTAL, "mean * per_inhabitant AS per_capita")
+        moves = materialize(_added(spread_digits(moved, "per_capita"), *_TOTAL))
+        stored = totals.read()
         # A batch that is replayed may have reached the totals already.
         if stored.where(F.col("version") == version).isEmpty():
-            summed = stored.drop("version").union(moves).groupBy(_TOTAL).agg(*digit_sums())
+            summed = _added(stored.drop("version").union(moves), *_TOTAL)
             totals.upsert(summed.selectExpr("*", f"{version}L AS version"), version=version)
-        current = totals.read().select(*_TOTAL, value_of_digits().alias("per_capita"))
+        current = totals.read().groupBy(_TOTAL).agg(value_of_digits().alias("per_capita"))
         shares.upsert(composition(current, ("state",)), version=version)
 
     job.for_each_batch(_cell_sums(drop_missing(job.arrivals, *CELL, "amount")), absorb, "update")
@@ -79,21 +81,30 @@ def stream_spending_revisions(
 
 
 def _cell_sums(arrivals: DataFrame) -> DataFrame:
-    """Stream rows that add up to each changed cell's sum after the batch, and to that before it.
+    """Stream digits that add up to each changed cell's sum after the batch, and to that before it.
 
-    The earlier sum is the new one less the batch's own lines.
+    The earlier sum is the new one less the batch's own lines. A null place counts the lines.
     """
-
-    def signed_lines(sign: int) -> DataFrame:
-        return arrivals.select(*CELL, F.lit(sign).alias("lines"), *as_digits(f"{sign} * amount"))
-
-    sums = signed_lines(1).groupBy(*CELL).agg(F.sum("lines").alias("lines"), *digit_sums())
-    both = sums.withColumn("is_new", F.explode(F.lit([True, False])))
-    return both.union(signed_lines(-1).withColumn("is_new", F.lit(False)))
+    lines = F.expr("array(struct(int(NULL) AS place, count(*) AS digit))")
+    digits = F.concat(summed_digits("amount"), lines)
+    sums = arrivals.groupBy(*CELL).agg(digits.alias("digits")).select(*CELL, F.inline("digits"))
+    taken_back = arrivals.selectExpr(*CELL, "-amount AS amount", "false AS is_new")
+    return union_all(
+        [
+            sums.withColumn("is_new", F.explode(F.lit([True, False]))),
+            spread_digits(taken_back, "amount").drop("amount"),
+            taken_back.selectExpr(*CELL, "is_new", "-1L AS digit"),
+        ]
+    )
 
 
 def _swapped_means(batch: DataFrame) -> DataFrame:
     """Return the new ``mean`` of each changed cell and, negated, the old one if it had any."""
-    sums = batch.groupBy(*CELL, "is_new").agg(F.sum("lines").alias("lines"), *digit_sums())
-    mean = value_of_digits(divisor="IF(is_new, lines, -lines)")
-    return sums.where("lines > 0").select(*CELL, mean.alias("mean"))
+    lines = "sum(digit) FILTER (WHERE place IS NULL)"
+    mean = value_of_digits(divisor=f"nullif({lines} * IF(is_new, 1, -1), 0)")
+    sides = _added(batch, *CELL, "is_new").groupBy(*CELL, "is_new")
+    return sides.agg(F.expr(f"{lines} AS lines"), mean.alias("mean")).where("lines > 0")
+
+
+def _added(digits: DataFrame, *keys: str) -> DataFrame:
+    return digits.groupBy(*keys, "place").agg(F.sum("digit").alias("digit"))

@@ -102,7 +102,7 @@ def test_over_many_batches_with_a_replay_across_a_compaction(spark, tmp_path, wo
             query(spark, str(folder), workspace.root)
         resumed = query(spark, str(folder), workspace.root)
     assert_matches_definition(resumed, query.__name__, str(folder))
-    assert list(Path(workspace.root).glob("streams/*/checkpoint/state/0/*/21.*"))
+    assert list(Path(workspace.root).glob("streams/*/checkpoint/state/0/*/20.*"))
 
 
 class CountingPages(dict):
