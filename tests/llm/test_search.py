@@ -4,7 +4,6 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm import queries
