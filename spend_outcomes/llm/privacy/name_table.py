@@ -5,7 +5,7 @@ word that the corpus often writes in lower case is ordinary, and a name only in
 leave no doubt about it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.llm.common.arrays import code_points, per_text, readable_text, slices
 from spend_outcomes.llm.common.documents import KEY_TYPE, document_key
 from spend_outcomes.llm.common.hashing import substring_hashes, word_spans
+from spend_outcomes.llm.common.sieve import sieve_of
 from spend_outcomes.llm.privacy.names import HAN_FAMILY_NAMES
 from spend_outcomes.llm.privacy.people import CERTAIN, LIKELY
 from spend_outcomes.operators.joins import join_groups
@@ -24,9 +25,6 @@ from spend_outcomes.storage.scratch import materialize
 # A word is ordinary unless it is capitalized more than this many times per use in lower case.
 CAPITALS_PER_PLAIN_USE = 2
 
-# Words are first looked up in a bitmap of at most this many bytes; a join then decides exactly.
-_MAX_BITMAP_BYTES = 1 << 22
-
 _USES = f"doc {KEY_TYPE}, start long, length long, value string, n_plain long"
 _SPACE = ord(" ")
 
@@ -78,22 +76,17 @@ def _uses(docs: DataFrame, parts: DataFrame) -> DataFrame:
         points, bounds = code_points(values)
         return pa.array(substring_hashes(points, bounds[:-1], bounds[1:]).view(np.int64))
 
-    bit = F.pmod(per_text(hashed, "long"), F.lit(8 * _MAX_BITMAP_BYTES)).alias("bit")
-    bits = parts.selectExpr("value AS text").distinct().select(bit)
-    filled = bits.groupBy(F.expr("bit div 8")).agg(F.expr("bit_or(1 << int(bit % 8))")).toArrow()
-    bitmap = np.zeros(_MAX_BITMAP_BYTES, np.uint8)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    may_be_part = sieve_of(parts.selectExpr("value AS text"), per_text(hashed, "long"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_uses_in(batch[rows], shared.value) for rows in slices(batch["text"]))
+            yield from (_uses_in(batch[rows], may_be_part) for rows in slices(batch["text"]))
 
     texts = docs.select(document_key().alias("doc"), readable_text().alias("text"))
     return texts.mapInArrow(scan, _USES)
 
 
-def _uses_in(texts: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
+def _uses_in(texts: pa.RecordBatch, may_be_part: Callable) -> pa.RecordBatch:
     folded, starts, stops, _ = word_spans(texts["text"])
     points, bounds = code_points(pc.binary_join_element_wise(texts["text"], "", " "))
     is_capitalized = points[starts] != folded[starts]
@@ -104,7 +97,7 @@ def _uses_in(texts: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
     is_capitalized = np.pad(is_capitalized, (0, 2 * len(han)), constant_values=True)
 
     hashes = substring_hashes(folded, starts, stops)
-    is_hit = bitmap[hashes // 8 % len(bitmap)] >> hashes % 8 & 1 == 1
+    is_hit = may_be_part(hashes)
     named, plain = np.flatnonzero(is_hit & is_capitalized), np.flatnonzero(is_hit & ~is_capitalized)
     # Within an address or a file name, even a name is written in lower case.
     after = np.minimum(points[stops[plain]], points.take(stops[plain] + 1, mode="clip"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from spend_outcomes.errors import ConfigurationError
 from spend_outcomes.llm.common.arrays import per_text, readable_text
 from spend_outcomes.llm.common.documents import document_key, with_findings
+from spend_outcomes.llm.common.sieve import may_be_among
 from spend_outcomes.llm.privacy.detection import MENTIONS, find_mentions
 from spend_outcomes.llm.privacy.formats import spell, surrogate
 from spend_outcomes.llm.privacy.name_table import confirmed_names
 from spend_outcomes.llm.privacy.names import GIVEN_NAMES
-from spend_outcomes.llm.privacy.people import NAME_KINDS, GivenNames
+from spend_outcomes.llm.privacy.people import LIKELY, NAME_KINDS, GivenNames
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_groups
 from spend_outcomes.storage.scratch import materialize, materialize_measuring
@@ -50,7 +51,7 @@ def replace_personal_data(
     )
     chosen = assign_surrogates(entities, key or _key_from_values(entities), given_names)
     edit = F.struct("start", "length", "kind", "surrogate")
-    edits = (
+    edits = materialize(
         join_groups(uses, chosen, _ENTITY, "count")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
@@ -62,7 +63,9 @@ def replace_personal_data(
         replaced = F.coalesce(result["replaced"], F.array())
         return {"text": F.coalesce(result["text"], "text"), "replaced": replaced}
 
-    return with_findings(docs, materialize(edits), rewritten)
+    may_change = may_be_among(edits)
+    untouched = docs.where(~may_change).withColumn("replaced", F.array().cast(_REPLACED))
+    return untouched.union(with_findings(docs.where(may_change), edits, rewritten))
 
 
 def assign_surrogates(
@@ -105,7 +108,8 @@ def _mentions(docs: DataFrame, given_names: GivenNames) -> DataFrame:
     search = per_text(partial(find_mentions, given_names=given_names), MENTIONS, _SCANNED_BYTES)
     is_name = F.col("kind").isin(*NAME_KINDS)
     searched = docs.select(document_key().alias("doc"), "text").select("doc", F.inline(search))
-    found, has_names = materialize_measuring(searched, F.bool_or(is_name))
+    is_likely_name = is_name & (F.col("evidence") >= LIKELY)
+    found, has_names = materialize_measuring(searched, F.bool_or(is_likely_name))
     mentions = found.where(~is_name).drop("evidence", "run").withColumn("is_echo", F.lit(False))
     if has_names:
         mentions = mentions.unionByName(confirmed_names(docs, found.where(is_name)))
