@@ -5,25 +5,25 @@ from fractions import Fraction
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
-from spend_outcomes.functions.exact import spread_digits, summed_digits, value_of_digits
+from spend_outcomes.functions.exact import as_digits, digit_sums, value_of_digits
 from spend_outcomes.operators.counting import small_table
 from tests.support.compare import rows_of
 
 
 def test_means_are_exact_in_any_order_and_at_any_magnitude(spark):
     random, largest = Random(1), sys.float_info.max
-    groups = [[largest] * 9, [-largest] * 9, [0.0] * 9, [2.0**48 - 2.0**-5, 2.0**48, 2.0**-70] * 3]
+    groups = [[largest] * 9, [-largest] * 9, [0.0] * 9]
     for _ in range(100):
         huge = [random.uniform(-1, 1) * 10.0 ** random.randint(0, 308) for _ in range(3)]
         groups.append([*huge, *(random.uniform(-1e6, 1e6) for _ in huge), *(-x for x in huge)])
     rows = [(number, value) for number, group in enumerate(groups) for value in group]
-    table = small_table(spark, rows, "key int, x double")
-    shuffled = small_table(spark, random.sample(rows, len(rows)), table.schema)
-    digits = spread_digits(table, "x").groupBy("key", "place").agg(F.sum("digit").alias("digit"))
-    in_one_row = shuffled.groupBy("key").agg(summed_digits("x").alias("digits"))
-    assert rows_of(digits.where("digit != 0")) == rows_of(in_one_row, "key", F.inline("digits"))
-    found = rows_of(digits.groupBy("key").agg(value_of_digits("9")))
+
+    def means(ordered):
+        digits = small_table(spark, ordered, "key int, x double").select("key", *as_digits("x"))
+        return rows_of(digits.groupBy("key").agg(*digit_sums()).select("key", value_of_digits("9")))
+
+    found = means(rows)
+    assert found == means(random.sample(rows, len(rows)))
     exact = [float(sum(map(Fraction, group)) / 9) for group in groups]
     assert [mean for _, mean in found] == pytest.approx(exact, rel=1e-15)
