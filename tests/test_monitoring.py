@@ -11,8 +11,8 @@ from spend_outcomes.sources.schemas import PROFILES
 from tests.support import brute_force
 from tests.support.compare import rows_of
 from tests.support.matrices import matrix_of
+from tests.support.profiles import complete
 from tests.support.sessions import NO_BROADCAST, SMALL_GROUPS, configured
-from tests.test_scoring import complete
 
 
 def drift_of(label, known, new):
