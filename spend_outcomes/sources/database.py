@@ -4,6 +4,7 @@ import os
 from collections.abc import Sequence
 from functools import partial
 from math import floor
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType, StructField
@@ -110,7 +111,7 @@ class DatabaseSources(Sources):
         conditions = [f"{column} {sign} '{code}'" for code in usable for sign in ("<", "<=")]
         below = zip(conditions, conditions and rows_meeting(conditions))
         cuts = [Cut(condition, nulls + before) for condition, before in below]
-        return rows, [Cut(f"{column} IS NULL", nulls), *cuts]
+        return rows, [Cut(f"{column} IS NULL", nulls), *sorted(cuts, key=attrgetter("rows_before"))]
 
     def _pin(self, rows: DataFrame) -> DataFrame:
         """Fetch a table once: a live database is slow to scan again, and may have changed."""

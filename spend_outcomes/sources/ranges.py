@@ -72,7 +72,8 @@ def even_ranges(column: str, cuts: Sequence[Cut], rows: int, count: int) -> list
 
     A range holds several of the ``count`` shares only where one key does.
     """
-    places = [0, *(cut.rows_before for cut in cuts), rows]
+    # Counts from a table that is being written to may not add up.
+    places = accumulate([0, *(cut.rows_before for cut in cuts), rows], max)
     ranges = []
     for run, shares in even_runs([end - start for start, end in pairwise(places)], count):
         upper = cuts[run.stop - 1].condition if run.stop <= len(cuts) else EVERYTHING
