@@ -124,7 +124,7 @@ def _surprising_pairs(tiles: pa.Table, bar: float) -> pa.Table:
     sides = tiles["terms"], tiles["partners"]
     terms, partners = (pc.list_flatten(side).unique().sort() for side in sides)
     sums = np.zeros((3, len(terms), len(partners)))
-    for rows in tiles.combine_chunks().to_batches(2**CHANCE_BITS):
+    for rows in tiles.to_batches(2**CHANCE_BITS):
         left, right = _presence(rows["terms"], terms), _presence(rows["partners"], partners)
         is_one, chances = rows["label"].to_numpy() == 1, np.float32(rows["chance"])
         sums += left.T @ right, left[is_one].T @ right[is_one], left.T * chances @ right
