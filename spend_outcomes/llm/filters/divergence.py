@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import readable_text, slices
 from spend_outcomes.llm.common.documents import document_key, id_of, let, unused_name
+from spend_outcomes.llm.common.sieve import may_be_among
 from spend_outcomes.llm.common.words import split_words
 from spend_outcomes.llm.filters import prose
 from spend_outcomes.llm.filters.text_profile import PROFILE, WordLists, profile_texts
@@ -111,11 +112,12 @@ def judge_quality(
 def keep_good_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
 ) -> DataFrame:
-    """Keep the rows that ``judge_quality`` keeps, with all their columns."""
-    name = unused_name()
-    rejected = _judged(docs, rules, trusted).where("NOT kept")
-    keys = materialize(rejected.select(F.struct("doc", "lang").alias(name)))
-    return docs.join(keys, F.struct(*_identity(docs)) == F.col(name), "anti")
+    """Keep the rows that ``judge_quality`` keeps, with all their columns; few of them move."""
+    rejected = materialize(_judged(docs, rules, trusted).where("NOT kept").select("doc", "lang"))
+    name, is_suspect = unused_name(), may_be_among(rejected)
+    keys = rejected.select(F.struct("doc", "lang").alias(name))
+    cleared = docs.where(is_suspect).join(keys, F.struct(*_identity(docs)) == F.col(name), "anti")
+    return docs.where(~is_suspect).union(cleared)
 
 
 def jensen_shannon(counts: Column, other_counts: Column) -> Column:
