@@ -87,10 +87,13 @@ PLACES_AND_BODIES = (
 ).split()
 NOT_NAMES = PLACES_AND_BODIES + (
     "The This That And But Or If When Then Yesterday Today In On At By For From To Of With Dear "
-    "He She It We They You My Our New North South East West United San Saint "
+    "He She It We They You My Our "
     "Der Die Das Ein Eine Mein Meine Im Le La Les Un Une El Los Las Una"
 ).split()
 
+# A run that begins with one of these names a place, unless it has a title.
+BEFORE_PLACES = "new north south east west united san saint".split()
+
 # Endings of family names that show a gender, longest first. A surrogate keeps them.
 GENDERED_ENDINGS = "ская ский ова ева ина ska ski ová ов ев ин ος ου ης ας".split()
 

@@ -92,7 +92,8 @@ def _evidence(run: regex.Match, listed: frozenset[str]) -> list[int]:
     text, parts = run.string, [part.lower() for part in run.captures("name")]
     if run["title"] or _INTRODUCED.match(text, run.start()):
         return [CERTAIN] * len(parts)
-    if len(set(parts)) < 2 or _AFTER_THINGS.match(text, run.end()):
+    is_thing = parts[0] in names.BEFORE_PLACES or _AFTER_THINGS.match(text, run.end())
+    if is_thing or len(set(parts)) < 2:
         return []
     first = next((place for place, part in enumerate(parts[:-1]) if part in listed), None)
     if first is not None:

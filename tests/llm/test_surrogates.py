@@ -89,8 +89,9 @@ def test_every_part_of_a_name_goes_also_around_initials(spark):
         ("postgres://app:madeup@localhost/db and http://host:80/@page", ["madeup"]),
         ("-----BEGIN PRIVATE KEY-----\nmade\nup==\n-----END PRIVATE KEY-----", ["\nmade\nup==\n"]),
         ("Dr. Quarl" + " A." * 100_000, ["quarl"]),
+        ("Mr. West and Jane North saw San Diego Zoo.", ["west", "jane", "north"]),
     ],
-    ids=["introduction", "other languages", "URL", "private key", "endless initials"],
+    ids=["introduction", "other languages", "URL", "private key", "endless initials", "places"],
 )
 def test_what_only_its_context_gives_away(text, values):
     (mentions,) = find_mentions(pa.array([text]), GIVEN_NAMES).to_pylist()
