@@ -1,6 +1,8 @@
 """Arithmetic that treats missing and degenerate numbers alike everywhere."""
 
 from collections.abc import Iterable
+from itertools import pairwise
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 # Differences below this are rounding noise: it decides constants, bin edges and fences.
 EPSILON = 1e-9
 
+# The bounds between which values are summed with their like, from the largest down.
+_MAGNITUDES = (inf, 1e28, 1e14, 1e7, 0)
+
 
 def finite_sql(value: str) -> str:
     """Return SQL for ``value`` as a double, with NaN and the infinities turned into null."""
@@ -36,6 +41,14 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(100 * part, whole)
 
 
+def steady_mean(column: str) -> Column:
+    """Aggregate finite values to a mean in which a huge one and its reversal spare the others."""
+    size = F.abs(column)
+    classes = ((size < high) & (size >= low) for high, low in pairwise(_MAGNITUDES))
+    total = sum(F.sum(F.when(is_member, F.col(column)).otherwise(0.0)) for is_member in classes)
+    return F.try_divide(total, F.count(column))
+
+
 def varies(column: str) -> Column:
     """Aggregate to true if a column holds values that differ by more than noise."""
     return F.expr(f"coalesce(max({column}) - min({column}) >= {double_sql(EPSILON)}, false)")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.concurrency import shared_property
 from spend_outcomes.domain import CELL, ENTITY, FEATURE_SUFFIX, SCORES, TARGET
+from spend_outcomes.functions.numeric import steady_mean
 from spend_outcomes.functions.text import label_has_text
 from spend_outcomes.operators.association import zero_filled_line_fits
 from spend_outcomes.operators.distributions import Distribution
@@ -52,7 +53,7 @@ class Study:
     @shared_property
     def cells(self) -> DataFrame:
         """The mean ``per_capita`` of each municipality in each category that it reports."""
-        return self.mean_lines.groupBy(*CELL).agg(F.avg("per_capita").alias("per_capita"))
+        return self.mean_lines.groupBy(*CELL).agg(steady_mean("per_capita").alias("per_capita"))
 
     @shared_property
     def municipalities(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.plans.scoring import score_profiles
+from spend_outcomes.plans.spending_reports import spending_composition
 from spend_outcomes.session import ROCKSDB, STATE_STORE
 from spend_outcomes.sources import files, open_sources
 from spend_outcomes.sources.schemas import CANDIDATES, PROFILES, REVISIONS, SPENDING
@@ -183,6 +184,8 @@ def test_huge_lines_and_their_reversals_leave_no_trace_wherever_batches_end(spar
     cancelled = write_tables(tmp_path / "zeros", tables | {SPENDING: tables[SPENDING] + zeros})
     for outcome in outcomes.values():
         assert_matches_definition(outcome.result(), "stream_spending_composition", cancelled)
+    in_one_batch = spending_composition(spark, str(tmp_path / "1")).where("size_band = 'ALL'")
+    assert_same_rows(in_one_batch.drop("size_band"), outcomes[1].result())
 
 
 def test_each_batch_checks_only_its_own_files(spark, tmp_path, workspace, monkeypatch):
