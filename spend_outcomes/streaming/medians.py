@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -31,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def running_medians(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Return, in update mode, ``row_count`` and the exact medians so far of each non-null key.
 
-    Nulls are skipped per column. Each task counts its own values before the shuffle, so a hot key
-    gets one row from each of them.
+    Nulls are skipped per column. Each task counts its own values before the shuffle, some two
+    million at a time, so a hot key gets only one row from each such block.
     """
     rows = stream.where(stream[key].isNotNull()).select(key, *columns)
     counted = rows.mapInArrow(_count_values, "key string, row_count long, entries binary")
@@ -126,40 +125,39 @@ def _merged(entries: np.ndarray) -> np.ndarray:
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of a key and some columns into each key's number of rows and packed counts."""
-    held = []
-    for batch in batches:
-        keys, *columns = batch.columns
-        ones = np.ones(len(batch), np.int64)
-        held += (
-            pa.table({"key": keys, "column": ones * number, "value": values, "count": ones})
-            for number, values in enumerate(columns)
-        )
-        if sum(map(len, held)) > 2 * _HELD_ENTRIES:
-            held = [_summed(held)]
-            if len(held[0]) > _HELD_ENTRIES:
-                yield _packed(held.pop())
+    held, n_cells = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_cells += batch.num_rows * batch.num_columns
+        if n_cells > 2 * _HELD_ENTRIES:
+            yield _packed(pa.Table.from_batches(held))
+            held, n_cells = [], 0
     if held:
-        yield _packed(_summed(held))
+        yield _packed(pa.Table.from_batches(held))
 
 
-def _summed(counts: list[pa.Table]) -> pa.Table:
-    groups = pa.concat_tables(counts).group_by(["key", "column", "value"], use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-
-def _packed(counts: pa.Table) -> pa.RecordBatch:
-    keys = pc.dictionary_encode(counts["key"].combine_chunks())
-    key, n_keys = keys.indices.to_numpy(), len(keys.dictionary)
-    column, value, count = (counts[name].to_numpy() for name in ("column", "value", "count"))
-    present = np.flatnonzero(~np.isnan(value))
-    order = present[key[present].argsort()]
-    entries = np.empty(len(order), ENTRY)
-    entries["value"], entries["count"] = column[order] + 1j * value[order], count[order]
-    per_key = np.split(entries, key[order].searchsorted(np.arange(1, n_keys)))
+def _packed(rows: pa.Table) -> pa.RecordBatch:
+    """Number the keys and the values, so that one sort of integers counts their pairs."""
+    keys, *columns = (
+        column.combine_chunks().dictionary_encode(null_encoding="encode") for column in rows.columns
+    )
+    key, n_keys = keys.indices.to_numpy().astype(np.int64), len(keys.dictionary)
+    sizes = [len(column.dictionary) for column in columns]
+    values = np.empty(sum(sizes), ENTRY["value"])
+    values.real = np.repeat(np.arange(len(columns)), sizes)
+    values.imag = pa.chunked_array([column.dictionary for column in columns]).to_numpy()
+    firsts = np.cumsum(sizes) - sizes
+    codes = np.stack([column.indices.to_numpy() for column in columns]) + firsts[:, None]
+    present = ~np.isnan(values)
+    pairs, counts = np.unique((key * len(values) + codes)[present[codes]], return_counts=True)
+    owners, code = np.divmod(pairs, len(values))
+    entries = np.empty(len(pairs), ENTRY)
+    entries["value"], entries["count"] = values[code], counts
+    per_key = np.split(entries, owners.searchsorted(np.arange(1, n_keys)))
     return pa.record_batch(
         {
             "key": keys.dictionary,
-            "row_count": np.bincount(key, count * (column == 0), n_keys).astype(np.int64),
+            "row_count": np.bincount(key),
             "entries": [own.tobytes() for own in per_key],
         }
     )

@@ -1,5 +1,6 @@
 """Streams end where the batch results are, whatever the batches, restarts and replays."""
 
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -138,6 +139,24 @@ def test_paged_counts_give_exact_medians_after_every_batch(batches, page_entries
     assert all(len(page) <= page_entries * medians.ENTRY.itemsize for (page,) in pages.values())
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", "a", "b"]), VALUES, VALUES)), st.integers(1, 30))
+def test_tasks_count_every_row_and_value_wherever_their_blocks_end(rows, held_entries):
+    schema = pa.schema({"key": pa.string(), "first": pa.float64(), "second": pa.float64()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    batches = [*table.to_batches(3), pa.RecordBatch.from_pylist([], schema)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(medians, "_HELD_ENTRIES", held_entries)
+        counted = [row for block in medians._count_values(batches) for row in block.to_pylist()]
+    sizes, cells = Counter(), Counter()
+    for row in counted:
+        sizes[row["key"]] += row["row_count"]
+        for value, count in np.frombuffer(row["entries"], medians.ENTRY).tolist():
+            cells[row["key"], value] += count
+    assert sizes == Counter(key for key, *_ in rows)
+    assert cells == Counter((key, cell) for key, *own in rows for cell in counts_of([own])["value"])
+
+
 def test_a_small_batch_reads_few_pages_of_a_huge_municipality():
     pages = CountingPages()
     counts = medians.PagedCounts(pages, None, 1, 100)
