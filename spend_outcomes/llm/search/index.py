@@ -6,8 +6,8 @@ frequent a term is, no list outgrows its shard. A search gathers only the lists
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outcomes.llm.common.arrays import offsets, per_text, readable_text
@@ -33,6 +33,7 @@ from spend_outcomes.llm.search.postings import (
 )
 from spend_outcomes.operators.counting import small_table, union_all
 from spend_outcomes.storage.scratch import materialize
+from spend_outcomes.storage.tables import read_document, write_document
 
 SHARD_BYTES = 32 << 20
 
@@ -66,6 +67,40 @@ class SearchIndex:
         scoring = Scoring(*lists.where(F.col("key") == DIRECTORY).agg(*sums).first(), **parameters)
         return cls(lists, small_table(docs.sparkSession, [], PAIR_LISTS), scoring)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> SearchIndex:
+        """Open an index that was saved to its end."""
+        scoring = Scoring(**read_document(spark, f"{path}/scoring", "SearchIndex.save"))
+        lists = spark.read.schema(LISTS).parquet(f"{path}/lists")
+        return cls(lists, spark.read.schema(PAIR_LISTS).parquet(f"{path}/pairs"), scoring)
+
+    @classmethod
+    def combine(cls, parts: Sequence[SearchIndex]) -> SearchIndex:
+        """Rank the documents of several indexes as one corpus, without reading a text again.
+
+        Term lists hold plain counts and stay valid. Joint maxima depend on the whole corpus, so the
+        result has no pairs until ``with_pairs`` is called.
+        """
+        kinds = {replace(part.scoring, n_docs=0, n_terms=0) for part in parts}
+        if len(kinds) != 1:
+            raise ValueError("one or more indexes with the same scoring parameters are needed")
+        scoring = replace(
+            kinds.pop(),
+            n_docs=sum(part.scoring.n_docs for part in parts),
+            n_terms=sum(part.scoring.n_terms for part in parts),
+        )
+        renumbered, first = [], 0
+        for part in parts:
+            renumbered.append(part.lists.withColumn("shard", F.col("shard") + first))
+            first += part.lists.agg(F.zeroifnull(F.max("shard") + 1)).first()[0]
+        return cls(union_all(renumbered), parts[0].pairs.limit(0), scoring)
+
+    def save(self, path: str) -> None:
+        """Store the index at a new path, so that it outlasts the application."""
+        self.lists.write.parquet(f"{path}/lists")
+        self.pairs.write.parquet(f"{path}/pairs")
+        write_document(self.lists.sparkSession, asdict(self.scoring), f"{path}/scoring")
+
     def with_pairs(self, workload: DataFrame, block_bytes: int = BLOCK_BYTES) -> SearchIndex:
         """Precompute intersection lists for a table of typical queries, in place of earlier ones.
 

@@ -4,8 +4,11 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from spend_outcomes.errors import MissingOutputError
 from spend_outcomes.llm import queries
 from spend_outcomes.llm.search import maxscore
 from spend_outcomes.llm.search.index import SearchIndex
@@ -74,6 +77,37 @@ def test_shards_blocks_and_the_workload_do_not_change_the_result(spark):
     assert_as_brute_force(tuned.search(items_of(spark, items), 3, block_bytes=200), docs, items, 3)
 
 
+def test_a_saved_index_keeps_its_pairs_and_parameters_and_is_never_replaced(spark, tmp_path):
+    path, items = str(tmp_path / "index"), items_of(spark, enumerate(zipf_texts(6, 10, 8)))
+    with pytest.raises(MissingOutputError):
+        SearchIndex.open(spark, path)
+    index = SearchIndex.build(corpus(spark, zipf_texts(5, 200, 12)), b_percent=40).with_pairs(items)
+    index.save(path)
+    other = SearchIndex.build(corpus(spark, ["other"]))
+    with pytest.raises(AnalysisException, match="already exists"):
+        other.save(path)
+    opened = SearchIndex.open(spark, path)
+    assert opened.scoring == index.scoring and opened.pairs.count() == index.pairs.count() > 0
+    assert sorted(opened.search(items).collect()) == sorted(index.search(items).collect())
+    with pytest.raises(ValueError, match="same scoring parameters"):
+        SearchIndex.combine([opened, other])
+
+
+def test_combined_indexes_rank_as_one_of_all_their_documents(spark, tmp_path):
+    docs = list(enumerate(zipf_texts(7, 60, 4) + zipf_texts(8, 200, 40)))
+    items = list(enumerate(zipf_texts(9, 15, 8)))
+    asked = items_of(spark, items)
+    short, empty, long = (
+        SearchIndex.build(small_table(spark, rows, "doc_id long, text string"))
+        for rows in (docs[:60], [], docs[60:])
+    )
+    empty.save(str(tmp_path))
+    earlier = SearchIndex.combine([short.with_pairs(asked), SearchIndex.open(spark, str(tmp_path))])
+    whole = SearchIndex.combine([earlier, long])
+    for index in (whole, whole.with_pairs(asked)):
+        assert_as_brute_force(index.search(asked, 3), docs, items, 3)
+
+
 def test_odd_rows(spark):
     docs = [
         *enumerate([None, "", "?!", "É é_K\0k", "É", "a\xa0b 😀", prose(1, 100_000) + " k"]),
