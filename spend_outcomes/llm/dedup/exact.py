@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spend_outcomes.concurrency import map_concurrently
 from spend_outcomes.llm.common.buckets import read_bucketed, write_bucketed
-from spend_outcomes.llm.common.documents import document_key, id_of
+from spend_outcomes.llm.common.documents import document_key, id_of, without
 from spend_outcomes.llm.dedup.binary_fuse import SLOT_TYPE, FuseFilter
 from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.joins import join_groups, join_lookup
@@ -132,28 +132,31 @@ def exact_copies(batches: Sequence[DataFrame]) -> DataFrame:
     without rows give none.
     """
     snapshots = map_concurrently(batches[0].sparkSession, Snapshot.create, batches)
-    rows = materialize(
-        union_all(
-            trace_batch(docs, snapshots[number], snapshots[:number])
-            for number, docs in enumerate(batches)
-        )
-    )
-    text = ["origin", "text_sha256"]
-    groups = rows.groupBy(text).agg(
-        F.min(F.struct(-F.col("n_chars"), "doc"))["doc"].alias("keeper"),
-        F.count("*").alias("group_size"),
+    traced = union_all(
+        trace_batch(docs, snapshots[number], snapshots[:number])
+        for number, docs in enumerate(batches)
     )
-    copied = materialize(groups.where("group_size > 1"))
-    keeper = F.coalesce("keeper", "doc")
-    return join_groups(rows, copied, text, "group_size", "left").select(
+    return _with_groups(traced).select(
         id_of(F.col("doc")).alias("doc_id"),
-        id_of(keeper).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keeper == F.col("doc")).alias("kept"),
+        id_of(F.col("keeper")).alias("keep_id"),
+        "group_size",
+        (F.col("keeper") == F.col("doc")).alias("kept"),
         "text_sha256",
     )
 
 
+def new_documents(docs: DataFrame, own: Snapshot, earlier: Sequence[Snapshot]) -> DataFrame:
+    """Return, with all their columns, the rows that a batch adds to a corpus without copies.
+
+    A text that an ``earlier`` snapshot holds goes, even where the new row is longer, so nothing
+    that was added before has to be taken back. Of each other text the row stays that
+    ``exact_copies`` keeps within the batch, with the same rules for nulls, ties and repeated rows.
+    """
+    rows = _with_groups(trace_batch(docs, own, earlier))
+    is_copy = (F.col("origin") < len(earlier)) | (F.col("keeper") != F.col("doc"))
+    return without(docs, materialize(rows.where(is_copy).select("doc").distinct()))
+
+
 def batches_by_id(docs: DataFrame, count: int) -> list[DataFrame]:
     """Divide a corpus into at most ``count`` ranges of ids with about as many rows each."""
     shares = F.lit([number / count for number in range(count)])
@@ -165,6 +168,19 @@ def batches_by_id(docs: DataFrame, count: int) -> list[DataFrame]:
     return [*batches, rest]
 
 
+def _with_groups(traced: DataFrame) -> DataFrame:
+    """Give each traced row the ``keeper`` and the ``group_size`` of its text."""
+    rows, text = materialize(traced), ["origin", "text_sha256"]
+    groups = rows.groupBy(text).agg(
+        F.min(F.struct(-F.col("n_chars"), "doc"))["doc"].alias("keeper"),
+        F.count("*").alias("group_size"),
+    )
+    copied = materialize(groups.where("group_size > 1"))
+    return join_groups(rows, copied, text, "group_size", "left").withColumns(
+        {"keeper": F.coalesce("keeper", "doc"), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
+
+
 def _content() -> Column:
     """Return a text's bytes without white space; six plain searches are faster than one pattern."""
     text = F.coalesce("text", F.lit(""))

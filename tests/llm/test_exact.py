@@ -85,6 +85,25 @@ def test_a_reopened_snapshot_screens_a_batch_and_shuffles_no_text(spark, tmp_pat
     assert (byte_check.count("Exchange"), byte_check.count("Bucketed: true")) == (1, 2)
 
 
+def test_each_batch_adds_only_the_best_rows_of_its_new_texts(spark):
+    long = prose(2, 100_000)
+    batches = [
+        {0: "a b", 1: "a  b", 2: "a\t\tb", 3: None, 4: "", 5: long},
+        {},
+        {6: "a    b", 7: " ", 8: long + " ", 9: long + ".", 10: "new", None: "new"},
+    ]
+    clashing = dict.fromkeys(("doc", "keeper", "origin"), F.lit("mine"))
+    snapshots, added = [], []
+    for batch in batches:
+        docs = corpus(spark, list(batch.values()), list(batch)).withColumns(clashing)
+        own = Snapshot.create(docs)
+        fresh = exact.new_documents(docs, own, snapshots)
+        assert fresh.columns == docs.columns
+        added.append(rows_of(fresh, "doc_id", "text"))
+        snapshots.append(own)
+    assert added == [[(1, "a  b"), (3, None), (5, long)], [], [(9, long + "."), (10, "new")]]
+
+
 def test_no_rows(spark):
     result = exact_copies(batches_by_id(corpus(spark, []), 3))
     assert result.isEmpty() and result.columns[:3] == ["doc_id", "keep_id", "group_size"]
