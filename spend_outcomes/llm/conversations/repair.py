@@ -43,6 +43,9 @@ _CROSSINGS = "array<struct<way: struct<entry: string, exit: string, cost: long>,
 _ROUTE = "struct<choices: array<long>, closing: string, cost: long>"
 _DIGESTS_PER_BATCH = 10_000
 
+# Ranges are cut from a sample of their keys, which whole texts would make too large.
+_SORTED_CHARS = 32
+
 
 @dataclass(frozen=True)
 class Repair:
@@ -127,19 +130,24 @@ def repair_conversations(messages: DataFrame, costs: EditCosts = EditCosts()) ->
     ``duplicate`` (its role and text came earlier) or ``truncated`` (not ending in ``.!?``). Blank
     and duplicate messages are always deleted.
 
-    Messages go by turn, null first, then by role and text. A null text is blank, a null role has to
-    change, and a repeated row is a duplicate. Null ids are one conversation. Other columns are
-    ignored, texts are read whole, and no rows give no rows.
+    Messages go by turn, null first, then by role, their first 32 characters and the hash of their
+    text. A null text is blank, a null role has to change, and a repeated row is a duplicate. Null
+    ids are one conversation. Other columns are ignored, texts are read whole, and no rows give no
+    rows.
     """
-    order = ["conv_id", "turn", "role", "text"]
-    # Ranges are cut from a sample of their keys, which whole texts would make too large.
-    numbered = materialize(
+    numbered = materialize(_numbered(messages))
+    return Repair(numbered, _with_edits(materialize(_blocks(_diagnosed(numbered))), costs))
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Sort the messages into their ``place``; even the copies of one may span several tasks."""
+    order = ["conv_id", "turn", "role", F.substring("text", 1, _SORTED_CHARS), F.xxhash64("text")]
+    return (
         messages.select("conv_id", F.col("turn").cast("long"), "role", "text")
-        .repartitionByRange(*order[:-1], F.substring("text", 1, 16))
-        .sortWithinPartitions(order)
+        .repartitionByRange(*order, F.spark_partition_id())
+        .sortWithinPartitions(*order, "text")
         .withColumn("place", F.monotonically_increasing_id())
     )
-    return Repair(numbered, _with_edits(materialize(_blocks(_diagnosed(numbered))), costs))
 
 
 def _diagnosed(messages: DataFrame) -> DataFrame:

@@ -206,9 +206,15 @@ def cheapest_repair(messages, costs):
     return min(s for s in scripts if re.fullmatch("(s?(ua)+)?", "".join(line[0] for line in s[2])))
 
 
+def message_order(turn, role, text):
+    """By turn, role and opening, nulls first, and then by the text's signed hash."""
+    signed = int.from_bytes(xxhash.xxh64((text or "").encode(), 42).digest(), signed=True)
+    return [(value is not None, value) for value in (turn, role, text and text[:32], signed)]
+
+
 def repair_report(messages, costs):
     """Gaps, the three faults, illegal neighbours, cost, audit and digest of one conversation."""
-    messages = sorted(messages, key=lambda row: [(value is not None, value) for value in row])
+    messages = sorted(messages, key=lambda row: message_order(*row))
     turns, faults = {row[0] for row in messages} - {None}, Counter(faults_of(messages))
     initials = [(role or " ")[0] for _, role, _ in messages]
     cost, audit, lines = cheapest_repair(messages, costs)
