@@ -1,12 +1,14 @@
 """Exact medians per key of a stream, kept in Spark's state store.
 
-A key's state counts how often each value of each column has occurred. The counts lie in a map of
-pages, each a bounded range of values, so that no entry grows with its key. A batch reads only its
-own keys, and of those only the pages that it changes or that hold a middle value.
+A key's state counts how often each value of each column has occurred. Most keys have so few counts
+that one entry holds them. Beyond that they move to a map of pages, each a bounded range of values,
+so that no entry grows with its key. A batch reads only its own keys, and of those only the pages
+that it changes or that hold a middle value.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ _HELD_ENTRIES = 1 << 20
 # A value is held as the complex number (column, value), because NumPy orders those pairwise.
 ENTRY = np.dtype([("value", "<c16"), ("count", "<i8")])
 
+# A key has either its few counts here, or the directory of its pages.
+_SUMMARY = "row_count long, entries binary, directory binary"
+
 # The functions travel with their code, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,18 +72,16 @@ class PagedCounts:
 
     def medians(self) -> list[float | None]:
         """Return each column's median: the mean of the middle two values, or None without any."""
-        counts, sizes = (self.directory["totals"].sum(axis) for axis in (0, 1))
-        # The columns follow one another, so the middle values have ranks among all values.
-        ranks = counts.cumsum() - counts + [(counts - 1) // 2, counts // 2]
-        ends, middles = sizes.cumsum(), np.zeros(ranks.shape)
-        places = np.where(counts > 0, ends.searchsorted(ranks, "right"), -1)
-        for place in set(places.flat) - {-1}:
-            entries = self._read(int(self.directory["page"][place]))
-            reached = ends[place] - sizes[place] + entries["count"].cumsum()
-            found = reached.searchsorted(ranks[places == place], "right")
-            middles[places == place] = entries["value"][found].imag
-        medians = middles[0] + (middles[1] - middles[0]) / 2
-        return [median if count else None for median, count in zip(medians.tolist(), counts)]
+        return _medians(self.directory["totals"].sum(0), self._values_at)
+
+    def _values_at(self, ranks: np.ndarray) -> np.ndarray:
+        sizes = self.directory["totals"].sum(1)
+        ends, values = sizes.cumsum(), np.zeros(ranks.shape)
+        places = ends.searchsorted(ranks, "right")
+        for place in set(places.flat):
+            entries, is_here = self._read(int(self.directory["page"][place])), places == place
+            values[is_here] = _values_at(entries, ranks[is_here] - ends[place] + sizes[place])
+        return values
 
     def _read(self, page: int) -> np.ndarray:
         if self._last[0] != page:
@@ -88,32 +91,61 @@ class PagedCounts:
     def _write(self, page: int, entries: np.ndarray) -> tuple:
         """Store a page and return its line of the directory."""
         self._pages.updateValue((page,), (entries.tobytes(),))
-        self._last, columns = (page, entries), entries["value"].real.astype(np.intp)
-        return entries["value"][0], page, np.bincount(columns, entries["count"], self._width)
+        self._last = page, entries
+        return entries["value"][0], page, _totals(entries, self._width)
 
 
 class _Medians(StatefulProcessor):
     def __init__(self, key: str, columns: Sequence[str], page_entries: int):
-        self._names, self._shape = (key, "row_count", *columns), (len(columns), page_entries)
+        self._result = Row(key, "row_count", *columns)
+        self._width, self._page_entries = len(columns), page_entries
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._summary = handle.getValueState("summary", "row_count long, directory binary")
+        self._summary = handle.getValueState("summary", _SUMMARY)
         self._pages = handle.getMapState("pages", "page long", "entries binary")
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        row_count, directory = self._summary.get() or (0, None)
-        counts, held = PagedCounts(self._pages, directory, *self._shape), bytearray()
+        row_count, stored, directory = self._summary.get() or (0, b"", b"")
+        held = bytearray(stored)
         for row in rows:
             row_count += row.row_count
             held += row.entries
             if len(held) > _HELD_ENTRIES * ENTRY.itemsize:
-                counts.add(np.frombuffer(held, ENTRY))
-                held = bytearray()
-        counts.add(np.frombuffer(held, ENTRY))
-        self._summary.update((row_count, counts.directory.tobytes()))
-        yield Row(*self._names)(*key, row_count, *counts.medians())
+                counts = self._paged(directory, np.frombuffer(held, ENTRY))
+                directory, held = counts.directory.tobytes(), bytearray()
+        entries = _merged(np.frombuffer(held, ENTRY))
+        if directory or len(entries) > self._page_entries:
+            counts = self._paged(directory, entries)
+            self._summary.update((row_count, b"", counts.directory.tobytes()))
+            medians = counts.medians()
+        else:
+            self._summary.update((row_count, entries.tobytes(), b""))
+            medians = _medians(_totals(entries, self._width), partial(_values_at, entries))
+        yield self._result(*key, row_count, *medians)
+
+    def _paged(self, directory: bytes, added: np.ndarray) -> PagedCounts:
+        counts = PagedCounts(self._pages, directory, self._width, self._page_entries)
+        counts.add(added)
+        return counts
+
+
+def _medians(totals: np.ndarray, values_at: Callable[[np.ndarray], np.ndarray]) -> list:
+    """The columns follow one another, so their middle values have ranks among all values."""
+    ranks = totals.cumsum() - totals + [(totals - 1) // 2, totals // 2]
+    lower, upper = values_at(ranks[:, totals > 0])
+    medians = iter((lower + (upper - lower) / 2).tolist())
+    return [next(medians) if total else None for total in totals.tolist()]
+
+
+def _values_at(entries: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    return entries["value"].imag[entries["count"].cumsum().searchsorted(ranks, "right")]
+
+
+def _totals(entries: np.ndarray, width: int) -> np.ndarray:
+    columns = entries["value"].real.astype(np.intp)
+    return np.bincount(columns, entries["count"], width).astype(np.int64)
 
 
 def _merged(entries: np.ndarray) -> np.ndarray:

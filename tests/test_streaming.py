@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from statistics import median
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from spend_outcomes.errors import ConfigurationError, SourceError
 from spend_outcomes.plans.scoring import score_profiles
@@ -157,6 +159,27 @@ def test_tasks_count_every_row_and_value_wherever_their_blocks_end(rows, held_en
     assert cells == Counter((key, cell) for key, *own in rows for cell in counts_of([own])["value"])
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.tuples(VALUES, VALUES), min_size=1, max_size=8), max_size=6),
+    st.integers(1, 12),
+)
+def test_a_key_takes_pages_only_once_its_counts_outgrow_one_entry(batches, page_entries):
+    pages, summaries, seen = CountingPages(), [None], []
+    summary = SimpleNamespace(get=lambda: summaries[-1], update=summaries.append)
+    processor = medians._Medians("key", ["first", "second"], page_entries)
+    processor.init(SimpleNamespace(getValueState=lambda *_: summary, getMapState=lambda *_: pages))
+    for batch in batches:
+        seen += batch
+        rows = (Row(row_count=1, entries=counts_of([row]).tobytes()) for row in batch)
+        (result,) = processor.handleInputRows(("a",), rows, None)
+        columns = ([row[n] for row in seen if row[n] is not None] for n in range(2))
+        assert result[:2] == ("a", len(seen))
+        assert result[2:] == pytest.approx([median(own) if own else None for own in columns])
+        assert bool(pages) == (len(set(counts_of(seen)["value"])) > page_entries)
+        assert len(summaries[-1][1]) <= page_entries * medians.ENTRY.itemsize
+
+
 def test_a_small_batch_reads_few_pages_of_a_huge_municipality():
     pages = CountingPages()
     counts = medians.PagedCounts(pages, None, 1, 100)
