@@ -1,8 +1,9 @@
 """The single points of the dashboard's plots: scatter points and box-plot outliers."""
 
 from dataclasses import replace
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outcomes.domain import CELL, ENTITY, SCORES, TARGET
@@ -29,6 +30,12 @@ _TRENDS = {
 }
 _POINT = (*CELL, "entity_name", *SEGMENT, "per_capita", TARGET)
 
+# A task can sort this many points in memory.
+_POINTS_PER_TASK = 400_000
+
+# Spark searches a map from its start, so a municipality's many categories are kept in several.
+_CATEGORIES_PER_MAP = 128
+
 
 def store_scatter_points(workspace: Workspace) -> DataFrame:
     """From the snapshots, store each scored municipality's point for every category.
@@ -38,16 +45,20 @@ def store_scatter_points(workspace: Workspace) -> DataFrame:
     """
     study = Study(Snapshots.load(workspace))
     with scratch_scope(workspace.spark):
-        scored = drop_missing(study.municipalities, TARGET).select(
-            ENTITY, "entity_name", TARGET, F.struct(*SEGMENT).alias("labels")
-        )
+        cells = drop_missing(study.detailed_cells, TARGET).withColumn("labels", F.struct(*SEGMENT))
+        nationwide = filter_segment(study.trend_lines, ALL, ALL)
+        categories, point_count = nationwide.agg(F.count("*"), F.sum("pair_count")).first()
+        shelf = F.pmod(F.hash("category"), F.lit(1 + categories // _CATEGORIES_PER_MAP))
+        tasks = ceil((point_count or 1) / _POINTS_PER_TASK)
+        # Only reported cells are shuffled; the points arise in the task that writes them.
+        scored = _one_row_each(cells.repartition(tasks, ENTITY).withColumn("shelf", shelf))
         trends = (
             F.expr(f"{name}.intercept + {name}.slope * per_capita AS {name}")
             for name in _TRENDS.values()
         )
         points = (
-            join_lookup(scored, _lines_by_labels(study, scored), ["labels"])
-            .join(study.cells, list(CELL), "left")
+            join_lookup(scored, _lines_by_labels(study, cells), ["labels"])
+            .withColumn("per_capita", F.col("reported")[shelf][F.col("category")])
             .fillna(0.0, ["per_capita"])
             .select(*_POINT, *trends)
         )
@@ -125,6 +136,22 @@ def _active_filters(state: str | None, size_band: str | None) -> dict[str, str]:
     return {column: label for column, label in labels if label not in (None, ALL)}
 
 
+def _one_row_each(cells: DataFrame) -> DataFrame:
+    """Gather each municipality's ``reported`` spending in maps, by ``shelf`` and category."""
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value))).alias("reported")
+
+    municipality = (ENTITY, "entity_name", TARGET, *SEGMENT)
+    return (
+        cells.groupBy(*municipality, "shelf")
+        .agg(as_map("category", "per_capita"))
+        .groupBy(*municipality)
+        .agg(as_map("shelf", "reported"))
+        .select(ENTITY, "entity_name", TARGET, F.struct(*SEGMENT).alias("labels"), "reported")
+    )
+
+
 def _lines_by_labels(study: Study, scored: DataFrame) -> DataFrame:
     """Return the four trend lines of every category for each pair of ``labels`` that occurs."""
     categories = filter_segment(study.trend_lines, ALL, ALL).select("category")

@@ -55,6 +55,12 @@ class Study:
         """The mean ``per_capita`` of each municipality in each category that it reports."""
         return self.mean_lines.groupBy(*CELL).agg(steady_mean("per_capita").alias("per_capita"))
 
+    @shared_property
+    def detailed_cells(self) -> DataFrame:
+        """The stored ``cells``, with their municipality's name, segment and any target score."""
+        target = [name for name in self.profile.columns if name == TARGET]
+        return materialize(self.with_details(self.cells, "entity_name", *SEGMENT, *target))
+
     @shared_property
     def municipalities(self) -> DataFrame:
         """The profiles of the municipalities that have a usable row."""
@@ -102,7 +108,7 @@ class Study:
     @shared_property
     def trend_lines(self) -> DataFrame:
         """The line of the target on each category of the ranking table, per segment."""
-        cells = materialize(self.with_details(self.cells, *SEGMENT, TARGET))
+        cells = self.detailed_cells
         units = cells.select(ENTITY, *SEGMENT, TARGET).distinct()
         return materialize(
             zero_filled_line_fits(

@@ -8,7 +8,7 @@ from spend_outcomes.learning.landmark_scaler import LandmarkScaler
 from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import group_medians, quartiles
-from spend_outcomes.plans import audits, ingestion, spending_reports
+from spend_outcomes.plans import audits, ingestion, plots, spending_reports
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES
 from tests.support.sessions import configured
@@ -69,3 +69,11 @@ def test_the_coverage_audit_takes_one_shuffle_and_no_join(spark, odd, plan_of):
 def test_the_scoring_scaler_takes_no_shuffle(odd, plan_of):
     training = odd.study.training
     assert shuffles(plan_of(LandmarkScaler.fit(training).transform(training).rows)) == 0
+
+
+def test_scatter_points_arise_after_the_only_shuffle(spark, odd, workspace, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(plots, "write_table", lambda rows, path: plans.append(plan_of(rows)))
+    plots.publish_scatter_points(spark, odd.folder, workspace.root)
+    (plan,) = plans
+    assert shuffles(plan) == 1 and plan.count("Join") == 1

@@ -151,6 +151,13 @@ def test_a_chosen_plot_is_its_part_of_all_plots(spark, odd, workspace):
         )
 
 
+def test_scatter_points_are_the_same_from_many_maps_and_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(plots, "_CATEGORIES_PER_MAP", 2)
+    monkeypatch.setattr(plots, "_POINTS_PER_TASK", 300)
+    points = plots.publish_scatter_points(spark, odd_dir)
+    assert_matches_definition(points, "publish_scatter_points", odd_dir)
+
+
 def test_the_dashboard_names_the_job_that_makes_a_missing_snapshot(workspace):
     with pytest.raises(MissingOutputError, match="'ingest' job"):
         dashboard.publish_reports(workspace)
