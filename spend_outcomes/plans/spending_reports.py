@@ -91,8 +91,7 @@ def top_municipalities_by_spending(
     spark: SparkSession, source: StudySource = None, k: int = 10
 ) -> DataFrame:
     """Return the ``k`` highest and lowest positive spenders per segment and category."""
-    study = open_study(spark, source, scores=())
-    cells = study.with_details(filter_positive(study.cells, "per_capita"), "entity_name", *SEGMENT)
+    cells = filter_positive(open_study(spark, source, scores=()).detailed_cells, "per_capita")
     return extremes_by_segment(cells, ["category"], F.col("per_capita"), k).select(
         *SEGMENT, "category", "direction", "rank", ENTITY, "entity_name", "per_capita"
     )
@@ -109,8 +108,7 @@ def municipality_total_spending(spark: SparkSession, source: StudySource = None)
 
 def spending_composition(spark: SparkSession, source: StudySource = None) -> DataFrame:
     """Return each category's percentage of a segment's spending, municipalities weighing alike."""
-    study = open_study(spark, source, scores=())
-    return shares.composition(study.with_details(study.cells, *SEGMENT))
+    return shares.composition(open_study(spark, source, scores=()).detailed_cells)
 
 
 def top_spending_shares(spark: SparkSession, source: StudySource = None, k: int = 5) -> DataFrame:

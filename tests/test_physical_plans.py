@@ -8,9 +8,10 @@ from spend_outcomes.learning.landmark_scaler import LandmarkScaler
 from spend_outcomes.operators.filters import filter_cohort
 from spend_outcomes.operators.joins import join_lookup
 from spend_outcomes.operators.quantiles import group_medians, quartiles
-from spend_outcomes.plans import audits, ingestion, plots, spending_reports
+from spend_outcomes.plans import association_reports, audits, ingestion, plots, spending_reports
 from spend_outcomes.sources import open_sources
 from spend_outcomes.sources.schemas import CANDIDATES
+from tests.support.compare import assert_matches_definition
 from tests.support.sessions import configured
 
 
@@ -77,3 +78,12 @@ def test_scatter_points_arise_after_the_only_shuffle(spark, odd, workspace, plan
     plots.publish_scatter_points(spark, odd.folder, workspace.root)
     (plan,) = plans
     assert shuffles(plan) == 1 and plan.count("Join") == 1
+
+
+def test_reports_on_cells_share_one_pass_over_the_lines(spark, odd, monkeypatch):
+    association_reports.spending_score_trendline(spark, odd.study)
+    for lines in ("long", "usable", "cells"):
+        monkeypatch.setattr(odd.study, lines, None)
+    for name in ("top_municipalities_by_spending", "top_spending_shares"):
+        report = getattr(spending_reports, name)(spark, odd.study)
+        assert_matches_definition(report, name, odd.folder)
