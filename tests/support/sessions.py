@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from threading import Barrier
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,15 @@ def side_by_side(run: Callable[..., DataFrame], queries: Iterable) -> dict[objec
     """Run all queries to their end at once, since each alone leaves most cores idle."""
     with ThreadPoolExecutor(6) as pool:
         return {query: pool.submit(lambda one: run(one).toArrow(), query) for query in queries}
+
+
+def require_overlap(monkeypatch, *steps: tuple[object, str]) -> None:
+    """Make some (owner, name) of functions wait for one another, so that they fail in sequence."""
+    meeting = Barrier(len(steps), timeout=60)
+
+    def together(step: Callable, *arguments):
+        meeting.wait()
+        return step(*arguments)
+
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, partial(together, getattr(owner, name)))
