@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spend_outcomes.domain import CELL, ENTITY
 from spend_outcomes.functions.exact import DIGITS_SCHEMA, as_digits, digit_sums, value_of_digits
 from spend_outcomes.operators.copies import drop_copies
+from spend_outcomes.operators.counting import union_all
 from spend_outcomes.operators.filters import drop_missing
 from spend_outcomes.operators.revisions import latest_revisions
 from spend_outcomes.operators.segments import ALL
@@ -54,8 +55,12 @@ def stream_spending_composition(
     shares = job.keyed_table("table", _SHARES_SCHEMA, _TOTAL)
 
     def absorb(batch: DataFrame, version: int) -> None:
-        swaps = _swapped_means(batch).join(lookup, ENTITY)
-        moved = swaps.select(*_TOTAL, *as_digits("mean * per_inhabitant"))
+        swaps = (
+            _swapped_means(batch, is_first=version == 1)
+            .join(lookup, ENTITY)
+            .selectExpr(*_TOTAL, "per_inhabitant", "stack(2, new_mean, -old_mean) AS mean")
+        )
+        moved = drop_missing(swaps, "mean").select(*_TOTAL, *as_digits("mean * per_inhabitant"))
         moves, stored = materialize(moved.groupBy(_TOTAL).agg(*digit_sums())), totals.read()
         # A batch that is replayed may have reached the totals already.
         if stored.where(F.col("version") == version).isEmpty():
@@ -79,21 +84,29 @@ def stream_spending_revisions(
 
 
 def _cell_sums(arrivals: DataFrame) -> DataFrame:
-    """Stream rows that add up to each changed cell's sum after the batch, and to that before it.
+    """Stream each changed cell's sum with its ``new_mean``, and the batch's own lines negated.
 
-    The earlier sum is the new one less the batch's own lines.
+    The rows of a cell therefore add up to its sum before the batch.
     """
 
     def signed_lines(sign: int) -> DataFrame:
         return arrivals.select(*CELL, F.lit(sign).alias("lines"), *as_digits(f"{sign} * amount"))
 
     sums = signed_lines(1).groupBy(*CELL).agg(F.sum("lines").alias("lines"), *digit_sums())
-    both = sums.withColumn("is_new", F.explode(F.lit([True, False])))
-    return both.union(signed_lines(-1).withColumn("is_new", F.lit(False)))
+    return union_all([sums.withColumn("new_mean", value_of_digits("lines")), signed_lines(-1)])
 
 
-def _swapped_means(batch: DataFrame) -> DataFrame:
-    """Return the new ``mean`` of each changed cell and, negated, the old one if it had any."""
-    sums = batch.groupBy(*CELL, "is_new").agg(F.sum("lines").alias("lines"), *digit_sums())
-    mean = value_of_digits(divisor="IF(is_new, lines, -lines)")
-    return sums.where("lines > 0").select(*CELL, mean.alias("mean"))
+def _swapped_means(batch: DataFrame, is_first: bool) -> DataFrame:
+    """Return each changed cell's ``new_mean``, and its ``old_mean`` if it had any.
+
+    The first batch, which takes the backlog, has no earlier sums to work out.
+    """
+    if is_first:
+        return drop_missing(batch, "new_mean").selectExpr(
+            *CELL, "new_mean", "double(NULL) AS old_mean"
+        )
+    earlier = batch.groupBy(*CELL).agg(
+        F.max("new_mean").alias("new_mean"), F.sum("lines").alias("lines"), *digit_sums()
+    )
+    old_mean = F.when(F.col("lines") > 0, value_of_digits("lines"))
+    return earlier.select(*CELL, "new_mean", old_mean.alias("old_mean"))

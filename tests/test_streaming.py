@@ -230,6 +230,31 @@ def test_huge_lines_and_their_reversals_leave_no_trace_wherever_batches_end(spar
     assert_same_rows(in_one_batch.drop("size_band"), outcomes[1].result())
 
 
+def test_a_changed_cell_is_passed_on_once_and_only_later_batches_are_regrouped(
+    spark, tmp_path, workspace, monkeypatch
+):
+    swapped_means, seen = spending._swapped_means, []
+
+    def watched(batch, **options):
+        means = swapped_means(batch, **options)
+        is_regrouped = "Exchange" in means._jdf.queryExecution().executedPlan().toString()
+        seen.append((batch.count(), is_regrouped, rows_of(means)))
+        return means
+
+    monkeypatch.setattr(spending, "_swapped_means", watched)
+    folder, line = tmp_path / "sources", ("110", "Saúde", 2.0)
+    unusable = [(None, "Saúde", 1.0), ("110", None, 1.0), ("110", "Saúde", None)]
+    write_tables(folder, odd_tables() | {SPENDING: [line, line, *unusable]})
+    spending.stream_spending_composition(spark, str(folder), workspace.root)
+    write_file(folder, SPENDING, "late", [("110", "Saúde", 8.0), ("110", "", 0.0), *unusable])
+    result = spending.stream_spending_composition(spark, str(folder), workspace.root)
+    assert seen == [
+        (3, False, [("110", "Saúde", 2.0, None)]),
+        (4, True, [("110", "", 0.0, None), ("110", "Saúde", 4.0, 2.0)]),
+    ]
+    assert_matches_definition(result, "stream_spending_composition", str(folder))
+
+
 def test_each_batch_checks_only_its_own_files(spark, tmp_path, workspace, monkeypatch):
     checked = []
     monkeypatch.setattr(files, "require_columns", lambda *arguments: checked.append(arguments[2]))
