@@ -46,6 +46,10 @@ class Distribution:
         self._rows, self._keys = by_segment(rows, segment), [*segment, *keys]
         self._value, self._weight = value, weight
 
+    def groups(self) -> DataFrame:
+        """Return the keys of every group, without reading the rows again after another view."""
+        return self._moments.select(*self._keys)
+
     def center(self) -> DataFrame:
         """Return ``value_count``, ``mean`` and ``median``, even for a group of only nulls."""
         return self._figures("left").select(*self._keys, "value_count", "mean", "median")

@@ -21,7 +21,7 @@ def segment_options(spark: SparkSession, source: StudySource = None) -> DataFram
     study = open_study(spark, source, scores=())
     labels = union_all(
         rows.unpivot([], list(kinds), "option_kind", "option_value")
-        for rows, kinds in ((study.profile, SEGMENT), (study.usable, ["category"]))
+        for rows, kinds in ((study.profile, SEGMENT), (study.category_labels, ["category"]))
     )
     options = drop_missing(labels, "option_value").distinct()
     ranked = with_rank(options, ["option_kind"], ["option_value"])

@@ -11,7 +11,7 @@ from spend_outcomes.operators.filters import filter_segment
 from spend_outcomes.operators.segments import ALL, SEGMENT
 from spend_outcomes.plans import association_reports, audits, score_reports, spending_reports
 from spend_outcomes.plans.ingestion import Ingestion, Snapshots
-from spend_outcomes.plans.study import Study
+from spend_outcomes.plans.study import DashboardStudy, Study
 from spend_outcomes.sources import open_sources
 from spend_outcomes.storage.scratch import scratch_scope
 from spend_outcomes.storage.tables import read_table, write_table
@@ -40,7 +40,7 @@ REPORTS = (
 def publish_reports(workspace: Workspace) -> DataFrame:
     """Store the reports and the filter choices from the snapshots; count what was stored."""
     spark = workspace.spark
-    study = Study(Snapshots.load(workspace))
+    study = DashboardStudy(Snapshots.load(workspace))
 
     def store(report: Callable[[SparkSession, Study], DataFrame]) -> DataFrame:
         return write_table(report(spark, study), workspace.path(REPORTS_FOLDER, report.__name__))

@@ -67,6 +67,17 @@ class Study:
         reporting = self.mean_lines.select(ENTITY).distinct()
         return materialize(self.profile.join(reporting, ENTITY, "semi"))
 
+    @property
+    def category_labels(self) -> DataFrame:
+        """Every ``category`` of the usable rows, at least once."""
+        return self.usable.select("category")
+
+    @shared_property
+    def line_counts(self) -> DataFrame:
+        """The number of long rows, as ``weight``, per municipality, segment and scores."""
+        lines = self.long.groupBy(ENTITY, *SEGMENT, *SCORES)
+        return materialize(lines.agg(F.count("*").alias("weight")))
+
     @shared_property
     def spending_distribution(self) -> Distribution:
         """The ``per_capita`` of the usable rows, per segment and category."""
@@ -79,8 +90,7 @@ class Study:
 
         A municipality counts once per spending line, but is held as a single weighted row.
         """
-        counted = self.long.groupBy(ENTITY, *SEGMENT, *SCORES).agg(F.count("*").alias("weight"))
-        scores = materialize(counted).unpivot(
+        scores = self.line_counts.unpivot(
             [ENTITY, *SEGMENT, "weight"], list(SCORES), "score_name", "score"
         )
         return Distribution(scores, ["score_name"], "score", "weight", SEGMENT)
@@ -105,11 +115,15 @@ class Study:
         observed = features.where(f"{TARGET} IS NOT NULL AND array_max({VALUES}) IS NOT NULL")
         return observed.fill_zero().renamed(suffix=FEATURE_SUFFIX)
 
+    @property
+    def targets(self) -> DataFrame:
+        """The segment and target score of each municipality that has a usable row."""
+        return self.detailed_cells.select(ENTITY, *SEGMENT, TARGET).distinct()
+
     @shared_property
     def trend_lines(self) -> DataFrame:
         """The line of the target on each category of the ranking table, per segment."""
-        cells = self.detailed_cells
-        units = cells.select(ENTITY, *SEGMENT, TARGET).distinct()
+        cells, units = self.detailed_cells, self.targets
         return materialize(
             zero_filled_line_fits(
                 by_segment(units), by_segment(cells), SEGMENT, "category", "per_capita", TARGET
@@ -121,6 +135,36 @@ class Study:
         return rows.join(self.profile.select(ENTITY, *columns), ENTITY)
 
 
+class DashboardStudy(Study):
+    """A study for all reports at once, which takes its lists from aggregates that they need anyway.
+
+    For a single report, ``Study`` is cheaper, because it builds no aggregate of another report.
+    """
+
+    @shared_property
+    def line_counts(self) -> DataFrame:
+        """The counts of ``Study``, and how many of those rows are usable."""
+        lines = self.long.groupBy(ENTITY, *SEGMENT, *SCORES)
+        usable = F.expr("count_if(category IS NOT NULL AND per_capita IS NOT NULL)")
+        return materialize(lines.agg(F.count("*").alias("weight"), usable.alias("usable_rows")))
+
+    @shared_property
+    def municipalities(self) -> DataFrame:
+        """The profiles of the municipalities for which a usable row was counted."""
+        reporting = self.line_counts.where("usable_rows > 0").select(ENTITY)
+        return materialize(self.profile.join(reporting, ENTITY, "semi"))
+
+    @property
+    def category_labels(self) -> DataFrame:
+        """The ``category`` of each group of the spending distribution."""
+        return self.spending_distribution.groups().select("category")
+
+    @property
+    def targets(self) -> DataFrame:
+        """The segment and target score of each of the ``municipalities``."""
+        return self.municipalities.select(ENTITY, *SEGMENT, TARGET)
+
+
 StudySource = str | Study | None
 
 

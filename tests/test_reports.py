@@ -6,6 +6,7 @@ from operator import and_
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spend_outcomes.domain import SCORES
 from spend_outcomes.errors import MissingOutputError
@@ -126,6 +127,28 @@ def test_the_dashboard_replaces_its_reports(spark, sample_dir, odd_dir, workspac
     assert dashboard.read_report(workspace, "subject_median_ranking", state="QA").count() == 5
 
 
+def test_the_dashboard_does_not_scan_the_lines_again_for_its_lists(
+    spark, tmp_path, workspace, monkeypatch
+):
+    # Made up for the test: no line of municipality 110 is usable, and one line comes twice.
+    unusable = [("110", None, 1.0), ("110", "No amount", None), (None, "No municipality", 1.0)]
+    tables, repeated = odd_tables(), [(HOT_CODE, "", 0.0)] * 2
+    lines = [line for line in tables[SPENDING] if line[0] != "110"] + unusable + repeated
+    folder = write_tables(tmp_path / "sources", tables | {SPENDING: lines})
+    parquet, inputs = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        inputs.append(" ".join(writer._df.inputFiles()))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    dashboard.publish_dashboard_reports(spark, folder, workspace.root)
+    for name in (report.__name__ for report in (*dashboard.REPORTS, audits.segment_options)):
+        stored = spark.read.parquet(workspace.path("reports", name))
+        assert_matches_definition(stored, name, folder)
+    assert sum(ingestion.LONG_SNAPSHOT in files for files in inputs) == 7
+
+
 def test_long_form_reports_take_more_categories_than_a_pivot_could(spark, tmp_path, workspace):
     lines = [(HOT_CODE, f"label {number}", 1.0 + number) for number in range(15_000)]
     folder = write_tables(tmp_path / "sources", odd_tables() | {SPENDING: lines})
